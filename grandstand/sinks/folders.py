@@ -1,0 +1,60 @@
+"""Folders on the file system that Spark is configured for."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on a Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, path: str, file_system=None):
+        self._spark = spark
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = file_system or location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._location = self._files.makeQualified(location)
+        self.path: str = self._location.toString()
+        self.name = self.path.rpartition("/")[2]
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.path}/{name}", self._files)
+
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._location)
+
+    def create(self) -> "Folder":
+        self._files.mkdirs(self._location)
+        return self
+
+    def names(self) -> list[str]:
+        """The sorted names inside, without those that Spark's readers treat as hidden."""
+        entries = self._files.listStatus(self._location) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def move_to(self, target: "Folder") -> None:
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
+    def discard(self) -> None:
+        """Remove a folder that the caller made itself in this run."""
+        self._files.delete(self._location, True)
+
+    @contextmanager
+    def publishing(self, name: str) -> Iterator["Folder"]:
+        """Lend a new hidden folder, and show it as ``name`` only if the block succeeds.
+
+        It appears through one rename, so readers see all of it or nothing.
+        """
+        staged = (self / f"_staging-{uuid.uuid4().hex}").create()
+        try:
+            yield staged
+        except Exception:
+            staged.discard()
+            raise
+        staged.move_to(self / name)

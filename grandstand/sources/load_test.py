@@ -1,0 +1,41 @@
+"""Uniform synthetic traffic for load-testing the counting job."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from grandstand.functions.times import format_event_time
+from grandstand.schemas import LISTED_TYPES
+
+
+@dataclass(frozen=True)
+class LoadProfile:
+    """How test traffic looks. The same profile gives the same events on any cluster."""
+
+    users: int = 100
+    interval_ms: int = 5
+    types: tuple[str, ...] = LISTED_TYPES
+    seed: int = 0
+
+
+def generate_events(
+    spark: SparkSession, events: int, start_ms: int, profile: LoadProfile = LoadProfile()
+) -> DataFrame:
+    """``events`` evenly spaced events from the epoch millisecond ``start_ms``, of uniform user and type."""
+
+    def draw(purpose: str, choices: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(f"{profile.seed}/{purpose}"), "id"), F.lit(choices)).cast("int")
+
+    return spark.range(events).select(
+        F.col("id").alias("event_no"),
+        (draw("user", profile.users) + 1).alias("user_id"),
+        F.lit(list(profile.types))[draw("type", len(profile.types))].alias("emoji_type"),
+        format_event_time(F.timestamp_millis(F.col("id") * profile.interval_ms + start_ms)).alias("client_time"),
+    )
+
+
+def generate_like(traffic: DataFrame, instant: str, profile: LoadProfile = LoadProfile()) -> DataFrame:
+    """As many test events as ``traffic`` has rows, starting at its earliest ``instant``."""
+    events, start_ms = traffic.agg(F.count("*"), F.unix_millis(F.min(instant))).first()
+    return generate_events(traffic.sparkSession, events, start_ms or 0, profile)
