@@ -1,0 +1,367 @@
+"""Run a job on your own paths and topics, or a named query on a folder of tables.
+
+A LOG is a folder of Parquet files or kafka://host:port/topic. A streaming job resumes when it is
+started again with the same --state.
+"""
+
+import argparse
+import logging
+import time
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from grandstand.functions.times import TIME_FORMATS
+from grandstand.jobs.backfill import FILE_TIME_FORMATS, backfill_files, load_window_counts
+from grandstand.jobs.broadcast import broadcast_frames
+from grandstand.jobs.end_to_end import run_end_to_end
+from grandstand.jobs.profiles import load_profiles, tally_table
+from grandstand.jobs.relay_resume import RELAY_GROUP, resume_relay
+from grandstand.operators.counts import Windows
+from grandstand.operators.delivery import delivery_accounts
+from grandstand.operators.events import timed_events, timed_log_events
+from grandstand.operators.gateway import FLUSH_MS, single_messages
+from grandstand.queries import catalog
+from grandstand.schemas import TABLES
+from grandstand.session import build_session
+from grandstand.sinks.tables import AppendTable, SnapshotTable
+from grandstand.sinks.writers import ExportFolder
+from grandstand.sources.json_files import read_whole_files
+from grandstand.sources.logs import open_log
+from grandstand.sources.synthetic import LoadProfile, generate_events
+from grandstand.sources.tables import stream_parquet
+from grandstand.streaming import counting, ingest, serving
+from grandstand.streaming.latency import start_ingest_latency
+from grandstand.streaming.processor import Outputs, run_processor
+from grandstand.streaming.relay import Feeds, run_publishers, start_relay
+from grandstand.streaming.runner import Run, await_all, first_started
+from grandstand.streaming.sessions import SessionTable, start_user_sessions
+
+Args = argparse.Namespace
+Option = tuple[str, dict]
+
+_COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], Sequence[Option]]] = {}
+
+
+def _command(name: str, *options: Option) -> Callable:
+    def register(action: Callable[[SparkSession, Args], None]) -> Callable:
+        _COMMANDS[name] = action, options
+        return action
+
+    return register
+
+
+def _path(flag: str, purpose: str, metavar: str = "PATH") -> Option:
+    return flag, {"required": True, "help": purpose, "metavar": metavar}
+
+
+def _number(flag: str, default: int | None, purpose: str) -> Option:
+    return flag, {"type": int, "default": default, "metavar": "N", "help": f"{purpose} (default: {default})"}
+
+
+_STATE = _path("--state", "shared folder for positions and open windows")
+_STREAM = (
+    _STATE,
+    ("--drain", {"action": "store_true", "help": "process what is there, then stop"}),
+    ("--interval", {"help": 'time between triggers, such as "5 seconds"'}),
+    _number("--per-trigger", None, "most files or offsets that one trigger takes"),
+)
+_WINDOWS = (
+    _number("--window", Windows.size, "window length in seconds"),
+    _number("--slide", Windows.slide, "seconds between window starts"),
+    _number("--lateness", Windows.lateness, "seconds that a window stays open behind the newest event"),
+    _number("--threshold", Windows.threshold, "only counts above this are published"),
+)
+_START = (
+    "--start",
+    {"choices": ("earliest", "latest"), "help": "where a new job joins (default: latest, or earliest with --drain)"},
+)
+_EVENT_LOG = (_path("--source", "the event log", "LOG"), _START)
+_COUNT_LOG = _path("--source", "the count log", "LOG")
+_REACTIONS = _path("--source", "stored reactions")
+_SUBMISSIONS = _path("--source", "submissions")
+_TO_COUNT_LOG = _path("--sink", "the count log", "LOG")
+_OUTPUT = _path("--output", "folder to write to")
+_REJECTS = _path("--rejects", "folder for the rows that are set aside")
+_CLUSTERS = _path("--clusters", "the table of delivery clusters")
+_CONNECTIONS = _path("--connections", "the socket servers' log")
+
+
+def _run(args: Args) -> Run:
+    return Run(args.state, args.drain, args.interval)
+
+
+def _windows(args: Args) -> Windows:
+    return Windows(args.window, args.slide, args.lateness, args.threshold)
+
+
+def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
+    return spark.read.schema(TABLES[table]).parquet(path)
+
+
+def _follow(spark: SparkSession, args: Args, table: str) -> DataFrame:
+    return stream_parquet(spark, args.source, TABLES[table], args.per_trigger)
+
+
+def _follow_counts(spark: SparkSession, args: Args) -> DataFrame:
+    return open_log(args.source, args.per_trigger).stream(spark)
+
+
+def _follow_events(spark: SparkSession, args: Args) -> DataFrame:
+    start = args.start or ("earliest" if args.drain else "latest")
+    since = first_started(spark, _run(args)) if start == "latest" else None
+    return open_log(args.source, args.per_trigger).stream(spark, since)
+
+
+@_command(
+    "gateway",
+    _SUBMISSIONS,
+    _path("--sink", "the event log", "LOG"),
+    _REJECTS,
+    _number("--flush-ms", FLUSH_MS, "milliseconds of arrivals per envelope"),
+    _number("--shards", 1, "envelopes per gateway and period"),
+    *_STREAM,
+)
+def _gateway(spark: SparkSession, args: Args) -> None:
+    """Check submissions and append the accepted events to the event log."""
+    submissions, rejects = _follow(spark, args, "submissions"), AppendTable(args.rejects)
+    await_all(ingest.start_gateway(submissions, open_log(args.sink), rejects, _run(args), args.flush_ms, args.shards))
+
+
+@_command("count", *_EVENT_LOG, _TO_COUNT_LOG, *_WINDOWS, *_STREAM)
+def _count(spark: SparkSession, args: Args) -> None:
+    """Count reactions per window and type, and publish the counts that change."""
+    events = timed_log_events(_follow_events(spark, args))
+    await_all(counting.start_count_updates(events, open_log(args.sink), _run(args), _windows(args)))
+
+
+@_command("snapshot", *_EVENT_LOG, _OUTPUT, *_WINDOWS, *_STREAM)
+def _snapshot(spark: SparkSession, args: Args) -> None:
+    """Replace a snapshot of all window counts, every 5 seconds unless told otherwise."""
+    events = timed_log_events(_follow_events(spark, args))
+    await_all(counting.start_count_snapshot(events, SnapshotTable(args.output), _run(args), _windows(args)))
+
+
+@_command("tap", *_EVENT_LOG, _OUTPUT, *_STREAM)
+def _tap(spark: SparkSession, args: Args) -> None:
+    """Echo every message of a log as text."""
+    await_all(ingest.start_tap(_follow_events(spark, args), AppendTable(args.output), _run(args)))
+
+
+@_command("processor", *_EVENT_LOG, _TO_COUNT_LOG, _OUTPUT, *_WINDOWS, *_STREAM)
+def _processor(spark: SparkSession, args: Args) -> None:
+    """Run tap, count and snapshot together, and record their progress."""
+    outputs = Outputs.under(args.output, open_log(args.sink))
+    run_processor(_follow_events(spark, args), outputs, _run(args), _windows(args))
+
+
+@_command("archive", *_EVENT_LOG, _OUTPUT, _REJECTS, *_STREAM)
+def _archive(spark: SparkSession, args: Args) -> None:
+    """Unpack the event log into a table of typed events."""
+    tables = AppendTable(args.output), AppendTable(args.rejects)
+    await_all(ingest.start_archive(_follow_events(spark, args), *tables, _run(args)))
+
+
+@_command("export", *_EVENT_LOG, _OUTPUT, *_WINDOWS, *_STREAM)
+def _export(spark: SparkSession, args: Args) -> None:
+    """Write the counts that change as files of JSON lines."""
+    events = timed_log_events(_follow_events(spark, args))
+    await_all(counting.start_count_export(events, ExportFolder(args.output), _run(args), _windows(args)))
+
+
+@_command("count-once", *_EVENT_LOG, _OUTPUT, *_WINDOWS[:3], *_STREAM)
+def _count_once(spark: SparkSession, args: Args) -> None:
+    """Keep a table of window counts in which the copies of an event count once."""
+    table, windows = counting.window_count_table(args.output), Windows(args.window, args.slide, args.lateness)
+    await_all(counting.start_deduplicated_counts(_follow_events(spark, args), table, _run(args), windows))
+
+
+@_command("count-guarded", _REACTIONS, _TO_COUNT_LOG, _REJECTS, *_WINDOWS, *_STREAM)
+def _count_guarded(spark: SparkSession, args: Args) -> None:
+    """Publish counts of stored reactions, setting aside those stamped in the future."""
+    sinks = open_log(args.sink), AppendTable(args.rejects)
+    await_all(*counting.start_guarded_counts(_follow(spark, args, "reactions"), *sinks, _run(args), _windows(args)))
+
+
+@_command("closed-windows", _REACTIONS, _OUTPUT, *_WINDOWS, *_STREAM)
+def _closed_windows(spark: SparkSession, args: Args) -> None:
+    """Append each window's count once it is final."""
+    events = counting.trusted_events(_follow(spark, args, "reactions"))
+    await_all(counting.start_closed_windows(events, AppendTable(args.output), _run(args), _windows(args)))
+
+
+@_command("reactors", _REACTIONS, _OUTPUT, *_STREAM)
+def _reactors(spark: SparkSession, args: Args) -> None:
+    """Append estimates of the distinct users in each window."""
+    events = counting.trusted_events(_follow(spark, args, "reactions"))
+    await_all(counting.start_window_reactors(events, AppendTable(args.output), _run(args)))
+
+
+@_command("leaders", _REACTIONS, _OUTPUT, *_STREAM)
+def _leaders(spark: SparkSession, args: Args) -> None:
+    """Keep a table of the leading type in each window."""
+    events = timed_events(_follow(spark, args, "reactions"))
+    await_all(serving.start_window_leaders(events, serving.leader_table(args.output), _run(args)))
+
+
+@_command("sessions", _REACTIONS, _OUTPUT, _number("--gap", 60, "seconds of silence that end a session"), *_STREAM)
+def _sessions(spark: SparkSession, args: Args) -> None:
+    """Keep a table of each user's sessions."""
+    await_all(start_user_sessions(_follow(spark, args, "reactions"), SessionTable(args.output, args.gap), _run(args)))
+
+
+@_command("latency", _SUBMISSIONS, _path("--event-log", "the event log", "LOG"), _OUTPUT, *_STREAM)
+def _latency(spark: SparkSession, args: Args) -> None:
+    """Time each accepted event's way from the gateway to the event log."""
+    streams = _follow(spark, args, "submissions"), open_log(args.event_log, args.per_trigger).stream(spark)
+    await_all(start_ingest_latency(*streams, AppendTable(args.output), _run(args)))
+
+
+@_command("relay", _COUNT_LOG, _path("--sink", "the log to forward to", "LOG"), _REJECTS, *_STREAM)
+def _relay(spark: SparkSession, args: Args) -> None:
+    """Forward count messages one for one, from the earliest."""
+    await_all(start_relay(_follow_counts(spark, args), open_log(args.sink), AppendTable(args.rejects), _run(args)))
+
+
+@_command(
+    "resume-relay",
+    _COUNT_LOG,
+    _path("--commits", "the table of committed offsets"),
+    ("--group", {"default": RELAY_GROUP, "help": "the relay's consumer group"}),
+    _path("--sink", "the log to forward to", "LOG"),
+    _REJECTS,
+    _STATE,
+)
+def _resume_relay(spark: SparkSession, args: Args) -> None:
+    """Forward what the relay's group has not committed yet."""
+    messages, commits = open_log(args.source).read(spark), _read(spark, args.commits, "offset_commits")
+    resume_relay(messages, commits, open_log(args.sink), AppendTable(args.rejects), args.state, args.group).show()
+
+
+@_command(
+    "publish",
+    _COUNT_LOG,
+    _CLUSTERS,
+    ("--cluster-ids", {"type": int, "nargs": "+", "metavar": "ID", "help": "clusters to serve (default: all)"}),
+    _OUTPUT,
+    _REJECTS,
+    *_STREAM,
+)
+def _publish(spark: SparkSession, args: Args) -> None:
+    """Give each cluster its own feed of the count log."""
+    clusters, sinks = _read(spark, args.clusters, "delivery_clusters"), (Feeds(args.output), AppendTable(args.rejects))
+    run_publishers(_follow_counts(spark, args), clusters, *sinks, _run(args), args.cluster_ids)
+
+
+@_command("serve-counts", _COUNT_LOG, _OUTPUT, _REJECTS, *_STREAM)
+def _serve_counts(spark: SparkSession, args: Args) -> None:
+    """Keep a table of the current count per window and type."""
+    tables = serving.current_count_table(args.output), AppendTable(args.rejects)
+    await_all(serving.start_count_upserts(_follow_counts(spark, args), *tables, _run(args)))
+
+
+@_command("subscribers", _path("--source", "the socket servers' log"), _OUTPUT, *_STREAM)
+def _subscribers(spark: SparkSession, args: Args) -> None:
+    """Keep a table of the connections that are open."""
+    lines = _follow(spark, args, "connection_log")
+    await_all(serving.start_subscriber_list(lines, serving.subscriber_table(args.output), _run(args)))
+
+
+@_command("broadcast", _path("--source", "frames handed to the socket servers"), _CONNECTIONS, _OUTPUT, _REJECTS)
+def _broadcast(spark: SparkSession, args: Args) -> None:
+    """Store which connection got each frame."""
+    inputs = _read(spark, args.source, "socket_frames"), _read(spark, args.connections, "connection_log")
+    broadcast_frames(*inputs, SnapshotTable(args.output), SnapshotTable(args.rejects))
+
+
+@_command("accounts", _COUNT_LOG, _CLUSTERS, _CONNECTIONS, _OUTPUT)
+def _accounts(spark: SparkSession, args: Args) -> None:
+    """Store how much of the count log each connection received."""
+    receivers = _read(spark, args.clusters, "delivery_clusters"), _read(spark, args.connections, "connection_log")
+    SnapshotTable(args.output).replace(delivery_accounts(open_log(args.source).read(spark), *receivers))
+
+
+@_command(
+    "backfill-files",
+    _path("--source", "folder of exported JSON files"),
+    _OUTPUT,
+    _REJECTS,
+    ("--time-formats", {"nargs": "+", "choices": tuple(TIME_FORMATS), "default": FILE_TIME_FORMATS}),
+    *_WINDOWS,
+)
+def _backfill_files(spark: SparkSession, args: Args) -> None:
+    """Compute the window counts from exported files."""
+    tables = SnapshotTable(args.output), SnapshotTable(args.rejects)
+    backfill_files(read_whole_files(spark, args.source), *tables, args.time_formats, _windows(args))
+
+
+@_command("load", _REACTIONS, _path("--name", "a name for this load; it counts only once", "NAME"), _OUTPUT)
+def _load(spark: SparkSession, args: Args) -> None:
+    """Merge a load of reactions into the stored window counts and user profiles."""
+    reactions, folder = _read(spark, args.source, "reactions"), args.output
+    load_window_counts(reactions, args.name, counting.window_count_table(f"{folder}/window_counts"))
+    load_profiles(reactions, args.name, tally_table(f"{folder}/tallies"), SnapshotTable(f"{folder}/profiles"))
+
+
+@_command("end-to-end", _SUBMISSIONS, _CLUSTERS, _CONNECTIONS, _OUTPUT, *_WINDOWS)
+def _end_to_end(spark: SparkSession, args: Args) -> None:
+    """Run every stage in order, from submissions to the receivers of each count."""
+    submissions = stream_parquet(spark, args.source, TABLES["submissions"])
+    receivers = _read(spark, args.clusters, "delivery_clusters"), _read(spark, args.connections, "connection_log")
+    delivered = run_end_to_end(submissions, *receivers, args.output, _windows(args))
+    SnapshotTable(f"{args.output}/delivered").replace(delivered)
+
+
+@_command(
+    "load-test",
+    _path("--sink", "the event log", "LOG"),
+    _number("--events", 10_000, "events to send"),
+    _number("--users", LoadProfile.users, "distinct users"),
+    _number("--interval-ms", LoadProfile.interval_ms, "milliseconds between the events' times"),
+    _number("--seed", LoadProfile.seed, "seed of the draws"),
+)
+def _load_test(spark: SparkSession, args: Args) -> None:
+    """Append uniform test events to the event log, timed so that the last is stamped now."""
+    now_ms = time.time_ns() // 1_000_000
+    profile = LoadProfile(users=args.users, interval_ms=args.interval_ms, seed=args.seed)
+    events = generate_events(spark, args.events, now_ms - args.events * args.interval_ms, profile)
+    open_log(args.sink).append(single_messages(events, F.current_timestamp()), f"load-test-{now_ms}")
+
+
+@_command(
+    "query",
+    ("name", {"choices": tuple(catalog()), "metavar": "NAME", "help": "see the list command"}),
+    _path("--tables", "folder with the tables as NAME.parquet"),
+    ("--output", {"metavar": "PATH", "help": "new folder for the result (default: show its first rows)"}),
+)
+def _query(spark: SparkSession, args: Args) -> None:
+    """Run a named query on a folder of tables."""
+    result = catalog()[args.name](spark, args.tables)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="grandstand", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    commands.add_parser("list", help="List the named queries.")
+    for name, (action, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        for flag, settings in options:
+            command.add_argument(flag, **settings)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    if args.command == "list":
+        for name, query in sorted(catalog().items()):
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("grandstand").setLevel(logging.INFO)
+    action, _ = _COMMANDS[args.command]
+    action(spark or build_session(), args)

@@ -19,7 +19,9 @@ TEST_USER_MODULUS = 5
 # Each trait is pulled towards the crowd's as if by this many ordinary reactions, so that a user
 # with a handful of rows does not look extreme by chance.
 _PRIOR_WEIGHT = 3
-_NORMAL_QUARTILE_RANGE = 1.349
+
+# Where nearly all users are alike, the true deviation would magnify any trifling difference.
+_LEAST_DEVIATION = 0.05
 
 
 def user_traits(reactions: DataFrame) -> DataFrame:
@@ -95,18 +97,18 @@ def classify_users(reactions: DataFrame, labels: DataFrame, folder: str) -> Data
 def unusual_users(reactions: DataFrame) -> DataFrame:
     """Rank all users by how far their traits lie from the crowd's, and name the trait that lies furthest.
 
-    Distances are measured from the median in units of the interquartile spread, neither of which
-    the abusers themselves can move much. The ``score`` is their root mean square.
+    Distances are standard deviations from the median user. The ``score`` is their root mean square
+    times the logarithm of the user's reactions, since a departure that holds over many reactions is
+    both more certain and more harmful.
     """
     users = user_traits(reactions)
-    summaries = [F.struct(F.percentile_approx(trait, [0.25, 0.5, 0.75]), F.stddev_pop(trait)) for trait in TRAITS]
-    distances = {}
-    for trait, (quartiles, deviation) in zip(TRAITS, users.agg(*summaries).first()):
-        low, median, high = quartiles or (0.0, 0.0, 0.0)
-        # Where most users are alike the quartiles all but coincide, and would magnify any difference.
-        spread = max((high - low) / _NORMAL_QUARTILE_RANGE, deviation or 0.0, 0.05)
-        distances[trait] = (F.col(trait) - median) / spread
-    score = F.sqrt(sum(distance * distance for distance in distances.values()) / len(TRAITS))
+    crowd = users.agg(*[F.struct(F.percentile_approx(trait, 0.5), F.stddev_pop(trait)) for trait in TRAITS]).first()
+    distances = {
+        trait: (F.col(trait) - (median or 0.0)) / max(deviation or 0.0, _LEAST_DEVIATION)
+        for trait, (median, deviation) in zip(TRAITS, crowd)
+    }
+    departure = F.sqrt(sum(distance * distance for distance in distances.values()) / len(TRAITS))
+    score = departure * F.log1p("reactions")
     furthest = F.greatest(
         *[
             F.struct(F.abs(distance).alias("size"), F.lit(trait).alias("trait"), distance.alias("deviation"))

@@ -10,8 +10,8 @@ from grandstand.queries import sql
 from grandstand.queries.playback import draining
 from grandstand.session import scratch_folder
 from grandstand.sinks.tables import AppendTable
-from grandstand.sources.load_test import generate_like
 from grandstand.sources.logs import FolderLog
+from grandstand.sources.synthetic import generate_like
 from grandstand.sources.tables import read_table, stream_table
 from grandstand.streaming.ingest import start_gateway
 from grandstand.streaming.runner import start_batches

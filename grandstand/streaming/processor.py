@@ -38,10 +38,11 @@ class Outputs:
     progress: AppendTable
 
     @classmethod
-    def under(cls, folder: str) -> "Outputs":
+    def under(cls, folder: str, updates: Log | None = None) -> "Outputs":
+        """All outputs in ``folder``, unless the ``updates`` go to a log elsewhere."""
         return cls(
             AppendTable(f"{folder}/tap"),
-            FolderLog(f"{folder}/count_log"),
+            updates or FolderLog(f"{folder}/count_log"),
             SnapshotTable(f"{folder}/snapshot"),
             AppendTable(f"{folder}/progress"),
         )

@@ -30,7 +30,9 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> int:
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
-            assert actual[name].to_pylist() == pytest.approx(expected[name].to_pylist(), rel=1e-9), name
+            assert actual[name].is_null().equals(expected[name].is_null()), name
+            wanted = pytest.approx(expected[name].drop_null().to_pylist(), rel=1e-9)
+            assert actual[name].drop_null().to_pylist() == wanted, name
         elif not actual[name].equals(expected[name]):
             pairs = enumerate(zip(actual[name], expected[name]))
             at = next(at for at, (got, wanted) in pairs if not got.equals(wanted))
