@@ -8,14 +8,15 @@ finally into one route for the user. A task needs one user's routes of one block
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.analytics.flooding import arrivals_by_instant
 from grandstand.functions.times import HOUR, MILLISECOND, MINUTE, floor_div
+from grandstand.operators.users import by_instant, per_user
 from grandstand.session import ship_with_tasks
 
 _GROUP = ["user_id", "block_start"]
@@ -62,36 +63,54 @@ def _chain(routes: pd.DataFrame, cooldown: int) -> pd.DataFrame:
     arrivals = np.zeros(size, dtype=np.int64)
     arrivals[first] = np.add.reduceat(routes["arrivals"].to_numpy(), np.flatnonzero(first))
     enterable = first | (np.roll(entry, 1) < routes["block_start"].to_numpy() + cooldown)
-    chained = routes.assign(exit=exit_at[last], exit_id=routes["exit_id"].to_numpy()[last], kept=kept, arrivals=arrivals)
+    exit_ids = routes["exit_id"].to_numpy()
+    chained = routes.assign(exit=exit_at[last], exit_id=exit_ids[last], kept=kept, arrivals=arrivals)
     return chained[enterable]
 
 
+def _chained(routes: DataFrame, cooldown: int) -> DataFrame:
+    """Chain the routes of each user and ``block_start``, which must share a partition."""
+
+    def chain_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (_chain(group, cooldown) for group in _whole_groups(frames))
+
+    return routes.sortWithinPartitions("user_id", "entry", "exit_id").mapInPandas(chain_all, routes.schema)
+
+
+def _single_steps(rows: DataFrame, at: Column, arrival_id: str, arrivals: Column) -> DataFrame:
+    """The shortest routes: each keeps one of the ``arrivals`` at the epoch microsecond ``at``."""
+    return rows.select(
+        "user_id",
+        F.lit(_START_OF_TIME).alias("block_start"),
+        at.alias("entry"),
+        at.alias("exit"),
+        F.col(arrival_id).alias("exit_id"),
+        F.lit(1).cast("bigint").alias("kept"),
+        arrivals.cast("bigint").alias("arrivals"),
+    )
+
+
 def throttle(reactions: DataFrame, cooldown_ms: int = 1000, blocks: Sequence[int] = (MINUTE, HOUR)) -> DataFrame:
     """Per user: the reactions ``kept`` and ``dropped`` when each kept one starts a cooldown.
 
-    ``blocks`` are the lengths to solve in turn, each a multiple of the one before. They change how
-    the work is spread, never the result.
+    ``blocks`` are the lengths in which a flooding user is solved, each a multiple of the one before.
+    They change how the work is spread, never the result.
     """
-    if cooldown_ms <= 0 or any(longer % shorter for shorter, longer in zip(blocks, blocks[1:])):
-        raise ValueError("The cooldown must be positive, and each block a multiple of the one before")
+    if cooldown_ms <= 0 or any(longer % shorter for shorter, longer in pairwise(blocks)):
+        raise ValueError("Expected a positive cooldown, and blocks that are each a multiple of the one before")
     ship_with_tasks(__name__)
     cooldown = cooldown_ms * MILLISECOND
 
-    def chain_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (_chain(routes, cooldown) for routes in _whole_groups(frames))
+    def whole(arrivals: DataFrame) -> DataFrame:
+        return _chained(_single_steps(arrivals, F.unix_micros("received_at"), "arrival_id", F.lit(1)), cooldown)
 
-    routes = arrivals_by_instant(reactions).select(
-        "user_id",
-        F.col("at").alias("entry"),
-        F.col("at").alias("exit"),
-        F.col("first_id").alias("exit_id"),
-        F.lit(1).cast("bigint").alias("kept"),
-        "arrivals",
-    )
-    for block_start in [*(floor_div(F.col("entry"), length) * length for length in blocks), F.lit(_START_OF_TIME)]:
-        grouped = routes.withColumn("block_start", block_start).repartition(*_GROUP)
-        routes = grouped.sortWithinPartitions("user_id", "entry").mapInPandas(chain_all, grouped.schema)
-    return routes.select(
+    def in_blocks(arrivals: DataFrame) -> DataFrame:
+        routes = _single_steps(by_instant(arrivals), F.col("at"), "first_id", F.col("arrivals"))
+        for start in [*(floor_div(F.col("entry"), length) * length for length in blocks), F.lit(_START_OF_TIME)]:
+            routes = _chained(routes.withColumn("block_start", start).repartition(*_GROUP), cooldown)
+        return routes
+
+    return per_user(reactions, whole, in_blocks).select(
         "user_id",
         "kept",
         (F.col("arrivals") - F.col("kept")).alias("dropped"),

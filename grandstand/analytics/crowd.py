@@ -4,29 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandstand.functions.times import HOUR, MINUTE, period_number, period_start, truncate
-from grandstand.operators.counts import SLOT, Windows, above_threshold, count_windows, listed_type_counts, with_leader
-from grandstand.operators.events import distinct_arrivals, is_listed, timed_events
+from grandstand.operators.counts import Windows, above_threshold, count_windows, with_leader
+from grandstand.operators.events import is_listed, timed_events
+from grandstand.operators.slots import SLOT, Surge, slot_tallies, without_holes
+from grandstand.operators.users import distinct_arrivals
 from grandstand.plans.joins import join_back
-from grandstand.plans.scans import every_step, scan_steps, sum_before, with_run_id, with_trailing_sum
+from grandstand.plans.scans import scan_steps, sum_before, with_run_id, with_trailing_sum
 from grandstand.schemas import LISTED_TYPES
 from grandstand.session import cut_lineage
 
 SLOTS_PER_BLOCK = 1 << 14
 
 
-def slot_tallies(events: DataFrame, instant: str) -> DataFrame:
-    """Per non-empty ``slot`` of the column ``instant``: a count for each listed type, and the ``total``."""
-    slots = events.groupBy(period_number(instant, SLOT).alias("slot"))
-    return slots.agg(*listed_type_counts(), F.count("*").alias("total"))
-
-
-def without_holes(tallies: DataFrame) -> DataFrame:
-    """Slot tallies with a row of zeros for each empty slot between the first and the last."""
-    tallies = cut_lineage(tallies)
-    span = tallies.agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
-    return every_step(span, "slot").join(tallies, "slot", "left").fillna(0)
-
-
 def unlisted_types(reactions: DataFrame) -> DataFrame:
     """The types outside the listed five, and the listed type each was probably meant to be."""
     unlisted = reactions.where(F.isnull("emoji_type") | ~is_listed())
@@ -113,13 +102,13 @@ def leader_runs(reactions: DataFrame) -> DataFrame:
     return runs.select("run_start", "run_end", "emoji_type", "leader_reactions", "reactions")
 
 
-def spikes(reactions: DataFrame, baseline_slots: int = 60, factor: int = 2, at_least: int = 10) -> DataFrame:
-    """Episodes of adjacent slots with ``factor`` times the mean of the ``baseline_slots`` before each."""
+def spikes(reactions: DataFrame, surge: Surge = Surge()) -> DataFrame:
+    """Episodes of adjacent slots that surge, each with its peak and the baseline that it started from."""
     slots = timed_events(reactions).groupBy(period_number("event_time", SLOT).alias("slot")).count()
     count = F.col("count")
-    recent = with_trailing_sum(slots, [], "slot", "count", baseline_slots + 1, "recent")
+    recent = with_trailing_sum(slots, [], "slot", "count", surge.baseline_slots + 1, "recent")
     recent = recent.withColumn("recent", F.col("recent") - count)
-    spiking = cut_lineage(recent.where((count >= at_least) & (count * baseline_slots >= F.col("recent") * factor)))
+    spiking = cut_lineage(recent.where(surge.holds(count, F.col("recent"))))
     return (
         with_run_id(spiking, [], "slot")
         .groupBy("run_id")
@@ -129,7 +118,7 @@ def spikes(reactions: DataFrame, baseline_slots: int = 60, factor: int = 2, at_l
             F.sum(count).alias("reactions"),
             period_start(F.min_by("slot", F.struct(-count, "slot")), SLOT).alias("peak_start"),
             F.max(count).alias("peak_count"),
-            (F.min_by("recent", "slot") / baseline_slots).alias("baseline"),
+            (F.min_by("recent", "slot") / surge.baseline_slots).alias("baseline"),
         )
         .drop("run_id")
     )

@@ -10,28 +10,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.times import MINUTE, SECOND, period_number, period_start
-from grandstand.operators.events import distinct_arrivals, with_sender
+from grandstand.operators.users import by_instant, per_user, with_sender
 from grandstand.plans.joins import join_back
-from grandstand.plans.scans import with_trailing_sum
+from grandstand.plans.scans import trailing_sum, with_trailing_sum
 from grandstand.session import ship_with_tasks
 
 _BATCHES_PER_STEP = 32
 
 
-def arrivals_by_instant(reactions: DataFrame) -> DataFrame:
-    """Per user and epoch microsecond ``at``: the distinct ``arrivals`` and the smallest id among them.
+def peak_rates(reactions: DataFrame, seconds: int = 10) -> DataFrame:
+    """Per user: the most reactions in any span of ``seconds``, and when that was first reached."""
+    span = seconds * SECOND
 
-    However hard a user floods, a stretch of time holds only so many of these rows.
-    """
-    arrivals = distinct_arrivals(with_sender(reactions), "user_id", "received_at")
-    return arrivals.groupBy("user_id", F.unix_micros("received_at").alias("at")).agg(
-        F.count("*").alias("arrivals"), F.min("arrival_id").alias("first_id")
-    )
+    def whole(arrivals: DataFrame) -> DataFrame:
+        timed = arrivals.select("user_id", F.unix_micros("received_at").alias("at"), F.lit(1).alias("arrivals"))
+        return _peaks(timed.withColumn("rate", trailing_sum(["user_id"], "at", "arrivals", span)))
 
+    def in_blocks(arrivals: DataFrame) -> DataFrame:
+        return _peaks(with_trailing_sum(by_instant(arrivals), ["user_id"], "at", "arrivals", span, "rate"))
 
-def peak_rates(reactions: DataFrame, seconds: int = 10) -> DataFrame:
-    """Per user: the most reactions in any span of ``seconds``, and when that was first reached."""
-    rates = with_trailing_sum(arrivals_by_instant(reactions), ["user_id"], "at", "arrivals", seconds * SECOND, "rate")
+    return per_user(reactions, whole, in_blocks)
+
+
+def _peaks(rates: DataFrame) -> DataFrame:
     return rates.groupBy("user_id").agg(
         F.sum("arrivals").alias("reactions"),
         F.max("rate").alias("peak"),

@@ -14,7 +14,7 @@ EXPECTED_TYPES = {"user_id": "number", "emoji_type": "string", "timestamp": "str
 
 def field_drift(submissions: DataFrame) -> DataFrame:
     """Every top-level key and JSON type that bodies have carried, how often and since when."""
-    sightings = submissions.select("received_at", F.inline(key_types(F.col("body"))))
+    sightings = submissions.select("received_at", F.inline(key_types(F.col("body"), EXPECTED_TYPES)))
     seen = sightings.groupBy("field", "json_type").agg(
         F.count("*").alias("submissions"),
         F.min("received_at").alias("first_seen"),

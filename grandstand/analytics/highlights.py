@@ -4,17 +4,16 @@ The reactions are read once. For each user they become bit masks of the clips th
 in, and each pick is one pass over those masks.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import accumulate
-from operator import or_
+from collections.abc import Iterator
+from itertools import accumulate, islice
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from grandstand.functions.times import floor_div, period_number, period_start
-from grandstand.operators.counts import SLOT
-from grandstand.operators.events import timed_events, with_sender
+from grandstand.operators.events import timed_events
+from grandstand.operators.slots import SLOT
+from grandstand.operators.users import with_sender
 from grandstand.session import cached, local_frame
 
 _CLIPS_PER_MASK = 30
@@ -39,32 +38,34 @@ def _reacted_in(clip: int) -> Column:
     return (F.col("stretch") == stretch) & (F.getbit("mask", F.lit(bit)) == 1)
 
 
-def _best_clip(masks: DataFrame, picked: Sequence[int], clip_slots: int) -> Row | None:
-    """The ``clip`` clear of those picked with the most ``new_users``, or None if none adds any."""
-    if picked:
-        covered = masks.where(reduce(or_, map(_reacted_in, picked))).select("user_id")
-        masks = masks.join(covered.hint("merge"), "user_id", "left_anti")
-    gains = F.array(*[F.sum(F.getbit("mask", F.lit(bit))) for bit in range(_CLIPS_PER_MASK)])
-    clips = (
-        masks.groupBy("stretch")
-        .agg(gains.alias("gains"))
-        .select("stretch", F.posexplode("gains").alias("bit", "new_users"))
-        .select((F.col("stretch") * _CLIPS_PER_MASK + F.col("bit")).alias("clip"), "new_users")
-        .where(F.col("new_users") > 0)
-    )
-    for clip in picked:
-        clips = clips.where(F.abs(F.col("clip") - clip) >= clip_slots)
-    return clips.orderBy(F.desc("new_users"), "clip").first()
+def _greedy_picks(masks: DataFrame, clip_slots: int) -> Iterator[Row]:
+    """Yield the ``clip`` clear of those yielded before with the most ``new_users``, until none adds any."""
+    gains = F.array(*[F.sum(F.getbit("mask", F.lit(bit))) for bit in range(_CLIPS_PER_MASK)]).alias("gains")
+    uncovered, in_a_pick, is_free = masks, F.lit(False), F.lit(True)
+    while True:
+        best = (
+            uncovered.groupBy("stretch")
+            .agg(gains)
+            .select("stretch", F.posexplode("gains").alias("bit", "new_users"))
+            .select((F.col("stretch") * _CLIPS_PER_MASK + F.col("bit")).alias("clip"), "new_users")
+            .where(is_free & (F.col("new_users") > 0))
+            .orderBy(F.desc("new_users"), "clip")
+            .first()
+        )
+        if best is None:
+            return
+        yield best
+        in_a_pick |= _reacted_in(best.clip)
+        is_free &= F.abs(F.col("clip") - best.clip) >= clip_slots
+        uncovered = masks.join(masks.where(in_a_pick).select("user_id").hint("merge"), "user_id", "left_anti")
 
 
 def highlight_reel(reactions: DataFrame, picks: int = 10, clip_slots: int = 6) -> DataFrame:
     """Up to ``picks`` clips that do not overlap, each adding the most users not yet covered."""
-    picked: dict[int, int] = {}
     # Laid out by user once, the masks are matched against the covered users without a shuffle.
     by_user = _clip_masks(reactions, clip_slots).repartition("user_id").sortWithinPartitions("user_id")
     with cached(by_user) as masks:
-        while len(picked) < picks and (best := _best_clip(masks, list(picked), clip_slots)):
-            picked[best.clip] = best.new_users
+        picked = dict(islice(_greedy_picks(masks, clip_slots), picks))
         audiences = masks.agg(*[F.count_if(_reacted_in(clip)) for clip in picked]).first() if picked else ()
     rows = zip(range(1, picks + 1), picked, audiences, picked.values(), accumulate(picked.values()))
     schema = "pick int, clip_start bigint, users bigint, new_users bigint, covered_users bigint"

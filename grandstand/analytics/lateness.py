@@ -10,18 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.functions.times import MINUTE, SECOND, millis_between, period_number, shift, truncate
-from grandstand.operators.counts import Windows
-from grandstand.operators.events import (
-    CLOCK_TOLERANCE_SECONDS,
-    distinct_arrivals,
-    stamped_ahead,
-    timed_events,
-    timed_log_events,
-    with_sender,
+from grandstand.functions.times import (
+    MILLISECOND,
+    MINUTE,
+    SECOND,
+    millis_between,
+    parse_event_time,
+    period_number,
+    shift,
+    truncate,
 )
-from grandstand.plans.joins import join_back
-from grandstand.plans.quantiles import MEDIAN, exact_quantiles
+from grandstand.operators.counts import Windows, above_threshold, window_bounds
+from grandstand.operators.events import CLOCK_TOLERANCE_SECONDS, stamped_ahead, timed_events, timed_log_events
+from grandstand.operators.users import per_user
+from grandstand.plans.joins import join_back, join_lookup
+from grandstand.plans.quantiles import MEDIAN, exact_quantiles, gathered_quantiles
 from grandstand.plans.scans import max_before, scan_steps
 from grandstand.session import cut_lineage
 
@@ -94,10 +97,16 @@ def lateness_tradeoff(
 
 def clock_skew(reactions: DataFrame, tolerance_seconds: int = CLOCK_TOLERANCE_SECONDS) -> DataFrame:
     """Per user: the exact median and the extremes of how far their clock is from the server's."""
-    offsets = timed_events(with_sender(reactions)).withColumn("offset", millis_between("received_at", "event_time"))
-    arrivals = distinct_arrivals(offsets, "user_id", "offset")
+    offset = millis_between("received_at", parse_event_time(F.col("client_time")))
+    wanted = ["user_id"], F.col("offset"), {"median_ms": MEDIAN}
+    offsets = per_user(
+        reactions,
+        whole=lambda arrivals: gathered_quantiles(arrivals.dropna(subset="offset"), *wanted),
+        in_blocks=lambda arrivals: exact_quantiles(arrivals.dropna(subset="offset"), *wanted),
+        columns=[offset.alias("offset")],
+    )
     median, tolerance = F.col("median_ms"), tolerance_seconds * 1000
-    return exact_quantiles(arrivals, ["user_id"], F.col("offset"), {"median_ms": MEDIAN}).select(
+    return offsets.select(
         "user_id",
         F.col("size").alias("events"),
         "median_ms",
@@ -107,6 +116,23 @@ def clock_skew(reactions: DataFrame, tolerance_seconds: int = CLOCK_TOLERANCE_SE
     )
 
 
+def clock_corrected_counts(reactions: DataFrame, windows: Windows = Windows()) -> DataFrame:
+    """Window counts after setting each wrong clock right by its user's median offset.
+
+    A guard can only discard what a wrong clock stamped. This puts those reactions in the windows
+    where they happened, and ``corrected`` says how many of each count were moved there.
+    """
+    wrong_clocks = cut_lineage(clock_skew(reactions).where(F.col("verdict") != "ok").select("user_id", "median_ms"))
+    events = timed_events(reactions).select("user_id", "emoji_type", "event_time")
+    offset = F.coalesce("median_ms", F.lit(0)) * MILLISECOND
+    matched = join_lookup(events, wrong_clocks, ["user_id"], "left")
+    moved = matched.withColumn("event_time", shift("event_time", -offset))
+    counts = moved.groupBy(windows.of(), "emoji_type").agg(
+        F.count("*").alias("count"), F.count("median_ms").alias("corrected")
+    )
+    return above_threshold(counts, windows).select(*window_bounds(), "emoji_type", "count", "corrected")
+
+
 def delay_quantiles(reactions: DataFrame, accuracy: int = 5_000) -> DataFrame:
     """Per minute of arrival: percentiles of the delay since the tap, off by at most 1/``accuracy`` in rank."""
     delay = millis_between("event_time", "received_at")

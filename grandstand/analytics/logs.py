@@ -1,5 +1,6 @@
 """The health of the message logs: unreadable content, lost offsets and readers that lag."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -45,11 +46,26 @@ def event_log_quality(messages: DataFrame) -> DataFrame:
     )
 
 
+def _with_log_name(logs: Mapping[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [log.withColumn("log_name", F.lit(name)) for name, log in logs.items()])
+
+
+def partition_balance(**logs: DataFrame) -> DataFrame:
+    """Per named log and minute: the partitions written to, and the share of messages that the busiest took."""
+    minute = truncate("appended_at", MINUTE).alias("minute_start")
+    loads = _with_log_name(logs).groupBy("log_name", minute, "log_partition").count()
+    return loads.groupBy("log_name", "minute_start").agg(
+        F.count("*").alias("partitions"),
+        F.sum("count").alias("messages"),
+        F.min(F.struct(-F.col("count"), "log_partition"))["log_partition"].alias("busiest_partition"),
+        (F.max("count") / F.sum("count")).alias("busiest_share"),
+    )
+
+
 def lost_offset_ranges(**logs: DataFrame) -> DataFrame:
     """Each run of absent offsets between two stored messages, per named log and partition."""
-    named = [log.select(F.lit(name).alias("log_name"), *LOG_POSITION, "appended_at") for name, log in logs.items()]
     neighbours = scan_steps(
-        reduce(DataFrame.unionByName, named),
+        _with_log_name(logs),
         ["log_name", "log_partition"],
         "log_offset",
         below=max_before(F.struct("log_offset", "appended_at")),

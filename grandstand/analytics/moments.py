@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.times import SECOND, millis_between, shift
-from grandstand.operators.events import is_listed, timed_events, with_sender
+from grandstand.operators.events import is_listed, timed_events
+from grandstand.operators.users import with_sender
 from grandstand.plans.joins import join_spans
 from grandstand.plans.quantiles import MEDIAN, exact_quantiles
 from grandstand.plans.scans import min_after, number_rows, scan_instants

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.times import MINUTE, period_number, truncate
-from grandstand.operators.events import with_sender
+from grandstand.operators.users import with_sender
 from grandstand.plans.scans import Running, scan_steps
 
 # 2^14 registers: at most 16 kB per minute, for a standard error of about 0.8%.

@@ -11,8 +11,17 @@ from pyspark.sql import functions as F
 from grandstand.functions.times import MILLISECOND, MINUTE, floor_div, period_number, period_start, truncate
 from grandstand.operators.connections import membership, open_counts, open_intervals
 from grandstand.operators.delivery import fanout_clusters, traffic_by_instant
-from grandstand.operators.events import with_sender
-from grandstand.plans.scans import every_step, max_before, scan_instants, scan_steps, sum_before
+from grandstand.operators.users import with_sender
+from grandstand.plans.hot_keys import hot_keys
+from grandstand.plans.scans import (
+    INSTANTS_PER_BLOCK,
+    every_step,
+    max_before,
+    scan_instants,
+    scan_steps,
+    sum_before,
+    with_points_inside,
+)
 from grandstand.session import cut_lineage
 
 
@@ -35,7 +44,7 @@ def concurrency(connection_log: DataFrame) -> DataFrame:
     span = _logged_minutes(connection_log).select(F.struct("first", "last")).scalar()
     spans = connection_log.select("cluster_id").distinct().withColumn("span", span).select("cluster_id", "span.*")
     minute_starts = every_step(spans, "minute").select("cluster_id", period_start(F.col("minute"), MINUTE).alias("at"))
-    levels = open_counts(open_intervals(connection_log), minute_starts, ["cluster_id"])
+    levels = open_counts(open_intervals(connection_log), minute_starts, "cluster_id")
     return levels.groupBy("cluster_id", truncate("at", MINUTE).alias("minute_start")).agg(
         F.min_by("open", "at").alias("open_at_start"),
         F.max("open").alias("peak"),
@@ -46,7 +55,7 @@ def concurrency(connection_log: DataFrame) -> DataFrame:
 def egress(count_log: DataFrame, clusters: DataFrame, connection_log: DataFrame) -> DataFrame:
     """Per cluster and minute: the deliveries and bytes it sends, and the messages that nobody hears."""
     sent = fanout_clusters(traffic_by_instant(count_log), clusters, "at")
-    levels = open_counts(open_intervals(connection_log), sent, ["cluster_id"]).where(F.col("messages") > 0)
+    levels = open_counts(open_intervals(connection_log), sent, "cluster_id").where(F.col("messages") > 0)
     return levels.groupBy("cluster_id", truncate("at", MINUTE).alias("minute_start")).agg(
         F.sum("messages").alias("messages"),
         F.sum(F.col("messages") * F.col("open")).alias("deliveries"),
@@ -89,24 +98,20 @@ def reconnect_gaps(connection_log: DataFrame, count_log: DataFrame) -> DataFrame
     """Each span between a viewer losing a cluster and getting it back, with the messages missed."""
     never = F.timestamp_micros(F.lit(1 << 62))
     connections = with_sender(open_intervals(connection_log)).withColumn("closed_at", F.coalesce("closed_at", never))
-    gaps = cut_lineage(
-        _with_covered_until(connections, ["user_id", "cluster_id"])
-        .where(F.col("connected_at") > F.col("covered_until"))
-        .select("user_id", "cluster_id", F.col("covered_until").alias("gap_start"), F.col("connected_at").alias("gap_end"))
+    starts = _with_covered_until(connections, ["user_id", "cluster_id"])
+    gaps = starts.where(F.col("connected_at") > F.col("covered_until")).select(
+        "user_id", "cluster_id", F.col("covered_until").alias("gap_start"), F.col("connected_at").alias("gap_end")
     )
-    ends = gaps.select("*", F.stack(F.lit(2), "gap_start", F.lit(-1), "gap_end", F.lit(1)).alias("at", "sign"))
-    marks = count_log.select(F.col("appended_at").alias("at"), F.lit(1).alias("messages"))
-    marks = marks.unionByName(ends.select("at", F.lit(0).alias("messages")))
-    instants = marks.groupBy("at").agg(F.sum("messages").alias("messages"))
-    totals = scan_instants(instants, [], "at", sent_before=sum_before("messages"))
-    missed = F.sum(F.col("sign") * F.col("sent_before"))
-    return ends.join(totals, "at").groupBy(*gaps.columns).agg(missed.alias("missed_messages"))
+    sent = count_log.select(F.unix_micros("appended_at").alias("step"))
+    bounds = F.unix_micros("gap_start"), F.unix_micros("gap_end")
+    return with_points_inside(gaps, *bounds, sent, "missed_messages", block_length=INSTANTS_PER_BLOCK)
 
 
 def participation(connection_log: DataFrame, reactions: DataFrame) -> DataFrame:
     """Per minute: the viewers connected at some instant of it, and those who reacted while connected."""
     probes = with_sender(reactions).select("user_id", F.col("received_at").alias("at"), F.lit(1).alias("reactions"))
-    levels = open_counts(with_sender(open_intervals(connection_log)), probes, ["user_id"])
+    flooders = hot_keys(connection_log.select("user_id").union(reactions.select("user_id")), "user_id")
+    levels = open_counts(with_sender(open_intervals(connection_log)), probes, "user_id", flooders)
     was_on, is_on = F.col("open_before") > 0, F.col("open") > 0
     # Only minutes in which something happens to a viewer get a row. In the others, they stay as they were.
     user_minutes = levels.groupBy("user_id", period_number("at", MINUTE).alias("minute")).agg(

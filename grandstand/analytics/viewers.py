@@ -3,22 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grandstand.functions.times import MINUTE, SECOND, period_number, period_start
-from grandstand.jobs.profiles import type_tallies
-from grandstand.operators.events import distinct_arrivals, is_listed, with_sender
-from grandstand.plans.scans import Running, max_before, scan_rows
-
-
-def with_previous_reaction(reactions: DataFrame, **measures: Running) -> DataFrame:
-    """Each user's distinct arrivals, with the ``previous_type`` and the ``gap_seconds`` since it.
-
-    Further running ``measures`` along the same order come at no extra shuffle.
-    """
-    order = ["received_at", "arrival_id"]
-    arrivals = distinct_arrivals(with_sender(reactions), "user_id", "emoji_type", "received_at")
-    linked = scan_rows(arrivals, ["user_id"], order, previous=max_before(F.struct(*order, "emoji_type")), **measures)
-    gap = (F.unix_micros("received_at") - F.unix_micros("previous.received_at")) / SECOND
-    return linked.withColumns({"previous_type": F.col("previous.emoji_type"), "gap_seconds": gap}).drop("previous")
+from grandstand.functions.times import MINUTE, period_number, period_start
+from grandstand.operators.events import is_listed
+from grandstand.operators.users import type_tallies, with_previous_reaction, with_sender
 
 
 def top_fans(reactions: DataFrame, labels: DataFrame, places: int = 10) -> DataFrame:
@@ -29,7 +16,8 @@ def top_fans(reactions: DataFrame, labels: DataFrame, places: int = 10) -> DataF
     scripts = labels.where(F.col("automated") == 1)
     people = type_tallies(reactions.where(is_listed())).join(scripts, "user_id", "left_anti")
     ranking = Window.partitionBy("emoji_type").orderBy(F.desc("reactions"), "first_at", "user_id")
-    ranked = people.select("emoji_type", F.row_number().over(ranking).alias("place"), "user_id", "reactions", "first_at")
+    place = F.row_number().over(ranking).alias("place")
+    ranked = people.select("emoji_type", place, "user_id", "reactions", "first_at")
     return ranked.where(F.col("place") <= places)
 
 

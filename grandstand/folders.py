@@ -16,17 +16,24 @@ class Folder:
         self._files = file_system or location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._location = self._files.makeQualified(location)
         self.path: str = self._location.toString()
-        self.name = self.path.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}", self._files)
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
+    def size(self) -> int:
+        """The length of a file in bytes."""
+        return self._files.getFileStatus(self._location).getLen()
+
     def create(self) -> "Folder":
         self._files.mkdirs(self._location)
         return self
@@ -38,23 +45,32 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def move_to(self, target: "Folder") -> None:
+        """Rename this folder to ``target``, which must be free, and stand for the new place from then on."""
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"Could not move {self.path} to {target.path}")
-
-    def discard(self) -> None:
-        """Remove a folder that the caller made itself in this run."""
-        self._files.delete(self._location, True)
+        self._location, self.path = target._location, target.path
 
     @contextmanager
-    def publishing(self, name: str) -> Iterator["Folder"]:
+    def publishing(self, name: str) -> Iterator["OwnFolder"]:
         """Lend a new hidden folder, and show it as ``name`` only if the block succeeds.
 
         It appears through one rename, so readers see all of it or nothing.
         """
-        staged = (self / f"_staging-{uuid.uuid4().hex}").create()
+        staged = OwnFolder(self)
         try:
             yield staged
         except Exception:
             staged.discard()
             raise
         staged.move_to(self / name)
+
+
+class OwnFolder(Folder):
+    """A hidden folder made here and now under a fresh name. No other kind can be removed."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent._spark, f"{parent.path}/_staging-{uuid.uuid4().hex}", parent._files)
+        self.create()
+
+    def discard(self) -> None:
+        self._files.delete(self._location, True)

@@ -17,7 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
-_PLAIN_VALUE = rf"(?:{_PLAIN_STRING}|[1-9][0-9]{{0,17}}+|null)"
+_PLAIN_TYPES = {"string": _PLAIN_STRING, "number": "[1-9][0-9]{0,17}+", "null": "null"}
+_PLAIN_VALUE = f"(?:{'|'.join(_PLAIN_TYPES.values())})"
 _PLAIN_MEMBER = rf"{_PLAIN_STRING}: ?{_PLAIN_VALUE}"
 _PLAIN_OBJECT = rf"\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}"
 _PLAIN_ARRAY = rf"^\[{_PLAIN_OBJECT}(?:, ?{_PLAIN_OBJECT})*+\]\z"
@@ -43,7 +44,7 @@ def _bracketed(text: Column) -> Column:
 
 def opens_with(text: Column, bracket: str) -> Column:
     """Whether the first character after any white space is ``bracket``."""
-    return text.rlike(rf"^[ \t\r\n]*+\{bracket}")
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)
 
 
 def _read_items(text: Column, item_type: str, lone: Column, excused: Column | None = None) -> Column:
@@ -92,11 +93,26 @@ def is_json(text: Column) -> Column:
     return text.isNotNull() & (text.rlike(rf"^{_PLAIN_OBJECT}\z") | readable)
 
 
+def _layout(values: Mapping[str, str]) -> str:
+    """The pattern of a flat object that has exactly these keys, in order, with values of these patterns."""
+    return r"^\{" + ", ?".join(f'"{re.escape(name)}": ?{value}' for name, value in values.items()) + r"\}\z"
+
+
 def object_tokens(text: Column, names: Sequence[str]) -> Column:
     """The tokens of the keys ``names`` as an array, null for a missing key; null if not an object."""
-    layout = r"^\{" + ", ?".join(f'"{re.escape(name)}": ?({_PLAIN_VALUE})' for name in names) + r"\}\z"
+    return F.coalesce(_tokens_by_layout(text, names), _tokens_by_reader(text, names))
+
+
+def _tokens_by_layout(text: Column, names: Sequence[str]) -> Column:
+    """The tokens of an object in the usual layout, cut out in one pass; null for any other text."""
+    layout = _layout(dict.fromkeys(names, f"({_PLAIN_VALUE})"))
     one_per_line = "\n".join(f"${group}" for group in range(1, len(names) + 1))
+    lines = F.regexp_replace(text, rf"{layout}|^(?s:.*+)", one_per_line)
+    return F.split(F.nullif(lines, F.lit("\n" * (len(names) - 1))), "\n")
+
 
+def _tokens_by_reader(text: Column, names: Sequence[str]) -> Column:
+    """The tokens of any object, from two readings: one for the values and one for their types."""
     values = _read_items(text, _struct_type(dict.fromkeys(names, "string")), lone=F.lit(True))
     # With every null turned into ``true``, only a missing key is read as null.
     marks = F.from_json(
@@ -109,8 +125,7 @@ def object_tokens(text: Column, names: Sequence[str]) -> Column:
         found = [F.when(mark.isNotNull(), _token(value, mark)) for value, mark in pairs]
         return F.when(read["values"].isNotNull(), F.array(*found))
 
-    general = _using(F.struct(F.get(values, 0).alias("values"), marks.alias("marks")), tokens)
-    return F.when(text.rlike(layout), F.split(F.regexp_replace(text, layout, one_per_line), "\n")).otherwise(general)
+    return _using(F.struct(F.get(values, 0).alias("values"), marks.alias("marks")), tokens)
 
 
 def _mark_name(name: str) -> str:
@@ -133,14 +148,21 @@ def records(text: Column, fields: Mapping[str, str]) -> Column:
     is no string; a field of another type is null where the value does not fit. The structs carry
     one more field for internal use, so select their fields by name.
     """
-    lone = opens_with(text, "{")
     can_mismatch = set(fields.values()) != {"string"}
-    excused = _read_items(text, _struct_type({}), lone).isNotNull() if can_mismatch else None
-    return _read_items(text, _struct_type(fields), lone, excused)
 
+    def read(whole: Column) -> Column:
+        lone = opens_with(whole, "{")
+        excused = _read_items(whole, _struct_type({}), lone).isNotNull() if can_mismatch else None
+        return _read_items(whole, _struct_type(fields), lone, excused)
 
-def key_types(text: Column) -> Column:
-    """Each top-level key of an object as ``struct(field, json_type)``; null if not an object."""
+    return _using(text, read)
+
+
+def key_types(text: Column, usual: Mapping[str, str] | None = None) -> Column:
+    """Each top-level key of an object as ``struct(field, json_type)``; null if not an object.
+
+    ``usual`` maps the keys that most objects have to their JSON types. It only saves time.
+    """
 
     def described(member: Column) -> Column:
         first = F.substring(member["value"], 1, 1)
@@ -154,11 +176,19 @@ def key_types(text: Column) -> Column:
         )
         return F.struct(F.substr(member["key"], F.lit(2)).alias("field"), json_type.alias("json_type"))
 
-    def last_of_each_key(backwards: Column) -> Column:
-        return F.filter(backwards, lambda member, at: F.array_position(backwards["key"], member["key"]) == at + 1)
+    def placed(member: Column, at: Column) -> Column:
+        return F.struct(member["key"].alias("key"), at.alias("at"), member["value"].alias("value"))
+
+    def last_of_each_key(by_key: Column) -> Column:
+        return F.filter(by_key, lambda member, at: ~member["key"].eqNullSafe(F.get(by_key, at + 1)["key"]))
 
     members = F.get(_read_items(_with_marked_strings(text), "map<string,string>", lone=F.lit(True)), 0)
-    return F.transform(_using(F.reverse(F.map_entries(members)), last_of_each_key), described)
+    found = F.transform(_using(F.sort_array(F.transform(F.map_entries(members), placed)), last_of_each_key), described)
+    if not usual:
+        return found
+    known = [F.struct(F.lit(name).alias("field"), F.lit(kind).alias("json_type")) for name, kind in usual.items()]
+    layout = _layout({name: _PLAIN_TYPES[kind] for name, kind in usual.items()})
+    return F.when(text.rlike(layout), F.array(*known)).otherwise(found)
 
 
 def as_string(token: Column) -> Column:

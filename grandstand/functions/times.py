@@ -46,7 +46,7 @@ def truncate(instant: Column | str, length: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(length)))
 
 
-def shift(instant: Column | str, duration: int) -> Column:
+def shift(instant: Column | str, duration: Column | int) -> Column:
     """The instant ``duration`` later."""
     return F.timestamp_micros(F.unix_micros(instant) + duration)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grandstand.folders import Folder
 from grandstand.functions.times import SECOND, shift
 from grandstand.operators.connections import open_intervals
 from grandstand.operators.counts import Windows
@@ -10,7 +11,6 @@ from grandstand.operators.delivery import with_receivers
 from grandstand.operators.events import timed_log_events
 from grandstand.operators.published import typed_counts
 from grandstand.session import cut_lineage
-from grandstand.sinks.folders import Folder
 from grandstand.sinks.tables import AppendTable
 from grandstand.sources.logs import FolderLog
 from grandstand.streaming.counting import start_count_updates

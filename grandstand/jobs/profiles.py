@@ -1,23 +1,15 @@
 """A table of each user's totals and favourite type, kept current load by load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.operators.events import distinct_arrivals, with_sender
+from grandstand.operators.users import type_tallies
 from grandstand.sinks.tables import KeyedTable, SnapshotTable
 
 USER_BUCKETS = 8
 
 
-def type_tallies(reactions: DataFrame) -> DataFrame:
-    """Per user and type: the distinct ``reactions`` and when the first and the last arrived."""
-    arrivals = distinct_arrivals(with_sender(reactions), "user_id", "emoji_type", "received_at")
-    return arrivals.groupBy("user_id", "emoji_type").agg(
-        F.count("*").alias("reactions"), F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
-    )
-
-
-def _totals():
+def _totals() -> tuple[Column, ...]:
     return F.sum("reactions").alias("reactions"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
 
 

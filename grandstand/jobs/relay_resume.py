@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grandstand.folders import Folder
 from grandstand.operators.offsets import is_unread, latest_positions
 from grandstand.operators.published import screen_counts
 from grandstand.plans.joins import join_lookup
 from grandstand.session import cached
-from grandstand.sinks.folders import Folder
 from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sources.logs import Log
 from grandstand.streaming.relay import relay_batch

@@ -1,13 +1,13 @@
 """Telling scripts from people by how they react: with moderators' verdicts, and without."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.analytics.viewers import with_previous_reaction
 from grandstand.operators.counts import listed_type_counts
+from grandstand.operators.users import with_previous_reaction
 from grandstand.plans.scans import number_rows
 from grandstand.schemas import LISTED_TYPES
 from grandstand.session import cut_lineage, local_frame
@@ -58,6 +58,10 @@ def _features() -> Column:
     return array_to_vector(F.array(*TRAITS, *[F.col(trait) * F.col(trait) for trait in TRAITS]))
 
 
+def _with_score(users: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    return model.transform(users).withColumn("score", vector_to_array(F.col("probability"))[1])
+
+
 def classify_users(reactions: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """Learn from the labelled users which are scripts, and give every user a ``score`` from 0 to 1.
 
@@ -80,8 +84,7 @@ def classify_users(reactions: DataFrame, labels: DataFrame, folder: str) -> Data
     known = {(row.split, row.label): row["count"] for row in users.groupBy("split", "label").count().collect()}
     if ("train", 0) in known and ("train", 1) in known:
         trained = LogisticRegression(regParam=0.002, maxIter=30, tol=1e-4).fit(users.where(F.col("split") == "train"))
-        model = ModelFolder(f"{folder}/model").save(spark, trained)
-        scored = model.transform(users).withColumn("score", vector_to_array(F.col("probability"))[1])
+        scored = _with_score(users, ModelFolder(f"{folder}/model").save(spark, trained))
     else:
         scored = users.withColumn("score", F.lit(0.5))
     scores = SnapshotTable(f"{folder}/scores").replace(scored.select("user_id", "split", "score", "label"))
@@ -94,6 +97,12 @@ def classify_users(reactions: DataFrame, labels: DataFrame, folder: str) -> Data
     return scores.drop("label")
 
 
+def score_users(reactions: DataFrame, folder: str) -> DataFrame:
+    """Give every user a ``score`` with the model that ``classify_users`` last stored in ``folder``."""
+    model = ModelFolder(f"{folder}/model").load(reactions.sparkSession, LogisticRegressionModel)
+    return _with_score(user_traits(reactions).withColumn("features", _features()), model).select("user_id", "score")
+
+
 def unusual_users(reactions: DataFrame) -> DataFrame:
     """Rank all users by how far their traits lie from the crowd's, and name the trait that lies furthest.
 

@@ -8,28 +8,11 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.analytics.crowd import slot_tallies, without_holes
-from grandstand.functions.times import period_start
-from grandstand.operators.counts import SLOT
+from grandstand.operators.slots import slot_tallies, with_lags, without_holes
 from grandstand.session import cut_lineage, local_frame
 from grandstand.sinks.tables import SnapshotTable
 
 
-def with_lags(tallies: DataFrame, columns: Sequence[str], lags: int) -> DataFrame:
-    """For each slot in ``tallies``: each column 0 to ``lags`` slots earlier, as ``name_0`` and so on.
-
-    A slot that is not in ``tallies`` gives null.
-    """
-    shifted = tallies.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(lags))))
-    earlier = [
-        F.max(F.when(F.col("lag") == lag, F.col(name))).alias(f"{name}_{lag}")
-        for name in columns
-        for lag in range(lags + 1)
-    ]
-    gathered = shifted.groupBy((F.col("slot") + F.col("lag")).alias("slot")).agg(F.min("lag").alias("lag"), *earlier)
-    return gathered.where(F.col("lag") == 0).drop("lag").withColumn("slot_start", period_start(F.col("slot"), SLOT))
-
-
 def least_squares(rows: DataFrame, inputs: Sequence[str], target: str) -> list[float] | None:
     """The intercept and weights of the ordinary least-squares fit, or None if it is not unique.
 

@@ -9,10 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.analytics.crowd import slot_tallies
 from grandstand.functions.times import SECOND, period_number, shift
-from grandstand.models.forecast import with_lags
-from grandstand.operators.counts import SLOT
+from grandstand.operators.slots import SLOT, slot_tallies, with_lags
 from grandstand.plans.scans import with_trailing_sum
 from grandstand.schemas import LISTED_TYPES
 from grandstand.session import cut_lineage
@@ -59,7 +57,8 @@ def _train(slots: DataFrame) -> PipelineModel:
     indexer = StringIndexer(inputCol="actual", outputCol="label", stringOrderType="alphabetAsc").fit(slots)
     learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4)
     classifier = learner.fit(indexer.transform(slots.join(weights, "actual")))
-    return PipelineModel([classifier, IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)])
+    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
+    return PipelineModel([classifier, namer])
 
 
 def classify_moments(reactions: DataFrame, moments: DataFrame, until: datetime, folder: str) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.analytics.crowd import slot_tallies
-from grandstand.analytics.viewers import with_previous_reaction
 from grandstand.functions.times import period_number
-from grandstand.operators.counts import SLOT, with_leader
+from grandstand.operators.counts import with_leader
 from grandstand.operators.events import is_listed
+from grandstand.operators.slots import SLOT, slot_tallies
+from grandstand.operators.users import with_previous_reaction
 from grandstand.plans.joins import join_lookup
 from grandstand.plans.scans import sum_after, sum_before
 from grandstand.schemas import LISTED_TYPES
@@ -62,7 +62,8 @@ def reaction_contexts(reactions: DataFrame, min_reactions: int) -> DataFrame:
     rows = cut_lineage(_with_lead(rows, "favourite"))
     visible = rows.where(~F.col("held_out")).withColumnRenamed("actual", "emoji_type")
     moods = _with_lead(slot_tallies(visible, "received_at"), "crowd_type").withColumn("slot", F.col("slot") + 1)
-    return join_lookup(rows.withColumn("slot", period_number("received_at", SLOT)), cut_lineage(moods), ["slot"], "left")
+    slotted = rows.withColumn("slot", period_number("received_at", SLOT))
+    return join_lookup(slotted, cut_lineage(moods), ["slot"], "left")
 
 
 def _features() -> Column:
@@ -100,5 +101,6 @@ def predict_next_emoji(reactions: DataFrame, folder: str, min_reactions: int = 5
     )
     predictions = SnapshotTable(f"{folder}/predictions").replace(predictions)
     accuracy = F.avg((F.col("actual") == F.col("predicted")).cast("int"))
-    SnapshotTable(f"{folder}/accuracy").replace(predictions.agg(F.count("*").alias("users"), accuracy.alias("accuracy")))
+    quality = predictions.agg(F.count("*").alias("users"), accuracy.alias("accuracy"))
+    SnapshotTable(f"{folder}/accuracy").replace(quality)
     return predictions

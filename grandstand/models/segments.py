@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.operators.counts import listed_type_counts
-from grandstand.operators.events import is_listed, with_sender
+from grandstand.operators.events import is_listed
+from grandstand.operators.users import with_sender
 from grandstand.schemas import LISTED_TYPES
 from grandstand.session import cut_lineage
 from grandstand.sinks.tables import SnapshotTable

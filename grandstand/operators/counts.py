@@ -7,14 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.messages import count_json, count_key
-from grandstand.functions.times import SECOND, format_window_bound
+from grandstand.functions.times import format_window_bound
 from grandstand.schemas import LISTED_TYPES
 
 WINDOW_KEY = ("window_start", "window_end", "emoji_type")
 
-# The length of the non-overlapping periods that charts and models work on.
-SLOT = 5 * SECOND
-
 
 @dataclass(frozen=True)
 class Windows:

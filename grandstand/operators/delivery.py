@@ -12,14 +12,16 @@ from grandstand.functions.messages import feed_label
 from grandstand.operators.connections import CONNECTION, membership, open_counts
 from grandstand.operators.published import screen_counts, token
 from grandstand.plans.joins import join_intervals, join_lookup, replicate
+from grandstand.plans.once import with_column_once
 from grandstand.plans.scans import max_before, min_after, number_rows, scan_instants, sum_before
 from grandstand.schemas import LOG_POSITION
+from grandstand.session import cut_lineage
 
 
 def split_valid_json(rows: DataFrame, payload: str = "msg_value") -> tuple[DataFrame, DataFrame]:
     """The rows whose ``payload`` is one JSON value, which subscribers can read, and all the others."""
-    valid = is_json(utf8_text(payload))
-    return rows.where(valid), rows.where(~valid)
+    judged = with_column_once(rows, "valid", is_json(utf8_text(payload)))
+    return judged.where("valid").drop("valid"), judged.where(~F.col("valid")).drop("valid")
 
 
 def feed_entries(messages: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def delivery_accounts(messages: DataFrame, clusters: DataFrame, connection_log:
     instants = marks.groupBy("at").agg(F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes"))
     sent_at = F.when(F.col("messages") > 0, F.col("at"))
     totals = scan_instants(
-        instants,
+        cut_lineage(instants),
         [],
         "at",
         messages_before=sum_before("messages"),
@@ -105,6 +107,6 @@ def delivery_accounts(messages: DataFrame, clusters: DataFrame, connection_log:
 
 def with_receivers(counts: DataFrame, instant: str, intervals: DataFrame) -> DataFrame:
     """Add ``receivers``: the connections of each row's cluster that are open at its ``instant``."""
-    levels = open_counts(intervals, counts.select("cluster_id", F.col(instant).alias("at")), ["cluster_id"])
+    levels = open_counts(intervals, counts.select("cluster_id", F.col(instant).alias("at")), "cluster_id")
     receivers = levels.select("cluster_id", F.col("at").alias(instant), F.col("open").alias("receivers"))
     return counts.join(receivers, ["cluster_id", instant]).select(*counts.columns, "receivers")

@@ -61,16 +61,6 @@ def is_listed() -> Column:
     return F.col("emoji_type").isin(*LISTED_TYPES)
 
 
-def with_sender(events: DataFrame) -> DataFrame:
-    """The events whose ``user_id`` is known."""
-    return events.where(F.col("user_id").isNotNull())
-
-
-def distinct_arrivals(reactions: DataFrame, *columns: str) -> DataFrame:
-    """``arrival_id`` and ``columns`` of stored reactions, without the copies of rows written twice."""
-    return reactions.select("arrival_id", *columns).distinct()
-
-
 def accepted_activity(activity: DataFrame) -> DataFrame:
     """Rows of a typed activity table as timed events, held to the gateway's rule of three given fields."""
     given = (F.col("user_id") != 0) & (F.col("event_type") != "") & F.col("ts").isNotNull()

@@ -66,6 +66,8 @@ def batch_envelopes(screened: DataFrame, flush_ms: int = FLUSH_MS, shards: int =
     An envelope is as large as what one gateway takes in during one period. Where that is too much
     for a message, ``shards`` splits each into that many. Every event is in exactly one envelope.
     """
+    if flush_ms < 1 or shards < 1:
+        raise ValueError(f"Expected a positive flush period and number of shards, got {flush_ms} and {shards}")
     arrivals = screened.where("accepted").select(
         "gateway_id",
         truncate("received_at", flush_ms * MILLISECOND).alias("period_start"),

@@ -11,4 +11,4 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     mention, so a message would be parsed several times over. It stops at a generator. Filters on
     the other columns still reach the scan.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -1,9 +1,9 @@
-"""Exact quantiles per group, without gathering a group's values in one place."""
+"""Exact quantiles per group."""
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandstand.plans.scans import scan_steps, sum_after, sum_before
@@ -16,14 +16,31 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group: ``size``, ``least``, ``most`` and the integer ``value`` at each place ceil(q * size).
 
-    Equal values are counted before the shuffle, and the histogram is ranked block by block.
+    No group is gathered: equal values are counted first, and the histogram is ranked block by block.
     """
     histogram = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("times"))
     ranked = scan_steps(histogram, keys, "value", below=sum_before("times"), above=sum_after("times"))
     reached = F.col("below") + F.col("times")
-    size = reached + F.col("above")
+    return _read_off(ranked.withColumns({"reached": reached, "size": reached + F.col("above")}), keys, quantiles)
+
+
+def gathered_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: Column, quantiles: Mapping[str, Fraction]
+) -> DataFrame:
+    """The same as ``exact_quantiles`` by a plain window. Only for groups that are known to fit a task."""
+    ascending = Window.partitionBy(*keys).orderBy("value")
+    everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.select(*keys, value.alias("value")).withColumns(
+        {"reached": F.row_number().over(ascending).cast("bigint"), "size": F.count("*").over(everything)}
+    )
+    return _read_off(ranked, keys, quantiles)
+
+
+def _read_off(ranked: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Fraction]) -> DataFrame:
+    """Summarise rows that hold a ``value``, the place ``reached`` with it and the ``size`` of its group."""
+    reached, size = F.col("reached"), F.col("size")
     return ranked.groupBy(*keys).agg(
-        F.sum("times").alias("size"),
+        F.max(size).alias("size"),
         F.min("value").alias("least"),
         F.max("value").alias("most"),
         *[

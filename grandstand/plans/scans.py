@@ -16,11 +16,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grandstand.functions.times import MINUTE, floor_div, period_number
+from grandstand.functions.times import SECOND, floor_div, period_number
 from grandstand.session import cut_lineage, local_frame
 
 BLOCK = "_block"
 STEPS_PER_BLOCK = 1 << 20
+INSTANTS_PER_BLOCK = 10 * SECOND
 
 # ``monotonically_increasing_id`` holds the partition above this many bits and the row below.
 ROW_BITS = 33
@@ -68,6 +69,12 @@ def min_after(value: Column | str) -> Running:
     return Running(value, F.min, F.least, after=True)
 
 
+def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
+    """Add running ``measures`` with a plain window. Only for groups that are known to fit a task."""
+    nothing = F.lit(None)
+    return rows.withColumns({name: m.combine(nothing, m.over(m.value, keys, order)) for name, m in measures.items()})
+
+
 def scan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
     """Add running ``measures`` to rows whose ``BLOCK`` column never falls along ``order``.
 
@@ -92,7 +99,8 @@ def scan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **me
 
 def scan_instants(rows: DataFrame, keys: Sequence[str], instant: str, **measures: Running) -> DataFrame:
     """Add running ``measures`` to rows that are unique by ``keys`` and the timestamp ``instant``."""
-    return scan_blocks(rows.withColumn(BLOCK, period_number(instant, MINUTE)), keys, [instant], **measures)
+    blocks = rows.withColumn(BLOCK, period_number(instant, INSTANTS_PER_BLOCK))
+    return scan_blocks(blocks, keys, [instant], **measures)
 
 
 def scan_steps(
@@ -132,10 +140,19 @@ def with_run_id(rows: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
     return ranked.withColumn("run_id", F.col(step) - F.col("run_id"))
 
 
+def trailing_sum(keys: Sequence[str], step: str, value: str, span: int) -> Column:
+    """The sum of ``value`` over the ``span`` steps that end with each row's own, by a plain window."""
+    group = Window.partitionBy(*keys).orderBy(step)
+    # Spark re-adds a sliding frame for every row, but extends a growing one in constant time.
+    so_far = F.sum(value).over(group.rangeBetween(Window.unboundedPreceding, 0))
+    expired = F.sum(value).over(group.rangeBetween(Window.unboundedPreceding, -span))
+    return so_far - F.coalesce(expired, F.lit(0))
+
+
 def with_trailing_sum(
     rows: DataFrame, keys: Sequence[str], step: str, value: str, span: int, name: str, spans_per_block: int = 8
 ) -> DataFrame:
-    """Add the sum of ``value`` over the ``span`` steps that end with each row's own.
+    """Add the ``trailing_sum`` of groups of any size.
 
     Rows are unique by ``keys`` and the integer ``step``. Those near the end of a block are copied
     into the next, so blocks need nothing from each other.
@@ -143,11 +160,26 @@ def with_trailing_sum(
     length = span * spans_per_block
     home = floor_div(F.col(step), length)
     copied = rows.withColumn(BLOCK, F.explode(F.sequence(home, floor_div(F.col(step) + (span - 1), length))))
-    block = Window.partitionBy(*keys, BLOCK).orderBy(step)
-    # Spark re-adds a sliding frame for every row, but extends a growing one in constant time.
-    so_far = F.sum(value).over(block.rangeBetween(Window.unboundedPreceding, 0))
-    expired = F.sum(value).over(block.rangeBetween(Window.unboundedPreceding, -span))
-    return copied.withColumn(name, so_far - F.coalesce(expired, F.lit(0))).where(F.col(BLOCK) == home).drop(BLOCK)
+    summed = copied.withColumn(name, trailing_sum([*keys, BLOCK], step, value, span))
+    return summed.where(F.col(BLOCK) == home).drop(BLOCK)
+
+
+def with_points_inside(
+    spans: DataFrame, start: Column, end: Column, points: DataFrame, name: str, block_length: int = STEPS_PER_BLOCK
+) -> DataFrame:
+    """Add to distinct rows the number of ``points`` whose integer ``step`` lies in ``[start, end)``.
+
+    Any other columns of ``points`` must match too. Spans are never paired with points: the running
+    count of points is looked up at both ends and subtracted.
+    """
+    keys = [column for column in points.columns if column != "step"]
+    both_ends = F.stack(F.lit(2), start, F.lit(-1), end, F.lit(1)).alias("step", "_sign")
+    ends = cut_lineage(spans).select("*", both_ends)
+    marks = points.withColumn("_points", F.lit(1)).unionByName(ends.select(*points.columns, F.lit(0).alias("_points")))
+    steps = marks.groupBy(*points.columns).agg(F.sum("_points").alias("_points"))
+    totals = scan_steps(steps, keys, "step", block_length, _before=sum_before("_points"))
+    inside = F.sum(F.col("_sign") * F.col("_before"))
+    return ends.join(totals, points.columns).groupBy(*spans.columns).agg(inside.alias(name))
 
 
 def every_step(spans: DataFrame, name: str, chunk: int = 4096) -> DataFrame:

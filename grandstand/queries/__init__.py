@@ -12,9 +12,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grandstand.queries import audience, counting, delivery, events, health, ingest, live, models, relay, subscribers
-
-_AREAS = (ingest, events, counting, live, relay, delivery, health, audience, subscribers, models)
+from grandstand.queries import (
+    audience,
+    counting,
+    delivery,
+    events,
+    health,
+    incidents,
+    ingest,
+    live,
+    models,
+    relay,
+    subscribers,
+)
+
+_AREAS = (ingest, events, counting, live, relay, delivery, health, incidents, audience, subscribers, models)
 
 
 def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -77,7 +77,8 @@ TRENDING_EMOJI_SQL = f"""
         SELECT *, count / sum(count) OVER (PARTITION BY window_start) AS share FROM ({sql.counted(_WINDOWS, above=0)})
     )
     SELECT c.window_start, c.emoji_type, c.count, c.share, coalesce(p.count, 0) AS previous, c.count - previous AS rise,
-           CAST(row_number() OVER (PARTITION BY c.window_start ORDER BY rise DESC, c.count DESC, c.emoji_type NULLS LAST)
+           CAST(row_number() OVER (PARTITION BY c.window_start
+                                   ORDER BY rise DESC, c.count DESC, c.emoji_type NULLS LAST)
                 AS INTEGER) AS place
     FROM counts AS c
     LEFT JOIN counts AS p ON p.window_end = c.window_start AND p.emoji_type IS NOT DISTINCT FROM c.emoji_type
@@ -210,7 +211,7 @@ def top_fans_per_emoji(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 TOP_FANS_PER_EMOJI_SQL = f"""
     SELECT emoji_type,
-           CAST(row_number() OVER (PARTITION BY emoji_type ORDER BY count(*) DESC, min(r), user_id) AS INTEGER) AS place,
+           CAST(row_number() OVER (PARTITION BY emoji_type ORDER BY count(*) DESC, min(r), user_id) AS INT) AS place,
            user_id, count(*) AS reactions, make_timestamp(min(r)) AS first_at
     FROM {sql.ARRIVALS}
     WHERE emoji_type IN {sql.LISTED} AND user_id NOT IN (SELECT user_id FROM user_labels WHERE automated = 1)
@@ -238,7 +239,8 @@ def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 COHORT_RETENTION_SQL = f"""
     WITH active AS (
-        SELECT user_id, {sql.floor_to("r", 10 * sql.MINUTE)} AS period, min(period) OVER (PARTITION BY user_id) AS cohort
+        SELECT user_id, {sql.floor_to("r", 10 * sql.MINUTE)} AS period,
+               min(period) OVER (PARTITION BY user_id) AS cohort
         FROM {sql.ARRIVALS}
     )
     SELECT make_timestamp(cohort) AS cohort_start, (period - cohort) // {10 * sql.MINUTE} AS periods_later,

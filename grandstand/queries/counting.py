@@ -109,7 +109,7 @@ def file_backfill_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backfill_files(files, SnapshotTable(f"{folder}/counts"), SnapshotTable(f"{folder}/quarantine"))
 
 
-_FILE_EVENTS = sql.events_in(sql.parsed("event_files", "file_text"), f"{sql.STANDARD_TIME}|{sql.PLAIN_TIME}")
+_FILE_EVENTS = sql.events_in(sql.EVENT_FILES, f"{sql.STANDARD_TIME}|{sql.PLAIN_TIME}")
 FILE_BACKFILL_JOB_SQL = sql.counted(sql.windowed(_FILE_EVENTS), as_text=True)
 
 

@@ -1,5 +1,7 @@
 """From the count log to the clusters and their subscribers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,20 +14,17 @@ from grandstand.queries.playback import draining
 from grandstand.schemas import LOG_POSITION
 from grandstand.session import scratch_folder
 from grandstand.sinks.tables import AppendTable, SnapshotTable
-from grandstand.sources.tables import read_table, stream_table
+from grandstand.sources.tables import read_table, read_tables, stream_table
+from grandstand.streaming.broadcast import start_broadcast
 from grandstand.streaming.relay import Feeds, run_publishers
 
 _SENT = f"(SELECT * FROM {sql.COUNT_LOG} JOIN delivery_clusters ON appended_at >= joined_at WHERE doc IS NOT NULL)"
 _LINE = "'Emoji: ' || coalesce(doc ->> '$.emoji_type', CAST(doc -> '$.emoji_type' AS VARCHAR), 'undefined')"
 
 
-def _tables(spark: SparkSession, sf_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, sf_dir, name) for name in names]
-
-
 def fanout_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which messages of the count log each cluster reads: all of them since it joined."""
-    copies = delivery.fanout_clusters(*_tables(spark, sf_dir, "count_log", "delivery_clusters"))
+    copies = delivery.fanout_clusters(*read_tables(spark, sf_dir, "count_log", "delivery_clusters"))
     return copies.select("cluster_id", *LOG_POSITION)
 
 
@@ -68,7 +67,7 @@ FORMAT_FEED_LABEL_SQL = f"""
 
 def viewer_feed_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The numbered lines of a page that listens to every cluster, duplicates kept."""
-    return delivery.viewer_feed(*_tables(spark, sf_dir, "count_log", "delivery_clusters"))
+    return delivery.viewer_feed(*read_tables(spark, sf_dir, "count_log", "delivery_clusters"))
 
 
 VIEWER_FEED_JOB_SQL = f"""
@@ -79,7 +78,7 @@ VIEWER_FEED_JOB_SQL = f"""
 
 def fanout_subscribers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every captured frame, whatever its text, with each connection that was open to receive it."""
-    frames, connection_log = _tables(spark, sf_dir, "socket_frames", "connection_log")
+    frames, connection_log = read_tables(spark, sf_dir, "socket_frames", "connection_log")
     return delivery.fanout_subscribers(frames, open_intervals(connection_log))
 
 
@@ -93,16 +92,29 @@ def socket_broadcast_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store which connection got each valid frame, cluster by cluster."""
     folder = scratch_folder(spark, "broadcast")
     outputs = SnapshotTable(f"{folder}/deliveries"), SnapshotTable(f"{folder}/rejects")
-    return broadcast_frames(*_tables(spark, sf_dir, "socket_frames", "connection_log"), *outputs)
+    return broadcast_frames(*read_tables(spark, sf_dir, "socket_frames", "connection_log"), *outputs)
 
 
 SOCKET_BROADCAST_JOB_SQL = f"{FANOUT_SUBSCRIBERS_SQL} AND json_valid(frame_text)"
 
 
+def stream_socket_broadcast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Follow the frames as a stream, and append who gets each, by the connections known at that trigger."""
+    folder = scratch_folder(spark, "live-broadcast")
+    delivered, rejects = AppendTable(f"{folder}/deliveries"), AppendTable(f"{folder}/rejects")
+    frames = stream_table(spark, sf_dir, "socket_frames")
+    connection_log = partial(read_table, folder=sf_dir, name="connection_log")
+    start_broadcast(frames, connection_log, delivered, rejects, draining(folder)).awaitTermination()
+    return delivered.read(spark)
+
+
+STREAM_SOCKET_BROADCAST_SQL = SOCKET_BROADCAST_JOB_SQL
+
+
 def subscriber_delivery_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store how many messages and bytes of the count log reached each connection."""
-    accounts = delivery.delivery_accounts(*_tables(spark, sf_dir, "count_log", "delivery_clusters", "connection_log"))
-    return SnapshotTable(scratch_folder(spark, "delivery-accounts")).replace(accounts)
+    inputs = read_tables(spark, sf_dir, "count_log", "delivery_clusters", "connection_log")
+    return SnapshotTable(scratch_folder(spark, "delivery-accounts")).replace(delivery.delivery_accounts(*inputs))
 
 
 SUBSCRIBER_DELIVERY_JOB_SQL = f"""
@@ -118,7 +130,7 @@ def reactions_to_subscribers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole system in one run: from the submissions to each cluster's counts and their receivers."""
     return run_end_to_end(
         stream_table(spark, sf_dir, "submissions"),
-        *_tables(spark, sf_dir, "delivery_clusters", "connection_log"),
+        *read_tables(spark, sf_dir, "delivery_clusters", "connection_log"),
         scratch_folder(spark, "end-to-end"),
     )
 

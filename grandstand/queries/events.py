@@ -93,7 +93,7 @@ def flatten_event(spark: SparkSession, sf_dir: str) -> DataFrame:
     return events.explode_envelopes(files).drop("position")
 
 
-FLATTEN_EVENT_SQL = f"SELECT user_id, emoji_type, client_time FROM {sql.events_in(sql.parsed('event_files', 'file_text'))}"
+FLATTEN_EVENT_SQL = f"SELECT user_id, emoji_type, client_time FROM {sql.events_in(sql.EVENT_FILES)}"
 
 
 def event_archive_job(spark: SparkSession, sf_dir: str) -> DataFrame:

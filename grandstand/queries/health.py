@@ -7,7 +7,7 @@ from grandstand.queries import sql
 from grandstand.queries.playback import draining
 from grandstand.session import scratch_folder
 from grandstand.sinks.tables import AppendTable
-from grandstand.sources.tables import read_table, stream_table
+from grandstand.sources.tables import read_table, read_tables, stream_table
 from grandstand.streaming.latency import start_ingest_latency
 
 
@@ -50,7 +50,7 @@ GATEWAY_HEALTH_SQL = f"""
 
 def gateway_loss_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The accepted events that the gateways lost or logged twice, and logged events nobody submitted."""
-    return gateways.loss_audit(read_table(spark, sf_dir, "submissions"), read_table(spark, sf_dir, "event_log"))
+    return gateways.loss_audit(*read_tables(spark, sf_dir, "submissions", "event_log"))
 
 
 GATEWAY_LOSS_AUDIT_SQL = f"""
@@ -102,17 +102,17 @@ def lost_offset_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     return logs.lost_offset_ranges(**{name: read_table(spark, sf_dir, name) for name in ("event_log", "count_log")})
 
 
-LOST_OFFSET_RANGES_SQL = """
+LOST_OFFSET_RANGES_SQL = f"""
     SELECT log_name, log_partition, lag(log_offset) OVER stored + 1 AS first_missing, log_offset - 1 AS last_missing,
            log_offset - first_missing AS missing, make_timestamp(lag(epoch_us(appended_at)) OVER stored) AS before_at,
            make_timestamp(epoch_us(appended_at)) AS after_at
-    FROM (SELECT 'event_log' AS log_name, * FROM event_log UNION ALL SELECT 'count_log', * FROM count_log)
+    FROM {sql.BOTH_LOGS}
     WINDOW stored AS (PARTITION BY log_name, log_partition ORDER BY log_offset) QUALIFY missing > 0"""
 
 
 def consumer_group_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far the relay and each cluster are behind in the count log."""
-    return logs.consumer_group_lag(read_table(spark, sf_dir, "count_log"), read_table(spark, sf_dir, "offset_commits"))
+    return logs.consumer_group_lag(*read_tables(spark, sf_dir, "count_log", "offset_commits"))
 
 
 CONSUMER_GROUP_LAG_SQL = f"""
@@ -157,7 +157,7 @@ PUBLISH_FRESHNESS_SQL = f"""
 
 def published_count_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The published counts beside a recount of the stored reactions, window by window."""
-    return publishing.count_audit(read_table(spark, sf_dir, "count_log"), read_table(spark, sf_dir, "reactions"))
+    return publishing.count_audit(*read_tables(spark, sf_dir, "count_log", "reactions"))
 
 
 PUBLISHED_COUNT_AUDIT_SQL = f"""
@@ -211,6 +211,21 @@ CLIENT_CLOCK_SKEW_SQL = f"""
     WHERE user_id IS NOT NULL GROUP BY user_id"""
 
 
+def clock_corrected_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Window counts in which the reactions from wrong clocks are moved to when they really happened."""
+    return lateness.clock_corrected_counts(read_table(spark, sf_dir, "reactions"))
+
+
+_CORRECTED_REACTIONS = f"""(
+    SELECT emoji_type, median_ms, stamped.t - 1000 * coalesce(median_ms, 0) AS t
+    FROM {sql.TIMED_REACTIONS} AS stamped
+    LEFT JOIN (FROM ({CLIENT_CLOCK_SKEW_SQL}) WHERE verdict <> 'ok') USING (user_id))"""
+CLOCK_CORRECTED_COUNTS_SQL = f"""
+    SELECT make_timestamp(ws) AS window_start, make_timestamp(we) AS window_end, emoji_type, count(*) AS count,
+           count(median_ms) AS corrected
+    FROM {sql.windowed(_CORRECTED_REACTIONS)} GROUP BY ws, we, emoji_type HAVING count(*) > 1"""
+
+
 def approx_delay_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated percentiles, per minute, of the delay between a tap and its arrival."""
     return lateness.delay_quantiles(read_table(spark, sf_dir, "reactions"))

@@ -120,7 +120,8 @@ def merged_producer_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-MERGED_PRODUCER_LOG_SQL = f"SELECT producer, appended_at AS sent_at, events, msg_value AS value FROM ({UNION_PRODUCERS_SQL})"
+MERGED_PRODUCER_LOG_SQL = f"""
+    SELECT producer, appended_at AS sent_at, events, msg_value AS value FROM ({UNION_PRODUCERS_SQL})"""
 
 
 def sink_event_log(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,8 +1,5 @@
 """The counting streams, run on the recorded broadcast."""
 
-import logging
-
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +11,17 @@ from grandstand.queries import sql
 from grandstand.queries.playback import QUARTER_BREAKS, deliveries, draining
 from grandstand.schemas import COUNT_FIELDS
 from grandstand.session import scratch_folder
-from grandstand.sinks.folders import Folder
 from grandstand.sinks.tables import AppendTable, SnapshotTable
-from grandstand.sinks.writers import DRILL_FAILURE, ExportFolder, FailingWriter
+from grandstand.sinks.writers import ExportFolder
 from grandstand.sources.logs import FolderLog
-from grandstand.sources.tables import read_table, stream_table
+from grandstand.sources.tables import stream_table
 from grandstand.streaming import counting, serving
+from grandstand.streaming.alerts import start_surge_alerts
+from grandstand.streaming.drill import rehearse_export_failure
 from grandstand.streaming.processor import Outputs, ProgressRecorder, progress_by_delivery, run_processor, supervise
-from grandstand.streaming.runner import Run, await_all, first_started, stopping
+from grandstand.streaming.runner import Run, await_all, stopping
 from grandstand.streaming.sessions import SessionTable, start_user_sessions
 
-log = logging.getLogger(__name__)
-
 _LOG_WINDOWS = sql.windowed(sql.LOGGED_EVENTS)
 _REACTION_WINDOWS = sql.windowed(sql.TIMED_REACTIONS)
 
@@ -70,26 +66,6 @@ def live_counts_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
 LIVE_COUNTS_RESTART_SQL = sql.counted(sql.in_time(sql.LOGGED_EVENTS, sql.half_of("appended_at")), as_text=True)
 
 
-def broker_live_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The counting job as it runs live: it joins a topic at its end and triggers by the wall clock.
-
-    A producer then sends it the recorded event log. Folders stand in for the two topics here; the
-    ``count`` command runs the same job on Kafka.
-    """
-    folder = Folder(spark, scratch_folder(spark, "live-topics"))
-    event_topic, count_topic = (FolderLog((folder / name).create().path) for name in ("events", "counts"))
-    run = Run(f"{folder.path}/state", interval="200 milliseconds")
-    events = timed_log_events(event_topic.stream(spark, since=first_started(spark, run)))
-    query = counting.start_count_updates(events, count_topic, run)
-    with stopping([query]):
-        event_topic.append(read_table(spark, sf_dir, "event_log").select("msg_key", "msg_value"), "broadcast")
-        query.processAllAvailable()
-    return current_counts(count_topic.read(spark))
-
-
-BROKER_LIVE_COUNTS_SQL = LIVE_COUNTS_JOB_SQL
-
-
 def sink_count_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keyed JSON messages that the counting job publishes for a stream of the stored reactions."""
     folder = scratch_folder(spark, "count-updates")
@@ -210,7 +186,7 @@ def stream_processor_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run tap, updates and snapshot together, and sum up what reached each sink."""
     outputs = _processed(spark, sf_dir)
 
-    def summed(sink: str, rows: DataFrame, amount) -> DataFrame:
+    def summed(sink: str, rows: DataFrame, amount: str) -> DataFrame:
         total = F.coalesce(F.sum(amount), F.lit(0))
         return rows.agg(F.lit(sink).alias("sink"), F.count("*").alias("entries"), total.alias("total"))
 
@@ -263,14 +239,8 @@ FOREACH_PARTITION_SINK_SQL = LIVE_COUNTS_JOB_SQL
 def count_export_retry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A recovery drill: the export's writer fails halfway, and a restart stores each count exactly once."""
     folder = scratch_folder(spark, "export-drill")
-    events, export = _reaction_stream(spark, sf_dir), ExportFolder(f"{folder}/export")
-    try:
-        counting.start_count_export(events, ExportFolder(export.path, FailingWriter), draining(folder)).awaitTermination()
-    except StreamingQueryException as failure:
-        if DRILL_FAILURE not in str(failure):
-            raise
-        log.info("The export failed as planned; restarting it")
-    counting.start_count_export(events, export, draining(folder)).awaitTermination()
+    export = ExportFolder(f"{folder}/export")
+    rehearse_export_failure(_reaction_stream(spark, sf_dir), export, draining(folder))
     return _exported(spark, export)
 
 
@@ -317,6 +287,23 @@ def stream_closed_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
 STREAM_CLOSED_WINDOWS_SQL = _closed_sql(sql.windowed(sql.TRUSTED_REACTIONS))
 
 
+def stream_surge_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """An alert for each slot with twice the recent traffic, raised on the stream as soon as the slot closes."""
+    folder = scratch_folder(spark, "surge-alerts")
+    alerts = AppendTable(f"{folder}/alerts")
+    events = counting.trusted_events(stream_table(spark, sf_dir, "reactions"))
+    start_surge_alerts(events, alerts, draining(folder)).awaitTermination()
+    return alerts.read(spark)
+
+
+STREAM_SURGE_ALERTS_SQL = f"""
+    SELECT make_timestamp(slot) AS slot_start, n AS reactions, coalesce(sum(n) OVER (
+               ORDER BY slot RANGE BETWEEN {60 * sql.SLOT} PRECEDING AND {sql.SLOT} PRECEDING), 0) / 60 AS baseline
+    FROM (SELECT {sql.floor_to("t", sql.SLOT)} AS slot, count(*) AS n, max(t) AS latest
+          FROM {sql.TRUSTED_REACTIONS} GROUP BY ALL)
+    QUALIFY n >= 10 AND n >= 2 * baseline AND slot + {sql.SLOT} <= max(latest) OVER () - {5 * sql.SECOND}"""
+
+
 def stream_window_leader(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The leading type of each window, kept current half by half for an overlay."""
     folder = scratch_folder(spark, "leaders")

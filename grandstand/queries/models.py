@@ -10,12 +10,12 @@ from grandstand.models.segments import taste_segments
 from grandstand.queries.playback import HALF_TIME
 from grandstand.session import scratch_folder
 from grandstand.sinks.tables import SnapshotTable
-from grandstand.sources.tables import read_table
+from grandstand.sources.tables import read_table, read_tables
 
 
 def automated_user_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn from moderators' verdicts which users are scripts, and score every user."""
-    reactions, labels = read_table(spark, sf_dir, "reactions"), read_table(spark, sf_dir, "user_labels")
+    reactions, labels = read_tables(spark, sf_dir, "reactions", "user_labels")
     return classify_users(reactions, labels, scratch_folder(spark, "script-classifier"))
 
 
@@ -37,7 +37,7 @@ def reaction_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def moment_kind_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn from the first half what each kind of moment does to the reactions, and name those of the second."""
-    reactions, moments = read_table(spark, sf_dir, "reactions"), read_table(spark, sf_dir, "match_moments")
+    reactions, moments = read_tables(spark, sf_dir, "reactions", "match_moments")
     return classify_moments(reactions, moments, HALF_TIME, scratch_folder(spark, "moment-classifier"))
 
 

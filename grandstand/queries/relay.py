@@ -14,7 +14,7 @@ from grandstand.schemas import COUNT_FIELDS, LOG_POSITION
 from grandstand.session import scratch_folder
 from grandstand.sinks.tables import AppendTable
 from grandstand.sources.logs import FolderLog
-from grandstand.sources.tables import read_table, stream_table
+from grandstand.sources.tables import read_table, read_tables, stream_table
 from grandstand.streaming.relay import start_relay
 from grandstand.streaming.serving import current_count_table, start_count_upserts
 
@@ -31,7 +31,7 @@ def _relayed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scan_count_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The messages that each consumer group reads next, from its own position in the count log."""
-    unread = unread_messages(read_table(spark, sf_dir, "count_log"), read_table(spark, sf_dir, "offset_commits"))
+    unread = unread_messages(*read_tables(spark, sf_dir, "count_log", "offset_commits"))
     return unread.select("group_name", *LOG_POSITION)
 
 

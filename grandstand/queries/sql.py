@@ -121,6 +121,8 @@ def _given(key: str) -> str:
 
 EVENT_LOG = parsed("event_log", "try(decode(msg_value))")
 COUNT_LOG = parsed("count_log", "try(decode(msg_value))")
+BOTH_LOGS = "(SELECT 'event_log' AS log_name, * FROM event_log UNION ALL SELECT 'count_log', * FROM count_log)"
+EVENT_FILES = parsed("event_files", "file_text")
 LOGGED_EVENTS = events_in(EVENT_LOG)
 
 SUBMISSIONS = f"""(

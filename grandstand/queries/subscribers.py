@@ -9,12 +9,13 @@ from grandstand.operators.connections import membership
 from grandstand.queries import sql
 from grandstand.queries.playback import deliveries, draining
 from grandstand.session import scratch_folder
-from grandstand.sources.tables import read_table
+from grandstand.sources.tables import read_table, read_tables
 from grandstand.streaming.serving import start_subscriber_list, subscriber_table
 
 _LOG_END = "(SELECT max(epoch_us(logged_at)) FROM connection_log)"
 _MINUTES = f"""(
-    SELECT generate_series({sql.floor_to("min(epoch_us(logged_at))", sql.MINUTE)}, max(epoch_us(logged_at)), {sql.MINUTE})
+    SELECT generate_series({sql.floor_to("min(epoch_us(logged_at))", sql.MINUTE)},
+                           max(epoch_us(logged_at)), {sql.MINUTE})
     FROM connection_log)"""
 
 
@@ -70,8 +71,7 @@ CONCURRENT_SUBSCRIBERS_SQL = f"""
 
 def cluster_egress(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The deliveries and bytes that each cluster sends per minute, and the messages that nobody hears."""
-    tables = (read_table(spark, sf_dir, name) for name in ("count_log", "delivery_clusters", "connection_log"))
-    return subscribers.egress(*tables)
+    return subscribers.egress(*read_tables(spark, sf_dir, "count_log", "delivery_clusters", "connection_log"))
 
 
 CLUSTER_EGRESS_SQL = f"""
@@ -108,7 +108,7 @@ VIEWER_WATCH_TIME_SQL = f"""
 
 def reconnect_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gaps between a viewer losing a cluster and reconnecting, with the count messages missed."""
-    return subscribers.reconnect_gaps(read_table(spark, sf_dir, "connection_log"), read_table(spark, sf_dir, "count_log"))
+    return subscribers.reconnect_gaps(*read_tables(spark, sf_dir, "connection_log", "count_log"))
 
 
 RECONNECT_GAPS_SQL = f"""
@@ -123,7 +123,7 @@ RECONNECT_GAPS_SQL = f"""
 
 def audience_participation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per minute, the share of the connected viewers who sent a reaction."""
-    return subscribers.participation(read_table(spark, sf_dir, "connection_log"), read_table(spark, sf_dir, "reactions"))
+    return subscribers.participation(*read_tables(spark, sf_dir, "connection_log", "reactions"))
 
 
 AUDIENCE_PARTICIPATION_SQL = f"""

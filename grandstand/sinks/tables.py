@@ -14,11 +14,12 @@ from contextlib import contextmanager
 from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from grandstand.folders import Folder, OwnFolder
 from grandstand.session import cached, local_frame
-from grandstand.sinks.folders import Folder
 
 
-def _checked(label: str) -> str:
+def checked_label(label: str) -> str:
+    """``label``, if it can neither leave its table's folder nor hide in it."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", label):
         raise ValueError(f"A label must be a plain folder name, not {label!r}")
     return label
@@ -36,8 +37,9 @@ class AppendTable:
         self.path = path
 
     def append(self, rows: DataFrame, label: str) -> None:
+        """Add ``rows``, unless they were added under this ``label`` before."""
         root = Folder(rows.sparkSession, self.path)
-        if (root / _checked(label)).exists():
+        if (root / checked_label(label)).exists():
             consume(rows)
             return
         with root.publishing(label) as staged:
@@ -56,7 +58,7 @@ class _VersionedTable:
 
     def __init__(self, path: str):
         self.path = path
-        self._written: list[Folder] = []
+        self._written: list[OwnFolder] = []
 
     def _in_use(self, root: Folder, versions: Sequence[str]) -> set[str]:
         """Those of ``versions`` that a reader of the last one needs."""
@@ -69,10 +71,9 @@ class _VersionedTable:
     @contextmanager
     def _next_version(self, root: Folder, label: str) -> Iterator[Folder]:
         latest = max((int(version.partition("-")[0]) for version in root.names()), default=0)
-        name = f"{latest + 1:010d}-{_checked(label)}"
-        with root.publishing(name) as staged:
+        with root.publishing(f"{latest + 1:010d}-{checked_label(label)}") as staged:
             yield staged
-        self._written.append(root / name)
+        self._written.append(staged)
 
     def sweep(self, spark: SparkSession) -> None:
         """Remove versions that this object wrote and that the last two states no longer need.
@@ -171,6 +172,7 @@ class KeyedTable(_VersionedTable):
         return self._read(spark, self._homes(root, root.names()).items())
 
     def merge(self, changes: DataFrame, label: str) -> None:
+        """Combine ``changes`` with the stored rows, unless they were merged under this ``label`` before."""
         spark = changes.sparkSession
         root = Folder(spark, self.path)
         if self._holds(root, label):

@@ -11,11 +11,9 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from grandstand.folders import Folder, OwnFolder
 from grandstand.session import ship_with_tasks
-from grandstand.sinks.folders import Folder
-from grandstand.sinks.tables import consume
-
-DRILL_FAILURE = "Write failed on purpose, as a recovery drill"
+from grandstand.sinks.tables import checked_label, consume
 
 
 class RowWriter(Protocol):
@@ -40,15 +38,10 @@ class JsonLinesWriter:
         self._stream.close()
 
 
-class FailingWriter(JsonLinesWriter):
-    """Fails after storing its first row, for rehearsing recovery from a half-written batch."""
-
-    def write(self, row: dict) -> None:
-        super().write(row)
-        raise OSError(DRILL_FAILURE)
-
-
-def _write_partition(batches: Iterator[pa.RecordBatch], open_writer: Callable[[str], RowWriter], folder: str):
+def _write_partition(
+    batches: Iterator[pa.RecordBatch], open_writer: Callable[[str], RowWriter], folder: str
+) -> Iterator[pa.RecordBatch]:
+    """Write a task's rows to a file of this attempt's own, and report its name."""
     rows = (row for batch in batches for row in batch.to_pylist())
     first = next(rows, None)
     if first is None:
@@ -74,13 +67,14 @@ class ExportFolder:
         self._open_writer = open_writer
 
     def append(self, rows: DataFrame, label: str) -> None:
+        """Export ``rows``, unless they were exported under this ``label`` before."""
         root = Folder(rows.sparkSession, self.path)
-        if (root / label).exists():
+        if (root / checked_label(label)).exists():
             consume(rows)
             return
         ship_with_tasks(__name__)
         with root.publishing(label) as staged:
-            attempts = (staged / "_attempts").create()
+            attempts = OwnFolder(staged)
             open_writer, folder = self._open_writer, attempts.path
             accepted = rows.mapInArrow(lambda batches: _write_partition(batches, open_writer, folder), "name string")
             for (name,) in accepted.collect():

@@ -3,7 +3,7 @@
 Spark's lateness limit starts at 1970, so where one applies, earlier windows are late from the outset.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,13 +23,13 @@ from grandstand.operators.events import (
     timed_events,
     timed_log_events,
     with_event_time,
-    with_sender,
 )
+from grandstand.operators.users import with_sender
 from grandstand.schemas import LOG_POSITION
 from grandstand.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from grandstand.sinks.writers import ExportFolder
 from grandstand.sources.logs import Log
-from grandstand.streaming.runner import Run, start_batches
+from grandstand.streaming.runner import Keeps, Run, first_started, start_batches
 
 SNAPSHOT_PACE = "5 seconds"
 DAY_BUCKETS = 64
@@ -58,7 +58,15 @@ def start_count_updates(
 ) -> StreamingQuery:
     """Publish each count that changed in a trigger as a running total, and forget closed windows."""
     messages = count_messages(_live_counts(events, windows), sent_at)
-    return start_batches(messages, count_log.append, run, "updates", mode="update")
+    return start_batches(messages, count_log.append, run, "updates", mode="update", keeps=Keeps.WINDOWS)
+
+
+def start_live_counts(
+    spark: SparkSession, event_log: Log, count_log: Log, run: Run, windows: Windows = Windows()
+) -> StreamingQuery:
+    """The counting job from topic to topic. It joins at the end, and misses nothing while it is down."""
+    messages = event_log.stream(spark, since=first_started(spark, run))
+    return start_count_updates(timed_log_events(messages), count_log, run, windows)
 
 
 def start_count_history(
@@ -66,21 +74,22 @@ def start_count_history(
 ) -> StreamingQuery:
     """Append each trigger's changed counts to a table, with the extra columns ``tags``."""
     updates = _live_counts(events, windows).select(*[tag.alias(name) for name, tag in tags.items()], "*")
-    return start_batches(updates, history.append, run, "history", mode="update")
+    return start_batches(updates, history.append, run, "history", mode="update", keeps=Keeps.WINDOWS)
 
 
 def start_count_export(
     events: DataFrame, export: ExportFolder, run: Run, windows: Windows = Windows()
 ) -> StreamingQuery:
     """Hand each trigger's changed counts to the caller's writers."""
-    return start_batches(with_text_bounds(_live_counts(events, windows)), export.append, run, "export", mode="update")
+    updates = with_text_bounds(_live_counts(events, windows))
+    return start_batches(updates, export.append, run, "export", mode="update", keeps=Keeps.WINDOWS)
 
 
 def start_closed_windows(
     events: DataFrame, history: AppendTable, run: Run, windows: Windows = Windows()
 ) -> StreamingQuery:
     """Append each count once, when its window has closed. Open windows wait in the saved state."""
-    return start_batches(_live_counts(events, windows), history.append, run, "closed")
+    return start_batches(_live_counts(events, windows), history.append, run, "closed", keeps=Keeps.WINDOWS)
 
 
 def start_count_snapshot(
@@ -95,7 +104,8 @@ def start_count_snapshot(
         snapshot.replace(counts, label)
         snapshot.sweep(counts.sparkSession)
 
-    return start_batches(reported_counts(events, windows), write, run, "snapshot", "complete", SNAPSHOT_PACE)
+    all_counts = reported_counts(events, windows)
+    return start_batches(all_counts, write, run, "snapshot", mode="complete", keeps=Keeps.WINDOWS, pace=SNAPSHOT_PACE)
 
 
 def trusted_events(reactions: DataFrame, tolerance_seconds: int = CLOCK_TOLERANCE_SECONDS) -> DataFrame:
@@ -142,7 +152,7 @@ def start_deduplicated_counts(
         counts.merge(count_windows(batch.where("is_new"), windows), label)
         counts.sweep(batch.sparkSession)
 
-    return start_batches(sightings, write, run, "deduplicated", mode="update")
+    return start_batches(sightings, write, run, "deduplicated", mode="update", keeps=Keeps.ROWS)
 
 
 def start_window_reactors(
@@ -154,7 +164,7 @@ def start_window_reactors(
         F.count("*").alias("reactions"),
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", REACTOR_SKETCH_BITS)).alias("users"),
     ).select(F.col("window.start").alias("window_start"), "reactions", "users")
-    return start_batches(estimates, updates.append, run, "reactors", mode="update")
+    return start_batches(estimates, updates.append, run, "reactors", mode="update", keeps=Keeps.WINDOWS)
 
 
 def latest_reactors(updates: DataFrame) -> DataFrame:

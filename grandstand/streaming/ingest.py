@@ -23,12 +23,12 @@ def start_gateway(
     """
 
     def write(batch: DataFrame, label: str) -> None:
-        screened = screen_submissions(batch).withColumn("body", F.when(~F.col("accepted"), F.col("body")))
-        with cached(screened):
-            event_log.append(envelope_messages(screened, flush_ms, shards), label)
-            rejects.append(rejected_submissions(screened), label)
+        with cached(batch):
+            event_log.append(envelope_messages(batch, flush_ms, shards), label)
+            rejects.append(rejected_submissions(batch), label)
 
-    return start_batches(submissions, write, run, "gateway")
+    screened = screen_submissions(submissions).withColumn("body", F.when(~F.col("accepted"), F.col("body")))
+    return start_batches(screened, write, run, "gateway")
 
 
 def start_tap(messages: DataFrame, tap: AppendTable, run: Run) -> StreamingQuery:
@@ -39,12 +39,12 @@ def start_tap(messages: DataFrame, tap: AppendTable, run: Run) -> StreamingQuery
 
 def start_archive(messages: DataFrame, archive: AppendTable, quarantine: AppendTable, run: Run) -> StreamingQuery:
     """Store one typed row per logged event, and keep unreadable messages whole, with their position."""
+    unreadable = F.col("envelope").isNull()
 
     def write(batch: DataFrame, label: str) -> None:
-        unreadable = F.col("envelope").isNull()
-        parsed = with_envelope(batch).withColumn("msg_value", F.when(unreadable, F.col("msg_value")))
-        with cached(parsed):
-            archive.append(with_event_time(explode_envelopes(parsed, LOG_POSITION)), label)
-            quarantine.append(parsed.where(unreadable).drop("envelope"), label)
+        with cached(batch):
+            archive.append(with_event_time(explode_envelopes(batch, LOG_POSITION)), label)
+            quarantine.append(batch.where(unreadable).drop("envelope"), label)
 
-    return start_batches(messages, write, run, "archive")
+    parsed = with_envelope(messages).withColumn("msg_value", F.when(unreadable, F.col("msg_value")))
+    return start_batches(parsed, write, run, "archive")

@@ -8,7 +8,7 @@ from grandstand.functions.times import SECOND, millis_between, period_number, sh
 from grandstand.operators.events import flushed_events, well_formed_events
 from grandstand.schemas import LOG_POSITION
 from grandstand.sinks.tables import AppendTable
-from grandstand.streaming.runner import Run, start_batches
+from grandstand.streaming.runner import Keeps, Run, start_batches
 
 _MATCH_KEY = ("user_id", "emoji_type", "client_time", "period", "salt")
 _HORIZONS_PER_PERIOD = 5
@@ -49,4 +49,5 @@ def start_ingest_latency(
     submissions: DataFrame, event_log: DataFrame, matches: AppendTable, run: Run, **matching: int
 ) -> StreamingQuery:
     """Append the pairs that ``ingest_latencies`` finds, given its settings as ``matching``."""
-    return start_batches(ingest_latencies(submissions, event_log, **matching), matches.append, run, "latency")
+    pairs = ingest_latencies(submissions, event_log, **matching)
+    return start_batches(pairs, matches.append, run, "latency", keeps=Keeps.ROWS)

@@ -16,7 +16,7 @@ from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sources.logs import FolderLog, Log
 from grandstand.streaming.counting import start_count_snapshot, start_count_updates
 from grandstand.streaming.ingest import start_tap
-from grandstand.streaming.runner import Run, stopping
+from grandstand.streaming.runner import POLL_SECONDS, Run, stopping
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,6 @@ PROGRESS = (
     "input_rows bigint, duration_ms bigint, state_rows bigint, watermark string"
 )
 REPORT_SECONDS = 5.0
-_POLL_SECONDS = 0.05
 
 
 @dataclass(frozen=True)
@@ -101,7 +100,7 @@ def supervise(queries: Mapping[str, StreamingQuery], recorder: ProgressRecorder,
             if time.monotonic() >= next_report:
                 recorder.record(queries)
                 next_report = time.monotonic() + REPORT_SECONDS
-            time.sleep(_POLL_SECONDS)
+            time.sleep(POLL_SECONDS)
     recorder.record(queries)
     for name in ended:
         queries[name].awaitTermination()

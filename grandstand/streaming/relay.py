@@ -28,11 +28,11 @@ def start_relay(messages: DataFrame, target: Log, rejects: AppendTable, run: Run
     """Copy count messages one for one to a second log. A bad message is kept and does not stop it."""
 
     def write(batch: DataFrame, label: str) -> None:
-        screened = screen_counts(batch).withColumn("msg_value", F.when(~F.col("complete"), F.col("msg_value")))
-        with cached(screened):
-            relay_batch(screened, target, rejects, label)
+        with cached(batch):
+            relay_batch(batch, target, rejects, label)
 
-    return start_batches(messages, write, run, "relay")
+    screened = screen_counts(messages).withColumn("msg_value", F.when(~F.col("complete"), F.col("msg_value")))
+    return start_batches(screened, write, run, "relay")
 
 
 class Feeds:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.sinks.folders import Folder
+from grandstand.folders import Folder
 from grandstand.sources.tables import stream_parquet
 
 

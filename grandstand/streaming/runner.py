@@ -1,18 +1,33 @@
 """Starting a stream whose micro-batches are written once, however often they are retried."""
 
-from collections.abc import Callable, Iterable, Iterator
+import logging
+import signal
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from grandstand.session import is_local
-from grandstand.sinks.folders import Folder
+from grandstand.folders import Folder
+from grandstand.session import SHUFFLE_PARTITIONS_SETTING, is_local
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_POLL_SECONDS = 0.05
+log = logging.getLogger(__name__)
+
+POLL_SECONDS = 0.05
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_FEWEST_WINDOW_STORES = 4
+_CORES_PER_WINDOW_STORE = 64
+
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -22,24 +37,56 @@ class Run:
     ``state`` is the shared folder for its read positions and open windows; start a job with the
     same folder to resume it. With ``drain`` it processes what is there and stops. Otherwise it
     triggers every ``interval``, such as ``"5 seconds"``, or at the job's own pace if that is unset.
+    ``partitions`` overrides the number of state stores, which Spark fixes at a job's first start.
     """
 
     state: str
     drain: bool = False
     interval: str | None = None
+    partitions: int | None = None
+
+
+class Keeps(Enum):
+    """What a stream remembers between triggers."""
+
+    NOTHING = auto()
+    WINDOWS = auto()
+    ROWS = auto()
+
+
+def state_settings(spark: SparkSession, run: Run, keeps: Keeps) -> dict[str, str]:
+    """The session settings that suit a stream's state.
+
+    Open windows are few however large the audience is, and every trigger pays for every store, so
+    they get few stores. Remembered rows grow with the traffic: they use the session's full shuffle
+    width and, on a cluster that has not chosen a store, RocksDB instead of the executors' heaps.
+    """
+    cores, partitions = spark.sparkContext.defaultParallelism, run.partitions
+    if partitions is None and keeps is Keeps.WINDOWS:
+        partitions = max(_FEWEST_WINDOW_STORES, cores // _CORES_PER_WINDOW_STORE)
+    if partitions is None and is_local(spark) and not spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None):
+        partitions = cores
+    settings = {SHUFFLE_PARTITIONS_SETTING: str(partitions)} if partitions else {}
+    if keeps is Keeps.ROWS and not is_local(spark) and not spark.conf.get(_STATE_STORE_SETTING, None):
+        settings |= _STATE_ON_DISK
+    return settings
 
 
 @contextmanager
-def _state_sized_for_machine(spark: SparkSession) -> Iterator[None]:
-    """On one machine with no shuffle width chosen, keep a state store per core instead of Spark's 200."""
-    if not is_local(spark) or spark.conf.get(_SHUFFLE_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_PARTITIONS)
+def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so these need to hold only that long."""
+    with _starting:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def start_batches(
@@ -47,7 +94,9 @@ def start_batches(
     write: Callable[[DataFrame, str], object],
     run: Run,
     name: str,
+    *,
     mode: str = "append",
+    keeps: Keeps = Keeps.NOTHING,
     pace: str = "0 seconds",
 ) -> StreamingQuery:
     """Call ``write(batch, label)`` for each micro-batch, keeping state under ``name``.
@@ -60,10 +109,10 @@ def start_batches(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         write(batch, f"{stream_id or name}-{batch_id:010d}")
 
+    spark, state = rows.sparkSession, f"{run.state}/{name}"
     trigger = {"availableNow": True} if run.drain else {"processingTime": run.interval or pace}
     writer = rows.writeStream.outputMode(mode).foreachBatch(labelled).trigger(**trigger)
-    state = f"{run.state}/{name}"
-    with _state_sized_for_machine(rows.sparkSession):
+    with _starting_with(spark, state_settings(spark, run, keeps)):
         return writer.queryName(state).option("checkpointLocation", state).start()
 
 
@@ -77,12 +126,36 @@ def stopping(queries: Iterable[StreamingQuery]) -> Iterator[None]:
             query.stop()
 
 
+@contextmanager
+def stopping_on_signal(spark: SparkSession) -> Iterator[None]:
+    """Let Ctrl-C or a termination request stop the session's streams, so that whoever waits for them returns.
+
+    A batch that is cut short is retried at the next start. Only for the main thread.
+    """
+
+    def stop_streams() -> None:
+        log.info("Stopping; start the job with the same state to resume it")
+        for query in spark.streams.active:
+            query.stop()
+
+    def on_signal(_number: int, _frame: object) -> None:
+        # The main thread is probably in the middle of a call to the JVM, and cannot make another.
+        threading.Thread(target=stop_streams).start()
+
+    before = {number: signal.signal(number, on_signal) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler)
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all ``queries`` have ended. If one fails, stop the others and raise its error."""
     with stopping(queries):
         running = list(queries)
         while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
 
 
 def first_started(spark: SparkSession, run: Run) -> datetime:

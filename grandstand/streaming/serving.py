@@ -12,7 +12,7 @@ from grandstand.schemas import LISTED_TYPES
 from grandstand.session import cached
 from grandstand.sinks.tables import AppendTable, KeyedTable
 from grandstand.streaming.counting import DAY_BUCKETS, window_bucket
-from grandstand.streaming.runner import Run, start_batches
+from grandstand.streaming.runner import Keeps, Run, start_batches
 
 CLUSTER_BUCKETS = 16
 
@@ -33,13 +33,14 @@ def start_count_upserts(messages: DataFrame, table: KeyedTable, quarantine: Appe
     """Merge a stream of the count log into a ``current_count_table``, and keep unusable messages."""
 
     def write(batch: DataFrame, label: str) -> None:
-        typed = typed_counts(batch).select(*batch.columns, *WINDOW_KEY, "count", "usable")
-        with cached(typed.withColumn("msg_value", F.when(~F.col("usable"), F.col("msg_value")))) as typed:
-            table.merge(highest_totals(typed.where("usable")).drop("updates"), label)
-            quarantine.append(typed.where(~F.col("usable")).select(*batch.columns), label)
+        with cached(batch):
+            table.merge(highest_totals(batch.where("usable")).drop("updates"), label)
+            quarantine.append(batch.where(~F.col("usable")).select(*messages.columns), label)
         table.sweep(batch.sparkSession)
 
-    return start_batches(messages, write, run, "upserts")
+    typed = typed_counts(messages).select(*messages.columns, *WINDOW_KEY, "count", "usable")
+    lean = typed.withColumn("msg_value", F.when(~F.col("usable"), F.col("msg_value")))
+    return start_batches(lean, write, run, "upserts")
 
 
 def leader_table(path: str) -> KeyedTable:
@@ -69,7 +70,8 @@ def start_window_leaders(
 def shown_leaders(leaders: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """The rows of a ``leader_table`` that an overlay shows, with the leader's share."""
     share = F.col("count") / F.col("total")
-    return above_threshold(leaders, windows).select("window_start", "emoji_type", "count", "total", share.alias("share"))
+    shown = above_threshold(leaders, windows)
+    return shown.select("window_start", "emoji_type", "count", "total", share.alias("share"))
 
 
 def subscriber_table(path: str) -> KeyedTable:
@@ -98,4 +100,4 @@ def start_subscriber_list(connection_log: DataFrame, table: KeyedTable, run: Run
         table.merge(changed, label)
         table.sweep(changed.sparkSession)
 
-    return start_batches(membership(connection_log), write, run, "subscribers", mode="update")
+    return start_batches(membership(connection_log), write, run, "subscribers", mode="update", keeps=Keeps.ROWS)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grandstand.functions.times import SECOND, period_number, shift
-from grandstand.operators.events import with_sender
+from grandstand.operators.users import with_sender
 from grandstand.sinks.tables import KeyedTable
 from grandstand.streaming.runner import Run, start_batches
 
+GAP_SECONDS = 60
 _GAPS_PER_BUCKET = 15
 
 
@@ -23,7 +24,7 @@ class SessionTable(KeyedTable):
     left alone. A row that comes very late still finds its session.
     """
 
-    def __init__(self, path: str, gap_seconds: int = 60):
+    def __init__(self, path: str, gap_seconds: int = GAP_SECONDS):
         self.gap = gap_seconds * SECOND
         super().__init__(
             path,

@@ -46,50 +46,84 @@ class _Draws(random.Random):
     def times(self, size: int) -> list[float]:
         return [self.second() for _ in range(size)]
 
+    def files(self) -> list[tuple]:
+        """Exports of every size, of which some were saved again with other line endings."""
+        files = [(f"{n}.json", self.wire([self.event(t) for t in self.times(n)]) or "") for n in range(30)]
+        return files + [(f"again-{name}", text.replace("\n", "\r\n") + "\n") for name, text in files[::4]]
+
+    def flush(self, second: float, event: dict) -> tuple[float, list]:
+        """An envelope around ``event``, logged too early, in time or too late."""
+        neighbours = self.choice([[], [], [None], [3], [self.event(second)]])
+        return second + self.choice([-1, 0, 0.5, 60, 61]), [event, *neighbours]
+
+    def count_log(self) -> list[tuple]:
+        starts, types, counts = [-65, -10, 0, 5], ["sad", "happy", None, 7], [*range(9), "3"]
+        totals = [(second, total(*map(self.choice, (starts, types, counts)))) for second in self.times(300)]
+        unusable = [{"count": 1}, total(0, "sad", None), total(0, "sad", 2) | {"window_end": "soon"}]
+        return self.log(totals + [(0, value) for value in unusable])
+
+    def commits(self, count_log: list[tuple]) -> list[tuple]:
+        groups = ["emoji_group", "1", "Emoji_group"]
+        commits = [
+            (self.choice(groups), partition, offset + self.choice([0, 1]), at(self.randrange(3)))
+            for partition, offset, *_ in self.sample(count_log, 25)
+            if partition != 5
+        ]
+        return [*commits, *commits[:3], ("elsewhere", 77, 1, at(0)), ("1", 5, 2**40, at(0))]
+
+    def reactions(self) -> list[tuple]:
+        rows = [
+            (n, self.choice(USERS), self.choice(TYPES), self.client_time(second), at(second))
+            for n, second in enumerate(self.times(900))
+        ]
+        rows += [(1000 + 10 * user + n, user, "sad", stamp(n), at(n)) for user in (7, 8, 9) for n in range(user - 2)]
+        return rows + rows[::9]
+
+    def connection_log(self) -> list[tuple]:
+        """Lines in no sensible order, and one server restart."""
+        kinds, users = ["connect", "connect", "close", "error", "Close"], [None, None, *range(25)]
+        lines = [
+            line(f"c{self.randrange(70)}", self.choice(kinds), second, self.choice([1, 2, 9]), self.choice(users))
+            for second in self.times(600)
+        ]
+        for n in range(30):
+            user, dropped = self.choice(users), self.choice([50, 50, 54.999, 55])
+            restart = [("connect", 10), ("close", dropped)]
+            lines += [line(f"before{n}", kind, second, 2, user) for kind, second in restart]
+            lines.append(line(f"after{n}", "connect", self.choice([50, 60, 114.999, 115, 500]), 2, user))
+        return lines + lines[::11]
+
+    def frame(self, number: int) -> tuple:
+        return number, self.choice([1, 2, 4]), at(self.second()), self.wire({"n": 1})
+
+    def moments(self) -> list[tuple]:
+        seconds = [*self.times(12), 0, 0, 9000]
+        return [(n, at(second), self.choice(["score", "save", None])) for n, second in enumerate(seconds)]
+
+    def activity(self, number: int) -> tuple:
+        instant = self.choice([None, at(self.second()), at(self.second() * 900)])
+        return number // 2, instant, self.choice(USERS), self.choice(["view", "click", "", None])
+
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     draw = _Draws(seed)
     sent = [(second, draw.event(second)) for second in draw.times(400)]
     sent += sent[:40]
-    flushed = [
-        (second + draw.choice([-1, 0, 0.5, 60, 61]), [event, *draw.choice([[], [], [None], [3], [draw.event(second)]])])
-        for second, event in draw.choices(sent, k=400)
-    ]
-    totals = [
-        (second, total(draw.choice([-65, -10, 0, 5]), draw.choice(["sad", "happy", None, 7]), draw.choice([*range(9), "3"])))
-        for second in draw.times(300)
-    ]
-    totals += [(0, {"count": 1}), (0, total(0, "sad", None)), (0, total(0, "sad", 2) | {"window_end": "soon"})]
-    count_log = draw.log(totals)
-
-    reactions = [(n, draw.choice(USERS), draw.choice(TYPES), draw.client_time(t), at(t)) for n, t in enumerate(draw.times(900))]
-    reactions += [(1000 + 10 * user + n, user, "sad", stamp(n), at(n)) for user in (7, 8, 9) for n in range(user - 2)]
-    lines = [
-        line(f"c{draw.randrange(70)}", draw.choice(["connect", "connect", "close", "error", "Close"]), t, cluster, user)
-        for t in draw.times(600)
-        for cluster, user in [(draw.choice([1, 2, 9]), draw.choice([None, None, *range(25)]))]
-    ]
-    commits = [
-        (draw.choice(["emoji_group", "1", "Emoji_group"]), partition, offset + draw.choice([0, 1]), at(draw.randrange(3)))
-        for partition, offset, *_ in draw.sample(count_log, 25)
-        if partition != 5
-    ]
+    flushed = [draw.flush(second, event) for second, event in draw.choices(sent, k=400)]
+    count_log = draw.count_log()
     return {
         "submissions": [submission(draw.wire(event), second, draw.choice([1, 2])) for second, event in sent],
         "event_log": draw.log(flushed + sent[:60]),
-        "event_files": [(f"{n}.json", draw.wire([draw.event(t) for t in draw.times(n)]) or "") for n in range(30)],
-        "reactions": reactions + reactions[::9],
+        "event_files": draw.files(),
+        "reactions": draw.reactions(),
         "count_log": count_log,
-        "offset_commits": [*commits, *commits[:3], ("elsewhere", 77, 1, at(0)), ("1", 5, 2**40, at(0))],
+        "offset_commits": draw.commits(count_log),
         "delivery_clusters": [(1, at(-5000)), (2, at(0)), (4, at(45))],
-        "connection_log": lines + lines[::11],
-        "socket_frames": [(n, draw.choice([1, 2, 4]), at(t), draw.wire({"n": 1})) for n, t in enumerate(draw.times(60))],
-        "match_moments": [(n, at(t), draw.choice(["score", "save", None])) for n, t in enumerate([*draw.times(12), 0, 0, 9000])],
+        "connection_log": draw.connection_log(),
+        "socket_frames": [draw.frame(number) for number in range(60)],
+        "match_moments": draw.moments(),
         "user_labels": [(1, 0), (2, 1), (3, 0), (5, 1), (99, 1)],
-        "events": [
-            (n // 2, draw.choice([None, at(t), at(t * 900)]), draw.choice(USERS), draw.choice(["view", "click", "", None]))
-            for n, t in enumerate(draw.times(400))
-        ],
+        "events": [draw.activity(number) for number in range(400)],
     }
 
 

@@ -49,6 +49,12 @@ def scattered(settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def flooded(monkeypatch):
+    """Let a few dozen rows make a key hot, so that small inputs take both the plain and the blockwise plan."""
+    monkeypatch.setattr("grandstand.plans.hot_keys.HOT_ROWS", 60)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -16,8 +16,10 @@ from tests.rows import MIDNIGHT, at, bag, reaction, table, values
 pytestmark = pytest.mark.usefixtures("scattered")
 
 
+@pytest.mark.parametrize("hot_rows", [1, 10**6], ids=["in blocks", "whole"])
 @pytest.mark.parametrize("blocks", [(MINUTE, HOUR), (250 * MILLISECOND, SECOND, 3 * SECOND, 30 * SECOND), ()])
-def test_the_cooldown_equals_a_walk_through_each_users_reactions(spark, settings, blocks):
+def test_the_cooldown_equals_a_walk_through_each_users_reactions(spark, settings, monkeypatch, blocks, hot_rows):
+    monkeypatch.setattr("grandstand.plans.hot_keys.HOT_ROWS", hot_rows)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     draw = random.Random(8)
     seconds = {

@@ -1,8 +1,12 @@
 """Each command, run on the recorded tables, stores what the matching named query returns."""
 
+import signal
+import threading
+import time
+
 import pytest
 
-from grandstand.cli import main
+from grandstand.cli import build_parser, main
 from grandstand.operators.counts import above_threshold
 from grandstand.operators.events import timed_log_events
 from grandstand.operators.published import current_counts
@@ -14,6 +18,7 @@ from grandstand.streaming import serving
 from grandstand.streaming.counting import window_count_table
 from grandstand.streaming.sessions import SessionTable
 from tests.compare import assert_matches_sql, duck
+from tests.rows import text_of, values
 
 DRAIN = "--state {work}/state --drain"
 REJECTS = "--rejects {work}/rejects"
@@ -43,6 +48,11 @@ COMMANDS = {
         stored(window_count_table, shown=above_threshold),
     ),
     f"closed-windows --source {{reactions}} --output {{out}} {DRAIN}": ("stream_closed_windows", stored(AppendTable)),
+    f"deliver --source {{socket_frames}} --connections {{connection_log}} --output {{out}} {REJECTS} {DRAIN}": (
+        "stream_socket_broadcast",
+        stored(AppendTable),
+    ),
+    f"surges --source {{reactions}} --output {{out}} {DRAIN}": ("stream_surge_alerts", stored(AppendTable)),
     f"leaders --source {{reactions}} --output {{out}} {DRAIN}": (
         "stream_window_leader",
         stored(serving.leader_table, shown=serving.shown_leaders),
@@ -88,7 +98,8 @@ def command(spark, small_tables, tmp_path):
     paths = {name: table_path(small_tables, name) for name in TABLES}
 
     def run(line: str) -> str:
-        words = [word.format(out=tmp_path / "out", work=tmp_path, tables=small_tables, **paths) for word in line.split()]
+        places = {"out": tmp_path / "out", "work": tmp_path, "tables": small_tables, **paths}
+        words = [word.format(**places) for word in line.split()]
         main(words, spark)
         return f"{tmp_path}/out"
 
@@ -119,7 +130,7 @@ def test_reactors(spark, command):
 
 
 def test_files_are_backfilled_in_the_chosen_time_formats(spark, tmp_path, command):
-    (tmp_path / "export.json").write_text('[{"timestamp": "2025-05-18T00:00:01Z"}, {"timestamp": "2025-05-18T00:00:02Z"}]')
+    (tmp_path / "export.json").write_text(text_of([{"timestamp": f"2025-05-18T00:00:0{n}Z"} for n in (1, 2)]))
     out = command(f"backfill-files --source {{work}}/export.json --output {{out}} {REJECTS} --time-formats iso")
     assert SnapshotTable(out).read(spark).count() == 2
 
@@ -129,6 +140,48 @@ def test_a_load_test_is_never_stamped_in_the_future(spark, command):
     assert events.where("event_time <= appended_at").count() == 500
 
 
+def test_watch_prints_the_ten_highest_counts(small_tables, command, capsys):
+    command(f"watch --source {{event_log}} {DRAIN}")
+    cells = [line.replace("|", " ").split() for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    expected = duck(small_tables).sql(stated_sql("preview_counts")).order("place").fetchall()
+    assert cells[1:] == [[str(n), a.isoformat(), b.isoformat(), kind, str(total)] for n, a, b, kind, total in expected]
+
+
+@pytest.mark.parametrize(
+    "line, shown", [("echo --source {event_log}", '"timestamp":"2025-'), ("subscribe --source {count_log}", "Emoji: ")]
+)
+def test_a_log_is_printed_once(command, capsys, line, shown):
+    command(f"{line} {DRAIN}")
+    assert shown in capsys.readouterr().out
+    command(f"{line} {DRAIN}")
+    assert shown not in capsys.readouterr().out
+
+
+def test_ctrl_c_ends_a_live_job_without_an_error(spark, command):
+    def interrupt_once_running():
+        deadline = time.monotonic() + 120
+        while not any(query.lastProgress for query in spark.streams.active) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        signal.raise_signal(signal.SIGINT)
+
+    threading.Thread(target=interrupt_once_running, daemon=True).start()
+    out = command("count --source {event_log} --sink {out} --state {work}/state --start earliest")
+    assert spark.streams.active == [] and AppendTable(out).read(spark).count() > 0
+
+
+def test_a_stored_model_scores_as_it_did_when_trained(spark, tmp_path, command):
+    command("train-scripts --source {reactions} --labels {user_labels} --output {work}/trained")
+    scores = SnapshotTable(command("score-scripts --source {reactions} --trained {work}/trained --output {out}"))
+    when_trained = SnapshotTable(f"{tmp_path}/trained/scores").read(spark)
+    assert dict(values(scores.read(spark))) == pytest.approx(dict(values(when_trained, "user_id", "score")))
+
+
+def test_spark_settings_are_name_value_pairs():
+    assert build_parser().parse_args(["--conf", "a=b=c", "--conf", "d=", "list"]).conf == [("a", "b=c"), ("d", "")]
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["--conf", "a", "list"])
+
+
 def test_list_describes_every_query(capsys):
     main(["list"])
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == sorted(catalog())

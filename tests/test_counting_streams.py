@@ -5,6 +5,7 @@ import threading
 import time
 from collections import Counter
 from datetime import UTC, datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,14 +13,17 @@ from pyspark.errors import StreamingQueryException
 from grandstand.operators.counts import Windows, above_threshold
 from grandstand.operators.events import timed_events, timed_log_events
 from grandstand.operators.published import current_counts
+from grandstand.operators.slots import Surge
 from grandstand.queries import live
 from grandstand.queries.playback import loads
 from grandstand.sinks.tables import AppendTable, SnapshotTable
-from grandstand.sinks.writers import ExportFolder, FailingWriter
+from grandstand.sinks.writers import ExportFolder
 from grandstand.sources.logs import FolderLog
 from grandstand.streaming import counting
+from grandstand.streaming.alerts import start_surge_alerts
+from grandstand.streaming.drill import FailingWriter
 from grandstand.streaming.processor import Outputs, run_processor
-from grandstand.streaming.runner import Run, await_all, first_started, stopping
+from grandstand.streaming.runner import Keeps, Run, await_all, state_settings, stopping
 from tests.rows import MIDNIGHT, Inbox, at, bag, bound, event, message, of, reaction, total, values
 
 COUNT = ("window_start", "emoji_type", "count")
@@ -99,7 +103,7 @@ def test_a_live_job_joins_at_the_end_but_misses_nothing_while_it_is_down(spark,
     run = Run(f"{tmp_path}/state", interval="100 milliseconds")
 
     def start():
-        return counting.start_count_updates(timed_log_events(source.stream(spark, first_started(spark, run))), sink, run)
+        return counting.start_live_counts(spark, source, sink, run)
 
     send_now(("old", 6), ("old", 6))
     with stopping([query := start()]):
@@ -157,6 +161,44 @@ def test_a_window_is_written_once_when_it_closes(spark, tmp_path, reactions, run
         assert bag(history.read(spark), *COUNT) == expected
 
 
+def test_a_surge_is_announced_once_when_its_slot_closes_against_a_baseline_from_earlier_runs(
+    spark, tmp_path, reactions, run
+):
+    alerts, surge = AppendTable(f"{tmp_path}/alerts"), Surge(baseline_slots=2, factor=2, at_least=3)
+    deliveries = [
+        ([1, 2, 6, 11, 12, 13], []),
+        ([14, 16, 17, 18, 20], [(10, 4, 1.5)]),
+        ([100], [(10, 4, 1.5)]),
+    ]
+    for seconds, expected in deliveries:
+        events = timed_events(reactions.put(*(reaction(1, "sad", second) for second in seconds)))
+        start_surge_alerts(events, alerts, run, surge).awaitTermination()
+        assert bag(alerts.read(spark)) == of(*expected)
+
+
+@pytest.mark.parametrize("partitions, stores", [(None, 4), (3, 3)])
+def test_open_windows_get_few_stores_and_the_session_is_left_as_it_was(
+    spark, settings, tmp_path, inbox, partitions, stores
+):
+    settings("spark.sql.shuffle.partitions", "5000")
+    run = Run(f"{tmp_path}/state", drain=True, partitions=partitions)
+    query = counting.start_count_updates(logged(inbox, ("sad", 1)), FolderLog(f"{tmp_path}/counts"), run)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == stores
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
+def test_a_cluster_keeps_remembered_rows_on_disk_unless_it_has_chosen_a_store():
+    def on_cluster(keeps, conf):
+        context = SimpleNamespace(master="yarn", defaultParallelism=8000)
+        return state_settings(SimpleNamespace(sparkContext=context, conf=conf), Run("state"), keeps)
+
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    assert "RocksDB" in on_cluster(Keeps.ROWS, {})[provider]
+    assert on_cluster(Keeps.ROWS, {provider: "own.Store"}) == on_cluster(Keeps.NOTHING, {}) == {}
+    assert on_cluster(Keeps.WINDOWS, {}) == {"spark.sql.shuffle.partitions": "125"}
+
+
 def test_reactor_estimates_carry_over_triggers(spark, tmp_path, reactions, run):
     updates = AppendTable(f"{tmp_path}/updates")
     for users in ([1, 2, 2, None], [2, 3]):

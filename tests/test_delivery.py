@@ -9,8 +9,11 @@ from grandstand.jobs.end_to_end import run_end_to_end
 from grandstand.jobs.relay_resume import RELAY_GROUP, resume_relay
 from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sources.logs import FolderLog
+from grandstand.sources.tables import read_as
 from grandstand.streaming import relay
+from grandstand.streaming.broadcast import start_broadcast
 from grandstand.streaming.relay import Feeds, run_publishers, start_relay
+from grandstand.streaming.runner import Run, stopping
 from tests.rows import Inbox, at, bag, event, line, message, of, submission, table, text_of, total, values
 
 
@@ -75,15 +78,38 @@ def test_frames_reach_the_connections_open_at_that_instant_and_a_rerun_doubles_n
     texts = [(2, "{}"), (5, "42"), (10, "{}"), (6, "{oops")]
     frames = [(10 * cluster + n, cluster, at(t), text) for cluster in (1, 2, 3) for n, (t, text) in enumerate(texts)]
     lines = [line("a", "connect", 0), line("a", "error", 1), line("a", "close", 10), line("b", "connect", 5)]
-    lines += [line("a", "connect", 10, cluster=2), line("c", "close", 9), line("d", "close", 1), line("d", "connect", 1)]
+    lines += [line("a", "connect", 10, cluster=2), line("c", "close", 9)]
+    lines += [line("d", "close", 1), line("d", "connect", 1)]
+    inputs = table(spark, "socket_frames", frames), table(spark, "connection_log", lines)
     deliveries, rejects = SnapshotTable(f"{tmp_path}/deliveries"), SnapshotTable(f"{tmp_path}/rejects")
     for _ in range(2):
-        broadcast_frames(table(spark, "socket_frames", frames), table(spark, "connection_log", lines), deliveries, rejects)
+        broadcast_frames(*inputs, deliveries, rejects)
     delivered = bag(deliveries.read(spark), "cluster_id", "connection_id", "sent_at")
     assert delivered == of((1, "a", 2), (1, "a", 5), (1, "b", 5), (1, "b", 10), (2, "a", 10))
     assert bag(rejects.read(spark), "frame_id") == of((13,), (23,), (33,))
 
 
+def test_a_running_broadcast_serves_viewers_who_join_later_and_replays_nothing(spark, tmp_path):
+    frames, lines = Inbox(spark, tmp_path, "socket_frames"), Inbox(spark, tmp_path, "connection_log")
+    deliveries, rejects = AppendTable(f"{tmp_path}/deliveries"), AppendTable(f"{tmp_path}/rejects")
+
+    def connection_log(session):
+        return read_as(session, str(lines.path), "connection_log")
+
+    steps = [
+        ([line("a", "connect", 0)], [(1, 1, at(1), "{}"), (2, 1, at(2), "{oops")]),
+        ([line("b", "connect", 0.5), line("a", "close", 3)], [(3, 1, at(3), "{}")]),
+    ]
+    query = start_broadcast(frames.put(), connection_log, deliveries, rejects, Run(f"{tmp_path}/state"))
+    with stopping([query]):
+        for logged, sent in steps:
+            lines.put(*logged)
+            frames.put(*sent)
+            query.processAllAvailable()
+    assert bag(deliveries.read(spark), "frame_id", "connection_id") == of((1, "a"), (3, "b"))
+    assert bag(rejects.read(spark), "frame_id") == of((2,))
+
+
 def test_the_whole_system_can_be_rerun_and_fed_more(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "submissions")
     clusters = table(spark, "delivery_clusters", [(1, at(0)), (2, at(15))])
@@ -91,4 +117,6 @@ def test_the_whole_system_can_be_rerun_and_fed_more(spark, tmp_path):
     sad = event("sad", 6)
     for bodies, count in [([sad, sad, sad | {"user_id": 0}, "{"], 2), ([], 2), ([sad], 3)]:
         delivered = run_end_to_end(inbox.put(*map(submission, bodies)), clusters, lines, f"{tmp_path}/system")
-        assert bag(delivered) == of((1, 0, 10, "sad", count, 2), (1, 5, 15, "sad", count, 1), (2, 5, 15, "sad", count, 0))
+        assert bag(delivered) == of(
+            (1, 0, 10, "sad", count, 2), (1, 5, 15, "sad", count, 1), (2, 5, 15, "sad", count, 0)
+        )

@@ -60,7 +60,8 @@ def test_moment_overlaps(spark, stadium):
     times = {5: -800, 2: -700, 9: 0, 4: 0, 7: 899, 1: 5000}
     timeline = table(spark, "match_moments", [(moment, at(t), None) for moment, t in times.items()])
     events = values(timed_events(stadium), "event_time", "user_id")
-    crowds = {moment: {user for t, user in events if start <= t < start + 300} - {None} for moment, start in times.items()}
+    crowds = grouped((moment, user) for moment, start in times.items() for t, user in events if 0 <= t - start < 300)
+    crowds = {moment: set(users) for moment, users in crowds.items()}
     rows = values(moments.audience_overlap(stadium, timeline, seconds=300))
     assert sorted(row[:2] for row in rows) == list(combinations([2, 4, 5, 7, 9], 2))
     for a, b, union, jaccard in rows:

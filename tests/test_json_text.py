@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from grandstand.analytics.gateways import EXPECTED_TYPES
 from grandstand.functions import json_text
 from grandstand.functions.messages import parse_envelope, readable_text
 from grandstand.schemas import EVENT_FIELDS
@@ -97,12 +98,14 @@ def test_an_envelope_is_an_object_or_only_objects_and_nulls(evaluate):
             assert (found and found.emoji_type) == shown, text
 
 
-def test_key_types_take_the_last_value_of_each_key(evaluate):
+@pytest.mark.parametrize("usual", [None, EXPECTED_TYPES])
+def test_key_types_take_the_last_value_of_each_key(evaluate, usual):
     names = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
-    for text, value, members in evaluate(json_text.key_types):
+    for text, value, members in evaluate(lambda text: json_text.key_types(text, usual)):
         assert (members is not None) == isinstance(value, dict), text
         if members is not None:
-            assert sorted(map(tuple, members)) == sorted((k, names.get(type(v), "null")) for k, v in value.items()), text
+            expected = [(key, names.get(type(member), "null")) for key, member in value.items()]
+            assert sorted(map(tuple, members)) == sorted(expected), text
 
 
 def test_tokens_convert_by_their_json_type(spark):
@@ -119,7 +122,11 @@ def test_tokens_convert_by_their_json_type(spark):
     }
     token = F.col("token")
     converted = local_frame(spark, [(case,) for case in cases], "token string").select(
-        token, json_text.as_string(token), json_text.as_text(token), json_text.as_integer(token), json_text.is_given(token)
+        token,
+        json_text.as_string(token),
+        json_text.as_text(token),
+        json_text.as_integer(token),
+        json_text.is_given(token),
     )
     assert {row[0]: tuple(row[1:]) for row in converted.collect()} == cases
 

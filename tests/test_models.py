@@ -130,7 +130,8 @@ def test_moments_are_recognised_from_the_reactions_so_far(spark, tables, reactio
     )
     recalls = {kind: np.mean([row[2] == kind for row in rows if row[1] == kind]) for kind in {row[1] for row in rows}}
     assert np.mean(list(recalls.values())) >= 0.5
-    assert dict(values(SnapshotTable(f"{tmp_path}/all/recall").read(spark), "actual", "recall")) == pytest.approx(recalls)
+    stored = SnapshotTable(f"{tmp_path}/all/recall").read(spark)
+    assert dict(values(stored, "actual", "recall")) == pytest.approx(recalls)
 
     so_far = reactions.where(F.col("received_at") < at(1800)), timeline.where(F.col("happened_at") < MIDNIGHT)
     blind = classify_moments(*so_far, MIDNIGHT, f"{tmp_path}/blind")

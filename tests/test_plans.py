@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from grandstand.functions.times import SECOND
 from grandstand.plans import joins, scans
 from grandstand.plans.components import connected_components
-from grandstand.plans.quantiles import MEDIAN, exact_quantiles
+from grandstand.plans.hot_keys import hot_keys, split_by_key
+from grandstand.plans.quantiles import MEDIAN, exact_quantiles, gathered_quantiles
 from grandstand.session import local_frame
 from tests.rows import at, bag, values
 
@@ -29,7 +30,7 @@ def frame(spark, steps):
     return local_frame(spark, steps, "key string, step bigint, value bigint")
 
 
-@pytest.mark.parametrize("blocks", ["by length", "by row count"])
+@pytest.mark.parametrize("blocks", ["none", "by length", "by row count"])
 def test_running_measures_cross_block_borders(spark, steps, blocks):
     measures = {
         "a": scans.sum_before("value"),
@@ -37,7 +38,9 @@ def test_running_measures_cross_block_borders(spark, steps, blocks):
         "c": scans.max_before("value"),
         "d": scans.min_after("value"),
     }
-    if blocks == "by length":
+    if blocks == "none":
+        scanned = scans.scan_groups(frame(spark, steps), ["key"], ["step"], **measures)
+    elif blocks == "by length":
         scanned = scans.scan_steps(frame(spark, steps), ["key"], "step", 7, **measures)
     else:
         scanned = scans.scan_rows(frame(spark, steps), ["key"], ["step"], **measures)
@@ -70,16 +73,52 @@ def test_rows_are_numbered_without_gaps(spark, steps):
     assert scans.number_rows(frame(spark, []), ["step"], "number").count() == 0
 
 
+def test_points_inside_spans_are_counted_without_their_end(spark, steps):
+    spans = [(key, step, step + abs(value) * 7) for key, step, value in steps] + [("absent", 0, 9)]
+    counted = scans.with_points_inside(
+        local_frame(spark, spans, "key string, first bigint, until bigint"),
+        F.col("first"),
+        F.col("until"),
+        frame(spark, steps + steps).select("key", "step"),
+        "inside",
+        block_length=7,
+    )
+    assert bag(counted) == Counter(
+        (key, first, until, 2 * sum(k == key and first <= s < until for k, s, _ in steps))
+        for key, first, until in spans
+    )
+
+
+@pytest.mark.parametrize("partitions, expected", [("4", ["hot", "warm"]), ("1", ["hot"])])
+def test_no_more_keys_are_hot_than_there_are_partitions(spark, steps, settings, monkeypatch, partitions, expected):
+    monkeypatch.setattr("grandstand.plans.hot_keys.HOT_ROWS", 10)
+    settings("spark.sql.shuffle.partitions", partitions)
+    assert hot_keys(frame(spark, steps + [(None, 0, 0)] * 500), "key") == expected
+
+
+def test_a_key_with_a_third_of_many_rows_is_found_from_a_sample(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
+    assert hot_keys(spark.range(600_000).select(key.alias("key")), "key") == [-1]
+
+
+@pytest.mark.parametrize("hot", [[], ["hot"]])
+def test_each_row_takes_exactly_one_of_the_two_plans(spark, steps, hot):
+    whole, in_blocks = (lambda rows, tag=tag: rows.withColumn("in_blocks", F.lit(tag)) for tag in (False, True))
+    split = split_by_key(frame(spark, steps), "key", hot, whole, in_blocks)
+    assert bag(split) == Counter((*row, row[0] in hot) for row in steps)
+
+
 def test_every_step_fills_each_span(spark):
     spans = local_frame(spark, [("a", -3, 9), ("b", 4, 4), ("c", None, None)], "key string, first bigint, last bigint")
     assert bag(scans.every_step(spans, "step", chunk=4)) == Counter([*(("a", n) for n in range(-3, 10)), ("b", 4)])
 
 
-def test_exact_quantiles(spark):
+@pytest.mark.parametrize("quantiles", [exact_quantiles, gathered_quantiles])
+def test_exact_quantiles(spark, quantiles):
     draw = random.Random(4)
-    groups = {size: [draw.choice([0, 5, draw.randint(-(10**8), 10**8)]) for _ in range(size)] for size in (1, 2, 10, 201)}
+    groups = {n: [draw.choice([0, 5, draw.randint(-(10**8), 10**8)]) for _ in range(n)] for n in (1, 2, 10, 201)}
     rows = local_frame(spark, [(key, v) for key, group in groups.items() for v in group], "key int, v bigint")
-    found = exact_quantiles(rows, ["key"], F.col("v"), {"median": MEDIAN, "high": Fraction(9, 10)})
+    found = quantiles(rows, ["key"], F.col("v"), {"median": MEDIAN, "high": Fraction(9, 10)})
     assert bag(found) == Counter(
         (n, n, min(group), max(group), *(sorted(group)[math.ceil(q * n) - 1] for q in (MEDIAN, Fraction(9, 10))))
         for n, group in groups.items()
@@ -119,7 +158,8 @@ def test_range_joins_include_starts_and_exclude_ends(spark):
 
     short = span_rows.where(F.unix_seconds("span_end") - F.unix_seconds("span_start") <= 64).drop("key")
     paired = joins.join_spans(point_rows, "t", short, 30 * SECOND)
-    assert bag(paired, "span", "point") == Counter((s[0], p[0]) for s, p in inside if s[3] is not None and s[3] - s[2] <= 64)
+    expected = Counter((s[0], p[0]) for s, p in inside if s[3] is not None and s[3] - s[2] <= 64)
+    assert bag(paired, "span", "point") == expected
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):

@@ -20,12 +20,13 @@ def test_on_the_recorded_broadcast(spark, tables, name):
     assert assert_matches_sql(catalog()[name](spark, tables), stated_sql(name), tables) > 0
 
 
-@pytest.mark.usefixtures("scattered")
+@pytest.mark.usefixtures("scattered", "flooded")
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_rows(spark, awkward, name):
     assert assert_matches_sql(catalog()[name](spark, awkward), stated_sql(name), awkward) > 0
 
 
+@pytest.mark.usefixtures("flooded")
 @pytest.mark.parametrize("name", UNSTATED)
 def test_estimates_and_models_cope_with_awkward_rows(spark, awkward, name):
     result = catalog()[name](spark, awkward).toArrow()

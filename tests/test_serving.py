@@ -88,7 +88,8 @@ def test_latency_matches_across_triggers_within_the_horizon_and_then_forgets(spa
     for submitted, logged in deliveries:
         query = start_ingest_latency(submissions.put(*submitted), log.put(*logged), matches, run, salts=2)
         query.awaitTermination()
-    assert bag(matches.read(spark), "seq", "log_offset", "position", "latency_ms") == of((1, 1, 1, 0), (2, 2, 0, 60_000))
+    found = bag(matches.read(spark), "seq", "log_offset", "position", "latency_ms")
+    assert found == of((1, 1, 1, 0), (2, 2, 0, 60_000))
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1 + 2
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from grandstand.session import local_frame
 from grandstand.sinks.tables import AppendTable, KeyedTable, SnapshotTable
-from grandstand.sinks.writers import ExportFolder, FailingWriter, JsonLinesWriter
+from grandstand.sinks.writers import ExportFolder, JsonLinesWriter
+from grandstand.streaming.drill import FailingWriter
 from tests.rows import bag, of
 
 SCHEMA = "key int, amount bigint"

@@ -49,7 +49,9 @@ def test_messages_map_to_and_from_kafka_records(spark):
     assert (record.key, record.value, [tuple(h) for h in record.headers]) == (None, b"{}", [("source_offset", b"9")])
 
 
-@pytest.mark.parametrize("query, source", [(ingest.load_test_events, "submissions"), (ingest.generate_events, "reactions")])
+@pytest.mark.parametrize(
+    "query, source", [(ingest.load_test_events, "submissions"), (ingest.generate_events, "reactions")]
+)
 def test_load_matches_real_traffic_in_size_and_is_uniform(spark, tables, query, source):
     arrivals = values(read_table(spark, tables, source), "received_at")
     start_ms = math.floor(round(min(arrivals)[0] * 1000, 3))
