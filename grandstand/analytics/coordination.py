@@ -1,14 +1,18 @@
 """Groups of user ids that replay the same events and so inflate the counts.
 
 A user's *marks* are their distinct pairs of type and client time. Two users are linked if they
-share at least ``min_shared`` marks and at least half of each one's marks. In a large audience
-thousands share any one mark by chance, so users are never paired through single marks. Three exact
-reductions come first:
+share at least ``min_shared`` marks and at least half of each one's marks, which is what each
+*needs*. In a large audience thousands share any one mark by chance, and a group can have millions
+of members, so users are never simply paired through their marks. Four exact reductions come first:
 
 1. A mark that only one user holds cannot be shared. Users left with too few others drop out.
-2. Users with the very same shareable marks are *twins*, and one of them stands for all.
+2. Users with the same need and the same shareable marks are *twins*, and one stands for all.
 3. Marks are hashed into c classes. Linked users have c + 1 common marks among the rarest of each,
-   so two of those fall in one class. Only users who share such a *pair* of rare marks are compared.
+   so two of those fall in one class. Only users who share such a *signature* are compared.
+4. Users who share a signature with very many others are a *crowd*, such as scripts that replay one
+   list and each add a little noise. The marks that very many of them hold are its *core*. Links that
+   rest on the core alone are found by starting over with only the core, where the scripts are twins.
+   Any other link inside a crowd takes a mark that few of them hold, and is found through that.
 
 Marks and sets of marks are identified by 128-bit hashes.
 """
@@ -18,35 +22,88 @@ from pyspark.sql import functions as F
 
 from grandstand.functions.times import floor_div
 from grandstand.plans.components import connected_components
-from grandstand.plans.joins import join_back
+from grandstand.plans.joins import join_back, join_salted
 from grandstand.plans.scans import balanced_blocks, scan_blocks, sum_before
 from grandstand.session import cut_lineage
 
+CROWD = 64
+
 # One class for about this many marks of required overlap, which keeps a user's classes short.
 _OVERLAP_PER_CLASS = 8
 
 
-def _holdings(reactions: DataFrame) -> DataFrame:
-    """Each user's marks, with the number of ``holders`` of each."""
+def coordinated_groups(reactions: DataFrame, min_shared: int = 5, crowd: int = CROWD) -> DataFrame:
+    """Each user with a link: their group, named by its smallest id, its size, and their direct ``links``.
+
+    More than ``crowd`` users with one signature are a crowd. That changes the work, never the result.
+    """
+    if min_shared < 2 or crowd < 1:
+        raise ValueError("A link takes at least two shared marks, and a crowd more than one user")
     complete = reactions.dropna(subset=["user_id", "emoji_type", "client_time"])
     mark = F.unhex(F.md5(F.concat_ws(":", F.octet_length("emoji_type"), "emoji_type", "client_time")))
-    marks = complete.select("user_id", mark.alias("mark")).distinct()
-    return join_back(marks, marks.groupBy("mark").agg(F.count("*").alias("holders")), ["mark"])
+    marks = _with_count(complete.select("user_id", mark.alias("mark")).distinct(), "mark", "holders")
+    needed = F.greatest(floor_div(F.count("*") + 1, 2), F.lit(min_shared))
+    members = cut_lineage(_groups(marks, F.col("holders") > 1, needed, F.lit(1), crowd))
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return join_back(members, sizes, ["group_id"]).select("user_id", "group_id", "group_size", "links")
+
+
+def _groups(marks: DataFrame, shareable: Column, needed: Column, weight: Column, crowd: int | None) -> DataFrame:
+    """The ``group_id`` and ``links`` of each user who is linked by their ``shareable`` marks.
+
+    ``needed`` and ``weight``, the number of users that one stands for, are aggregates over a user's marks.
+    """
+    suspects = _with_twins(marks, shareable, needed, weight)
+    twins = suspects.where(F.col("user_id") == F.col("twin"))
+    twins = twins.select("user_id", "needed", "size", F.col("members").alias("weight"))
+    ties = cut_lineage(_ties(marks.where(shareable).select("user_id", "mark", "holders").join(twins, "user_id"), crowd))
+
+    gains = ties.groupBy(F.col("a").alias("twin")).agg(F.sum("gained").alias("gained"))
+    components = connected_components(ties, "a", "b").withColumnRenamed("node", "twin")
+    placed = join_back(suspects, gains.join(components, "twin", "left"), ["twin"], "left").select(
+        "user_id",
+        F.coalesce("component", "twin").alias("group_id"),
+        (F.col("members") - F.col("weight") + F.coalesce("gained", F.lit(0))).alias("links"),
+    )
+    return placed.where(F.col("links") > 0)
+
 
+def _with_count(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add how many rows have the same ``key``, and store the result."""
+    return cut_lineage(join_back(rows, rows.groupBy(key).agg(F.count("*").alias(name)), [key]))
 
-def _suspects(holdings: DataFrame, min_shared: int) -> DataFrame:
+
+def _with_twins(marks: DataFrame, shareable: Column, needed: Column, weight: Column) -> DataFrame:
     """The users who could have a link, each with the ``twin`` that stands for them and its ``members``."""
-    shareable = F.col("holders") > 1
     digests = [F.bit_xor(F.when(shareable, F.xxhash64(F.lit(half), "mark"))) for half in (0, 1)]
-    users = holdings.groupBy("user_id").agg(
-        F.greatest(floor_div(F.count("*") + 1, 2), F.lit(min_shared)).alias("needed"),
-        F.count_if(shareable).alias("shareable"),
+    users = marks.groupBy("user_id").agg(
+        needed.alias("needed"),
+        weight.alias("weight"),
+        F.count_if(shareable).alias("size"),
         F.struct(*digests).alias("digest"),
     )
-    users = users.where(F.col("shareable") >= F.col("needed"))
-    alike = ["needed", "shareable", "digest"]
-    twins = users.groupBy(*alike).agg(F.min("user_id").alias("twin"), F.count("*").alias("members"))
-    return join_back(users, twins, alike).drop("digest")
+    users = users.where(F.col("size") >= F.col("needed"))
+    alike = ["needed", "size", "digest"]
+    twins = users.groupBy(*alike).agg(F.min("user_id").alias("twin"), F.sum("weight").alias("members"))
+    return cut_lineage(join_back(users, twins, alike).drop("digest"))
+
+
+def _ties(marks: DataFrame, crowd: int | None) -> DataFrame:
+    """Rows that put user ``a`` in the group of user ``b``, with the links that ``a`` has ``gained`` by it."""
+    marks = balanced_blocks(marks, ["user_id", "holders", "mark"])
+    signatures = _signatures(scan_blocks(marks, ["user_id"], ["holders", "mark"], rarer=sum_before(F.lit(1))))
+    signatures = _with_count(signatures, "signature", "sharers")
+    if crowd is None or (crowded := signatures.where(F.col("sharers") > crowd)).isEmpty():
+        return _confirmed(_candidates(signatures, salted=crowd is None), marks.withColumn("is_core", F.lit(False)))
+
+    in_crowd = _with_count(marks.drop("holders").join(crowded, "user_id", "left_semi"), "mark", "holders")
+    is_core = F.col("holders") > crowd
+    by_core = _groups(in_crowd, is_core, F.max("needed"), F.max("weight"), crowd=None)
+
+    fringe = in_crowd.where(~is_core).select(F.xxhash64("mark").alias("signature"), "user_id", "needed", "size")
+    uncommon = signatures.where(F.col("sharers") <= crowd).drop("sharers").unionByName(fringe)
+    flagged = marks.join(in_crowd.select("user_id", "mark", is_core.alias("is_core")), ["user_id", "mark"], "left")
+    return _confirmed(_candidates(uncommon), flagged).union(by_core)
 
 
 def _classes(overlap: Column) -> Column:
@@ -58,62 +115,43 @@ def _classes(overlap: Column) -> Column:
 def _signatures(ranked: DataFrame) -> DataFrame:
     """Hashes of the pairs of a user's rarest marks that fall in one class. Linked users share one."""
     # A partner requires an overlap between this user's own need and all that this user can share.
-    choices = F.array_distinct(F.array(_classes(F.col("needed")), _classes(F.col("shareable"))))
+    choices = F.array_distinct(F.array(_classes(F.col("needed")), _classes(F.col("size"))))
     classes = F.col("classes")
     least_overlap = F.greatest("needed", F.when(classes > 1, classes * _OVERLAP_PER_CLASS))
     rarest = ranked.withColumn("classes", F.explode(choices)).where(
-        F.col("rarer") <= F.col("shareable") - least_overlap + classes
+        F.col("rarer") <= F.col("size") - least_overlap + classes
     )
     code = F.xxhash64("mark")
-    grouped = rarest.groupBy("user_id", "needed", "shareable", "classes", F.pmod(code, classes).alias("class")).agg(
+    grouped = rarest.groupBy("user_id", "needed", "size", "classes", F.pmod(code, classes).alias("class")).agg(
         F.sort_array(F.collect_list(code)).alias("codes")
     )
     firsts = grouped.select("*", F.posexplode("codes").alias("at", "first"))
     pairs = firsts.withColumn("second", F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))))
-    return pairs.select(F.xxhash64("classes", "first", "second").alias("signature"), "user_id", "needed", "shareable")
+    return pairs.select(F.xxhash64("classes", "first", "second").alias("signature"), "user_id", "needed", "size")
 
 
-def _links(marks: DataFrame) -> DataFrame:
-    """The linked pairs ``a < b`` among users whose shareable marks come in balanced blocks."""
-    signatures = _signatures(scan_blocks(marks, ["user_id"], ["holders", "mark"], rarer=sum_before(F.lit(1))))
-    left, right = (signatures.toDF("signature", side, f"needed_{side}", f"shareable_{side}") for side in "ab")
-    needed = F.greatest("needed_a", "needed_b")
-    candidates = (
-        left.join(right.hint("merge"), "signature")
-        .where((F.col("a") < F.col("b")) & (needed <= F.least("shareable_a", "shareable_b")))
-        .select("a", "b", needed.alias("needed"))
-        .distinct()
-    )
-    marks_a, marks_b = (marks.select(F.col("user_id").alias(side), "mark") for side in "ab")
-    overlaps = candidates.join(marks_a, "a").join(marks_b, ["b", "mark"]).groupBy("a", "b", "needed").count()
-    return overlaps.where(F.col("count") >= F.col("needed")).select("a", "b")
+def _side(rows: DataFrame, side: str, key: str, *columns: str) -> DataFrame:
+    """``rows`` as one side of a pair: the user named ``side``, and ``columns`` with it as their suffix."""
+    return rows.select(key, F.col("user_id").alias(side), *[F.col(name).alias(f"{name}_{side}") for name in columns])
 
 
-def coordinated_groups(reactions: DataFrame, min_shared: int = 5) -> DataFrame:
-    """Each user with a link: their group, named by its smallest id, its size, and their direct ``links``."""
-    if min_shared < 2:
-        raise ValueError("A link takes at least two shared marks")
-    holdings = cut_lineage(_holdings(reactions))
-    suspects = cut_lineage(_suspects(holdings, min_shared))
-    twins = suspects.where(F.col("user_id") == F.col("twin"))
-    marks = holdings.where(F.col("holders") > 1).join(twins.select("user_id", "needed", "shareable"), "user_id")
-    links = cut_lineage(_links(balanced_blocks(marks, ["user_id", "holders", "mark"])))
-
-    sizes = twins.select("twin", "members")
-    neighbours = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "twin")).join(sizes, "twin")
-    outside = neighbours.groupBy(F.col("node").alias("twin")).agg(F.sum("members").alias("outside"))
-    components = connected_components(links, "a", "b").withColumnRenamed("node", "twin")
-    placed = cut_lineage(
-        sizes.join(outside, "twin", "left")
-        .join(components, "twin", "left")
-        .select(
-            "twin",
-            "members",
-            F.coalesce("component", "twin").alias("group_id"),
-            (F.col("members") - 1 + F.coalesce("outside", F.lit(0))).alias("links"),
-        )
-        .where(F.col("links") > 0)
+def _candidates(signatures: DataFrame, salted: bool = False) -> DataFrame:
+    """The users ``a < b`` who share a signature and are large enough for the overlap that both have ``needed``."""
+    left, right = (_side(signatures, side, "signature", "needed", "size") for side in "ab")
+    paired = join_salted(left, right, ["signature"]) if salted else left.join(right.hint("merge"), "signature")
+    needed = F.greatest("needed_a", "needed_b")
+    possible = paired.where((F.col("a") < F.col("b")) & (needed <= F.least("size_a", "size_b")))
+    return possible.select("a", "b", needed.alias("needed")).distinct()
+
+
+def _confirmed(candidates: DataFrame, marks: DataFrame) -> DataFrame:
+    """Ties in both directions for the candidates who are linked, but not by core marks alone."""
+    marks_a, marks_b = (_side(marks, side, "mark", "weight", "is_core") for side in "ab")
+    overlaps = (
+        candidates.join(marks_a, "a")
+        .join(marks_b, ["b", "mark"])
+        .groupBy("a", "b", "weight_a", "weight_b", "needed")
+        .agg(F.count("*").alias("shared"), F.count_if(F.col("is_core_a") & F.col("is_core_b")).alias("in_core"))
     )
-    groups = placed.groupBy("group_id").agg(F.sum("members").alias("group_size"))
-    described = join_back(placed.drop("members"), groups, ["group_id"])
-    return suspects.join(described, "twin").select("user_id", "group_id", "group_size", "links")
+    links = overlaps.where((F.col("shared") >= F.col("needed")) & (F.col("in_core") < F.col("needed")))
+    return links.select(F.stack(F.lit(2), "a", "b", "weight_b", "b", "a", "weight_a").alias("a", "b", "gained"))

@@ -17,7 +17,8 @@ _CELL_LENGTHS = (*(SECOND * _CELL_GROWTH**level for level in range(7)), 1 << 62)
 _END_OF_TIME = (1 << 62) - 1
 
 
-def _salted_join(large: DataFrame, small: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_salted(large: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left join that spreads each key of ``large`` over ``SALTS`` tasks, by copying ``small``."""
     # Exact copies of a row hash alike, so the input partition is part of the salt. A retried task
     # reads the same rows and so salts them the same way.
     salted = large.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *large.columns), F.lit(SALTS)))
@@ -43,7 +44,7 @@ def join_lookup(
     """
     if small.count() <= limit:
         return large.join(F.broadcast(small), list(keys), how)
-    return _salted_join(large, small, keys, how)
+    return join_salted(large, small, keys, how)
 
 
 def replicate(rows: DataFrame, receivers: DataFrame, limit: int = INLINE_ROWS) -> DataFrame:
@@ -53,7 +54,7 @@ def replicate(rows: DataFrame, receivers: DataFrame, limit: int = INLINE_ROWS) -
     More are joined in by salt.
     """
     if receivers.count() > limit:
-        return _salted_join(rows, receivers, [], "inner")
+        return join_salted(rows, receivers, [], "inner")
     listed = receivers.agg(F.collect_list(F.struct(*receivers.columns))).scalar()
     return rows.withColumn("_receivers", listed).select(*rows.columns, F.inline("_receivers"))
 

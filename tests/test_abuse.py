@@ -6,10 +6,11 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from grandstand.analytics import flooding
 from grandstand.analytics.cooldown import throttle
-from grandstand.analytics.coordination import coordinated_groups
+from grandstand.analytics.coordination import CROWD, coordinated_groups
 from grandstand.functions.times import HOUR, MILLISECOND, MINUTE, SECOND
 from tests.rows import MIDNIGHT, at, bag, reaction, table, values
 
@@ -57,8 +58,8 @@ def groups_by_comparing_everyone(marks: dict[int, set]) -> Counter:
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_replaying_groups_equal_those_found_by_comparing_everyone(spark, seed):
+@pytest.mark.parametrize("seed, crowd", [(1, CROWD), (2, CROWD), (1, 1), (2, 3), (3, 8)])
+def test_replaying_groups_equal_those_found_by_comparing_everyone(spark, seed, crowd):
     draw, fresh = random.Random(seed), iter(range(10, 10**6))
 
     def new(size: int) -> list[int]:
@@ -78,14 +79,29 @@ def test_replaying_groups_equal_those_found_by_comparing_everyone(spark, seed):
     sets += [chain[start : start + 10] for start in range(0, 55, 5)]
     sets += [draw.sample(pool, draw.randint(3, 14)) for _ in range(25)]
     sets += [[1, 2, 3, 4, *new(draw.randint(0, 2))] for _ in range(40)]
+    # Scripts that share a list. Some are linked by it alone, some only with their noise, and some not at all.
+    script, noise = new(6), new(60)
+    sets += [script[: draw.randint(4, 6)] + draw.sample(noise, draw.randint(0, 8)) for _ in range(50)]
+    sets += sets[-10:]
     marks = dict(zip(draw.sample(range(-50, 5000), len(sets)), map(set, sets)))
 
     rows = [(0, user, f"type{mark % 3}", f"time{mark // 3}", at(0)) for user in marks for mark in marks[user]]
     incomplete = [(0, user, None, "time0", at(0)) for user in marks] + [(0, None, *row[2:]) for row in rows[:9]]
-    found = coordinated_groups(table(spark, "reactions", rows + rows[::5] + incomplete))
+    found = coordinated_groups(table(spark, "reactions", rows + rows[::5] + incomplete), crowd=crowd)
     assert bag(found) == groups_by_comparing_everyone(marks)
 
 
+def test_a_group_with_over_a_billion_links_is_found_without_listing_them(spark):
+    scripts, step = 50_000, F.col("id") % 9
+    noise_of_two = 100 + F.floor(F.col("id") / 18)
+    reactions = spark.range(9 * scripts).select(
+        F.floor(F.col("id") / 9).alias("user_id"),
+        F.lit("sad").alias("emoji_type"),
+        F.when(step < 8, step).otherwise(noise_of_two).cast("string").alias("client_time"),
+    )
+    assert bag(coordinated_groups(reactions).drop("user_id")) == {(0, scripts, scripts - 1): scripts}
+
+
 def test_heavy_users_are_found_when_the_counters_overflow(spark, settings):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
     draw = random.Random(9)
