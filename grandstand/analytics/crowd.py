@@ -8,6 +8,7 @@ from grandstand.operators.counts import Windows, above_threshold, count_windows,
 from grandstand.operators.events import is_listed, timed_events
 from grandstand.operators.slots import SLOT, Surge, slot_tallies, without_holes
 from grandstand.operators.users import distinct_arrivals
+from grandstand.plans.hot_keys import scan_keys
 from grandstand.plans.joins import join_back
 from grandstand.plans.scans import scan_steps, sum_before, with_run_id, with_trailing_sum
 from grandstand.schemas import LISTED_TYPES
@@ -63,26 +64,29 @@ def rollup(reactions: DataFrame) -> DataFrame:
 
 def trending(reactions: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """The types of each window, ranked by their rise over the window that ended as it began."""
-    counts = cut_lineage(count_windows(timed_events(reactions), windows))
     zero = F.lit(0).cast("bigint")
     # A count is entered under its own window, and as ``previous`` under the one that follows it.
     entries = F.stack(F.lit(2), "window_start", "count", zero, "window_end", zero, "count")
-    compared = (
-        counts.select("emoji_type", entries.alias("window_start", "count", "previous"))
-        .groupBy("window_start", "emoji_type")
+    compared = cut_lineage(
+        count_windows(timed_events(reactions), windows)
+        .select("emoji_type", entries.alias("window_start", "count", "previous"))
+        .groupBy(F.unix_micros("window_start").alias("window"), "emoji_type")
         .agg(F.sum("count").alias("count"), F.sum("previous").alias("previous"))
     )
-    totals = counts.groupBy("window_start").agg(F.sum("count").alias("total"))
-    rise = F.col("count") - F.col("previous")
-    ranking = Window.partitionBy("window_start").orderBy(rise.desc(), F.desc("count"), F.asc_nulls_last("emoji_type"))
-    return join_back(above_threshold(compared, windows), totals, ["window_start"]).select(
-        "window_start",
+    totals = compared.groupBy("window").agg(F.sum("count").alias("total"))
+    count, rise = F.col("count"), F.col("count") - F.col("previous")
+    order = {"fall": -rise, "scarcity": -count, "untyped": F.isnull("emoji_type")}
+    # Clients can invent types, so a single window may hold any number of them.
+    shown = above_threshold(compared, windows).withColumns(order)
+    ranked = scan_keys(shown, "window", [*order, "emoji_type"], ahead=sum_before(F.lit(1)))
+    return join_back(ranked, totals, ["window"]).select(
+        F.timestamp_micros("window").alias("window_start"),
         "emoji_type",
         "count",
-        (F.col("count") / F.col("total")).alias("share"),
+        (count / F.col("total")).alias("share"),
         "previous",
         rise.alias("rise"),
-        F.row_number().over(ranking).alias("place"),
+        (F.col("ahead") + 1).cast("int").alias("place"),
     )
 
 

@@ -7,8 +7,9 @@ from grandstand.functions.times import MINUTE, millis_between, parse_window_boun
 from grandstand.operators.counts import WINDOW_KEY, Windows, reported_counts, with_text_bounds
 from grandstand.operators.events import timed_events
 from grandstand.operators.published import highest_totals, usable_counts
+from grandstand.plans.hot_keys import scan_keys
 from grandstand.plans.quantiles import MEDIAN, exact_quantiles
-from grandstand.plans.scans import max_before, scan_rows
+from grandstand.plans.scans import max_before
 from grandstand.schemas import LOG_POSITION
 from grandstand.session import cut_lineage
 
@@ -20,7 +21,7 @@ def update_increments(count_log: DataFrame) -> DataFrame:
     count, highest = F.col("count"), F.col("highest")
     status = F.when(highest.isNull(), "first").when(count > highest, "advance").when(count == highest, "repeat")
     increment = F.when(highest.isNull(), count).when(count > highest, count - highest)
-    return scan_rows(updates, ["series"], order, highest=max_before("count")).select(
+    return scan_keys(cut_lineage(updates), "series", order, highest=max_before("count")).select(
         *LOG_POSITION, "count", status.otherwise("stale").alias("status"), increment.otherwise(0).alias("increment")
     )
 

@@ -25,7 +25,7 @@ from grandstand.cli.options import (
     path_option,
     windows_of,
 )
-from grandstand.operators.events import timed_events, timed_log_events
+from grandstand.operators.events import stamped_ahead, timed_events, timed_log_events
 from grandstand.operators.gateway import FLUSH_MS
 from grandstand.schemas import TABLES
 from grandstand.sinks.tables import AppendTable, SnapshotTable
@@ -43,6 +43,9 @@ from grandstand.streaming.sessions import GAP_SECONDS, SessionTable, start_user_
 
 commands = Commands()
 
+# So many ordinary events fit the 1 MB that a broker takes by default.
+_EVENTS_PER_MESSAGE = 10_000
+
 _STREAM = (
     STATE,
     Option("--drain", {"action": "store_true", "help": "process what is there, then stop"}),
@@ -55,6 +58,10 @@ _START = Option(
     {"choices": ("earliest", "latest"), "help": "where a new job joins (default: latest, or earliest with --drain)"},
 )
 _EVENT_LOG = (path_option("--source", "the event log", "LOG"), _START)
+_LOGGED_EVENTS = (
+    *_EVENT_LOG,
+    number_option("--max-ahead", None, "skip events stamped more than this many seconds after they were logged"),
+)
 _TO_COUNT_LOG = path_option("--sink", "the count log", "LOG")
 _GAP = number_option("--gap", GAP_SECONDS, "seconds of silence that end a session")
 
@@ -79,32 +86,38 @@ def _follow_log(spark: SparkSession, args: Args) -> DataFrame:
     return open_log(args.source, args.per_trigger).stream(spark, since)
 
 
+def _follow_events(spark: SparkSession, args: Args) -> DataFrame:
+    events = timed_log_events(_follow_log(spark, args), ["appended_at"])
+    return events if args.max_ahead is None else events.where(~stamped_ahead(args.max_ahead, "appended_at"))
+
+
 @commands.add(
     "gateway",
     SUBMISSIONS,
     TO_EVENT_LOG,
     REJECTS,
     number_option("--flush-ms", FLUSH_MS, "milliseconds of arrivals per envelope"),
-    number_option("--shards", 1, "envelopes per gateway and period"),
+    number_option("--max-events", _EVENTS_PER_MESSAGE, "size beyond which an envelope is split"),
     *_STREAM,
 )
 def _gateway(spark: SparkSession, args: Args) -> None:
     """Check submissions and append the accepted events to the event log."""
-    submissions, rejects = _follow(spark, args, "submissions"), AppendTable(args.rejects)
-    await_all(ingest.start_gateway(submissions, open_log(args.sink), rejects, _run(args), args.flush_ms, args.shards))
+    submissions = _follow(spark, args, "submissions")
+    sinks = open_log(args.sink), AppendTable(args.rejects)
+    await_all(ingest.start_gateway(submissions, *sinks, _run(args), args.flush_ms, args.max_events))
 
 
-@commands.add("count", *_EVENT_LOG, _TO_COUNT_LOG, *WINDOWS, *_STREAM)
+@commands.add("count", *_LOGGED_EVENTS, _TO_COUNT_LOG, *WINDOWS, *_STREAM)
 def _count(spark: SparkSession, args: Args) -> None:
     """Count reactions per window and type, and publish the counts that change."""
-    events = timed_log_events(_follow_log(spark, args))
+    events = _follow_events(spark, args)
     await_all(counting.start_count_updates(events, open_log(args.sink), _run(args), windows_of(args)))
 
 
-@commands.add("snapshot", *_EVENT_LOG, OUTPUT, *WINDOWS, *_STREAM)
+@commands.add("snapshot", *_LOGGED_EVENTS, OUTPUT, *WINDOWS, *_STREAM)
 def _snapshot(spark: SparkSession, args: Args) -> None:
     """Replace a snapshot of all window counts, every 5 seconds unless told otherwise."""
-    events = timed_log_events(_follow_log(spark, args))
+    events = _follow_events(spark, args)
     await_all(counting.start_count_snapshot(events, SnapshotTable(args.output), _run(args), windows_of(args)))
 
 
@@ -121,10 +134,10 @@ def _processor(spark: SparkSession, args: Args) -> None:
     run_processor(_follow_log(spark, args), outputs, _run(args), windows_of(args))
 
 
-@commands.add("watch", *_EVENT_LOG, *WINDOWS, *_STREAM)
+@commands.add("watch", *_LOGGED_EVENTS, *WINDOWS, *_STREAM)
 def _watch(spark: SparkSession, args: Args) -> None:
     """Print the ten highest window counts, every 5 seconds unless told otherwise."""
-    events = timed_log_events(_follow_log(spark, args))
+    events = _follow_events(spark, args)
     await_all(console.start_count_preview(events, _run(args), windows_of(args)))
 
 
@@ -141,10 +154,10 @@ def _archive(spark: SparkSession, args: Args) -> None:
     await_all(ingest.start_archive(_follow_log(spark, args), *tables, _run(args)))
 
 
-@commands.add("export", *_EVENT_LOG, OUTPUT, *WINDOWS, *_STREAM)
+@commands.add("export", *_LOGGED_EVENTS, OUTPUT, *WINDOWS, *_STREAM)
 def _export(spark: SparkSession, args: Args) -> None:
     """Write the counts that change as files of JSON lines."""
-    events = timed_log_events(_follow_log(spark, args))
+    events = _follow_events(spark, args)
     await_all(counting.start_count_export(events, ExportFolder(args.output), _run(args), windows_of(args)))
 
 

@@ -51,9 +51,9 @@ def timed_log_events(messages: DataFrame, keep: Sequence[str] = (), with_user: b
     return timed_events(explode_envelopes(with_envelope(messages, with_user=with_user), keep))
 
 
-def stamped_ahead(tolerance_seconds: int = CLOCK_TOLERANCE_SECONDS) -> Column:
-    """Whether an event claims to have happened well after the server received it."""
-    return F.col("event_time") > shift("received_at", tolerance_seconds * SECOND)
+def stamped_ahead(tolerance_seconds: int = CLOCK_TOLERANCE_SECONDS, server_time: str = "received_at") -> Column:
+    """Whether an event claims to have happened well after a server had it."""
+    return F.col("event_time") > shift(server_time, tolerance_seconds * SECOND)
 
 
 def is_listed() -> Column:

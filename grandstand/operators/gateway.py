@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 from grandstand.functions.json_text import as_text, is_given, is_json, object_of, object_tokens, opens_with
 from grandstand.functions.messages import event_json
 from grandstand.functions.times import MILLISECOND, shift, truncate
+from grandstand.plans.joins import join_lookup
 from grandstand.plans.once import with_column_once
 from grandstand.schemas import EVENT_FIELDS
+from grandstand.session import cut_lineage
 
 FLUSH_MS = 500
 
+# About 400 MB of ordinary events, well inside the 2 GB that Spark allows one value.
+MAX_ENVELOPE_EVENTS = 5_000_000
+
 # The gateway's three answers.
 RECEIVED = "Emoji received"
 MISSING_FIELDS = "Missing required fields"
@@ -60,26 +65,37 @@ def rejected_submissions(screened: DataFrame) -> DataFrame:
     return refused.select("seq", "gateway_id", "received_at", "status", F.col("message").alias("reason"), "body")
 
 
-def batch_envelopes(screened: DataFrame, flush_ms: int = FLUSH_MS, shards: int = 1) -> DataFrame:
-    """One JSON array of accepted events, in arrival order, per gateway and flush period.
+def assign_envelopes(
+    submissions: DataFrame, flush_ms: int = FLUSH_MS, max_events: int = MAX_ENVELOPE_EVENTS
+) -> DataFrame:
+    """Add the ``period_start``, ``period_end`` and ``shard`` of the envelope that each submission goes in.
 
-    An envelope is as large as what one gateway takes in during one period. Where that is too much
-    for a message, ``shards`` splits each into that many. Every event is in exactly one envelope.
+    A gateway fills one envelope per flush period. Only where it took in more than ``max_events`` is
+    that period shared among as many shards as keep each to about that size.
     """
-    if flush_ms < 1 or shards < 1:
-        raise ValueError(f"Expected a positive flush period and number of shards, got {flush_ms} and {shards}")
-    arrivals = screened.where("accepted").select(
-        "gateway_id",
-        truncate("received_at", flush_ms * MILLISECOND).alias("period_start"),
-        F.pmod(F.xxhash64("seq"), F.lit(shards)).alias("shard"),
-        F.struct("received_at", "seq", accepted_event().alias("event")).alias("arrival"),
-    )
-    flushes = arrivals.groupBy("gateway_id", "period_start", "shard").agg(
-        F.sort_array(F.collect_list("arrival")).alias("arrivals")
+    if flush_ms < 1 or max_events < 1:
+        raise ValueError(f"Expected a positive flush period and envelope size, got {flush_ms} and {max_events}")
+    start, flush = truncate("received_at", flush_ms * MILLISECOND), ["gateway_id", "period_start"]
+    timed = submissions.withColumns({"period_start": start, "period_end": shift(start, flush_ms * MILLISECOND)})
+    if submissions.count() <= max_events:
+        return timed.withColumn("shard", F.lit(0))
+    overfull = timed.groupBy(*flush).agg(F.ceil(F.count("*") / max_events).alias("shards")).where(F.col("shards") > 1)
+    shard = F.pmod(F.xxhash64("seq"), F.coalesce("shards", F.lit(1)))
+    return join_lookup(timed, cut_lineage(overfull), flush, "left").withColumn("shard", shard).drop("shards")
+
+
+def batch_envelopes(screened: DataFrame) -> DataFrame:
+    """One JSON array of accepted events, in arrival order, per envelope that ``assign_envelopes`` named."""
+    flushes = (
+        screened.where("accepted")
+        .withColumn("arrival", F.struct("received_at", "seq", accepted_event().alias("event")))
+        .groupBy("gateway_id", "period_start", "period_end", "shard")
+        .agg(F.sort_array(F.collect_list("arrival")).alias("arrivals"))
     )
     return flushes.select(
         "gateway_id",
         "period_start",
+        "period_end",
         F.size("arrivals").cast("bigint").alias("events"),
         F.element_at("arrivals", 1)["seq"].alias("first_seq"),
         F.element_at("arrivals", -1)["seq"].alias("last_seq"),
@@ -87,10 +103,9 @@ def batch_envelopes(screened: DataFrame, flush_ms: int = FLUSH_MS, shards: int =
     )
 
 
-def envelope_messages(screened: DataFrame, flush_ms: int = FLUSH_MS, shards: int = 1) -> DataFrame:
-    """Envelopes as log messages without a key, each sent when its period ends."""
-    envelopes = batch_envelopes(screened, flush_ms, shards).withColumnRenamed("envelope", "msg_value")
-    return envelopes.withColumn("appended_at", shift("period_start", flush_ms * MILLISECOND))
+def envelope_messages(screened: DataFrame) -> DataFrame:
+    """The ``batch_envelopes`` as log messages without a key, each sent when its period ends."""
+    return batch_envelopes(screened).withColumnsRenamed({"envelope": "msg_value", "period_end": "appended_at"})
 
 
 def single_messages(events: DataFrame, sent_at: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grandstand.plans.scans import Running, scan_groups, scan_rows
 from grandstand.session import SHUFFLE_PARTITIONS_SETTING
 
 Plan = Callable[[DataFrame], DataFrame]
@@ -39,3 +40,17 @@ def split_by_key(rows: DataFrame, key: str, hot: Sequence, whole: Plan, in_block
         return whole(rows)
     is_hot = F.col(key).isin(*hot)
     return whole(rows.where(~is_hot)).unionByName(in_blocks(rows.where(is_hot)))
+
+
+def scan_keys(rows: DataFrame, key: str, order: Sequence[str], **measures: Running) -> DataFrame:
+    """Add running ``measures`` along a unique ``order``, in blocks only for the hot values of ``key``.
+
+    ``rows`` are read several times, so store them first if they are costly to compute.
+    """
+    return split_by_key(
+        rows,
+        key,
+        hot_keys(rows, key),
+        whole=lambda ordinary: scan_groups(ordinary, [key], order, **measures),
+        in_blocks=lambda hot: scan_rows(hot, [key], order, **measures),
+    )

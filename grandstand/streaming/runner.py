@@ -3,7 +3,7 @@
 import logging
 import signal
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from grandstand.folders import Folder
-from grandstand.session import SHUFFLE_PARTITIONS_SETTING, is_local
+from grandstand.session import SHUFFLE_PARTITIONS_SETTING, is_local, session_settings
 
 log = logging.getLogger(__name__)
 
@@ -72,23 +72,6 @@ def state_settings(spark: SparkSession, run: Run, keeps: Keeps) -> dict[str, str
     return settings
 
 
-@contextmanager
-def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so these need to hold only that long."""
-    with _starting:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-
 def start_batches(
     rows: DataFrame,
     write: Callable[[DataFrame, str], object],
@@ -112,7 +95,8 @@ def start_batches(
     spark, state = rows.sparkSession, f"{run.state}/{name}"
     trigger = {"availableNow": True} if run.drain else {"processingTime": run.interval or pace}
     writer = rows.writeStream.outputMode(mode).foreachBatch(labelled).trigger(**trigger)
-    with _starting_with(spark, state_settings(spark, run, keeps)):
+    # A stream copies the session's settings when it starts, so these need to hold only that long.
+    with _starting, session_settings(spark, state_settings(spark, run, keeps)):
         return writer.queryName(state).option("checkpointLocation", state).start()
 
 

@@ -23,9 +23,10 @@ def _plain(table: pa.Table) -> pa.Table:
     return table.cast(pa.schema(fields)).sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, folder: str) -> int:
     """Check names, types and the bag of rows, and return the number of rows."""
-    actual, expected = _plain(result.toArrow()), _plain(duck(folder).sql(statement).to_arrow_table())
+    actual = _plain(result if isinstance(result, pa.Table) else result.toArrow())
+    expected = _plain(duck(folder).sql(statement).to_arrow_table())
     assert actual.schema == expected.schema
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:

@@ -1,9 +1,11 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from grandstand.session import build_session
+from grandstand.session import build_session, session_settings
 from grandstand.streaming.runner import Run
+from tests.conditions import SCATTERED
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -17,7 +19,6 @@ def spark():
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -28,31 +29,14 @@ def spark():
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def scattered(settings):
-    """Keep even tiny inputs in several partitions, as they would be on a cluster."""
-    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(session_settings(spark, {name: value}))
 
 
 @pytest.fixture
-def flooded(monkeypatch):
-    """Let a few dozen rows make a key hot, so that small inputs take both the plain and the blockwise plan."""
-    monkeypatch.setattr("grandstand.plans.hot_keys.HOT_ROWS", 60)
+def scattered(spark):
+    with session_settings(spark, SCATTERED):
+        yield
 
 
 @pytest.fixture(scope="session")

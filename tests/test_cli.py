@@ -118,6 +118,14 @@ def test_windows_and_threshold_are_settings(spark, small_tables, command):
     assert assert_matches_sql(current_counts(AppendTable(out).read(spark)), statement, small_tables) > 0
 
 
+def test_events_stamped_ahead_of_the_log_can_be_skipped(spark, small_tables, command):
+    out = command(f"count --source {{event_log}} --sink {{out}} --max-ahead 5 --threshold 0 {DRAIN}")
+    plausible = f"(FROM {sql.LOGGED_EVENTS} WHERE t <= epoch_us(appended_at) + {5 * sql.SECOND})"
+    guarded, unguarded = (sql.counted(sql.windowed(rows), True, above=0) for rows in (plausible, sql.LOGGED_EVENTS))
+    published = assert_matches_sql(current_counts(AppendTable(out).read(spark)), guarded, small_tables)
+    assert 0 < published < len(duck(small_tables).sql(unguarded))
+
+
 def test_guarded_counts(spark, small_tables, command):
     out = command(f"count-guarded --source {{reactions}} --sink {{out}} {REJECTS} {DRAIN}")
     statement = sql.counted(sql.windowed(sql.TRUSTED_REACTIONS), as_text=True)

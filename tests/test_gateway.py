@@ -35,6 +35,10 @@ def test_answers(spark):
     }
 
 
+def enveloped(spark, rows, **limits):
+    return gateway.screen_submissions(gateway.assign_envelopes(table(spark, "submissions", rows), **limits))
+
+
 def test_envelopes_keep_arrival_order_and_values_but_no_extra_fields(spark):
     odd = {"user_id": "7", "emoji_type": {"z": [1.5, None], "a": 'so "close"'}, "timestamp": 12.0}
     rows = [
@@ -45,26 +49,26 @@ def test_envelopes_keep_arrival_order_and_values_but_no_extra_fields(spark):
         submission(event("d", 0), 0.1, gateway=2, seq=3),
         submission("{", 1.0, seq=4),
     ]
-    envelopes = gateway.batch_envelopes(gateway.screen_submissions(table(spark, "submissions", rows)))
+    envelopes = gateway.batch_envelopes(enveloped(spark, rows))
     assert bag(envelopes) == of(
-        (1, 0.0, 3, 5, 1, text_of([event("b", 0), odd, event("a", 0)])),
-        (1, 0.5, 1, 2, 2, text_of([event("c", 0)])),
-        (2, 0.0, 1, 3, 3, text_of([event("d", 0)])),
+        (1, 0.0, 0.5, 3, 5, 1, text_of([event("b", 0), odd, event("a", 0)])),
+        (1, 0.5, 1.0, 1, 2, 2, text_of([event("c", 0)])),
+        (2, 0.0, 0.5, 1, 3, 3, text_of([event("d", 0)])),
     )
 
 
-def test_shards_split_a_flood_without_losing_an_event(spark):
-    flood = table(spark, "submissions", [submission(event("sad", 0, user)) for user in range(1, 201)])
-    envelopes = values(gateway.batch_envelopes(gateway.screen_submissions(flood), shards=4), "envelope")
-    assert len(envelopes) == 4
-    assert sorted(e["user_id"] for (text,) in envelopes for e in json.loads(text)) == list(range(1, 201))
+def test_only_a_flood_is_split_and_it_loses_no_event(spark):
+    rows = [submission(event("sad", 0, user), gateway=1 if user <= 200 else 2) for user in range(1, 251)]
+    envelopes = values(gateway.batch_envelopes(enveloped(spark, rows, max_events=50)), "gateway_id", "envelope")
+    assert sorted(gateway_id for gateway_id, _ in envelopes) == [1, 1, 1, 1, 2]
+    assert sorted(e["user_id"] for _, text in envelopes for e in json.loads(text)) == list(range(1, 251))
 
 
 def test_no_accepted_body_can_spoil_the_envelope_it_shares(spark):
     hostile = ['{"a":{"b":1,"b":2},"a":3}', "1e999", "9" * 900, "9" * 1100, '"\\ud800"', '"\\u0000"']
     hostile += ["[" * depth + "]" * depth for depth in range(990, 1002)]
     rows = [submission(text_of(event("x", 1)).replace(":1,", f":{value},")) for value in hostile]
-    screened = gateway.screen_submissions(table(spark, "submissions", [*rows, submission(event("sad", 1))]))
+    screened = enveloped(spark, [*rows, submission(event("sad", 1))])
     logged = timed_log_events(gateway.envelope_messages(screened), with_user=True)
     assert logged.count() == screened.where("accepted").count() > 1
 

@@ -1,33 +1,94 @@
-"""Every named query against its SQL statement, on the recorded broadcast and on an awkward one."""
+"""Every named query against its SQL statement: on the recorded broadcast, an awkward one and an empty one."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from grandstand.queries import catalog, stated_sql
+from grandstand.schemas import TABLES
+from grandstand.session import session_settings
 from tests.awkward import awkward_tables, write_tables
 from tests.compare import assert_matches_sql
+from tests.conditions import SCATTERED, hot_from
 
 STATED = [name for name in catalog() if stated_sql(name)]
 UNSTATED = [name for name in catalog() if not stated_sql(name)]
+QUERIES_AT_ONCE = 5
+
+
+@pytest.fixture(scope="class")
+def results(request, spark, folder) -> Iterator[dict[str, Future]]:
+    """The results of the queries that a class has been asked to test. One small query leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), catalog()[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestRecordedBroadcast:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, tables) -> str:
+        return tables
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_matches_sql(self, results, folder, name):
+        assert assert_matches_sql(results[name].result(), stated_sql(name), folder) > 0
+
+
+class TestAwkwardRows:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, spark, tmp_path_factory) -> Iterator[str]:
+        with session_settings(spark, SCATTERED), hot_from(60):
+            yield write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_matches_sql(self, results, folder, name):
+        assert assert_matches_sql(results[name].result(), stated_sql(name), folder) > 0
+
+    @pytest.mark.parametrize("name", UNSTATED)
+    def test_estimates_and_models_leave_no_nulls(self, results, name):
+        result = results[name].result()
+        assert result.num_rows > 0 and not any(column.null_count for column in result.columns)
 
 
-@pytest.fixture(scope="module")
-def awkward(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+class TestHotKeys:
+    """The queries that have a second plan for hot keys, with as many keys as possible taking it."""
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, spark, tmp_path_factory) -> Iterator[str]:
+        with session_settings(spark, SCATTERED), hot_from(1):
+            yield write_tables(tmp_path_factory.mktemp("flooded"), awkward_tables(seed=2))
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_recorded_broadcast(spark, tables, name):
-    assert assert_matches_sql(catalog()[name](spark, tables), stated_sql(name), tables) > 0
+    @pytest.mark.parametrize(
+        "name",
+        [
+            "audience_participation",
+            "client_clock_skew",
+            "cooldown_throttle",
+            "count_update_increments",
+            "emoji_transitions",
+            "peak_user_rates",
+            "trending_emoji",
+        ],
+    )
+    def test_matches_sql(self, results, folder, name):
+        assert assert_matches_sql(results[name].result(), stated_sql(name), folder) > 0
 
 
-@pytest.mark.usefixtures("scattered", "flooded")
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward, name):
-    assert assert_matches_sql(catalog()[name](spark, awkward), stated_sql(name), awkward) > 0
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, spark, tmp_path_factory) -> str:
+        return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in TABLES})
 
+    @pytest.mark.parametrize("name", STATED)
+    def test_matches_sql(self, results, folder, name):
+        assert_matches_sql(results[name].result(), stated_sql(name), folder)
 
-@pytest.mark.usefixtures("flooded")
-@pytest.mark.parametrize("name", UNSTATED)
-def test_estimates_and_models_cope_with_awkward_rows(spark, awkward, name):
-    result = catalog()[name](spark, awkward).toArrow()
-    assert result.num_rows > 0 and not any(column.null_count for column in result.columns)
+    @pytest.mark.parametrize("name", UNSTATED)
+    def test_estimates_and_models_are_empty(self, results, name):
+        assert results[name].result().num_rows == 0
