@@ -25,13 +25,17 @@ from grandstand.cli.options import (
     path_option,
     windows_of,
 )
-from grandstand.functions.times import TIME_FORMATS
+from grandstand.functions.times import TIME_FORMATS, parse_instant
 from grandstand.jobs.backfill import FILE_TIME_FORMATS, backfill_files, load_window_counts
 from grandstand.jobs.broadcast import broadcast_frames
 from grandstand.jobs.end_to_end import run_end_to_end
 from grandstand.jobs.profiles import load_profiles, tally_table
 from grandstand.jobs.relay_resume import RELAY_GROUP, resume_relay
 from grandstand.models.behaviour import classify_users, score_users
+from grandstand.models.forecast import forecast_volume
+from grandstand.models.moment_kinds import classify_moments
+from grandstand.models.next_emoji import predict_next_emoji
+from grandstand.models.segments import SEGMENTS, taste_segments
 from grandstand.operators.delivery import delivery_accounts
 from grandstand.operators.gateway import single_messages
 from grandstand.queries import catalog
@@ -45,6 +49,11 @@ from grandstand.streaming import counting
 
 commands = Commands()
 
+_UNTIL = Option(
+    "--until",
+    {"required": True, "type": parse_instant, "metavar": "TIME", "help": "train before this time, and test from it"},
+)
+
 
 @commands.add(
     "resume-relay",
@@ -135,6 +144,39 @@ def _score_scripts(spark: SparkSession, args: Args) -> None:
     SnapshotTable(args.output).replace(score_users(read_as(spark, args.source, "reactions"), args.trained))
 
 
+@commands.add("train-moments", REACTIONS, path_option("--moments", "the timeline of the match"), _UNTIL, OUTPUT)
+def _train_moments(spark: SparkSession, args: Args) -> None:
+    """Learn to name match moments from reactions, and store the model, its predictions and its recall."""
+    inputs = read_as(spark, args.source, "reactions"), read_as(spark, args.moments, "match_moments")
+    SnapshotTable(f"{args.output}/predictions").replace(classify_moments(*inputs, args.until, args.output))
+    SnapshotTable(f"{args.output}/recall").read(spark).show()
+
+
+@commands.add("train-forecast", REACTIONS, _UNTIL, OUTPUT)
+def _train_forecast(spark: SparkSession, args: Args) -> None:
+    """Learn to predict the next 5 seconds of traffic, and store the coefficients and the predictions."""
+    coefficients = SnapshotTable(f"{args.output}/coefficients")
+    forecast = forecast_volume(read_as(spark, args.source, "reactions"), args.until, coefficients)
+    SnapshotTable(f"{args.output}/predictions").replace(forecast)
+    coefficients.read(spark).show()
+
+
+@commands.add("train-next-emoji", REACTIONS, OUTPUT)
+def _train_next_emoji(spark: SparkSession, args: Args) -> None:
+    """Learn which emoji a user sends next, and store the model, its predictions and its accuracy."""
+    predict_next_emoji(read_as(spark, args.source, "reactions"), args.output)
+    SnapshotTable(f"{args.output}/accuracy").read(spark).show()
+
+
+@commands.add("segment", REACTIONS, number_option("--segments", SEGMENTS, "number of segments"), OUTPUT)
+def _segment(spark: SparkSession, args: Args) -> None:
+    """Group viewers by their mix of emoji, and store each one's segment and each segment's profile."""
+    summary = SnapshotTable(f"{args.output}/segments")
+    viewers = taste_segments(read_as(spark, args.source, "reactions"), summary, args.segments)
+    SnapshotTable(f"{args.output}/viewers").replace(viewers)
+    summary.read(spark).show()
+
+
 @commands.add(
     "query",
     Option("name", {"choices": tuple(catalog()), "metavar": "NAME", "help": "see the list command"}),

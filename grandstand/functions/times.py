@@ -4,6 +4,7 @@ Durations are whole microseconds, so all arithmetic is exact.
 """
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,12 @@ STANDARD_ONLY = ("standard",)
 _WINDOW_BOUND = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 
 
+def parse_instant(text: str) -> datetime:
+    """An ISO time from a setting or an option. Without a zone it is UTC."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def floor_div(number: Column, divisor: int | Column) -> Column:
     """Exact integer division towards minus infinity."""
     divisor = F.lit(divisor)

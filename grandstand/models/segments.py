@@ -14,6 +14,8 @@ from grandstand.schemas import LISTED_TYPES
 from grandstand.session import cut_lineage
 from grandstand.sinks.tables import SnapshotTable
 
+SEGMENTS = 4
+
 
 def _distance(point: list) -> Column:
     return F.sqrt(sum((F.col(name) - value) ** 2 for name, value in zip(LISTED_TYPES, point)))
@@ -34,7 +36,7 @@ def _centres(profiles: DataFrame, segments: int, tries: int) -> list[list[float]
 
 
 def taste_segments(
-    reactions: DataFrame, summary: SnapshotTable, segments: int = 4, min_reactions: int = 10, tries: int = 3
+    reactions: DataFrame, summary: SnapshotTable, segments: int = SEGMENTS, min_reactions: int = 10, tries: int = 3
 ) -> DataFrame:
     """Put each user with enough listed reactions in a segment, by k-means on their shares of the types.
 

@@ -8,7 +8,7 @@ from grandstand.operators.counts import above_threshold, with_text_bounds
 from grandstand.operators.events import decode_payload, timed_events, timed_log_events
 from grandstand.operators.published import current_counts, typed_counts
 from grandstand.queries import sql
-from grandstand.queries.playback import QUARTER_BREAKS, deliveries, draining
+from grandstand.queries.playback import QUARTERS, deliveries, draining
 from grandstand.schemas import COUNT_FIELDS
 from grandstand.session import scratch_folder
 from grandstand.sinks.tables import AppendTable, SnapshotTable
@@ -107,7 +107,7 @@ def count_update_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every running total that the counting job publishes when the log comes a quarter at a time."""
     folder = scratch_folder(spark, "update-history")
     history = AppendTable(f"{folder}/history")
-    for number, messages in enumerate(deliveries(spark, sf_dir, "event_log", folder, QUARTER_BREAKS), start=1):
+    for number, messages in enumerate(deliveries(spark, sf_dir, "event_log", folder, QUARTERS), start=1):
         events = timed_log_events(messages)
         counting.start_count_history(events, history, draining(folder), delivery=F.lit(number)).awaitTermination()
     return history.read(spark)
@@ -151,7 +151,7 @@ CHECKPOINT_RESUME_SQL = _closed_sql(sql.in_time(sql.TRUSTED_REACTIONS, sql.half_
 def trigger_micro_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The messages in each micro-batch of a snapshot that triggers by the clock while quarters arrive."""
     folder = scratch_folder(spark, "clocked-snapshot")
-    arrivals = deliveries(spark, sf_dir, "event_log", folder, QUARTER_BREAKS)
+    arrivals = deliveries(spark, sf_dir, "event_log", folder, QUARTERS)
     run, progress = Run(f"{folder}/state", interval="100 milliseconds"), AppendTable(f"{folder}/progress")
     query = counting.start_count_snapshot(timed_log_events(next(arrivals)), SnapshotTable(f"{folder}/snapshot"), run)
     with stopping([query]):

@@ -7,7 +7,7 @@ from grandstand.models.forecast import forecast_volume
 from grandstand.models.moment_kinds import classify_moments
 from grandstand.models.next_emoji import predict_next_emoji
 from grandstand.models.segments import taste_segments
-from grandstand.queries.playback import HALF_TIME
+from grandstand.queries.playback import half_time
 from grandstand.session import scratch_folder
 from grandstand.sinks.tables import SnapshotTable
 from grandstand.sources.tables import read_table, read_tables
@@ -32,13 +32,13 @@ def viewer_taste_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reaction_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn from the first half to predict the next 5 seconds of traffic, and apply that to the second."""
     coefficients = SnapshotTable(scratch_folder(spark, "volume-coefficients"))
-    return forecast_volume(read_table(spark, sf_dir, "reactions"), HALF_TIME, coefficients)
+    return forecast_volume(read_table(spark, sf_dir, "reactions"), half_time(spark), coefficients)
 
 
 def moment_kind_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn from the first half what each kind of moment does to the reactions, and name those of the second."""
     reactions, moments = read_tables(spark, sf_dir, "reactions", "match_moments")
-    return classify_moments(reactions, moments, HALF_TIME, scratch_folder(spark, "moment-classifier"))
+    return classify_moments(reactions, moments, half_time(spark), scratch_folder(spark, "moment-classifier"))
 
 
 def next_emoji_predictor(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,17 +1,22 @@
-"""How the recorded broadcast is played back to jobs that expect their input in several parts."""
+"""How a recorded broadcast is played back to jobs that expect their input in several parts."""
 
 from collections.abc import Iterator, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grandstand.functions.times import parse_instant
 from grandstand.sources.tables import read_table
 from grandstand.streaming.replay import replay
 from grandstand.streaming.runner import Run
 
-HALF_TIME = datetime(2025, 5, 18, tzinfo=UTC)
-QUARTER_BREAKS = tuple(HALF_TIME + timedelta(minutes=minutes) for minutes in (-30, 0, 30))
+HALF_TIME_SETTING = "spark.grandstand.halfTime"
+DEFAULT_HALF_TIME = "2025-05-18 00:00:00"
+
+# Where a new delivery starts, in minutes from half time.
+HALVES = (0,)
+QUARTERS = (-30, 0, 30)
 
 # The server clock by which each table's rows arrived.
 _ARRIVAL = {
@@ -22,19 +27,25 @@ _ARRIVAL = {
 }
 
 
+def half_time(spark: SparkSession) -> datetime:
+    """The instant at which a broadcast is cut in two: jobs are restarted there, and models trained up to it."""
+    return parse_instant(spark.conf.get(HALF_TIME_SETTING, DEFAULT_HALF_TIME))
+
+
 def draining(folder: str) -> Run:
     """A run that works off its input and stops, with its state in ``folder``."""
     return Run(f"{folder}/state", drain=True)
 
 
 def deliveries(
-    spark: SparkSession, sf_dir: str, table: str, folder: str, cuts: Sequence[datetime] = (HALF_TIME,)
+    spark: SparkSession, sf_dir: str, table: str, folder: str, breaks: Sequence[int] = HALVES
 ) -> Iterator[DataFrame]:
-    """A stream of ``table`` after each of its deliveries has arrived: by default the two halves."""
+    """A stream of ``table`` after each of its deliveries has arrived."""
+    cuts = [half_time(spark) + timedelta(minutes=minutes) for minutes in breaks]
     return replay(read_table(spark, sf_dir, table), _ARRIVAL[table], cuts, f"{folder}/inbox")
 
 
 def loads(spark: SparkSession, sf_dir: str, table: str) -> dict[str, DataFrame]:
     """The two halves of ``table`` as named batch loads."""
-    rows, early = read_table(spark, sf_dir, table), F.col(_ARRIVAL[table]) < F.lit(HALF_TIME)
+    rows, early = read_table(spark, sf_dir, table), F.col(_ARRIVAL[table]) < F.lit(half_time(spark))
     return {"first-half": rows.where(early), "second-half": rows.where(~early)}

@@ -1,9 +1,11 @@
 """DuckDB expressions and subqueries that several statements share. Instants are epoch microseconds."""
 
+from grandstand.queries.playback import DEFAULT_HALF_TIME
+
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 SLOT = 5 * SECOND
-HALF_TIME = "epoch_us(TIMESTAMP '2025-05-18 00:00:00')"
+HALF_TIME = f"epoch_us(TIMESTAMP '{DEFAULT_HALF_TIME}')"
 LISTED = "('happy', 'neutral', 'pensive', 'heart', 'sad')"
 
 DATE = r"\d{4}-\d\d-\d\d"

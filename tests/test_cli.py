@@ -11,6 +11,7 @@ from grandstand.operators.counts import above_threshold
 from grandstand.operators.events import timed_log_events
 from grandstand.operators.published import current_counts
 from grandstand.queries import catalog, sql, stated_sql
+from grandstand.queries.playback import HALF_TIME_SETTING
 from grandstand.schemas import TABLES
 from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sources.tables import table_path
@@ -184,6 +185,26 @@ def test_a_stored_model_scores_as_it_did_when_trained(spark, tmp_path, command):
     assert dict(values(scores.read(spark))) == pytest.approx(dict(values(when_trained, "user_id", "score")))
 
 
+@pytest.mark.parametrize(
+    "line, results",
+    [
+        ("train-moments --moments {match_moments} --until 2025-05-18", ["predictions", "recall"]),
+        ("train-forecast --until 2025-05-18T02:00+02:00", ["predictions", "coefficients"]),
+        ("train-next-emoji", ["predictions", "accuracy"]),
+        ("segment --segments 3", ["viewers", "segments"]),
+    ],
+)
+def test_training_stores_its_results(spark, command, line, results):
+    out = command(f"{line} --source {{reactions}} --output {{out}}")
+    assert all(SnapshotTable(f"{out}/{name}").read(spark).dropna().count() > 0 for name in results)
+
+
+def test_half_time_is_a_setting(spark, settings, command):
+    settings(HALF_TIME_SETTING, "2025-05-18T00:59:00")
+    forecast = spark.read.parquet(command("query reaction_volume_forecast --tables {tables} --output {out}"))
+    assert min(values(forecast, "slot_start")) == (59 * 60,)
+
+
 def test_spark_settings_are_name_value_pairs():
     assert build_parser().parse_args(["--conf", "a=b=c", "--conf", "d=", "list"]).conf == [("a", "b=c"), ("d", "")]
     with pytest.raises(SystemExit):

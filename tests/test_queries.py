@@ -1,7 +1,9 @@
 """Every named query against its SQL statement: on the recorded broadcast, an awkward one and an empty one."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -15,12 +17,13 @@ from tests.conditions import SCATTERED, hot_from
 STATED = [name for name in catalog() if stated_sql(name)]
 UNSTATED = [name for name in catalog() if not stated_sql(name)]
 QUERIES_AT_ONCE = 5
+QUERY_DOCS = Path(__file__).parents[1] / "docs" / "queries.md"
 
 
 @pytest.fixture(scope="class")
 def results(request, spark, folder) -> Iterator[dict[str, Future]]:
     """The results of the queries that a class has been asked to test. One small query leaves most cores idle."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    names = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.cls is request.cls)
     with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
         yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), catalog()[name]) for name in names}
         pool.shutdown(cancel_futures=True)
@@ -92,3 +95,8 @@ class TestEmptyTables:
     @pytest.mark.parametrize("name", UNSTATED)
     def test_estimates_and_models_are_empty(self, results, name):
         assert results[name].result().num_rows == 0
+
+    @pytest.mark.parametrize("name", catalog())
+    def test_has_the_documented_columns(self, results, name):
+        entry = re.search(rf"^### {name}$.*?^Columns: (.*?)$", QUERY_DOCS.read_text(), re.MULTILINE | re.DOTALL)
+        assert re.findall(r"\w+", entry[1]) == results[name].result().column_names
