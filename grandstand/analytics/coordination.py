@@ -24,6 +24,7 @@ from grandstand.functions.times import floor_div
 from grandstand.plans.components import connected_components
 from grandstand.plans.joins import join_back, join_salted
 from grandstand.plans.scans import balanced_blocks, scan_blocks, sum_before
+from grandstand.schemas import EVENT_COLUMNS
 from grandstand.session import cut_lineage
 
 CROWD = 64
@@ -39,7 +40,7 @@ def coordinated_groups(reactions: DataFrame, min_shared: int = 5, crowd: int = C
     """
     if min_shared < 2 or crowd < 1:
         raise ValueError("A link takes at least two shared marks, and a crowd more than one user")
-    complete = reactions.dropna(subset=["user_id", "emoji_type", "client_time"])
+    complete = reactions.dropna(subset=EVENT_COLUMNS)
     mark = F.unhex(F.md5(F.concat_ws(":", F.octet_length("emoji_type"), "emoji_type", "client_time")))
     marks = _with_count(complete.select("user_id", mark.alias("mark")).distinct(), "mark", "holders")
     needed = F.greatest(floor_div(F.count("*") + 1, 2), F.lit(min_shared))

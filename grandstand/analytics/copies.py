@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grandstand.functions.times import MINUTE, truncate
 from grandstand.operators.events import with_envelope
 from grandstand.plans.joins import join_back
-from grandstand.schemas import EVENT_FIELDS
+from grandstand.schemas import EVENT_COLUMNS, EVENT_FIELDS
 from grandstand.session import cut_lineage
 
 
@@ -16,10 +16,9 @@ def resend_rates(reactions: DataFrame) -> DataFrame:
     A client's resend repeats user, type and client time under a new arrival; the store's own copy
     repeats the arrival too. An arrival that lacks one of the three fields is an event of its own.
     """
-    identity = ["user_id", "emoji_type", "client_time"]
     is_incomplete = F.isnull("user_id") | F.isnull("emoji_type") | F.isnull("client_time")
-    arrivals = reactions.groupBy("arrival_id", "received_at", *identity).count()
-    events = arrivals.groupBy(*identity, F.when(is_incomplete, F.col("arrival_id"))).agg(
+    arrivals = reactions.groupBy("arrival_id", "received_at", *EVENT_COLUMNS).count()
+    events = arrivals.groupBy(*EVENT_COLUMNS, F.when(is_incomplete, F.col("arrival_id"))).agg(
         F.min("received_at").alias("first_at"), F.count("*").alias("arrivals"), F.sum("count").alias("stored")
     )
     return events.groupBy(truncate("first_at", MINUTE).alias("minute_start")).agg(

@@ -7,6 +7,7 @@ from grandstand.functions.json_text import key_types
 from grandstand.functions.times import MILLISECOND, MINUTE, SECOND, period_number, truncate
 from grandstand.operators.events import flushed_events, well_formed_events
 from grandstand.operators.gateway import FLUSH_MS, screen_submissions
+from grandstand.schemas import EVENT_COLUMNS
 
 # The JSON type that each event field is meant to have.
 EXPECTED_TYPES = {"user_id": "number", "emoji_type": "string", "timestamp": "string"}
@@ -54,10 +55,9 @@ def loss_audit(submissions: DataFrame, event_log: DataFrame) -> DataFrame:
 
     Both sides are counted in one aggregation, so the copies of an event are never paired.
     """
-    identity = ["user_id", "emoji_type", "client_time"]
-    sides = well_formed_events(submissions, "body").select(*identity, F.lit(False).alias("in_log"))
-    sides = sides.unionByName(flushed_events(event_log).select(*identity, F.lit(True).alias("in_log")))
-    counted = sides.groupBy(*identity).agg(
+    sides = well_formed_events(submissions, "body").select(*EVENT_COLUMNS, F.lit(False).alias("in_log"))
+    sides = sides.unionByName(flushed_events(event_log).select(*EVENT_COLUMNS, F.lit(True).alias("in_log")))
+    counted = sides.groupBy(*EVENT_COLUMNS).agg(
         F.count_if(~F.col("in_log")).alias("submitted"), F.count_if("in_log").alias("logged")
     )
     submitted, logged = F.col("submitted"), F.col("logged")

@@ -35,7 +35,7 @@ from grandstand.sources.tables import read_as, stream_parquet
 from grandstand.streaming import console, counting, ingest, serving
 from grandstand.streaming.alerts import start_surge_alerts
 from grandstand.streaming.broadcast import start_broadcast
-from grandstand.streaming.latency import start_ingest_latency
+from grandstand.streaming.latency import HORIZON_SECONDS, start_ingest_latency
 from grandstand.streaming.processor import Outputs, run_processor
 from grandstand.streaming.relay import Feeds, run_publishers, start_relay
 from grandstand.streaming.runner import Run, await_all, first_started
@@ -213,14 +213,14 @@ def _sessions(spark: SparkSession, args: Args) -> None:
     "latency",
     SUBMISSIONS,
     path_option("--event-log", "the event log", "LOG"),
-    number_option("--salts", 1, "tasks among which the copies of one event are shared"),
+    number_option("--horizon", HORIZON_SECONDS, "seconds within which an event must reach the log"),
     OUTPUT,
     *_STREAM,
 )
 def _latency(spark: SparkSession, args: Args) -> None:
     """Time each accepted event's way from the gateway to the event log."""
     streams = _follow(spark, args, "submissions"), open_log(args.event_log, args.per_trigger).stream(spark)
-    await_all(start_ingest_latency(*streams, AppendTable(args.output), _run(args), salts=args.salts))
+    await_all(start_ingest_latency(*streams, AppendTable(args.output), _run(args), args.horizon))
 
 
 @commands.add("relay", COUNT_LOG, TO_RELAYED_LOG, REJECTS, *_STREAM)

@@ -1,6 +1,6 @@
 """Grouping viewers by the mix of emoji that they send."""
 
-from itertools import count, islice
+from itertools import islice
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -15,6 +15,7 @@ from grandstand.session import cut_lineage
 from grandstand.sinks.tables import SnapshotTable
 
 SEGMENTS = 4
+_STARTS_PER_TRY = 20
 
 
 def _distance(point: list) -> Column:
@@ -28,10 +29,13 @@ def _centres(profiles: DataFrame, segments: int, tries: int) -> list[list[float]
     if len(few) <= segments:
         return sorted(map(list, few))
     vectors = points.select(array_to_vector(F.array(*LISTED_TYPES)).alias("features"), "count")
-    fits = (KMeans(k=segments, weightCol="count", maxIter=100, tol=5e-4, seed=seed).fit(vectors) for seed in count())
-    # An unlucky start can leave a segment empty. Such a try does not count.
+    learner = KMeans(k=segments, weightCol="count", maxIter=100, tol=5e-4)
+    fits = (learner.setSeed(seed).fit(vectors) for seed in range(tries * _STARTS_PER_TRY))
+    # An unlucky start can leave a segment empty. Such a start does not count as a try.
     full = (fit for fit in fits if sum(size > 0 for size in fit.summary.clusterSizes) == segments)
-    best = min(islice(full, tries), key=lambda fit: fit.summary.trainingCost)
+    best = min(islice(full, tries), key=lambda fit: fit.summary.trainingCost, default=None)
+    if best is None:
+        raise RuntimeError(f"The profiles are too much alike for {segments} segments; ask for fewer")
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 

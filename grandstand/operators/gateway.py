@@ -11,7 +11,7 @@ from grandstand.functions.messages import event_json
 from grandstand.functions.times import MILLISECOND, shift, truncate
 from grandstand.plans.joins import join_lookup
 from grandstand.plans.once import with_column_once
-from grandstand.schemas import EVENT_FIELDS
+from grandstand.schemas import EVENT_COLUMNS, EVENT_FIELDS
 from grandstand.session import cut_lineage
 
 FLUSH_MS = 500
@@ -39,7 +39,7 @@ def screen_submissions(submissions: DataFrame) -> DataFrame:
 def field_texts(shown: Column | None = None) -> list[Column]:
     """The three fields of a screened submission as text columns, null unless ``shown``."""
     fields = F.col("fields") if shown is None else F.when(shown, F.col("fields"))
-    return [as_text(fields[at]).alias(name) for at, name in enumerate(("user_id", "emoji_type", "client_time"))]
+    return [as_text(fields[at]).alias(name) for at, name in enumerate(EVENT_COLUMNS)]
 
 
 def accepted_event() -> Column:

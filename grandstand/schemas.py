@@ -7,6 +7,9 @@ LISTED_TYPES = ("happy", "neutral", "pensive", "heart", "sad")
 EVENT_FIELDS = ("user_id", "emoji_type", "timestamp")
 COUNT_FIELDS = ("window_start", "window_end", "emoji_type", "count")
 
+# The event fields as columns of a table.
+EVENT_COLUMNS = ("user_id", "emoji_type", "client_time")
+
 LOG_POSITION = ("log_partition", "log_offset")
 LOG = "log_partition bigint, log_offset bigint, appended_at timestamp, msg_key binary, msg_value binary"
 
@@ -14,15 +17,11 @@ TABLES = {
     "submissions": "seq bigint, gateway_id bigint, received_at timestamp, body string",
     "event_log": LOG,
     "event_files": "file_name string, file_text string",
-    "reactions": (
-        "arrival_id bigint, user_id bigint, emoji_type string, client_time string, received_at timestamp"
-    ),
+    "reactions": "arrival_id bigint, user_id bigint, emoji_type string, client_time string, received_at timestamp",
     "count_log": LOG,
     "offset_commits": "group_name string, log_partition bigint, next_offset bigint, committed_at timestamp",
     "delivery_clusters": "cluster_id bigint, joined_at timestamp",
-    "connection_log": (
-        "connection_id string, cluster_id bigint, user_id bigint, kind string, logged_at timestamp"
-    ),
+    "connection_log": "connection_id string, cluster_id bigint, user_id bigint, kind string, logged_at timestamp",
     "socket_frames": "frame_id bigint, cluster_id bigint, sent_at timestamp, frame_text string",
     "match_moments": "moment_id bigint, happened_at timestamp, kind string",
     "user_labels": "user_id bigint, automated int",

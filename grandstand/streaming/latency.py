@@ -1,4 +1,9 @@
-"""How long an accepted event takes from the gateway to the event log, measured on both streams."""
+"""How long an accepted event takes from the gateway to the event log, measured on both streams.
+
+Spark's stream-stream join would put a whole backlog into its state before expiring any of it, and
+all copies of a flooded event into one task. Here each trigger is an ordinary join, which spills and
+splits skewed keys, and only the rows that can still match are stored for the next.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,48 +11,79 @@ from pyspark.sql.streaming import StreamingQuery
 
 from grandstand.functions.times import SECOND, millis_between, period_number, shift
 from grandstand.operators.events import flushed_events, well_formed_events
-from grandstand.schemas import LOG_POSITION
-from grandstand.sinks.tables import AppendTable
-from grandstand.streaming.runner import Keeps, Run, start_batches
+from grandstand.schemas import EVENT_COLUMNS, LOG_POSITION
+from grandstand.session import cached
+from grandstand.sinks.tables import AppendTable, SnapshotTable
+from grandstand.streaming.runner import Run, start_batches
+
+HORIZON_SECONDS = 60
+LATENESS_SECONDS = 60
 
-_MATCH_KEY = ("user_id", "emoji_type", "client_time", "period", "salt")
+# Copies of an event meet only within such a period, not across the whole broadcast.
 _HORIZONS_PER_PERIOD = 5
 
 
-def ingest_latencies(
-    submissions: DataFrame, event_log: DataFrame, horizon_seconds: int = 60, lateness_seconds: int = 60, salts: int = 1
-) -> DataFrame:
-    """Pair each submitted event with every equal event logged up to ``horizon_seconds`` later.
+def pending_table(run: Run) -> SnapshotTable:
+    """The submitted and logged events that a latency job still holds on to."""
+    return SnapshotTable(f"{run.state}/latency-pending")
+
+
+def start_ingest_latency(
+    submissions: DataFrame,
+    event_log: DataFrame,
+    matches: AppendTable,
+    run: Run,
+    horizon_seconds: int = HORIZON_SECONDS,
+    lateness_seconds: int = LATENESS_SECONDS,
+) -> StreamingQuery:
+    """Append each pair of a submitted event and an equal event logged up to ``horizon_seconds`` later.
 
-    On streams, a row is forgotten once the other side's server clock, less ``lateness_seconds``, has
-    moved past its horizon. Copies of one event are split by the period they were received in.
-    ``salts`` splits them further, at the price of keeping each logged event that many times.
+    A row is forgotten once the other side's server clock, less ``lateness_seconds``, has moved past
+    the last instant at which it could match.
     """
-    horizon = horizon_seconds * SECOND
+    horizon, lateness, pending = horizon_seconds * SECOND, lateness_seconds * SECOND, pending_table(run)
+
+    def write(batch: DataFrame, label: str) -> None:
+        spark = batch.sparkSession
+        with cached(batch):
+            known = batch.withColumn("is_new", F.lit(True))
+            if pending.exists(spark):
+                known = known.unionByName(pending.read(spark).withColumn("is_new", F.lit(False)))
+            matches.append(_new_pairs(known, horizon), label)
+            pending.replace(_still_matchable(known, horizon, lateness).drop("is_new"), label)
+        pending.sweep(spark)
+
+    submitted = well_formed_events(submissions, "body", ["seq", "received_at"])
+    both_sides = submitted.unionByName(flushed_events(event_log), allowMissingColumns=True)
+    return start_batches(both_sides, write, run, "latency")
+
+
+def _new_pairs(known: DataFrame, horizon: int) -> DataFrame:
+    """The matches among submitted and logged rows in which at least one row ``is_new``."""
     period = horizon * _HORIZONS_PER_PERIOD
-    submitted = (
-        well_formed_events(submissions, "body", ["seq", "received_at"])
-        .withColumn("period", period_number("received_at", period))
-        .withColumn("salt", F.pmod(F.hash("seq"), F.lit(salts)))
-        .withWatermark("received_at", f"{lateness_seconds} seconds")
+    earliest = shift("appended_at", -horizon)
+    submitted = known.dropna(subset="received_at").select(
+        *EVENT_COLUMNS, "seq", "received_at", "is_new", period_number("received_at", period).alias("period")
     )
-    periods = F.sequence(period_number(shift("appended_at", -horizon), period), period_number("appended_at", period))
-    logged = (
-        flushed_events(event_log)
-        .withColumn("period", F.explode(periods))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        .withWatermark("appended_at", f"{lateness_seconds} seconds")
+    logged = known.dropna(subset="appended_at").select(
+        *EVENT_COLUMNS,
+        *LOG_POSITION,
+        "position",
+        "appended_at",
+        F.col("is_new").alias("is_newly_logged"),
+        F.explode(F.sequence(period_number(earliest, period), period_number("appended_at", period))).alias("period"),
     )
-    in_time = F.expr(f"appended_at >= received_at AND appended_at <= received_at + INTERVAL {horizon_seconds} SECONDS")
-    pairs = submitted.join(logged, [*(submitted[name] == logged[name] for name in _MATCH_KEY), in_time])
-    return pairs.select(
-        "seq", *LOG_POSITION, "position", millis_between("received_at", "appended_at").alias("latency_ms")
+    in_time = F.col("received_at").between(earliest, F.col("appended_at"))
+    return (
+        submitted.join(logged.hint("merge"), [*EVENT_COLUMNS, "period"])
+        .where(in_time & (F.col("is_new") | F.col("is_newly_logged")))
+        .select("seq", *LOG_POSITION, "position", millis_between("received_at", "appended_at").alias("latency_ms"))
     )
 
 
-def start_ingest_latency(
-    submissions: DataFrame, event_log: DataFrame, matches: AppendTable, run: Run, **matching: int
-) -> StreamingQuery:
-    """Append the pairs that ``ingest_latencies`` finds, given its settings as ``matching``."""
-    pairs = ingest_latencies(submissions, event_log, **matching)
-    return start_batches(pairs, matches.append, run, "latency", keeps=Keeps.ROWS)
+def _still_matchable(known: DataFrame, horizon: int, lateness: int) -> DataFrame:
+    """The rows that a later row of the other side could match. While that side is silent, all could."""
+    received, appended = F.unix_micros("received_at"), F.unix_micros("appended_at")
+    gateway_clock, log_clock = map(F.lit, known.agg(F.max(received), F.max(appended)).first())
+    expired = (received + horizon + lateness < log_clock) | (appended + lateness < gateway_clock)
+    return known.where(~F.coalesce(expired, F.lit(False)))

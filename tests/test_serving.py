@@ -3,6 +3,10 @@
 import json
 import random
 from collections import Counter
+from unittest.mock import patch
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from grandstand.jobs.backfill import backfill_files, load_window_counts
 from grandstand.jobs.profiles import load_profiles, tally_table
@@ -12,7 +16,7 @@ from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sources.json_files import read_whole_files
 from grandstand.streaming import serving
 from grandstand.streaming.counting import window_count_table
-from grandstand.streaming.latency import start_ingest_latency
+from grandstand.streaming.latency import pending_table, start_ingest_latency
 from grandstand.streaming.sessions import SessionTable, start_user_sessions
 from tests.rows import Inbox, bag, bound, event, line, message, of, reaction, submission, table, total, values
 
@@ -86,11 +90,26 @@ def test_latency_matches_across_triggers_within_the_horizon_and_then_forgets(spa
         ([submission(event("a", 0), 9100)], [message([event("b", 0)], 9100)]),
     ]
     for submitted, logged in deliveries:
-        query = start_ingest_latency(submissions.put(*submitted), log.put(*logged), matches, run, salts=2)
-        query.awaitTermination()
+        start_ingest_latency(submissions.put(*submitted), log.put(*logged), matches, run).awaitTermination()
     found = bag(matches.read(spark), "seq", "log_offset", "position", "latency_ms")
     assert found == of((1, 1, 1, 0), (2, 2, 0, 60_000))
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1 + 2
+    assert bag(pending_table(run).read(spark), "emoji_type") == of(("a",), ("b",))
+
+
+@pytest.mark.parametrize("step", ["replace", "sweep"])
+def test_a_logged_event_waits_for_a_silent_gateway_and_a_crash_repeats_no_match(spark, tmp_path, run, step):
+    submissions, log = Inbox(spark, tmp_path, "submissions"), Inbox(spark, tmp_path, "event_log")
+    matches, sad = AppendTable(f"{tmp_path}/matches"), event("sad", 1)
+
+    def drain(submitted=(), logged=()):
+        start_ingest_latency(submissions.put(*submitted), log.put(*logged), matches, run).awaitTermination()
+
+    drain(logged=[message([sad], 2), message([event("later", 0)], 5000)])
+    with patch.object(SnapshotTable, step, side_effect=OSError("made-up crash")):
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            drain([submission(sad, 1, seq=1)])
+    drain([submission(sad, 1.5, seq=2)])
+    assert bag(matches.read(spark), "seq", "latency_ms") == of((1, 1000), (2, 500))
 
 
 def test_a_later_load_corrects_counts_and_profiles_and_a_repeated_one_changes_nothing(spark, tmp_path):
