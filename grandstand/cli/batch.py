@@ -26,6 +26,7 @@ from grandstand.cli.options import (
     windows_of,
 )
 from grandstand.functions.times import TIME_FORMATS, parse_instant
+from grandstand.jobs.answers import answer_submissions
 from grandstand.jobs.backfill import FILE_TIME_FORMATS, backfill_files, load_window_counts
 from grandstand.jobs.broadcast import broadcast_frames
 from grandstand.jobs.end_to_end import run_end_to_end
@@ -55,6 +56,13 @@ _UNTIL = Option(
 )
 
 
+@commands.add("answers", SUBMISSIONS, OUTPUT, REJECTS)
+def _answers(spark: SparkSession, args: Args) -> None:
+    """Store the gateway's answer to every submission."""
+    tables = SnapshotTable(args.output), SnapshotTable(args.rejects)
+    answer_submissions(read_as(spark, args.source, "submissions"), *tables)
+
+
 @commands.add(
     "resume-relay",
     COUNT_LOG,

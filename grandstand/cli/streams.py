@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grandstand.cli.options import (
     CLUSTERS,
@@ -25,12 +26,13 @@ from grandstand.cli.options import (
     path_option,
     windows_of,
 )
-from grandstand.operators.events import stamped_ahead, timed_events, timed_log_events
-from grandstand.operators.gateway import FLUSH_MS
+from grandstand.operators.events import timed_events, timed_log_events
+from grandstand.operators.gateway import FLUSH_MS, single_messages
 from grandstand.schemas import TABLES
 from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sinks.writers import ExportFolder
 from grandstand.sources.logs import open_log
+from grandstand.sources.synthetic import EVENTS_PER_SECOND, stream_events
 from grandstand.sources.tables import read_as, stream_parquet
 from grandstand.streaming import console, counting, ingest, serving
 from grandstand.streaming.alerts import start_surge_alerts
@@ -38,7 +40,7 @@ from grandstand.streaming.broadcast import start_broadcast
 from grandstand.streaming.latency import HORIZON_SECONDS, start_ingest_latency
 from grandstand.streaming.processor import Outputs, run_processor
 from grandstand.streaming.relay import Feeds, run_publishers, start_relay
-from grandstand.streaming.runner import Run, await_all, first_started
+from grandstand.streaming.runner import Run, await_all, first_started, start_batches
 from grandstand.streaming.sessions import GAP_SECONDS, SessionTable, start_user_sessions
 
 commands = Commands()
@@ -87,8 +89,7 @@ def _follow_log(spark: SparkSession, args: Args) -> DataFrame:
 
 
 def _follow_events(spark: SparkSession, args: Args) -> DataFrame:
-    events = timed_log_events(_follow_log(spark, args), ["appended_at"])
-    return events if args.max_ahead is None else events.where(~stamped_ahead(args.max_ahead, "appended_at"))
+    return timed_log_events(_follow_log(spark, args), max_ahead=args.max_ahead)
 
 
 @commands.add(
@@ -127,11 +128,11 @@ def _tap(spark: SparkSession, args: Args) -> None:
     await_all(ingest.start_tap(_follow_log(spark, args), AppendTable(args.output), _run(args)))
 
 
-@commands.add("processor", *_EVENT_LOG, _TO_COUNT_LOG, OUTPUT, *WINDOWS, *_STREAM)
+@commands.add("processor", *_LOGGED_EVENTS, _TO_COUNT_LOG, OUTPUT, *WINDOWS, *_STREAM)
 def _processor(spark: SparkSession, args: Args) -> None:
     """Run tap, count and snapshot together, and record their progress."""
     outputs = Outputs.under(args.output, open_log(args.sink))
-    run_processor(_follow_log(spark, args), outputs, _run(args), windows_of(args))
+    run_processor(_follow_log(spark, args), outputs, _run(args), windows_of(args), args.max_ahead)
 
 
 @commands.add("watch", *_LOGGED_EVENTS, *WINDOWS, *_STREAM)
@@ -161,11 +162,11 @@ def _export(spark: SparkSession, args: Args) -> None:
     await_all(counting.start_count_export(events, ExportFolder(args.output), _run(args), windows_of(args)))
 
 
-@commands.add("count-once", *_EVENT_LOG, OUTPUT, *WINDOW_SHAPE, *_STREAM)
+@commands.add("count-once", *_LOGGED_EVENTS, OUTPUT, *WINDOW_SHAPE, *_STREAM)
 def _count_once(spark: SparkSession, args: Args) -> None:
     """Keep a table of window counts in which the copies of an event count once."""
     table, windows = counting.window_count_table(args.output), windows_of(args)
-    await_all(counting.start_deduplicated_counts(_follow_log(spark, args), table, _run(args), windows))
+    await_all(counting.start_deduplicated_counts(_follow_log(spark, args), table, _run(args), windows, args.max_ahead))
 
 
 @commands.add("count-guarded", REACTIONS, _TO_COUNT_LOG, REJECTS, *WINDOWS, *_STREAM)
@@ -271,3 +272,10 @@ def _deliver(spark: SparkSession, args: Args) -> None:
     connection_log = partial(read_as, path=args.connections, table="connection_log")
     tables = AppendTable(args.output), AppendTable(args.rejects)
     await_all(start_broadcast(_follow(spark, args, "socket_frames"), connection_log, *tables, _run(args)))
+
+
+@commands.add("load-stream", TO_EVENT_LOG, number_option("--rate", EVENTS_PER_SECOND, "events per second"), STATE)
+def _load_stream(spark: SparkSession, args: Args) -> None:
+    """Keep appending uniform test events to the event log at a steady rate."""
+    messages = single_messages(stream_events(spark, args.rate), F.current_timestamp())
+    await_all(start_batches(messages, open_log(args.sink).append, Run(args.state), "load"))

@@ -52,7 +52,8 @@ def labelled_messages(messages: DataFrame) -> DataFrame:
 
 def viewer_feed(messages: DataFrame, clusters: DataFrame) -> DataFrame:
     """The numbered lines on a page that listens to every cluster and removes no duplicates."""
-    lines = fanout_clusters(labelled_messages(messages), clusters)
+    # Sorting samples its input first, which would parse every message a second time.
+    lines = fanout_clusters(cut_lineage(labelled_messages(messages)), clusters)
     numbered = number_rows(lines, ["appended_at", *LOG_POSITION, "cluster_id"], "line_no")
     return numbered.select("cluster_id", *LOG_POSITION, "line_no", "line")
 

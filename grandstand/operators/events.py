@@ -46,9 +46,16 @@ def timed_events(events: DataFrame, formats: Sequence[str] = STANDARD_ONLY) -> D
     return with_event_time(events, formats).where(F.col("event_time").isNotNull())
 
 
-def timed_log_events(messages: DataFrame, keep: Sequence[str] = (), with_user: bool = False) -> DataFrame:
-    """The timed events in log messages, with the message columns ``keep``. Bad messages give none."""
-    return timed_events(explode_envelopes(with_envelope(messages, with_user=with_user), keep))
+def timed_log_events(
+    messages: DataFrame, keep: Sequence[str] = (), with_user: bool = False, max_ahead: int | None = None
+) -> DataFrame:
+    """The timed events in log messages, with their ``appended_at`` and the columns ``keep``.
+
+    Bad messages give none. ``max_ahead`` also skips the events that are stamped more than so many
+    seconds after they were logged, one of which would make all later ones late.
+    """
+    events = timed_events(explode_envelopes(with_envelope(messages, with_user=with_user), ["appended_at", *keep]))
+    return events if max_ahead is None else events.where(~stamped_ahead(max_ahead, "appended_at"))
 
 
 def stamped_ahead(tolerance_seconds: int = CLOCK_TOLERANCE_SECONDS, server_time: str = "received_at") -> Column:

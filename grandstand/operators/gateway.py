@@ -19,7 +19,9 @@ FLUSH_MS = 500
 # About 400 MB of ordinary events, well inside the 2 GB that Spark allows one value.
 MAX_ENVELOPE_EVENTS = 5_000_000
 
-# The gateway's three answers.
+# The gateway's two HTTP statuses and three answers.
+OK = 200
+REFUSED = 400
 RECEIVED = "Emoji received"
 MISSING_FIELDS = "Missing required fields"
 INVALID_JSON = "Invalid JSON"
@@ -53,7 +55,7 @@ def with_answer(screened: DataFrame) -> DataFrame:
     understood = body.isNull() | (body == "") | F.col("fields").isNotNull() | (opens_with(body, "[") & is_json(body))
     return screened.withColumns(
         {
-            "status": F.when(accepted, 200).otherwise(400),
+            "status": F.when(accepted, OK).otherwise(REFUSED),
             "message": F.when(accepted, RECEIVED).when(understood, MISSING_FIELDS).otherwise(INVALID_JSON),
         }
     )

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from grandstand.functions.messages import readable_text
 from grandstand.functions.times import parse_event_time
+from grandstand.jobs.answers import answer_submissions
 from grandstand.operators import gateway
 from grandstand.queries import sql
 from grandstand.queries.playback import draining
 from grandstand.session import scratch_folder
-from grandstand.sinks.tables import AppendTable
+from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sources.logs import FolderLog
 from grandstand.sources.synthetic import generate_like
 from grandstand.sources.tables import read_table, stream_table
@@ -69,9 +70,9 @@ TAG_INGEST_OUTCOME_SQL = f"SELECT seq, {_ANSWER_SQL}, CASE WHEN accepted THEN ev
 
 def submission_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gateway's answer to every submission; the refused ones also go to a reject table."""
-    screened = _screened(spark, sf_dir)
-    AppendTable(scratch_folder(spark, "rejected-submissions")).append(gateway.rejected_submissions(screened), "all")
-    return gateway.with_answer(screened).select("seq", "status", "message", *gateway.field_texts(F.col("accepted")))
+    folder = scratch_folder(spark, "answers")
+    outputs = SnapshotTable(f"{folder}/answers"), SnapshotTable(f"{folder}/rejects")
+    return answer_submissions(read_table(spark, sf_dir, "submissions"), *outputs)
 
 
 SUBMISSION_OUTCOMES_SQL = f"SELECT seq, {_ANSWER_SQL}, {_fields_sql('accepted')} FROM {sql.SUBMISSIONS}"

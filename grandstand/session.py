@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Unlike Spark's default encoding, this one lets a filter on time skip whole files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Reactions compress so well that a few megabytes are already worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the call site of every column expression takes longer than a small trigger's work.

@@ -9,7 +9,7 @@ file system whose rename is atomic. Snapshot and keyed tables take one writer at
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -179,7 +179,7 @@ class KeyedTable(_VersionedTable):
             consume(changes)
             return
         homes = self._homes(root, root.names())
-        with cached(changes), self._next_version(root, label) as staged:
+        with cached(changes) if homes else nullcontext(), self._next_version(root, label) as staged:
             changed = {row[0] for row in changes.select(self._bucket).distinct().collect()} if homes else set()
             revisited = self._reach(changed, set(homes)) if changed else set()
             stored = self._read(spark, [(bucket, homes[bucket]) for bucket in revisited])

@@ -8,33 +8,46 @@ from pyspark.sql import functions as F
 from grandstand.functions.times import format_event_time
 from grandstand.schemas import LISTED_TYPES
 
+EVENTS_PER_SECOND = 200
+
 
 @dataclass(frozen=True)
 class LoadProfile:
     """How test traffic looks. The same profile gives the same events on any cluster."""
 
     users: int = 100
-    interval_ms: int = 5
+    interval_ms: int = 1000 // EVENTS_PER_SECOND
     types: tuple[str, ...] = LISTED_TYPES
     seed: int = 0
 
 
-def generate_events(
-    spark: SparkSession, events: int, start_ms: int, profile: LoadProfile = LoadProfile()
-) -> DataFrame:
-    """``events`` evenly spaced events from the epoch millisecond ``start_ms``, of uniform user and type."""
+def _drawn(ticks: DataFrame, number: str, instant: Column, profile: LoadProfile) -> DataFrame:
+    """An event for each tick. User and type depend only on the seed and the tick's ``number``."""
 
     def draw(purpose: str, choices: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(f"{profile.seed}/{purpose}"), "id"), F.lit(choices)).cast("int")
+        return F.pmod(F.xxhash64(F.lit(f"{profile.seed}/{purpose}"), number), F.lit(choices)).cast("int")
 
-    return spark.range(events).select(
-        F.col("id").alias("event_no"),
+    return ticks.select(
+        F.col(number).alias("event_no"),
         (draw("user", profile.users) + 1).alias("user_id"),
         F.lit(list(profile.types))[draw("type", len(profile.types))].alias("emoji_type"),
-        format_event_time(F.timestamp_millis(F.col("id") * profile.interval_ms + start_ms)).alias("client_time"),
+        format_event_time(instant).alias("client_time"),
     )
 
 
+def generate_events(spark: SparkSession, events: int, start_ms: int, profile: LoadProfile = LoadProfile()) -> DataFrame:
+    """``events`` evenly spaced events from the epoch millisecond ``start_ms``, of uniform user and type."""
+    return _drawn(spark.range(events), "id", F.timestamp_millis(F.col("id") * profile.interval_ms + start_ms), profile)
+
+
+def stream_events(
+    spark: SparkSession, per_second: int = EVENTS_PER_SECOND, profile: LoadProfile = LoadProfile()
+) -> DataFrame:
+    """The same events as an endless stream, stamped by the wall clock."""
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", per_second).load()
+    return _drawn(ticks, "value", F.col("timestamp"), profile)
+
+
 def generate_like(traffic: DataFrame, instant: str, profile: LoadProfile = LoadProfile()) -> DataFrame:
     """As many test events as ``traffic`` has rows, starting at its earliest ``instant``."""
     events, start_ms = traffic.agg(F.count("*"), F.unix_millis(F.min(instant))).first()

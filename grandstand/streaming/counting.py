@@ -131,7 +131,7 @@ def start_guarded_counts(
 
 
 def start_deduplicated_counts(
-    messages: DataFrame, counts: KeyedTable, run: Run, windows: Windows = Windows()
+    messages: DataFrame, counts: KeyedTable, run: Run, windows: Windows = Windows(), max_ahead: int | None = None
 ) -> StreamingQuery:
     """Add each logged event to a ``window_count_table`` once, however often it was resent or flushed.
 
@@ -139,7 +139,7 @@ def start_deduplicated_counts(
     be told from each other's copies, so each counts. Copies are removed by an aggregate rather than
     ``dropDuplicates``, which would send every copy of a flooded event to the same task.
     """
-    events = timed_log_events(messages, LOG_POSITION, with_user=True)
+    events = timed_log_events(messages, LOG_POSITION, with_user=True, max_ahead=max_ahead)
     places = [F.when(F.isnull("user_id"), F.col(name)).alias(name) for name in (*LOG_POSITION, "position")]
     sightings = (
         limit_lateness(events, windows)

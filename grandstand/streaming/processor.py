@@ -2,12 +2,14 @@
 
 import logging
 import time
+import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from grandstand.operators.counts import Windows
 from grandstand.operators.events import timed_log_events
@@ -58,6 +60,7 @@ class ProgressRecorder:
         self._recorded: dict[str, int] = {}
 
     def record(self, queries: Mapping[str, StreamingQuery]) -> None:
+        """Log each query's status, and store the batches that it has finished since the last call."""
         rows = []
         for name, query in queries.items():
             status = query.status["message"]
@@ -66,13 +69,12 @@ class ProgressRecorder:
                 # An idle stream reports too, under the number of the batch it has yet to run.
                 if "addBatch" in report.durationMs and report.batchId > self._recorded.get(name, -1):
                     self._recorded[name] = report.batchId
-                    label = f"{report.runId}-{report.batchId}"
                     rows.append((name, self._delivery, *_described(report, status)))
         if rows:
-            self._table.append(local_frame(self._spark, rows, PROGRESS).coalesce(1), label)
+            self._table.append(local_frame(self._spark, rows, PROGRESS).coalesce(1), uuid.uuid4().hex)
 
 
-def _described(report, status: str) -> tuple:
+def _described(report: StreamingQueryProgress, status: str) -> tuple:
     state_rows = sum(operator.numRowsTotal for operator in report.stateOperators)
     return (
         str(report.runId),
@@ -107,13 +109,18 @@ def supervise(queries: Mapping[str, StreamingQuery], recorder: ProgressRecorder,
 
 
 def run_processor(
-    messages: DataFrame, outputs: Outputs, run: Run, windows: Windows = Windows(), delivery: int = 1
+    messages: DataFrame,
+    outputs: Outputs,
+    run: Run,
+    windows: Windows = Windows(),
+    max_ahead: int | None = None,
+    delivery: int = 1,
 ) -> None:
     """Run all three outputs on a stream of the event log, each with its own restart state.
 
     A live run ends when either count output does; a draining run lets each finish its backlog.
     """
-    events = timed_log_events(messages)
+    events = timed_log_events(messages, max_ahead=max_ahead)
     queries: dict[str, StreamingQuery] = {}
     with stopping(queries.values()):
         queries["updates"] = start_count_updates(events, outputs.updates, run, windows)

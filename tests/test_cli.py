@@ -36,6 +36,7 @@ def json_lines(spark, path):
 
 COMMANDS = {
     f"gateway --source {{submissions}} --sink {{out}} {REJECTS} {DRAIN}": ("gateway_ingest_job", stored(AppendTable)),
+    f"answers --source {{submissions}} --output {{out}} {REJECTS}": ("submission_outcomes", stored(SnapshotTable)),
     f"snapshot --source {{event_log}} --output {{out}} {DRAIN}": ("count_snapshot_job", stored(SnapshotTable)),
     f"tap --source {{event_log}} --output {{out}} {DRAIN}": ("raw_tap_job", stored(AppendTable)),
     f"processor --source {{event_log}} --sink {{out}} --output {{work}} {DRAIN}": (
@@ -166,15 +167,19 @@ def test_a_log_is_printed_once(command, capsys, line, shown):
     assert shown not in capsys.readouterr().out
 
 
-def test_ctrl_c_ends_a_live_job_without_an_error(spark, command):
+@pytest.mark.parametrize("line", ["count --source {event_log} --start earliest", "load-stream --rate 50"])
+def test_ctrl_c_ends_a_live_job_without_an_error(spark, command, line):
+    def has_read() -> bool:
+        return any(report.numInputRows for query in spark.streams.active for report in query.recentProgress)
+
     def interrupt_once_running():
         deadline = time.monotonic() + 120
-        while not any(query.lastProgress for query in spark.streams.active) and time.monotonic() < deadline:
+        while not has_read() and time.monotonic() < deadline:
             time.sleep(0.1)
         signal.raise_signal(signal.SIGINT)
 
     threading.Thread(target=interrupt_once_running, daemon=True).start()
-    out = command("count --source {event_log} --sink {out} --state {work}/state --start earliest")
+    out = command(f"{line} --sink {{out}} --state {{work}}/state")
     assert spark.streams.active == [] and AppendTable(out).read(spark).count() > 0
 
 

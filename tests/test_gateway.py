@@ -5,9 +5,10 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from grandstand.jobs.answers import answer_submissions
 from grandstand.operators import gateway
 from grandstand.operators.events import timed_log_events
-from grandstand.sinks.tables import AppendTable
+from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sources.logs import FolderLog
 from grandstand.streaming.ingest import start_archive, start_gateway, start_tap
 from tests.rows import Inbox, bag, event, message, of, submission, table, text_of, values
@@ -35,6 +36,16 @@ def test_answers(spark):
     }
 
 
+def test_refused_bodies_are_kept_whole_and_a_rerun_doubles_none(spark, tmp_path):
+    rows = [submission(body, seq=seq) for seq, body in enumerate([event("sad", 1), "{oops", None])]
+    answers, rejects = SnapshotTable(f"{tmp_path}/answers"), SnapshotTable(f"{tmp_path}/rejects")
+    for _ in range(2):
+        answered = answer_submissions(table(spark, "submissions", rows), answers, rejects)
+    assert bag(answered, "seq", "status", "emoji_type") == of((0, 200, "sad"), (1, 400, None), (2, 400, None))
+    refused = bag(rejects.read(spark), "body", "reason")
+    assert refused == of(("{oops", gateway.INVALID_JSON), (None, gateway.MISSING_FIELDS))
+
+
 def enveloped(spark, rows, **limits):
     return gateway.screen_submissions(gateway.assign_envelopes(table(spark, "submissions", rows), **limits))
 
