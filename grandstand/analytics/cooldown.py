@@ -1,10 +1,11 @@
-"""A per-user cooldown, computed exactly without walking a user's reactions in one task.
+"""A per-user cooldown, computed exactly without walking a flooding user's reactions in one task.
 
 Whether a reaction is kept depends on the last one kept, which looks sequential. But a block of time
 depends on the past only through *which of its first reactions is the first one kept*. So each block
 is solved for every such entry, giving a few *routes*: enter at ``entry``, keep ``kept`` reactions,
 the last of them at ``exit``. The routes of adjacent blocks chain into those of a longer block, and
 finally into one route for the user. A task needs one user's routes of one block at a time.
+An ordinary user is simply one block.
 """
 
 from collections.abc import Iterator, Sequence

@@ -14,7 +14,7 @@ from grandstand.functions.times import floor_div, period_number, period_start
 from grandstand.operators.events import timed_events
 from grandstand.operators.slots import SLOT
 from grandstand.operators.users import with_sender
-from grandstand.session import cached, local_frame
+from grandstand.session import cached, local_frame, shuffle_width
 
 _CLIPS_PER_MASK = 30
 
@@ -63,8 +63,8 @@ def _greedy_picks(masks: DataFrame, clip_slots: int) -> Iterator[Row]:
 def highlight_reel(reactions: DataFrame, picks: int = 10, clip_slots: int = 6) -> DataFrame:
     """Up to ``picks`` clips that do not overlap, each adding the most users not yet covered."""
     # Laid out by user once, the masks are matched against the covered users without a shuffle.
-    by_user = _clip_masks(reactions, clip_slots).repartition("user_id").sortWithinPartitions("user_id")
-    with cached(by_user) as masks:
+    by_user = _clip_masks(reactions, clip_slots).repartition(shuffle_width(reactions.sparkSession), "user_id")
+    with cached(by_user.sortWithinPartitions("user_id")) as masks:
         picked = dict(islice(_greedy_picks(masks, clip_slots), picks))
         audiences = masks.agg(*[F.count_if(_reacted_in(clip)) for clip in picked]).first() if picked else ()
     rows = zip(range(1, picks + 1), picked, audiences, picked.values(), accumulate(picked.values()))

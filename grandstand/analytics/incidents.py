@@ -35,14 +35,14 @@ def ingest_outages(reactions: DataFrame, min_seconds: int = 10, baseline_seconds
 def disconnect_storms(
     connection_log: DataFrame, share: Fraction = Fraction(1, 5), at_least: int = 5, return_slots: int = 12
 ) -> DataFrame:
-    """The slots in which a cluster lost ``at_least`` connections and ``share`` of those it had.
+    """The slots in which a cluster lost ``share`` of the connections it had before, and ``at_least`` so many.
 
     ``viewers`` lost one there. Of them, ``returned`` connected to the cluster again before another
     ``return_slots`` slots had passed.
     """
     intervals = cut_lineage(open_intervals(connection_log).drop("connection_id"))
     storm = ["cluster_id", "at"]
-    closes = intervals.dropna(subset="closed_at").withColumn("at", truncate("closed_at", SLOT))
+    closes = intervals.withColumn("at", truncate("closed_at", SLOT)).where(F.col("connected_at") < F.col("at"))
     levels = open_counts(intervals, closes.select(*storm, F.lit(1).alias("closed")), "cluster_id")
     closed = F.col("closed")
     is_storm = (closed >= at_least) & (closed * share.denominator >= F.col("open_before") * share.numerator)

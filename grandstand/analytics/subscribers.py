@@ -142,6 +142,7 @@ def survival(connection_log: DataFrame) -> DataFrame:
     ages = connections.groupBy("cluster_id", floor_div(F.col("lived"), MINUTE).alias("age_minutes")).agg(
         F.count("closed_at").alias("closed"), F.count_if(F.isnull("closed_at")).alias("still_open")
     )
+    # A cluster has one row per minute of age by now, however many connections it had.
     cluster = Window.partitionBy("cluster_id")
     at_risk = F.sum(F.col("closed") + F.col("still_open")).over(cluster.orderBy(F.desc("age_minutes")))
     surviving = F.product(1 - F.col("closed") / F.col("at_risk")).over(cluster.orderBy("age_minutes"))

@@ -34,7 +34,10 @@ def transitions(reactions: DataFrame) -> DataFrame:
 
 
 def cohort_retention(reactions: DataFrame, period_minutes: int = 10) -> DataFrame:
-    """Of the users who first reacted in a period, the share who react in each later one."""
+    """Of the users who first reacted in a period, the share who react in each later one.
+
+    Reactions are reduced to one row per user and period first, so a flooding user weighs no more than any other.
+    """
     length = period_minutes * MINUTE
     active = with_sender(reactions).select("user_id", period_number("received_at", length).alias("period")).distinct()
     cells = (

@@ -27,6 +27,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="grandstand", description=__doc__)
     parser.add_argument(
         "--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
@@ -41,6 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in ``spark`` or else in a new session."""
     args = build_parser().parse_args(argv)
     if args.command == "list":
         for name, query in sorted(catalog().items()):

@@ -23,6 +23,8 @@ class Commands(dict[str, tuple[Action, Sequence[Option]]]):
     """Actions and their options by command name. An action's docstring is its help text."""
 
     def add(self, name: str, *options: Option) -> Callable[[Action], Action]:
+        """A decorator that makes an action the command ``name``."""
+
         def register(action: Action) -> Action:
             self[name] = action, options
             return action
@@ -31,10 +33,12 @@ class Commands(dict[str, tuple[Action, Sequence[Option]]]):
 
 
 def path_option(flag: str, purpose: str, metavar: str = "PATH") -> Option:
+    """A required path or address."""
     return Option(flag, {"required": True, "help": purpose, "metavar": metavar})
 
 
 def number_option(flag: str, default: int | None, purpose: str) -> Option:
+    """An optional integer."""
     shown = purpose if default is None else f"{purpose} (default: {default})"
     return Option(flag, {"type": int, "default": default, "metavar": "N", "help": shown})
 
@@ -61,4 +65,5 @@ WINDOWS = (*WINDOW_SHAPE, number_option("--threshold", Windows.threshold, "only
 
 
 def windows_of(args: Args) -> Windows:
+    """The windows that the options in ``WINDOWS`` or ``WINDOW_SHAPE`` describe."""
     return Windows(args.window, args.slide, args.lateness, getattr(args, "threshold", Windows.threshold))

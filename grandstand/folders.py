@@ -35,6 +35,7 @@ class Folder:
         return self._files.getFileStatus(self._location).getLen()
 
     def create(self) -> "Folder":
+        """Make the folder and its parents, unless they are there."""
         self._files.mkdirs(self._location)
         return self
 
@@ -73,4 +74,5 @@ class OwnFolder(Folder):
         self.create()
 
     def discard(self) -> None:
+        """Remove the folder with all that is in it."""
         self._files.delete(self._location, True)

@@ -7,6 +7,8 @@ block is combined across the group. There are two ways to bound a block:
 * Aggregate to one row per instant, slot or value first, and cut that axis into equal lengths.
   A block then has a fixed maximum size, however many rows went in.
 * Where single rows must stay apart, let ``balanced_blocks`` cut the order by row count.
+
+Without keys, Spark warns of a window that has no partition. That window sees only the summaries.
 """
 
 from collections.abc import Callable, Sequence
@@ -40,6 +42,7 @@ class Running:
     after: bool = False
 
     def over(self, value: Column | str, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """This aggregate of ``value`` as a window function."""
         ordering = [F.desc(name) if self.after else F.asc(name) for name in order]
         frame = Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
         return self.aggregate(value).over(frame)

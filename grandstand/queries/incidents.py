@@ -36,7 +36,7 @@ DISCONNECT_STORMS_SQL = f"""
                count(DISTINCT user_id) FILTER (EXISTS (
                    FROM spans AS again WHERE again.cluster_id = lost.cluster_id AND again.user_id = lost.user_id
                     AND again.opened >= lost.closed AND again.opened < lost.slot + {13 * sql.SLOT})) AS returned
-        FROM spans AS lost WHERE slot IS NOT NULL GROUP BY cluster_id, slot
+        FROM spans AS lost WHERE opened < slot GROUP BY cluster_id, slot
     )
     FROM (SELECT cluster_id, make_timestamp(slot) AS slot_start,
                  (SELECT count(*) FROM spans WHERE spans.cluster_id = slots.cluster_id

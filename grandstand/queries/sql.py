@@ -15,34 +15,42 @@ PLAIN_TIME = f"{DATE} {CLOCK}"
 
 
 def floor_to(micros: str, length: int) -> str:
+    """The start of the period of ``length`` that holds an instant."""
     return f"(({micros}) - (({micros}) % {length} + {length}) % {length})"
 
 
 def millis(micros: str) -> str:
+    """A duration in milliseconds, rounded down."""
     return f"({floor_to(micros, 1000)} // 1000)"
 
 
 def minute_of(timestamp: str) -> str:
+    """A timestamp cut down to its minute."""
     return f"make_timestamp({floor_to(f'epoch_us({timestamp})', MINUTE)})"
 
 
 def instant(text: str, pattern: str = STANDARD_TIME) -> str:
+    """The instant in ``text`` if all of it fits ``pattern``, else null."""
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN epoch_us(TRY_CAST({text} AS TIMESTAMP)) END"
 
 
 def bound_text(micros: str) -> str:
+    """An instant written like a window bound."""
     return f"strftime(make_timestamp({micros}), '%Y-%m-%dT%H:%M:%S')"
 
 
 def time_text(micros: str) -> str:
+    """An instant written like a client's time."""
     return f"strftime(make_timestamp({micros}), '%Y-%m-%dT%H:%M:%S.%gZ')"
 
 
 def string_at(key: str) -> str:
+    """A key of ``doc`` if it is a JSON string, else null."""
     return f"CASE WHEN json_type(doc, '$.{key}') = 'VARCHAR' THEN json_extract_string(doc, '$.{key}') END"
 
 
 def integer_at(key: str, width: str = "BIGINT") -> str:
+    """A key of ``doc`` if it is a JSON integer that fits ``width``, else null."""
     value = f"TRY_CAST(json_extract_string(doc, '$.{key}') AS {width})"
     return f"CASE WHEN json_type(doc, '$.{key}') IN ('BIGINT', 'UBIGINT') THEN {value} END"
 
@@ -101,15 +109,18 @@ def in_time(events: str, delivery: str) -> str:
 
 
 def half_of(timestamp: str) -> str:
+    """The half of the broadcast, 1 or 2, that a timestamp lies in."""
     return f"1 + CAST(epoch_us({timestamp}) >= {HALF_TIME} AS INTEGER)"
 
 
 def quarter_of(timestamp: str) -> str:
+    """The quarter of the broadcast, 1 to 4, that a timestamp lies in."""
     breaks = (f"CAST(epoch_us({timestamp}) >= {HALF_TIME} + {m * MINUTE} AS INTEGER)" for m in (-30, 0, 30))
     return "1 + " + " + ".join(breaks)
 
 
 def well_formed(documents: str) -> str:
+    """The ``documents`` with a non-zero integer user and a non-empty type and time."""
     return f"""(
     SELECT *, {integer_at("user_id")} AS user_id, {string_at("emoji_type")} AS emoji_type,
            {string_at("timestamp")} AS client_time

@@ -56,6 +56,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The partitions for data that Spark will not coalesce by itself, such as a cache or a stream's state.
+
+    It is the session's setting, except that one machine with none chosen gets one per core instead of 200.
+    """
+    if is_local(spark) and not spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 

@@ -99,6 +99,7 @@ class SnapshotTable(_VersionedTable):
         return set(versions[-1:])
 
     def exists(self, spark: SparkSession) -> bool:
+        """Whether any version has been written."""
         return bool(Folder(spark, self.path).names())
 
     def replace(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -112,6 +113,7 @@ class SnapshotTable(_VersionedTable):
         return rows.sparkSession.read.schema(rows.schema).parquet(self._latest(root)).select(*rows.columns)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The newest version."""
         return spark.read.parquet(self._latest(Folder(spark, self.path)))
 
     def _latest(self, root: Folder) -> str:
@@ -131,6 +133,7 @@ class ModelFolder(SnapshotTable):
         return self.load(spark, type(model))
 
     def load(self, spark: SparkSession, kind: type[MLReadable]):
+        """The newest version of the model."""
         return kind.load(f"{self._latest(Folder(spark, self.path))}/model")
 
 
@@ -168,6 +171,7 @@ class KeyedTable(_VersionedTable):
         return spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The newest version of every bucket."""
         root = Folder(spark, self.path)
         return self._read(spark, self._homes(root, root.names()).items())
 

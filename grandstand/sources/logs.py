@@ -5,9 +5,11 @@ from a ``msg_value`` column with an optional ``msg_key`` and ``appended_at``; an
 kept beside the message. Jobs therefore work the same on either.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ _MESSAGE_COLUMNS = ("appended_at", "msg_key", "msg_value")
 
 
 class Log(Protocol):
+    """What a job needs of a message log."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything in the log now."""
 
@@ -76,14 +80,20 @@ class KafkaLog:
     """A Kafka topic. Needs Spark's ``spark-sql-kafka-0-10`` package.
 
     Writes are at least once: a retried batch is sent again. Extra columns travel as headers.
+    ``client`` holds further settings of the Kafka client, such as ``security.protocol``.
     """
 
     servers: str
     topic: str
     max_offsets: int | None = None
+    client: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def _connection(self) -> dict[str, str]:
+        return {f"kafka.{name}": value for name, value in {**self.client, "bootstrap.servers": self.servers}.items()}
 
     def reader_options(self, since: datetime | None = None) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "failOnDataLoss": "false"}
+        """The options of Spark's Kafka source for reading from ``since``, or from the earliest offset."""
+        options = {**self._connection(), "subscribe": self.topic, "failOnDataLoss": "false"}
         if since is None:
             return {**options, "startingOffsets": "earliest"}
         return {
@@ -105,7 +115,7 @@ class KafkaLog:
 
     def append(self, messages: DataFrame, label: str) -> None:
         writer = to_kafka_records(messages).write.format("kafka").mode("append")
-        writer.options(**{"kafka.bootstrap.servers": self.servers, "topic": self.topic}).save()
+        writer.options(**self._connection(), topic=self.topic).save()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -133,11 +143,13 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 def open_log(address: str, per_trigger: int | None = None) -> Log:
     """The log at ``kafka://host:port[,host:port]/topic``, or in the folder ``address``.
 
+    Settings of the Kafka client may follow the topic, as in ``?security.protocol=SSL``.
     ``per_trigger`` limits the offsets, or the files, that one trigger of a stream takes.
     """
     if not address.startswith("kafka://"):
         return FolderLog(address, per_trigger)
-    servers, _, topic = address.removeprefix("kafka://").partition("/")
+    location, _, client = address.partition("?")
+    servers, _, topic = location.removeprefix("kafka://").partition("/")
     if not servers or not topic:
-        raise ValueError(f"Expected kafka://host:port/topic, got {address!r}")
-    return KafkaLog(servers, topic, per_trigger)
+        raise ValueError(f"Expected kafka://host:port/topic, got {location!r}")
+    return KafkaLog(servers, topic, per_trigger, dict(parse_qsl(client)))

@@ -42,6 +42,7 @@ class Feeds:
         self.path = path
 
     def of(self, cluster_id: int) -> AppendTable:
+        """The feed of one cluster."""
         return AppendTable(f"{self.path}/cluster-{cluster_id}")
 
     def read(self, spark: SparkSession, cluster_id: int | None = None) -> DataFrame:

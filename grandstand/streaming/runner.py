@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from grandstand.folders import Folder
-from grandstand.session import SHUFFLE_PARTITIONS_SETTING, is_local, session_settings
+from grandstand.session import SHUFFLE_PARTITIONS_SETTING, is_local, session_settings, shuffle_width
 
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 0.05
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = {
+STATE_ON_DISK = {
     _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -64,11 +64,11 @@ def state_settings(spark: SparkSession, run: Run, keeps: Keeps) -> dict[str, str
     cores, partitions = spark.sparkContext.defaultParallelism, run.partitions
     if partitions is None and keeps is Keeps.WINDOWS:
         partitions = max(_FEWEST_WINDOW_STORES, cores // _CORES_PER_WINDOW_STORE)
-    if partitions is None and is_local(spark) and not spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None):
-        partitions = cores
+    if partitions is None and is_local(spark):
+        partitions = shuffle_width(spark)
     settings = {SHUFFLE_PARTITIONS_SETTING: str(partitions)} if partitions else {}
     if keeps is Keeps.ROWS and not is_local(spark) and not spark.conf.get(_STATE_STORE_SETTING, None):
-        settings |= _STATE_ON_DISK
+        settings |= STATE_ON_DISK
     return settings
 
 

@@ -23,7 +23,7 @@ from grandstand.streaming import counting
 from grandstand.streaming.alerts import start_surge_alerts
 from grandstand.streaming.drill import FailingWriter
 from grandstand.streaming.processor import Outputs, run_processor
-from grandstand.streaming.runner import Keeps, Run, await_all, state_settings, stopping
+from grandstand.streaming.runner import STATE_ON_DISK, Keeps, Run, await_all, state_settings, stopping
 from tests.rows import MIDNIGHT, Inbox, at, bag, bound, event, message, of, reaction, total, values
 
 COUNT = ("window_start", "emoji_type", "count")
@@ -126,7 +126,10 @@ def test_an_export_that_fails_halfway_is_retried_and_stored_once(spark, tmp_path
     assert sorted(stored, key=str) == sorted(expected, key=str)
 
 
-def test_copies_count_once_across_triggers_and_are_then_forgotten(spark, tmp_path, inbox, run):
+@pytest.mark.parametrize("store", [{}, STATE_ON_DISK], ids=["heap", "disk"])
+def test_copies_count_once_across_triggers_and_are_then_forgotten(spark, settings, tmp_path, inbox, run, store):
+    for name, value in store.items():
+        settings(name, value)
     counts = counting.window_count_table(f"{tmp_path}/counts")
     deliveries = [
         [[event("sad", 6), event("sad", 6), event("sad", 6, None), event("sad", 6, None)], event("sad", 6)],

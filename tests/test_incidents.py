@@ -23,6 +23,11 @@ def test_a_storm_counts_only_viewers_who_come_back_to_the_same_cluster_in_time(s
     assert bag(incidents.disconnect_storms(table(spark, "connection_log", lines))) == of((1, 100, 25, 5, 5, 2))
 
 
+def test_sockets_that_come_and_go_within_a_slot_are_no_storm(spark):
+    lines = [line(f"s{n}", kind, second) for n in range(9) for kind, second in [("connect", 0), ("close", 1)]]
+    assert incidents.disconnect_storms(table(spark, "connection_log", lines)).isEmpty()
+
+
 def test_a_rewind_repeats_only_the_messages_that_are_stored(spark):
     commits = [("relay", 0, offset, at(second)) for offset, second in [(9, 1), (2, 2), (3, 2), (3, 3), (20, 4)]]
     messages = [message("{}", offset=offset) for offset in (2, 3, 8, 9)] + [message("{}", offset=4, partition=1)]

@@ -41,6 +41,12 @@ def test_a_topic_is_read_from_the_start_or_from_an_instant_and_past_lost_offsets
     assert "startingOffsets" not in joined
 
 
+def test_client_settings_in_an_address_reach_the_reader():
+    options = open_log("kafka://a:9092/events?security.protocol=SSL&ssl.truststore.location=/etc/ca").reader_options()
+    assert (options["kafka.bootstrap.servers"], options["subscribe"]) == ("a:9092", "events")
+    assert (options["kafka.security.protocol"], options["kafka.ssl.truststore.location"]) == ("SSL", "/etc/ca")
+
+
 def test_messages_map_to_and_from_kafka_records(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     messages = from_kafka_records(local_frame(spark, [(None, b"{}", "events", 2, 9, at(1))], schema))
