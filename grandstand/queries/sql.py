@@ -99,8 +99,10 @@ def counted(windows: str, as_text: bool = False, above: int = 1) -> str:
 def with_newest(events: str, delivery: str) -> str:
     """Timed events with their ``delivery`` and the ``newest`` event time of all earlier deliveries."""
     return f"""(
-    SELECT *, max(t) OVER (ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
-    FROM (SELECT *, {delivery} AS delivery FROM {events} WHERE t IS NOT NULL))"""
+    WITH timed AS (SELECT *, {delivery} AS delivery FROM {events} WHERE t IS NOT NULL)
+    SELECT * FROM timed JOIN (
+        SELECT delivery, max(max(t)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+        FROM timed GROUP BY delivery) USING (delivery))"""
 
 
 def in_time(events: str, delivery: str) -> str:
