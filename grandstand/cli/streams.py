@@ -45,9 +45,6 @@ from grandstand.streaming.sessions import GAP_SECONDS, SessionTable, start_user_
 
 commands = Commands()
 
-# So many ordinary events fit the 1 MB that a broker takes by default.
-_EVENTS_PER_MESSAGE = 10_000
-
 _STREAM = (
     STATE,
     Option("--drain", {"action": "store_true", "help": "process what is there, then stop"}),
@@ -98,7 +95,7 @@ def _follow_events(spark: SparkSession, args: Args) -> DataFrame:
     TO_EVENT_LOG,
     REJECTS,
     number_option("--flush-ms", FLUSH_MS, "milliseconds of arrivals per envelope"),
-    number_option("--max-events", _EVENTS_PER_MESSAGE, "size beyond which an envelope is split"),
+    number_option("--max-events", None, "cut envelopes into numbered parts of this size (default: never)"),
     *_STREAM,
 )
 def _gateway(spark: SparkSession, args: Args) -> None:

@@ -3,22 +3,17 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandstand.functions.json_text import as_text, is_given, is_json, object_of, object_tokens, opens_with
 from grandstand.functions.messages import event_json
 from grandstand.functions.times import MILLISECOND, shift, truncate
-from grandstand.plans.joins import join_lookup
 from grandstand.plans.once import with_column_once
 from grandstand.schemas import EVENT_COLUMNS, EVENT_FIELDS
-from grandstand.session import cut_lineage
 
 FLUSH_MS = 500
 
-# About 400 MB of ordinary events, well inside the 2 GB that Spark allows one value.
-MAX_ENVELOPE_EVENTS = 5_000_000
-
 # The gateway's two HTTP statuses and three answers.
 OK = 200
 REFUSED = 400
@@ -67,37 +62,24 @@ def rejected_submissions(screened: DataFrame) -> DataFrame:
     return refused.select("seq", "gateway_id", "received_at", "status", F.col("message").alias("reason"), "body")
 
 
-def assign_envelopes(
-    submissions: DataFrame, flush_ms: int = FLUSH_MS, max_events: int = MAX_ENVELOPE_EVENTS
-) -> DataFrame:
-    """Add the ``period_start``, ``period_end`` and ``shard`` of the envelope that each submission goes in.
+def batch_envelopes(screened: DataFrame, flush_ms: int = FLUSH_MS, max_events: int | None = None) -> DataFrame:
+    """One JSON array of accepted events, in arrival order, per gateway and flush period, however many they are.
 
-    A gateway fills one envelope per flush period. Only where it took in more than ``max_events`` is
-    that period shared among as many shards as keep each to about that size.
+    For a broker that limits the size of a message, ``max_events`` asks for each envelope to be cut into consecutive
+    parts of that many events, numbered from 1 in a further column ``part``.
     """
-    if flush_ms < 1 or max_events < 1:
+    if flush_ms < 1 or (max_events is not None and max_events < 1):
         raise ValueError(f"Expected a positive flush period and envelope size, got {flush_ms} and {max_events}")
-    start, flush = truncate("received_at", flush_ms * MILLISECOND), ["gateway_id", "period_start"]
-    timed = submissions.withColumns({"period_start": start, "period_end": shift(start, flush_ms * MILLISECOND)})
-    if submissions.count() <= max_events:
-        return timed.withColumn("shard", F.lit(0))
-    overfull = timed.groupBy(*flush).agg(F.ceil(F.count("*") / max_events).alias("shards")).where(F.col("shards") > 1)
-    shard = F.pmod(F.xxhash64("seq"), F.coalesce("shards", F.lit(1)))
-    return join_lookup(timed, cut_lineage(overfull), flush, "left").withColumn("shard", shard).drop("shards")
-
-
-def batch_envelopes(screened: DataFrame) -> DataFrame:
-    """One JSON array of accepted events, in arrival order, per envelope that ``assign_envelopes`` named."""
-    flushes = (
-        screened.where("accepted")
-        .withColumn("arrival", F.struct("received_at", "seq", accepted_event().alias("event")))
-        .groupBy("gateway_id", "period_start", "period_end", "shard")
-        .agg(F.sort_array(F.collect_list("arrival")).alias("arrivals"))
-    )
+    start, envelope = truncate("received_at", flush_ms * MILLISECOND), ["gateway_id", "period_start", "period_end"]
+    period = {"period_start": start, "period_end": shift(start, flush_ms * MILLISECOND)}
+    events = screened.where("accepted").withColumns(period)
+    if max_events:
+        turn = F.row_number().over(Window.partitionBy(*envelope).orderBy("received_at", "seq"))
+        events, envelope = events.withColumn("part", F.ceil(turn / max_events)), [*envelope, "part"]
+    arrival = F.struct("received_at", "seq", accepted_event().alias("event"))
+    flushes = events.groupBy(*envelope).agg(F.sort_array(F.collect_list(arrival)).alias("arrivals"))
     return flushes.select(
-        "gateway_id",
-        "period_start",
-        "period_end",
+        *envelope,
         F.size("arrivals").cast("bigint").alias("events"),
         F.element_at("arrivals", 1)["seq"].alias("first_seq"),
         F.element_at("arrivals", -1)["seq"].alias("last_seq"),
@@ -105,9 +87,10 @@ def batch_envelopes(screened: DataFrame) -> DataFrame:
     )
 
 
-def envelope_messages(screened: DataFrame) -> DataFrame:
+def envelope_messages(screened: DataFrame, flush_ms: int = FLUSH_MS, max_events: int | None = None) -> DataFrame:
     """The ``batch_envelopes`` as log messages without a key, each sent when its period ends."""
-    return batch_envelopes(screened).withColumnsRenamed({"envelope": "msg_value", "period_end": "appended_at"})
+    envelopes = batch_envelopes(screened, flush_ms, max_events)
+    return envelopes.withColumnsRenamed({"envelope": "msg_value", "period_end": "appended_at"})
 
 
 def single_messages(events: DataFrame, sent_at: Column) -> DataFrame:

@@ -25,10 +25,6 @@ def _screened(spark: SparkSession, sf_dir: str) -> DataFrame:
     return gateway.screen_submissions(read_table(spark, sf_dir, "submissions"))
 
 
-def _enveloped(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return gateway.screen_submissions(gateway.assign_envelopes(read_table(spark, sf_dir, "submissions")))
-
-
 def _fields_sql(shown: str = "true") -> str:
     return ", ".join(
         f"CASE WHEN {shown} THEN coalesce(doc ->> '$.{key}', CAST(doc -> '$.{key}' AS VARCHAR)) END AS {name}"
@@ -80,7 +76,7 @@ SUBMISSION_OUTCOMES_SQL = f"SELECT seq, {_ANSWER_SQL}, {_fields_sql('accepted')}
 
 def batch_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The accepted submissions as one JSON array per gateway and 500 ms, computed in batch."""
-    return gateway.batch_envelopes(_enveloped(spark, sf_dir)).drop("period_end")
+    return gateway.batch_envelopes(_screened(spark, sf_dir)).drop("period_end")
 
 
 BATCH_ENVELOPES_SQL = f"""
@@ -105,7 +101,7 @@ GATEWAY_INGEST_JOB_SQL = BATCH_ENVELOPES_SQL
 def union_producers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gateways' envelopes and the stored reactions, replayed unchecked, as one set of messages."""
     return gateway.union_producers(
-        gateway=gateway.envelope_messages(_enveloped(spark, sf_dir)),
+        gateway=gateway.envelope_messages(_screened(spark, sf_dir)),
         direct=gateway.single_messages(read_table(spark, sf_dir, "reactions"), F.col("received_at")),
     )
 

@@ -1,19 +1,10 @@
 """Stored Parquet tables, read whole or followed as they grow."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from grandstand.folders import Folder
 from grandstand.schemas import TABLES
 
-# The tables that hold JSON text, each with a column whose values are spread evenly.
-_JSON_TABLES = {"submissions": "seq", "event_log": "log_offset", "count_log": "log_offset", "event_files": "file_name"}
-
-# Spark gives a task no less of a file than this. Compressed JSON keeps a core busy with far less.
-_SMALLEST_SPLIT = 4 << 20
-_JSON_BYTES_PER_TASK = 128 << 10
-
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in a folder of tables."""
@@ -27,8 +18,7 @@ def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` in ``folder``, with its declared schema."""
-    path = table_path(folder, name)
-    return _spread_for_parsing(read_as(spark, path, name), path, name)
+    return read_as(spark, table_path(folder, name), name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -38,8 +28,7 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` in ``folder`` as a stream, with its declared schema."""
-    path = table_path(folder, name)
-    return _spread_for_parsing(stream_parquet(spark, path, TABLES[name]), path, name)
+    return stream_parquet(spark, table_path(folder, name), TABLES[name])
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -55,13 +44,3 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int |
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
-
-
-def _spread_for_parsing(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Share out a lone file of JSON that would leave most cores idle. Larger tables are never shuffled."""
-    spark = rows.sparkSession
-    if name not in _JSON_TABLES or not (location := Folder(spark, path)).is_file():
-        return rows
-    size = location.size()
-    tasks = min(spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
-    return rows.repartition(tasks, _JSON_TABLES[name]) if tasks >= 2 * math.ceil(size / _SMALLEST_SPLIT) else rows

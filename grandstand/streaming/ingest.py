@@ -5,14 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grandstand.operators.events import decode_payload, explode_envelopes, with_envelope, with_event_time
-from grandstand.operators.gateway import (
-    FLUSH_MS,
-    MAX_ENVELOPE_EVENTS,
-    assign_envelopes,
-    envelope_messages,
-    rejected_submissions,
-    screen_submissions,
-)
+from grandstand.operators.gateway import FLUSH_MS, envelope_messages, rejected_submissions, screen_submissions
 from grandstand.schemas import LOG_POSITION
 from grandstand.session import cached
 from grandstand.sinks.tables import AppendTable
@@ -26,7 +19,7 @@ def start_gateway(
     rejects: AppendTable,
     run: Run,
     flush_ms: int = FLUSH_MS,
-    max_events: int = MAX_ENVELOPE_EVENTS,
+    max_events: int | None = None,
 ) -> StreamingQuery:
     """Check submissions, append the accepted events to the log in envelopes, and keep the rest.
 
@@ -36,7 +29,7 @@ def start_gateway(
 
     def write(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            event_log.append(envelope_messages(assign_envelopes(batch, flush_ms, max_events)), label)
+            event_log.append(envelope_messages(batch, flush_ms, max_events), label)
             rejects.append(rejected_submissions(batch), label)
 
     screened = screen_submissions(submissions).withColumn("body", F.when(~F.col("accepted"), F.col("body")))

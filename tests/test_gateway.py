@@ -5,13 +5,15 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from grandstand.cli import main
 from grandstand.jobs.answers import answer_submissions
 from grandstand.operators import gateway
 from grandstand.operators.events import timed_log_events
+from grandstand.queries.ingest import gateway_ingest_job
 from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sources.logs import FolderLog
 from grandstand.streaming.ingest import start_archive, start_gateway, start_tap
-from tests.rows import Inbox, bag, event, message, of, submission, table, text_of, values
+from tests.rows import Inbox, bag, event, message, of, submission, table, text_of, values, write_table
 
 
 def test_answers(spark):
@@ -46,8 +48,8 @@ def test_refused_bodies_are_kept_whole_and_a_rerun_doubles_none(spark, tmp_path)
     assert refused == of(("{oops", gateway.INVALID_JSON), (None, gateway.MISSING_FIELDS))
 
 
-def enveloped(spark, rows, **limits):
-    return gateway.screen_submissions(gateway.assign_envelopes(table(spark, "submissions", rows), **limits))
+def screened_rows(spark, rows):
+    return gateway.screen_submissions(table(spark, "submissions", rows))
 
 
 def test_envelopes_keep_arrival_order_and_values_but_no_extra_fields(spark):
@@ -60,7 +62,7 @@ def test_envelopes_keep_arrival_order_and_values_but_no_extra_fields(spark):
         submission(event("d", 0), 0.1, gateway=2, seq=3),
         submission("{", 1.0, seq=4),
     ]
-    envelopes = gateway.batch_envelopes(enveloped(spark, rows))
+    envelopes = gateway.batch_envelopes(screened_rows(spark, rows))
     assert bag(envelopes) == of(
         (1, 0.0, 0.5, 3, 5, 1, text_of([event("b", 0), odd, event("a", 0)])),
         (1, 0.5, 1.0, 1, 2, 2, text_of([event("c", 0)])),
@@ -68,18 +70,27 @@ def test_envelopes_keep_arrival_order_and_values_but_no_extra_fields(spark):
     )
 
 
-def test_only_a_flood_is_split_and_it_loses_no_event(spark):
-    rows = [submission(event("sad", 0, user), gateway=1 if user <= 200 else 2) for user in range(1, 251)]
-    envelopes = values(gateway.batch_envelopes(enveloped(spark, rows, max_events=50)), "gateway_id", "envelope")
-    assert sorted(gateway_id for gateway_id, _ in envelopes) == [1, 1, 1, 1, 2]
-    assert sorted(e["user_id"] for _, text in envelopes for e in json.loads(text)) == list(range(1, 251))
+def test_a_flood_stays_one_ordered_envelope_in_query_and_command_whatever_is_rejected(spark, tmp_path):
+    sent = [event("sad", 0, user) for user in range(1, 12_001)]
+    rows = [submission(body, seq=seq) for seq, body in enumerate(sent + ["{"] * 10_000)]
+    write_table(tmp_path / "submissions.parquet", "submissions", rows[::-1])
+    paths = {"source": "submissions.parquet", "sink": "log", "rejects": "rejects", "state": "state"}
+    main(["gateway", "--drain", *(f"--{name}={tmp_path / path}" for name, path in paths.items())], spark)
+    assert values(FolderLog(f"{tmp_path}/log").read(spark), "msg_value") == [(text_of(sent).encode(),)]
+    assert values(gateway_ingest_job(spark, str(tmp_path))) == [(1, 0, 12_000, 0, 11_999, text_of(sent))]
+
+
+def test_on_request_envelopes_are_cut_into_consecutive_parts(spark):
+    rows = [submission(event("sad", 0, seq) if seq % 2 else "{", seq=seq) for seq in range(10)]
+    parts = gateway.batch_envelopes(screened_rows(spark, rows[::-1]), max_events=2)
+    assert bag(parts, "part", "events", "first_seq", "last_seq") == of((1, 2, 1, 3), (2, 2, 5, 7), (3, 1, 9, 9))
 
 
 def test_no_accepted_body_can_spoil_the_envelope_it_shares(spark):
     hostile = ['{"a":{"b":1,"b":2},"a":3}', "1e999", "9" * 900, "9" * 1100, '"\\ud800"', '"\\u0000"']
     hostile += ["[" * depth + "]" * depth for depth in range(990, 1002)]
     rows = [submission(text_of(event("x", 1)).replace(":1,", f":{value},")) for value in hostile]
-    screened = enveloped(spark, [*rows, submission(event("sad", 1))])
+    screened = screened_rows(spark, [*rows, submission(event("sad", 1))])
     logged = timed_log_events(gateway.envelope_messages(screened), with_user=True)
     assert logged.count() == screened.where("accepted").count() > 1
 

@@ -45,14 +45,6 @@ def test_each_task_sends_on_only_its_own_best_rows(spark, small_tables, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(catalog()[name](spark, small_tables)))
 
 
-@pytest.mark.parametrize("split, spread", [(1 << 30, True), (1 << 6, False)])
-def test_json_is_spread_only_if_the_file_is_too_small_to_split(spark, small_tables, monkeypatch, split, spread):
-    monkeypatch.setattr(stored, "_JSON_BYTES_PER_TASK", 1 << 10)
-    monkeypatch.setattr(stored, "_SMALLEST_SPLIT", split)
-    shuffled = "Exchange" in plan_of(stored.read_table(spark, small_tables, "event_log"))
-    assert shuffled == (spread and spark.sparkContext.defaultParallelism > 1)
-
-
 @pytest.mark.usefixtures("scattered")
 def test_row_numbers_outlive_every_shuffle_file_and_cached_block(spark):
     numbered = number_rows(spark.range(500, numPartitions=4).withColumn("draw", F.rand()), ["draw"], "number")
