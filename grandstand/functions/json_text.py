@@ -3,12 +3,14 @@
 ``from_json`` alone is too forgiving for a gateway or a relay: it ignores text after the first
 value, and cannot tell ``0`` from ``"0"`` or a null from a missing key. The expressions here accept
 exactly one valid JSON value. They hand out fields as *tokens*, the compact JSON text of a value,
-which keeps its type and can be forwarded unchanged. A repeated key has its last value.
+which keeps its type and can be forwarded unchanged. A field's token is cut from the source, so a number
+keeps all its digits and half a surrogate pair its escape. A repeated key has its last value.
 
 Most messages are flat objects without escapes. A regular expression recognises those several times
 faster than the JSON reader, which then sees only the remainder.
 """
 
+import json
 import re
 import secrets
 from collections.abc import Callable, Mapping, Sequence
@@ -22,6 +24,8 @@ _PLAIN_VALUE = f"(?:{'|'.join(_PLAIN_TYPES.values())})"
 _PLAIN_MEMBER = rf"{_PLAIN_STRING}: ?{_PLAIN_VALUE}"
 _PLAIN_OBJECT = rf"\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}"
 _PLAIN_ARRAY = rf"^\[{_PLAIN_OBJECT}(?:, ?{_PLAIN_OBJECT})*+\]\z"
+_LEXEME = r'"(?:[^"\\]++|\\.)*+"|[\w.+-]++|\S'
+_WHOLE_ESCAPE = r"(?i)\\ud[89ab]..\\ud[c-f]..|\\[^u]"
 _ANY_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
 # Like a multipart boundary, a name that no sender can guess and so cannot forge.
@@ -30,7 +34,8 @@ _END = f'{{"{_BOUNDARY}":"."}}'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 # The tokens that count as "not given" in a required field.
-_EMPTY_TOKENS = ("null", "false", "0", "0.0", "-0.0", '""')
+_EMPTY_TOKENS = ("null", "false", '""')
+_ZERO = r"^-?0(?:\.0++)?(?:[eE][+-]?\d++)?\z"
 
 
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -100,7 +105,7 @@ def _layout(values: Mapping[str, str]) -> str:
 
 def object_tokens(text: Column, names: Sequence[str]) -> Column:
     """The tokens of the keys ``names`` as an array, null for a missing key; null if not an object."""
-    return F.coalesce(_tokens_by_layout(text, names), _tokens_by_reader(text, names))
+    return F.coalesce(_tokens_by_layout(text, names), _tokens_by_lexemes(text, names))
 
 
 def _tokens_by_layout(text: Column, names: Sequence[str]) -> Column:
@@ -111,25 +116,42 @@ def _tokens_by_layout(text: Column, names: Sequence[str]) -> Column:
     return F.split(F.nullif(lines, F.lit("\n" * (len(names) - 1))), "\n")
 
 
-def _tokens_by_reader(text: Column, names: Sequence[str]) -> Column:
-    """The tokens of any object, from two readings: one for the values and one for their types."""
-    values = _read_items(text, _struct_type(dict.fromkeys(names, "string")), lone=F.lit(True))
-    # With every null turned into ``true``, only a missing key is read as null.
-    marks = F.from_json(
-        F.replace(_with_marked_strings(text), F.lit("null"), F.lit("true")),
-        _struct_type({_mark_name(name): "string" for name in names}),
-    )
+def _tokens_by_lexemes(text: Column, names: Sequence[str]) -> Column:
+    """The tokens of any object. The JSON reader only says whether it is one, as it would round the numbers."""
+
+    def tokens(lexemes: Column) -> Column:
+        def token(span: Column) -> Column:
+            return F.array_join(F.slice(lexemes, F.get(span, 0) + 1, F.get(span, 1)), "")
+
+        return F.transform(_value_spans(lexemes, names), token)
+
+    is_object = F.get(_read_items(text, _struct_type({}), lone=F.lit(True)), 0).isNotNull()
+    return F.when(is_object, _using(F.transform(F.regexp_extract_all(text, F.lit(_LEXEME), 0), _respelled), tokens))
+
+
+def _respelled(lexeme: Column) -> Column:
+    """A string without needless escapes, unless it holds half a surrogate pair, which only an escape can spell."""
+    has_half = F.regexp_replace(lexeme, _WHOLE_ESCAPE, "").rlike(r"(?i)\\ud[89a-f]")
+    return F.when(lexeme.contains("\\") & ~has_half, F.to_json(F.parse_json(lexeme))).otherwise(lexeme)
+
 
-    def tokens(read: Column) -> Column:
-        pairs = [(read["values"][name], read["marks"][_mark_name(name)]) for name in names]
-        found = [F.when(mark.isNotNull(), _token(value, mark)) for value, mark in pairs]
-        return F.when(read["values"].isNotNull(), F.array(*found))
+def _value_spans(lexemes: Column, names: Sequence[str]) -> Column:
+    """For each of an object's keys ``names``, the index and number of the lexemes of its last value, or null."""
+    keys = F.lit([json.dumps(name, ensure_ascii=False) for name in names])
 
-    return _using(F.struct(F.get(values, 0).alias("values"), marks.alias("marks")), tokens)
+    def walked(depth: Column, key_at: Column, spans: Column) -> Column:
+        return F.struct(depth.alias("depth"), key_at.alias("key_at"), spans.alias("spans"))
 
+    def step(walk: Column, at: Column) -> Column:
+        lexeme, depth, key_at = F.get(lexemes, at), walk["depth"], walk["key_at"]
+        span = F.array(key_at + 2, at - key_at - 2)
+        noted = F.zip_with(keys, walk["spans"], lambda key, old: F.when(key == lexemes[key_at], span).otherwise(old))
+        deeper = F.when(lexeme.isin("{", "["), 1).when(lexeme.isin("}", "]"), -1).otherwise(0)
+        after_member = F.when((depth == 1) & lexeme.isin(",", "}"), walked(depth, at + 1, noted))
+        return after_member.otherwise(walked(depth + deeper, key_at, walk["spans"]))
 
-def _mark_name(name: str) -> str:
-    return "s" + name.replace("null", "true")
+    start = walked(F.lit(0), F.lit(1), F.array().cast("array<array<int>>"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(lexemes) - 1), start, step)["spans"]
 
 
 def array_tokens(text: Column) -> Column:
@@ -209,7 +231,7 @@ def as_integer(token: Column) -> Column:
 
 def is_given(token: Column) -> Column:
     """Whether a field is present and not null, false, zero or the empty string. Never null."""
-    return token.isNotNull() & ~token.isin(*_EMPTY_TOKENS)
+    return token.isNotNull() & ~token.isin(*_EMPTY_TOKENS) & (token.startswith('"') | ~token.rlike(_ZERO))
 
 
 def object_of(tokens: Column, names: Sequence[str]) -> Column:

@@ -2,6 +2,7 @@
 
 import json
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,11 @@ from pyspark.sql import functions as F
 from grandstand.analytics.gateways import EXPECTED_TYPES
 from grandstand.functions import json_text
 from grandstand.functions.messages import parse_envelope, readable_text
+from grandstand.operators.gateway import accepted_event, screen_submissions
+from grandstand.operators.published import forwarded_messages, screen_counts
 from grandstand.schemas import EVENT_FIELDS
 from grandstand.session import local_frame
+from tests.rows import message, submission, table, text_of, total, values
 
 INVALID = object()
 PLAIN = '{"user_id":7,"emoji_type":"sad","timestamp":"t"}'
@@ -80,6 +84,16 @@ def test_object_tokens_keep_type_value_and_presence(evaluate):
             assert same(token, value[name]) if name in value else token is None, text
 
 
+def test_values_that_no_double_or_utf8_can_hold_pass_gateway_and_relay_unchanged(spark):
+    rare = ["1e400", "12345678901234567890.5", "1e-400", '"\\ud83d"', '"\\\\ud83d\\ude00"', '[-1E+999,{"\\udc00":0.10}]']
+    events = [PLAIN.replace('"sad"', f" {value} ") for value in rare]
+    counts = [text_of(total(0, "sad", 2)).replace('"sad"', value) for value in rare]
+    accepted = screen_submissions(table(spark, "submissions", map(submission, events))).select(accepted_event())
+    relayed = forwarded_messages(screen_counts(table(spark, "count_log", map(message, counts)))).select("msg_value")
+    for sent, (passed,) in zip(events + counts, values(accepted) + values(relayed), strict=True):
+        assert json.loads(passed, parse_float=Decimal) == json.loads(sent, parse_float=Decimal)
+
+
 def test_array_tokens_keep_every_element(evaluate):
     for text, value, tokens in evaluate(json_text.array_tokens):
         assert (tokens is not None) == isinstance(value, list), text
