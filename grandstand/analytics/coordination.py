@@ -8,7 +8,8 @@ of members, so users are never simply paired through their marks. Four exact red
 1. A mark that only one user holds cannot be shared. Users left with too few others drop out.
 2. Users with the same need and the same shareable marks are *twins*, and one stands for all.
 3. Marks are hashed into c classes. Linked users have c + 1 common marks among the rarest of each,
-   so two of those fall in one class. Only users who share such a *signature* are compared.
+   so two of those fall in one class. Only users who share such a *signature*, with enough marks
+   left after it, are compared.
 4. Users who share a signature with very many others are a *crowd*, such as scripts that replay one
    list and each add a little noise. The marks that very many of them hold are its *core*. Links that
    rest on the core alone are found by starting over with only the core, where the scripts are twins.
@@ -29,6 +30,9 @@ from grandstand.session import cut_lineage
 
 CROWD = 64
 
+# A user with up to this many marks is compared as one array. The marks of any other stay rows.
+ARRAY_MARKS = 2_000
+
 # One class for about this many marks of required overlap, which keeps a user's classes short.
 _OVERLAP_PER_CLASS = 8
 
@@ -114,7 +118,10 @@ def _classes(overlap: Column) -> Column:
 
 
 def _signatures(ranked: DataFrame) -> DataFrame:
-    """Hashes of the pairs of a user's rarest marks that fall in one class. Linked users share one."""
+    """Hashes of the pairs of a user's rarest marks that fall in one class. Linked users share one.
+
+    ``size`` becomes the overlap that is still possible if this is the first signature that two users share.
+    """
     # A partner requires an overlap between this user's own need and all that this user can share.
     choices = F.array_distinct(F.array(_classes(F.col("needed")), _classes(F.col("size"))))
     classes = F.col("classes")
@@ -124,11 +131,13 @@ def _signatures(ranked: DataFrame) -> DataFrame:
     )
     code = F.xxhash64("mark")
     grouped = rarest.groupBy("user_id", "needed", "size", "classes", F.pmod(code, classes).alias("class")).agg(
-        F.sort_array(F.collect_list(code)).alias("codes")
+        F.sort_array(F.collect_list(F.struct("rarer", code.alias("code")))).alias("codes")
     )
     firsts = grouped.select("*", F.posexplode("codes").alias("at", "first"))
     pairs = firsts.withColumn("second", F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))))
-    return pairs.select(F.xxhash64("classes", "first", "second").alias("signature"), "user_id", "needed", "size")
+    possible = F.col("size") - F.greatest(F.col("second.rarer") - classes, F.lit(0))
+    signature = F.xxhash64("classes", "first.code", "second.code")
+    return pairs.select(signature.alias("signature"), "user_id", "needed", possible.alias("size"))
 
 
 def _side(rows: DataFrame, side: str, key: str, *columns: str) -> DataFrame:
@@ -147,12 +156,23 @@ def _candidates(signatures: DataFrame, salted: bool = False) -> DataFrame:
 
 def _confirmed(candidates: DataFrame, marks: DataFrame) -> DataFrame:
     """Ties in both directions for the candidates who are linked, but not by core marks alone."""
-    marks_a, marks_b = (_side(marks, side, "mark", "weight", "is_core") for side in "ab")
-    overlaps = (
-        candidates.join(marks_a, "a")
-        .join(marks_b, ["b", "mark"])
-        .groupBy("a", "b", "weight_a", "weight_b", "needed")
-        .agg(F.count("*").alias("shared"), F.count_if(F.col("is_core_a") & F.col("is_core_b")).alias("in_core"))
+    fits = F.col("size") <= ARRAY_MARKS
+    mark = F.hex("mark")
+    arrays = marks.groupBy("user_id", "weight").agg(
+        F.collect_list(F.when(fits & F.col("is_core"), mark)).alias("core"),
+        F.collect_list(F.when(fits, mark)).alias("marks"),
     )
+    pairs = candidates
+    for side in "ab":
+        pairs = join_back(pairs, _side(arrays, side, "user_id", "weight", "core", "marks").drop("user_id"), [side])
+    shared, in_core = (F.size(F.array_intersect(f"{name}_a", f"{name}_b")) for name in ("marks", "core"))
+    as_arrays = (F.size("marks_a") > 0) & (F.size("marks_b") > 0)
+    pair = ("a", "b", "weight_a", "weight_b", "needed")
+    compared = cut_lineage(pairs.select(*pair, F.when(as_arrays, shared).alias("shared"), in_core.alias("in_core")))
+    overlaps = compared.dropna()
+    if not (large := compared.where(F.isnull("shared"))).isEmpty():
+        marks_a, marks_b = (_side(marks, side, "mark", "is_core") for side in "ab")
+        common = large.join(marks_a, "a").join(marks_b, ["b", "mark"]).groupBy(*pair)
+        overlaps = overlaps.union(common.agg(F.count("*"), F.count_if(F.col("is_core_a") & F.col("is_core_b"))))
     links = overlaps.where((F.col("shared") >= F.col("needed")) & (F.col("in_core") < F.col("needed")))
     return links.select(F.stack(F.lit(2), "a", "b", "weight_b", "b", "a", "weight_a").alias("a", "b", "gained"))

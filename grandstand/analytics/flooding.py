@@ -1,21 +1,14 @@
 """Finding the users who send far more than their share."""
 
 import math
-from collections.abc import Iterator
 from fractions import Fraction
-from itertools import batched
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.functions.times import MINUTE, SECOND, period_number, period_start
+from grandstand.functions.times import MINUTE, SECOND, truncate
 from grandstand.operators.users import by_instant, per_user, with_sender
-from grandstand.plans.joins import join_back
 from grandstand.plans.scans import trailing_sum, with_trailing_sum
-from grandstand.session import ship_with_tasks
-
-_BATCHES_PER_STEP = 32
 
 
 def peak_rates(reactions: DataFrame, seconds: int = 10) -> DataFrame:
@@ -40,37 +33,17 @@ def _peaks(rates: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_users(frames: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    """One task's Misra-Gries summary: at most ``counters`` users per period, with lower bounds on their rows."""
-    summary = None
-    for step in batched(frames, _BATCHES_PER_STEP):
-        fresh = pd.concat(step).value_counts(["period", "user_id"], sort=False)
-        counts = fresh if summary is None else pd.concat([summary, fresh]).groupby(["period", "user_id"]).sum()
-        beyond = counts.groupby("period").rank(method="first", ascending=False) > counters
-        counts -= counts.where(beyond, 0).groupby("period").transform("max")
-        summary = counts[counts > 0]
-    if summary is not None:
-        yield summary.reset_index(name="reactions")
-
-
 def heavy_users(reactions: DataFrame, share: Fraction = Fraction(1, 500), period_minutes: int = 10) -> DataFrame:
     """The users with at least ``share`` of a period's reactions, and none with under half of that.
 
-    Each task keeps a fixed number of counters per period rather than one per user. Such summaries
-    add up (Agarwal et al., "Mergeable Summaries", 2012), and the sum falls short of the true count
-    by less than a quarter of ``share``.
+    Spark's frequent-items sketch keeps a fixed number of counters per period rather than one per user, and the
+    tasks' sketches are merged. An estimate is off by less than a quarter of ``share``.
     """
-    ship_with_tasks(__name__)
-    length, counters = period_minutes * MINUTE, math.ceil(4 / share)
-    sent = with_sender(reactions).select(period_number("received_at", length).alias("period"), "user_id")
-    summaries = sent.mapInPandas(
-        lambda frames: _frequent_users(frames, counters), "period bigint, user_id bigint, reactions bigint"
-    )
-    estimates = summaries.groupBy("period", "user_id").agg(F.sum("reactions").alias("reactions"))
-    totals = sent.groupBy("period").agg(F.count("*").alias("period_reactions"))
-    is_heavy = F.col("reactions") * (2 * share.denominator) >= F.col("period_reactions") * share.numerator
-    return (
-        join_back(estimates, totals, ["period"])
-        .where(is_heavy)
-        .select(period_start(F.col("period"), length).alias("period_start"), "user_id", "reactions", "period_reactions")
+    length = period_minutes * MINUTE
+    busiest = F.expr(f"approx_top_k(user_id, {math.ceil(2 / share)}, {math.ceil(16 / share)})")
+    periods = with_sender(reactions).groupBy(truncate("received_at", length).alias("period_start"))
+    estimates = periods.agg(F.count("*").alias("period_reactions"), busiest.alias("busiest")).select(
+        "period_start", F.inline("busiest").alias("user_id", "reactions"), "period_reactions"
     )
+    bar = share * 3 / 4
+    return estimates.where(F.col("reactions") * bar.denominator >= F.col("period_reactions") * bar.numerator)

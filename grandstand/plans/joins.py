@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.times import SECOND, floor_div, period_number
+from grandstand.session import shuffle_width
 
 BROADCAST_ROWS = 200_000
 INLINE_ROWS = 1_000
-SALTS = 32
+FEWEST_SALTS = 32
 
 # Cell lengths for matching instants with intervals: from a second to three days, then all of time.
 _CELL_GROWTH = 8
@@ -18,11 +19,15 @@ _END_OF_TIME = (1 << 62) - 1
 
 
 def join_salted(large: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join that spreads each key of ``large`` over ``SALTS`` tasks, by copying ``small``."""
+    """Inner or left join that spreads each key of ``large`` over many tasks, by copying ``small`` as often.
+
+    Without keys, all shuffle partitions are used. With keys, each gets an eighth of them.
+    """
+    salts = max(FEWEST_SALTS, shuffle_width(large.sparkSession) // (8 if keys else 1))
     # Exact copies of a row hash alike, so the input partition is part of the salt. A retried task
     # reads the same rows and so salts them the same way.
-    salted = large.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *large.columns), F.lit(SALTS)))
-    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = large.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *large.columns), F.lit(salts)))
+    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -59,7 +59,8 @@ def groups_by_comparing_everyone(marks: dict[int, set]) -> Counter:
 
 
 @pytest.mark.parametrize("seed, crowd", [(1, CROWD), (2, CROWD), (1, 1), (2, 3), (3, 8)])
-def test_replaying_groups_equal_those_found_by_comparing_everyone(spark, seed, crowd):
+def test_replaying_groups_equal_those_found_by_comparing_everyone(spark, monkeypatch, seed, crowd):
+    monkeypatch.setattr("grandstand.analytics.coordination.ARRAY_MARKS", 10**seed)
     draw, fresh = random.Random(seed), iter(range(10, 10**6))
 
     def new(size: int) -> list[int]:
@@ -91,6 +92,13 @@ def test_replaying_groups_equal_those_found_by_comparing_everyone(spark, seed, c
     assert bag(found) == groups_by_comparing_everyone(marks)
 
 
+def test_a_crowd_whose_members_each_hold_another_part_of_its_core(spark):
+    draw = random.Random(4)
+    marks = {user: set(draw.sample(range(40), draw.randint(6, 16))) for user in range(300)}
+    rows = [(0, user, "sad", str(mark), at(0)) for user in marks for mark in marks[user]]
+    assert bag(coordinated_groups(table(spark, "reactions", rows), crowd=8)) == groups_by_comparing_everyone(marks)
+
+
 def test_a_group_with_over_a_billion_links_is_found_without_listing_them(spark):
     scripts, step = 50_000, F.col("id") % 9
     noise_of_two = 100 + F.floor(F.col("id") / 18)
@@ -102,12 +110,11 @@ def test_a_group_with_over_a_billion_links_is_found_without_listing_them(spark):
     assert bag(coordinated_groups(reactions).drop("user_id")) == {(0, scripts, scripts - 1): scripts}
 
 
-def test_heavy_users_are_found_when_the_counters_overflow(spark, settings):
-    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+def test_heavy_users_are_found_when_the_counters_overflow(spark):
     draw = random.Random(9)
     users = [1] * 1000 + [2] * 300 + [3] * 149 + list(range(10, 1561))
     draw.shuffle(users)
     rows = [reaction(user, "sad", 1) for user in users] + [reaction(7, "sad", 600), reaction(None, "sad", 600)]
     found = values(flooding.heavy_users(table(spark, "reactions", rows).coalesce(3), share=Fraction(1, 10)))
     assert {(start, user, size) for start, user, _, size in found} == {(0, 1, 3000), (0, 2, 3000), (600, 7, 1)}
-    assert all(0 <= users.count(user) - estimate < 75 for start, user, estimate, _ in found if start == 0)
+    assert all(0 <= estimate - users.count(user) < 75 for start, user, estimate, _ in found if start == 0)
