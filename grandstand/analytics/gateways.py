@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.json_text import key_types
-from grandstand.functions.times import MILLISECOND, MINUTE, SECOND, period_number, truncate
+from grandstand.functions.times import MILLISECOND, MINUTE, SECOND, millis_between, period_number, truncate
 from grandstand.operators.events import flushed_events, well_formed_events
 from grandstand.operators.gateway import FLUSH_MS, screen_submissions
-from grandstand.schemas import EVENT_COLUMNS
+from grandstand.plans.hot_keys import scan_keys
+from grandstand.plans.scans import min_after
+from grandstand.schemas import EVENT_COLUMNS, LOG_POSITION
+from grandstand.session import cut_lineage
 
 # The JSON type that each event field is meant to have.
 EXPECTED_TYPES = {"user_id": "number", "emoji_type": "string", "timestamp": "string"}
@@ -63,3 +66,24 @@ def loss_audit(submissions: DataFrame, event_log: DataFrame) -> DataFrame:
     submitted, logged = F.col("submitted"), F.col("logged")
     verdict = F.when(logged < submitted, "lost").when(submitted == 0, "unknown").otherwise("doubled")
     return counted.where(submitted != logged).withColumn("verdict", verdict)
+
+
+def first_latency(submissions: DataFrame, event_log: DataFrame) -> DataFrame:
+    """For each well-formed submission, its earliest copy in the log at or after its arrival, and how long that took.
+
+    An event's submissions and copies are put in one time order, in which each submission looks for the next copy.
+    They are never paired, so an event that is resent a million times costs no more than a million others.
+    """
+    place = [*LOG_POSITION, "position"]
+    sides = well_formed_events(submissions, "body", ["seq", "received_at"]).unionByName(
+        flushed_events(event_log), allowMissingColumns=True
+    )
+    sightings = sides.select(
+        F.to_json(F.struct(*EVENT_COLUMNS)).alias("event"),
+        F.coalesce("received_at", "appended_at").alias("at"),
+        F.when(F.isnull("seq"), F.struct("appended_at", *place)).alias("copy"),
+        "seq",
+    )
+    matched = scan_keys(cut_lineage(sightings), "event", ["at", "copy", "seq"], first=min_after("copy"))
+    latency = millis_between("at", "first.appended_at").alias("latency_ms")
+    return matched.where(F.isnotnull("seq")).select("seq", *[f"first.{name}" for name in place], latency)

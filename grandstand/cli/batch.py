@@ -5,11 +5,14 @@ import time
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from grandstand.analytics.logs import consumer_group_lag
 from grandstand.cli.options import (
     CLUSTERS,
+    COMMITS,
     CONNECTIONS,
     COUNT_LOG,
     FRAMES,
+    GROUP,
     OUTPUT,
     REACTIONS,
     REJECTS,
@@ -21,6 +24,7 @@ from grandstand.cli.options import (
     Args,
     Commands,
     Option,
+    commits_of,
     number_option,
     path_option,
     windows_of,
@@ -29,9 +33,11 @@ from grandstand.functions.times import TIME_FORMATS, parse_instant
 from grandstand.jobs.answers import answer_submissions
 from grandstand.jobs.backfill import FILE_TIME_FORMATS, backfill_files, load_window_counts
 from grandstand.jobs.broadcast import broadcast_frames
+from grandstand.jobs.compaction import compact_count_log
 from grandstand.jobs.end_to_end import run_end_to_end
-from grandstand.jobs.profiles import load_profiles, tally_table
-from grandstand.jobs.relay_resume import RELAY_GROUP, resume_relay
+from grandstand.jobs.profiles import load_profiles, profile_table, tally_table
+from grandstand.jobs.purge import ReactionStore
+from grandstand.jobs.relay_resume import resume_relay
 from grandstand.models.behaviour import classify_users, score_users
 from grandstand.models.forecast import forecast_volume
 from grandstand.models.moment_kinds import classify_moments
@@ -47,9 +53,12 @@ from grandstand.sources.logs import open_log
 from grandstand.sources.synthetic import LoadProfile, generate_events
 from grandstand.sources.tables import read_as, stream_parquet
 from grandstand.streaming import counting
+from grandstand.streaming.consumers import Commits
 
 commands = Commands()
 
+_COMMITTED = path_option("--commits", "the table of committed offsets")
+_LABELS = path_option("--labels", "moderators' verdicts on users")
 _UNTIL = Option(
     "--until",
     {"required": True, "type": parse_instant, "metavar": "TIME", "help": "train before this time, and test from it"},
@@ -63,19 +72,41 @@ def _answers(spark: SparkSession, args: Args) -> None:
     answer_submissions(read_as(spark, args.source, "submissions"), *tables)
 
 
-@commands.add(
-    "resume-relay",
-    COUNT_LOG,
-    path_option("--commits", "the table of committed offsets"),
-    Option("--group", {"default": RELAY_GROUP, "help": "the relay's consumer group"}),
-    TO_RELAYED_LOG,
-    REJECTS,
-    STATE,
-)
+@commands.add("resume-relay", COUNT_LOG, GROUP, *COMMITS, TO_RELAYED_LOG, REJECTS, STATE)
 def _resume_relay(spark: SparkSession, args: Args) -> None:
     """Forward what the relay's group has not committed yet."""
-    messages, commits = open_log(args.source).read(spark), read_as(spark, args.commits, "offset_commits")
-    resume_relay(messages, commits, open_log(args.sink), AppendTable(args.rejects), args.state, args.group).show()
+    logs, report = (open_log(args.source), open_log(args.sink)), SnapshotTable(f"{args.state}/report")
+    resume_relay(spark, *logs, AppendTable(args.rejects), commits_of(spark, args), report, args.group).show()
+
+
+@commands.add("lag", COUNT_LOG, _COMMITTED)
+def _lag(spark: SparkSession, args: Args) -> None:
+    """Show how many messages of the count log each consumer group has yet to read."""
+    lag = consumer_group_lag(open_log(args.source).backlog(spark, None), Commits(args.commits).read(spark))
+    totals = lag.groupBy("group_name").agg(F.sum("unread").alias("unread"), F.min("oldest_unread_at").alias("since"))
+    totals.orderBy(F.desc("unread"), "group_name").show()
+
+
+@commands.add("compact", COUNT_LOG, _COMMITTED, OUTPUT)
+def _compact(spark: SparkSession, args: Args) -> None:
+    """Write a copy of the count log without the superseded messages that every group has read."""
+    outputs = SnapshotTable(f"{args.output}/log"), SnapshotTable(f"{args.output}/summary")
+    compact_count_log(open_log(args.source).backlog(spark, None), Commits(args.commits).read(spark), *outputs)
+
+
+@commands.add(
+    "purge",
+    Option("--source", {"metavar": "PATH", "help": "reactions to fill a new store with"}),
+    _LABELS,
+    path_option("--name", "a name for this purge; it counts only once", "NAME"),
+    OUTPUT,
+)
+def _purge(spark: SparkSession, args: Args) -> None:
+    """Remove the users marked as scripts from a store of reactions, and correct its counts."""
+    store = ReactionStore.under(args.output)
+    if args.source:
+        store.fill(read_as(spark, args.source, "reactions"))
+    store.purge(read_as(spark, args.labels, "user_labels"), args.name).groupBy("status").count().show()
 
 
 @commands.add("broadcast", FRAMES, CONNECTIONS, OUTPUT, REJECTS)
@@ -111,7 +142,7 @@ def _load(spark: SparkSession, args: Args) -> None:
     """Merge a load of reactions into the stored window counts and user profiles."""
     reactions, folder = read_as(spark, args.source, "reactions"), args.output
     load_window_counts(reactions, args.name, counting.window_count_table(f"{folder}/window_counts"))
-    load_profiles(reactions, args.name, tally_table(f"{folder}/tallies"), SnapshotTable(f"{folder}/profiles"))
+    load_profiles(reactions, args.name, tally_table(f"{folder}/tallies"), profile_table(f"{folder}/profiles"))
 
 
 @commands.add("end-to-end", SUBMISSIONS, CLUSTERS, CONNECTIONS, OUTPUT, *WINDOWS)
@@ -139,7 +170,7 @@ def _load_test(spark: SparkSession, args: Args) -> None:
     open_log(args.sink).append(single_messages(events, F.current_timestamp()), f"load-test-{now_ms}")
 
 
-@commands.add("train-scripts", REACTIONS, path_option("--labels", "moderators' verdicts on users"), OUTPUT)
+@commands.add("train-scripts", REACTIONS, _LABELS, OUTPUT)
 def _train_scripts(spark: SparkSession, args: Args) -> None:
     """Learn which users are scripts, and store the model, its scores and its held-out quality."""
     classify_users(read_as(spark, args.source, "reactions"), read_as(spark, args.labels, "user_labels"), args.output)

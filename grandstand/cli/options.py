@@ -7,6 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from grandstand.operators.counts import Windows
+from grandstand.sources.tables import read_as
+from grandstand.streaming.consumers import Commits
+from grandstand.streaming.relay import RELAY_GROUP
 
 Args = argparse.Namespace
 Action = Callable[[SparkSession, Args], None]
@@ -55,6 +58,11 @@ CLUSTERS = path_option("--clusters", "the table of delivery clusters")
 CONNECTIONS = path_option("--connections", "the socket servers' log")
 TO_EVENT_LOG = path_option("--sink", "the event log", "LOG")
 TO_RELAYED_LOG = path_option("--sink", "the log to forward to", "LOG")
+GROUP = Option("--group", {"default": RELAY_GROUP, "help": f"the relay's consumer group (default: {RELAY_GROUP})"})
+COMMITS = (
+    Option("--commits", {"metavar": "PATH", "help": "offset commits to read and add to (default: in --state)"}),
+    Option("--imported", {"metavar": "PATH", "help": "a further table of offset commits, which is only read"}),
+)
 
 WINDOW_SHAPE = (
     number_option("--window", Windows.size, "window length in seconds"),
@@ -67,3 +75,9 @@ WINDOWS = (*WINDOW_SHAPE, number_option("--threshold", Windows.threshold, "only
 def windows_of(args: Args) -> Windows:
     """The windows that the options in ``WINDOWS`` or ``WINDOW_SHAPE`` describe."""
     return Windows(args.window, args.slide, args.lateness, getattr(args, "threshold", Windows.threshold))
+
+
+def commits_of(spark: SparkSession, args: Args) -> Commits:
+    """The table of commits that the options in ``COMMITS`` describe."""
+    imported = read_as(spark, args.imported, "offset_commits") if args.imported else None
+    return Commits(args.commits or f"{args.state}/commits", imported)

@@ -1,15 +1,15 @@
 """The commands that run a streaming job."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.cli.options import (
     CLUSTERS,
+    COMMITS,
     CONNECTIONS,
     COUNT_LOG,
     FRAMES,
+    GROUP,
     OUTPUT,
     REACTIONS,
     REJECTS,
@@ -22,6 +22,7 @@ from grandstand.cli.options import (
     Args,
     Commands,
     Option,
+    commits_of,
     number_option,
     path_option,
     windows_of,
@@ -31,7 +32,7 @@ from grandstand.operators.gateway import FLUSH_MS, single_messages
 from grandstand.schemas import TABLES
 from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sinks.writers import ExportFolder
-from grandstand.sources.logs import open_log
+from grandstand.sources.logs import EARLIEST, LATEST, Log, follow, open_log
 from grandstand.sources.synthetic import EVENTS_PER_SECOND, stream_events
 from grandstand.sources.tables import read_as, stream_parquet
 from grandstand.streaming import console, counting, ingest, serving
@@ -39,8 +40,8 @@ from grandstand.streaming.alerts import start_surge_alerts
 from grandstand.streaming.broadcast import start_broadcast
 from grandstand.streaming.latency import HORIZON_SECONDS, start_ingest_latency
 from grandstand.streaming.processor import Outputs, run_processor
-from grandstand.streaming.relay import Feeds, run_publishers, start_relay
-from grandstand.streaming.runner import Run, await_all, first_started, start_batches
+from grandstand.streaming.relay import Feeds, publisher, relay, run_consumer_groups
+from grandstand.streaming.runner import Run, await_all, start_batches
 from grandstand.streaming.sessions import GAP_SECONDS, SessionTable, start_user_sessions
 
 commands = Commands()
@@ -54,7 +55,7 @@ _STREAM = (
 )
 _START = Option(
     "--start",
-    {"choices": ("earliest", "latest"), "help": "where a new job joins (default: latest, or earliest with --drain)"},
+    {"choices": (EARLIEST, LATEST), "help": "where a new job joins (default: latest, or earliest with --drain)"},
 )
 _EVENT_LOG = (path_option("--source", "the event log", "LOG"), _START)
 _LOGGED_EVENTS = (
@@ -62,6 +63,10 @@ _LOGGED_EVENTS = (
     number_option("--max-ahead", None, "skip events stamped more than this many seconds after they were logged"),
 )
 _TO_COUNT_LOG = path_option("--sink", "the count log", "LOG")
+_CLUSTERS = (
+    CLUSTERS,
+    Option("--cluster-ids", {"type": int, "nargs": "+", "metavar": "ID", "help": "clusters to serve (default: all)"}),
+)
 _GAP = number_option("--gap", GAP_SECONDS, "seconds of silence that end a session")
 
 
@@ -73,16 +78,18 @@ def _follow(spark: SparkSession, args: Args, table: str) -> DataFrame:
     return stream_parquet(spark, args.source, TABLES[table], args.per_trigger)
 
 
-def _follow_counts(spark: SparkSession, args: Args) -> DataFrame:
-    """The count log from its earliest message."""
-    return open_log(args.source, args.per_trigger).stream(spark)
+def _source(args: Args) -> Log:
+    return open_log(args.source, args.per_trigger)
 
 
 def _follow_log(spark: SparkSession, args: Args) -> DataFrame:
-    """A log from where ``--start`` says."""
-    start = args.start or ("earliest" if args.drain else "latest")
-    since = first_started(spark, _run(args)) if start == "latest" else None
-    return open_log(args.source, args.per_trigger).stream(spark, since)
+    """A log from where the job stopped, or for a new job from where ``--start`` says."""
+    return follow(spark, _source(args), args.state, args.start or (EARLIEST if args.drain else LATEST))
+
+
+def _clusters(spark: SparkSession, args: Args) -> DataFrame:
+    clusters = read_as(spark, args.clusters, "delivery_clusters")
+    return clusters.where(F.col("cluster_id").isin(*args.cluster_ids)) if args.cluster_ids else clusters
 
 
 def _follow_events(spark: SparkSession, args: Args) -> DataFrame:
@@ -221,26 +228,27 @@ def _latency(spark: SparkSession, args: Args) -> None:
     await_all(start_ingest_latency(*streams, AppendTable(args.output), _run(args), args.horizon))
 
 
-@commands.add("relay", COUNT_LOG, TO_RELAYED_LOG, REJECTS, *_STREAM)
+@commands.add("relay", COUNT_LOG, TO_RELAYED_LOG, REJECTS, GROUP, *COMMITS, *_STREAM)
 def _relay(spark: SparkSession, args: Args) -> None:
-    """Forward count messages one for one, from the earliest."""
-    await_all(start_relay(_follow_counts(spark, args), open_log(args.sink), AppendTable(args.rejects), _run(args)))
+    """Forward count messages one for one, from the group's commits or else from the earliest."""
+    sinks = open_log(args.sink), AppendTable(args.rejects)
+    await_all(relay(spark, _source(args), *sinks, commits_of(spark, args), args.group).start(_run(args)))
 
 
-@commands.add(
-    "publish",
-    COUNT_LOG,
-    CLUSTERS,
-    ("--cluster-ids", {"type": int, "nargs": "+", "metavar": "ID", "help": "clusters to serve (default: all)"}),
-    OUTPUT,
-    REJECTS,
-    *_STREAM,
-)
+@commands.add("publish", COUNT_LOG, *_CLUSTERS, OUTPUT, REJECTS, *COMMITS, *_STREAM)
 def _publish(spark: SparkSession, args: Args) -> None:
-    """Give each cluster its own feed of the count log."""
-    clusters = read_as(spark, args.clusters, "delivery_clusters")
+    """Give each cluster its own feed of the count log, from its commits or else from when it joined."""
     sinks = Feeds(args.output), AppendTable(args.rejects)
-    run_publishers(_follow_counts(spark, args), clusters, *sinks, _run(args), args.cluster_ids)
+    await_all(publisher(_source(args), _clusters(spark, args), *sinks, commits_of(spark, args)).start(_run(args)))
+
+
+@commands.add("groups", COUNT_LOG, TO_RELAYED_LOG, GROUP, *_CLUSTERS, OUTPUT, REJECTS, *COMMITS, *_STREAM)
+def _groups(spark: SparkSession, args: Args) -> None:
+    """Run the relay and all clusters from their commits. A cluster without any joins at the log's end."""
+    source, commits, clusters = _source(args), commits_of(spark, args), _clusters(spark, args).select("cluster_id")
+    forwarder = relay(spark, source, open_log(args.sink), AppendTable(f"{args.rejects}/relay"), commits, args.group)
+    broadcaster = publisher(source, clusters, Feeds(args.output), AppendTable(f"{args.rejects}/feeds"), commits)
+    run_consumer_groups(forwarder, broadcaster, _run(args))
 
 
 @commands.add("subscribe", COUNT_LOG, _START, *_STREAM)
@@ -253,7 +261,7 @@ def _subscribe(spark: SparkSession, args: Args) -> None:
 def _serve_counts(spark: SparkSession, args: Args) -> None:
     """Keep a table of the current count per window and type."""
     tables = serving.current_count_table(args.output), AppendTable(args.rejects)
-    await_all(serving.start_count_upserts(_follow_counts(spark, args), *tables, _run(args)))
+    await_all(serving.start_count_upserts(_source(args).stream(spark), *tables, _run(args)))
 
 
 @commands.add("subscribers", path_option("--source", "the socket servers' log"), OUTPUT, *_STREAM)
@@ -266,7 +274,7 @@ def _subscribers(spark: SparkSession, args: Args) -> None:
 @commands.add("deliver", FRAMES, CONNECTIONS, OUTPUT, REJECTS, *_STREAM)
 def _deliver(spark: SparkSession, args: Args) -> None:
     """Append which connection gets each frame, as frames arrive."""
-    connection_log = partial(read_as, path=args.connections, table="connection_log")
+    connection_log = stream_parquet(spark, args.connections, TABLES["connection_log"])
     tables = AppendTable(args.output), AppendTable(args.rejects)
     await_all(start_broadcast(_follow(spark, args, "socket_frames"), connection_log, *tables, _run(args)))
 

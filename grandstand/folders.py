@@ -31,8 +31,26 @@ class Folder:
         return self._files.isFile(self._location)
 
     def size(self) -> int:
-        """The length of a file in bytes."""
-        return self._files.getFileStatus(self._location).getLen()
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def holds_no_rows(self) -> bool:
+        """Whether Spark wrote no rows here. It then leaves at most one Parquet file, with only the schema."""
+        names = self.names()
+        if len(names) != 1 or not names[0].endswith(".parquet"):
+            return not names
+        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._files.getConf(), (self / names[0])._location).getBlocks().isEmpty()
+
+    def skipped_files(self, hidden: bool = False) -> Iterator[str]:
+        """The URIs of the files here or below that Spark's readers pass over, as empty or as ``hidden`` by name."""
+        for entry in self._files.listStatus(self._location):
+            path = entry.getPath()
+            is_hidden = hidden or path.getName().startswith(("_", "."))
+            if entry.isDirectory():
+                yield from (self / path.getName()).skipped_files(is_hidden)
+            elif is_hidden or not entry.getLen():
+                yield path.toUri().toString()
 
     def create(self) -> "Folder":
         """Make the folder and its parents, unless they are there."""
@@ -55,7 +73,7 @@ class Folder:
     def publishing(self, name: str) -> Iterator["OwnFolder"]:
         """Lend a new hidden folder, and show it as ``name`` only if the block succeeds.
 
-        It appears through one rename, so readers see all of it or nothing.
+        It appears through one rename, so readers see all of it or nothing. The block may discard it instead.
         """
         staged = OwnFolder(self)
         try:
@@ -63,7 +81,8 @@ class Folder:
         except Exception:
             staged.discard()
             raise
-        staged.move_to(self / name)
+        if not staged.discarded:
+            staged.move_to(self / name)
 
 
 class OwnFolder(Folder):
@@ -71,8 +90,10 @@ class OwnFolder(Folder):
 
     def __init__(self, parent: Folder):
         super().__init__(parent._spark, f"{parent.path}/_staging-{uuid.uuid4().hex}", parent._files)
+        self.discarded = False
         self.create()
 
     def discard(self) -> None:
         """Remove the folder with all that is in it."""
         self._files.delete(self._location, True)
+        self.discarded = True

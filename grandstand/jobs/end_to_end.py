@@ -13,9 +13,10 @@ from grandstand.operators.published import typed_counts
 from grandstand.session import cut_lineage
 from grandstand.sinks.tables import AppendTable
 from grandstand.sources.logs import FolderLog
+from grandstand.streaming.consumers import Commits
 from grandstand.streaming.counting import start_count_updates
 from grandstand.streaming.ingest import start_gateway
-from grandstand.streaming.relay import Feeds, run_publishers
+from grandstand.streaming.relay import Feeds, publisher
 from grandstand.streaming.runner import Run
 
 
@@ -38,7 +39,8 @@ def run_end_to_end(
     start_gateway(submissions, event_log, AppendTable(f"{folder}/rejected_submissions"), run).awaitTermination()
     events = timed_log_events(event_log.stream(spark))
     start_count_updates(events, count_log, run, windows, sent_at=F.col("window_end")).awaitTermination()
-    run_publishers(count_log.stream(spark), clusters, feeds, AppendTable(f"{folder}/rejected_counts"), run)
+    rejected_counts, commits = AppendTable(f"{folder}/rejected_counts"), Commits(f"{folder}/commits")
+    publisher(count_log, clusters, feeds, rejected_counts, commits).start(run).awaitTermination()
 
     delivered = typed_counts(feeds.read(spark).withColumnRenamed("payload", "msg_value"))
     counts = delivered.groupBy(

@@ -4,9 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.operators.users import type_tallies
-from grandstand.sinks.tables import KeyedTable, SnapshotTable
-
-USER_BUCKETS = 8
+from grandstand.sinks.tables import KeyedTable
 
 
 def _totals() -> tuple[Column, ...]:
@@ -18,7 +16,6 @@ def tally_table(path: str) -> KeyedTable:
     return KeyedTable(
         path,
         "user_id bigint, emoji_type string, reactions bigint, first_at timestamp, last_at timestamp",
-        bucket=F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)),
         combine=lambda tallies: tallies.groupBy("user_id", "emoji_type").agg(*_totals()),
     )
 
@@ -31,11 +28,24 @@ def user_profiles(tallies: DataFrame) -> DataFrame:
     )
 
 
-def load_profiles(reactions: DataFrame, load: str, tallies: KeyedTable, profiles: SnapshotTable) -> DataFrame:
-    """Merge one load of reactions into a ``tally_table`` and refresh the profiles from it.
+def profile_table(path: str) -> KeyedTable:
+    """Stored ``user_profiles``. Reactions only add up, so the profile with the most is a user's newest."""
+
+    def newest(profiles: DataFrame) -> DataFrame:
+        return profiles.groupBy("user_id").agg(F.max_by(F.struct("*"), "reactions").alias("row")).select("row.*")
+
+    schema = "user_id bigint, reactions bigint, first_at timestamp, last_at timestamp, types bigint, favourite string"
+    return KeyedTable(path, schema, newest)
+
+
+def load_profiles(reactions: DataFrame, load: str, tallies: KeyedTable, profiles: KeyedTable) -> DataFrame:
+    """Merge one load of reactions into a ``tally_table``, and its users' new profiles into a ``profile_table``.
 
     A ``load`` name counts only once. Loads must not share arrivals, which holds if they are cut by
     ``received_at``.
     """
+    spark = reactions.sparkSession
     tallies.merge(type_tallies(reactions), load)
-    return profiles.replace(user_profiles(tallies.read(reactions.sparkSession)), load)
+    touched = tallies.read(spark).join(reactions.select("user_id").distinct(), "user_id", "left_semi")
+    profiles.merge(user_profiles(touched), load)
+    return profiles.read(spark)

@@ -1,53 +1,41 @@
 """Catching a stopped relay up from the offsets that its consumer group last committed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grandstand.folders import Folder
-from grandstand.operators.offsets import is_unread, latest_positions
-from grandstand.operators.published import screen_counts
-from grandstand.plans.joins import join_lookup
-from grandstand.session import cached
 from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sources.logs import Log
-from grandstand.streaming.relay import relay_batch
-
-RELAY_GROUP = "emoji_group"
+from grandstand.streaming.consumers import Commits
+from grandstand.streaming.relay import RELAY_GROUP, relay_batch, relay_through
 
 
 def resume_relay(
-    messages: DataFrame, commits: DataFrame, target: Log, rejects: AppendTable, state: str, group: str = RELAY_GROUP
+    spark: SparkSession,
+    source: Log,
+    target: Log,
+    rejects: AppendTable,
+    commits: Commits,
+    report: SnapshotTable,
+    group: str = RELAY_GROUP,
 ) -> DataFrame:
-    """Forward the backlog of the count log, then store the new positions in ``state``.
-
-    The first run starts from the group's ``commits``, and later runs from the stored positions.
-    The range to forward is written down beforehand. A run that stops halfway is therefore repeated
-    over the very same range, even if the log has grown, and forwards nothing twice.
+    """Forward the group's backlog in one batch, then commit the new positions. A live relay can go on from them.
 
-    Returns, per partition, where the run started and ended and what it forwarded and rejected.
+    A run that stops halfway is repeated over the very same range, even if the log has grown, and forwards nothing
+    twice. ``report`` gets, per partition, where the run started and ended and what it forwarded and rejected.
     """
-    spark = messages.sparkSession
-    plans, positions = SnapshotTable(f"{state}/plans"), SnapshotTable(f"{state}/positions")
-    label = f"resume-{group}-{len(Folder(spark, positions.path).names()) + 1}"
-    if positions.exists(spark):
-        starts = positions.read(spark)
-    else:
-        starts = latest_positions(commits.where(F.col("group_name") == group))
 
-    ends = messages.groupBy("log_partition").agg(F.max("log_offset").alias("last_offset"))
-    plan = plans.replace(ends.join(starts.select("log_partition", "next_offset"), "log_partition", "full"), label)
-    planned = join_lookup(messages, plan, ["log_partition"])
-    with cached(screen_counts(planned.where(is_unread() & (F.col("log_offset") <= F.col("last_offset"))))) as backlog:
+    def write(backlog: DataFrame, label: str) -> None:
         relay_batch(backlog, target, rejects, label)
         done = backlog.groupBy("log_partition").agg(
-            F.count_if("complete").alias("forwarded"), F.count_if(~F.col("complete")).alias("rejected")
-        )
-        reached = plan.join(done, "log_partition", "left").select(
-            "log_partition",
-            F.col("next_offset").alias("resumed_from"),
-            F.coalesce("forwarded", F.lit(0)).alias("forwarded"),
-            F.coalesce("rejected", F.lit(0)).alias("rejected"),
-            F.greatest("next_offset", F.col("last_offset") + 1).alias("next_offset"),
-            F.isnotnull("last_offset").alias("in_log"),
+            F.count_if("complete").alias("forwarded"),
+            F.count_if(~F.col("complete")).alias("rejected"),
+            (F.max("log_offset") + 1).alias("next_offset"),
         )
-        return positions.replace(reached, label).where("in_log").drop("in_log")
+        starts = consumer.positions().select("log_partition", F.col("next_offset").alias("resumed_from"))
+        partitions = source.ends(spark).select("log_partition").join(starts, "log_partition", "left")
+        reached = partitions.join(done, "log_partition", "left").fillna(0, ["forwarded", "rejected"])
+        report.replace(reached.withColumn("next_offset", F.coalesce("next_offset", "resumed_from")), label)
+
+    consumer = relay_through(spark, source, write, commits, group)
+    consumer.catch_up()
+    return report.read(spark)

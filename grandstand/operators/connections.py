@@ -20,16 +20,23 @@ def _time_of(kind: str) -> Column:
     return F.when(F.col("kind") == kind, F.col("logged_at"))
 
 
-def membership(connection_log: DataFrame) -> DataFrame:
-    """One row per connection: its user, ``connected_at``, ``closed_at`` and ``last_error_at``."""
+def membership(connection_log: DataFrame, *extra: Column) -> DataFrame:
+    """One row per connection: its user, ``connected_at``, ``closed_at``, ``last_error_at`` and ``extra`` aggregates."""
     return connection_log.groupBy(*CONNECTION).agg(
         F.min("user_id").alias("user_id"),
         F.min(_time_of("connect")).alias("connected_at"),
         F.min(_time_of("close")).alias("closed_at"),
         F.max(_time_of("error")).alias("last_error_at"),
+        *extra,
     )
 
 
+def merged_membership(parts: DataFrame) -> DataFrame:
+    """The ``membership`` of a whole log, from that of its parts."""
+    earliest = [F.min(name).alias(name) for name in ("user_id", "connected_at", "closed_at")]
+    return parts.groupBy(*CONNECTION).agg(*earliest, F.max("last_error_at").alias("last_error_at"))
+
+
 def open_intervals(connection_log: DataFrame) -> DataFrame:
     """The connections that were open for at least an instant."""
     closed = F.col("closed_at")

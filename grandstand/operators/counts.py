@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.messages import count_json, count_key
-from grandstand.functions.times import format_window_bound
+from grandstand.functions.times import DAY, SECOND, format_window_bound, shift
 from grandstand.schemas import LISTED_TYPES
 
 WINDOW_KEY = ("window_start", "window_end", "emoji_type")
 
+# Spark's lateness limit starts at 1970, so streams that have one run this far ahead: 2,000 years, from year 0 past it.
+STREAM_LEAD = 730_485 * DAY
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -26,14 +29,19 @@ class Windows:
         if not 0 < self.slide <= self.size or self.lateness < 0:
             raise ValueError(f"Expected 0 < slide <= size and lateness >= 0, got {self}")
 
+    @property
+    def lead(self) -> int:
+        """The ``STREAM_LEAD`` in whole slides, which leaves every event in the same windows."""
+        return STREAM_LEAD + -STREAM_LEAD % (self.slide * SECOND)
+
     def of(self, instant: str = "event_time") -> Column:
         """The epoch-aligned windows ``[start, end)`` that hold ``instant``, one row for each."""
         return F.window(instant, f"{self.size} seconds", f"{self.slide} seconds")
 
 
-def window_bounds() -> list[Column]:
-    """The struct column ``window`` as ``window_start`` and ``window_end``."""
-    return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+def window_bounds(lead: int = 0) -> list[Column]:
+    """The struct column ``window`` as ``window_start`` and ``window_end``, set back by a stream's ``lead``."""
+    return [shift(f"window.{bound}", -lead).alias(f"window_{bound}") for bound in ("start", "end")]
 
 
 def assign_windows(events: DataFrame, windows: Windows = Windows()) -> DataFrame:
@@ -42,8 +50,18 @@ def assign_windows(events: DataFrame, windows: Windows = Windows()) -> DataFrame
 
 
 def limit_lateness(events: DataFrame, windows: Windows = Windows()) -> DataFrame:
-    """Let a stream close and forget windows that end too far behind its newest event."""
-    return events.withWatermark("event_time", f"{windows.lateness} seconds")
+    """Let a stream close and forget windows that end too far behind its newest event.
+
+    Event times move ahead by ``windows.lead``, so that none is late from the outset. Set the bounds back by it.
+    """
+    ahead = events.withColumn("event_time", shift("event_time", windows.lead))
+    return ahead.withWatermark("event_time", f"{windows.lateness} seconds")
+
+
+def timely_counts(events: DataFrame, windows: Windows = Windows()) -> DataFrame:
+    """The ``reported_counts`` of a stream, without the events that come after their window has closed."""
+    counts = limit_lateness(events, windows).groupBy(windows.of(), "emoji_type").count()
+    return above_threshold(counts.select(*window_bounds(windows.lead), "emoji_type", "count"), windows)
 
 
 def count_windows(events: DataFrame, windows: Windows = Windows(), by: Sequence[str] = ("emoji_type",)) -> DataFrame:

@@ -18,9 +18,14 @@ from grandstand.schemas import LOG_POSITION
 from grandstand.session import cut_lineage
 
 
+def with_validity(rows: DataFrame, payload: str = "msg_value") -> DataFrame:
+    """Add whether the column ``payload`` is ``valid``: exactly one JSON value, in UTF-8."""
+    return with_column_once(rows, "valid", is_json(utf8_text(payload)))
+
+
 def split_valid_json(rows: DataFrame, payload: str = "msg_value") -> tuple[DataFrame, DataFrame]:
     """The rows whose ``payload`` is one JSON value, which subscribers can read, and all the others."""
-    judged = with_column_once(rows, "valid", is_json(utf8_text(payload)))
+    judged = with_validity(rows, payload)
     return judged.where("valid").drop("valid"), judged.where(~F.col("valid")).drop("valid")
 
 
@@ -67,12 +72,16 @@ def traffic_by_instant(messages: DataFrame) -> DataFrame:
 
 
 def delivery_accounts(messages: DataFrame, clusters: DataFrame, connection_log: DataFrame) -> DataFrame:
-    """The messages and bytes that each connection received, and when the first and last came.
+    """The messages and bytes that each connection received, and when the first and last came."""
+    return traffic_within(messages, clusters, membership(connection_log).where(F.col("connected_at").isNotNull()))
+
+
+def traffic_within(messages: DataFrame, clusters: DataFrame, connections: DataFrame) -> DataFrame:
+    """What each of ``connections`` was sent by its cluster from ``connected_at`` until ``closed_at``.
 
     Messages are never paired with connections. The log's running totals are looked up at the two
     ends of each connection and subtracted, so the work grows with their sum, not their product.
     """
-    connections = membership(connection_log).where(F.col("connected_at").isNotNull())
     joined = join_lookup(connections, clusters.select("cluster_id", "joined_at"), ["cluster_id"], "left")
     never = F.lit("9999-12-31T23:59:59.999999Z").cast("timestamp")
     since = F.greatest("connected_at", F.coalesce("joined_at", never))

@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 from grandstand.plans.joins import join_lookup, replicate
 
+POSITIONS = "log_partition bigint, next_offset bigint"
+
+# The positions in up to this many partitions are written into the scan's filter.
+FILTERED_PARTITIONS = 200
+
 
 def latest_positions(commits: DataFrame) -> DataFrame:
     """The ``next_offset`` last committed per group and partition.
@@ -26,7 +31,39 @@ def is_unread() -> Column:
     return F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset"))
 
 
+def end_offsets(messages: DataFrame, *keys: str) -> DataFrame:
+    """The ``next_offset`` after the last of ``messages``, per partition and any further ``keys``."""
+    return messages.groupBy(*keys, "log_partition").agg((F.max("log_offset") + 1).alias("next_offset"))
+
+
+def slowest_positions(positions: DataFrame, groups: int) -> DataFrame:
+    """The lowest ``next_offset`` in each partition where all of so many ``groups`` have a position."""
+    lowest = positions.groupBy("log_partition").agg(F.min("next_offset").alias("next_offset"), F.count("*").alias("n"))
+    return lowest.where(F.col("n") == groups).drop("n")
+
+
+def from_offsets(messages: DataFrame, starts: DataFrame | None) -> DataFrame:
+    """The messages from each partition's ``next_offset`` in ``starts`` on, and all those of other partitions.
+
+    The bounds reach the scan, which skips whole files and row groups by them. Too many for that are joined in.
+    """
+    if starts is None:
+        return messages
+    bounds = starts.select("log_partition", "next_offset")
+    if len(listed := bounds.take(FILTERED_PARTITIONS + 1)) > FILTERED_PARTITIONS:
+        return join_lookup(messages, bounds, ["log_partition"], "left").where(is_unread()).select(*messages.columns)
+    terms = [f"(log_partition <> {partition} OR log_offset >= {offset})" for partition, offset in listed]
+    return messages.where(" AND ".join(terms)) if terms else messages
+
+
 def unread_messages(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """The messages that each group would read next, with its ``group_name``."""
-    positions = group_positions(commits, messages.select("log_partition").distinct())
-    return join_lookup(messages, positions, ["log_partition"]).where(is_unread()).drop("next_offset")
+    groups, positions = commits.select("group_name").distinct(), latest_positions(commits)
+    wanted = replicate(from_offsets(messages, slowest_positions(positions, groups.count())), groups)
+    return unread_by_group(wanted, positions)
+
+
+def unread_by_group(copies: DataFrame, positions: DataFrame) -> DataFrame:
+    """Of messages copied for each ``group_name``, those that the group has not passed yet."""
+    placed = join_lookup(copies, positions, ["group_name", "log_partition"], "left")
+    return placed.where(is_unread()).drop("next_offset")

@@ -41,12 +41,13 @@ def forwarded_messages(screened: DataFrame) -> DataFrame:
     )
 
 
-def rejected_messages(screened: DataFrame) -> DataFrame:
-    """The messages that cannot be relayed, whole and with the reason."""
+def rejected_messages(screened: DataFrame, *keep: str) -> DataFrame:
+    """The messages that cannot be relayed, whole and with the reason, after any columns to ``keep``."""
     is_object = F.col("fields").isNotNull()
     reason = F.when(is_object, "missing_keys").when(is_json(utf8_text("msg_value")), "not_object")
     missing = F.concat_ws(",", *[F.when(token(name).isNull(), name) for name in COUNT_FIELDS])
     return screened.where(~F.col("complete")).select(
+        *keep,
         *LOG_POSITION,
         reason.otherwise("invalid_json").alias("reason"),
         F.when(is_object, missing).alias("missing_keys"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from grandstand.analytics import cooldown, coordination, crowd, flooding, highlights, moments, reach, viewers
-from grandstand.jobs.profiles import load_profiles, tally_table
+from grandstand.jobs.profiles import load_profiles, profile_table, tally_table
 from grandstand.queries import sql
 from grandstand.queries.playback import loads
 from grandstand.schemas import LISTED_TYPES
@@ -191,7 +191,7 @@ def highlight_reel(spark: SparkSession, sf_dir: str) -> DataFrame:
 def user_profile_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's totals and favourite type, built from the first half and merged with the second."""
     folder = scratch_folder(spark, "profiles")
-    tallies, profiles = tally_table(f"{folder}/tallies"), SnapshotTable(f"{folder}/profiles")
+    tallies, profiles = tally_table(f"{folder}/tallies"), profile_table(f"{folder}/profiles")
     for load, reactions in loads(spark, sf_dir, "reactions").items():
         load_profiles(reactions, load, tallies, profiles)
     return profiles.read(spark)

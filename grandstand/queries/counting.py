@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grandstand.functions.messages import count_json
 from grandstand.jobs.backfill import backfill_files, load_window_counts
+from grandstand.jobs.purge import ReactionStore
 from grandstand.operators import counts
 from grandstand.operators.events import accepted_activity, timed_events, timed_log_events
 from grandstand.queries import sql
@@ -122,3 +123,18 @@ def window_counts_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 WINDOW_COUNTS_BACKFILL_SQL = FILTER_MIN_COUNT_SQL
+
+
+def script_purge_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the reactions and their counts, remove the users marked as scripts, and list how each count fared."""
+    store = ReactionStore.under(scratch_folder(spark, "reaction-store"))
+    store.fill(read_table(spark, sf_dir, "reactions"))
+    return store.purge(read_table(spark, sf_dir, "user_labels"), "known-scripts")
+
+
+SCRIPT_PURGE_JOB_SQL = f"""
+    SELECT make_timestamp(ws) AS window_start, make_timestamp(we) AS window_end, emoji_type, count(*) AS count_before,
+           count(*) FILTER (automated IS DISTINCT FROM 1) AS count_after,
+           CASE WHEN count_after < 2 THEN 'withdrawn' WHEN count_after = count_before THEN 'unchanged'
+                ELSE 'lowered' END AS status
+    FROM {_REACTION_WINDOWS} LEFT JOIN user_labels USING (user_id) GROUP BY ws, we, emoji_type HAVING count(*) > 1"""

@@ -1,7 +1,5 @@
 """From the count log to the clusters and their subscribers."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +8,14 @@ from grandstand.jobs.end_to_end import run_end_to_end
 from grandstand.operators import delivery
 from grandstand.operators.connections import open_intervals
 from grandstand.queries import sql
-from grandstand.queries.playback import draining
+from grandstand.queries.playback import draining, recorded_log
 from grandstand.schemas import LOG_POSITION
 from grandstand.session import scratch_folder
 from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sources.tables import read_table, read_tables, stream_table
 from grandstand.streaming.broadcast import start_broadcast
-from grandstand.streaming.relay import Feeds, run_publishers
+from grandstand.streaming.consumers import Commits
+from grandstand.streaming.relay import Feeds, publisher
 
 _SENT = f"(SELECT * FROM {sql.COUNT_LOG} JOIN delivery_clusters ON appended_at >= joined_at WHERE doc IS NOT NULL)"
 _LINE = "'Emoji: ' || coalesce(doc ->> '$.emoji_type', CAST(doc -> '$.emoji_type' AS VARCHAR), 'undefined')"
@@ -33,11 +32,12 @@ FANOUT_CLUSTERS_SQL = """
 
 
 def cluster_publisher_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run a publisher for every cluster on the count log, and read all their feeds back."""
+    """Publish the count log to every cluster from one read, and read all their feeds back."""
     folder = scratch_folder(spark, "publishers")
     feeds, rejects = Feeds(f"{folder}/feeds"), AppendTable(f"{folder}/rejects")
     clusters = read_table(spark, sf_dir, "delivery_clusters")
-    run_publishers(stream_table(spark, sf_dir, "count_log"), clusters, feeds, rejects, draining(folder))
+    consumer = publisher(recorded_log(sf_dir, "count_log"), clusters, feeds, rejects, Commits(f"{folder}/commits"))
+    consumer.start(draining(folder)).awaitTermination()
     return feeds.read(spark)
 
 
@@ -102,8 +102,7 @@ def stream_socket_broadcast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Follow the frames as a stream, and append who gets each, by the connections known at that trigger."""
     folder = scratch_folder(spark, "live-broadcast")
     delivered, rejects = AppendTable(f"{folder}/deliveries"), AppendTable(f"{folder}/rejects")
-    frames = stream_table(spark, sf_dir, "socket_frames")
-    connection_log = partial(read_table, folder=sf_dir, name="connection_log")
+    frames, connection_log = (stream_table(spark, sf_dir, name) for name in ("socket_frames", "connection_log"))
     start_broadcast(frames, connection_log, delivered, rejects, draining(folder)).awaitTermination()
     return delivered.read(spark)
 

@@ -77,6 +77,20 @@ STREAM_INGEST_LATENCY_SQL = f"""
     WHERE epoch_us(appended_at) - epoch_us(received_at) BETWEEN 0 AND {sql.MINUTE}"""
 
 
+def first_ingest_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long each submitted event took to first reach the event log, however late that was."""
+    return gateways.first_latency(*read_tables(spark, sf_dir, "submissions", "event_log"))
+
+
+FIRST_INGEST_LATENCY_SQL = f"""
+    SELECT seq, log_partition, log_offset, position,
+           (epoch_us(appended_at) - epoch_us(received_at)) // 1000 AS latency_ms
+    FROM {sql.SUBMITTED_EVENTS} AS sent LEFT JOIN {sql.FLUSHED_EVENTS} AS found
+      ON sent.user_id = found.user_id AND sent.emoji_type = found.emoji_type
+     AND sent.client_time = found.client_time AND appended_at >= received_at
+    QUALIFY row_number() OVER (PARTITION BY seq ORDER BY appended_at, log_partition, log_offset, position) = 1"""
+
+
 def event_log_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of the event log is unreadable or yields incomplete events, per partition and minute."""
     return logs.event_log_quality(read_table(spark, sf_dir, "event_log"))

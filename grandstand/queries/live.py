@@ -8,12 +8,12 @@ from grandstand.operators.counts import above_threshold, with_text_bounds
 from grandstand.operators.events import decode_payload, timed_events, timed_log_events
 from grandstand.operators.published import current_counts, typed_counts
 from grandstand.queries import sql
-from grandstand.queries.playback import QUARTERS, deliveries, draining
+from grandstand.queries.playback import QUARTERS, deliveries, draining, growing_log
 from grandstand.schemas import COUNT_FIELDS
 from grandstand.session import scratch_folder
 from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sinks.writers import ExportFolder
-from grandstand.sources.logs import FolderLog
+from grandstand.sources.logs import LATEST, FolderLog
 from grandstand.sources.tables import stream_table
 from grandstand.streaming import counting, serving
 from grandstand.streaming.alerts import start_surge_alerts
@@ -66,6 +66,22 @@ def live_counts_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
 LIVE_COUNTS_RESTART_SQL = sql.counted(sql.in_time(sql.LOGGED_EVENTS, sql.half_of("appended_at")), as_text=True)
 
 
+def latest_offset_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Join the event log when it is half written: its history never counts, and all that follows does."""
+    folder = scratch_folder(spark, "joined-counts")
+    count_log = FolderLog(f"{folder}/count_log")
+    middle = (F.min("log_offset").cast("decimal(20,0)") + F.max("log_offset")) / 2
+    for event_log in growing_log(spark, sf_dir, "event_log", folder, middle):
+        counting.start_live_counts(spark, event_log, count_log, draining(folder), start=LATEST).awaitTermination()
+    return current_counts(count_log.read(spark))
+
+
+_LATER_HALF = f"""(
+    SELECT * FROM {sql.EVENT_LOG} WINDOW own AS (PARTITION BY log_partition)
+    QUALIFY log_offset - min(log_offset) OVER own > max(log_offset) OVER own - log_offset)"""
+LATEST_OFFSET_COUNTS_JOB_SQL = sql.counted(sql.windowed(sql.events_in(_LATER_HALF)), as_text=True)
+
+
 def sink_count_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keyed JSON messages that the counting job publishes for a stream of the stored reactions."""
     folder = scratch_folder(spark, "count-updates")

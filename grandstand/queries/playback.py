@@ -3,11 +3,13 @@
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.functions.times import parse_instant
-from grandstand.sources.tables import read_table
+from grandstand.plans.joins import join_lookup
+from grandstand.sources.logs import FolderLog, Log
+from grandstand.sources.tables import read_table, table_path
 from grandstand.streaming.replay import replay
 from grandstand.streaming.runner import Run
 
@@ -42,7 +44,22 @@ def deliveries(
 ) -> Iterator[DataFrame]:
     """A stream of ``table`` after each of its deliveries has arrived."""
     cuts = [half_time(spark) + timedelta(minutes=minutes) for minutes in breaks]
-    return replay(read_table(spark, sf_dir, table), _ARRIVAL[table], cuts, f"{folder}/inbox")
+    delivery = sum(((F.col(_ARRIVAL[table]) >= F.lit(cut)).cast("int") for cut in cuts), F.lit(1))
+    return replay(read_table(spark, sf_dir, table).withColumn("delivery", delivery), len(cuts) + 1, f"{folder}/inbox")
+
+
+def growing_log(spark: SparkSession, sf_dir: str, table: str, folder: str, last_early: Column) -> Iterator[Log]:
+    """The log ``table`` twice: up to the offset that the aggregate ``last_early`` gives each partition, then whole."""
+    messages, log = read_table(spark, sf_dir, table), FolderLog(f"{folder}/inbox")
+    cuts = messages.groupBy("log_partition").agg(last_early.alias("last_early"))
+    delivery = F.when(F.col("log_offset") <= F.col("last_early"), 1).otherwise(2).alias("delivery")
+    for _ in replay(join_lookup(messages, cuts, ["log_partition"]).select(*messages.columns, delivery), 2, log.path):
+        yield log
+
+
+def recorded_log(sf_dir: str, table: str) -> Log:
+    """The whole log ``table``, to be read."""
+    return FolderLog(table_path(sf_dir, table))
 
 
 def loads(spark: SparkSession, sf_dir: str, table: str) -> dict[str, DataFrame]:

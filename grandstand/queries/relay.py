@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grandstand.jobs.compaction import compact_count_log
 from grandstand.jobs.relay_resume import resume_relay
 from grandstand.operators import published
 from grandstand.operators.delivery import feed_entries
 from grandstand.operators.events import decode_payload
-from grandstand.operators.offsets import unread_messages
+from grandstand.operators.offsets import latest_positions, unread_messages
+from grandstand.plans.joins import join_lookup
 from grandstand.queries import sql
-from grandstand.queries.playback import deliveries, draining
+from grandstand.queries.playback import deliveries, draining, growing_log, half_time, recorded_log
 from grandstand.schemas import COUNT_FIELDS, LOG_POSITION
 from grandstand.session import scratch_folder
-from grandstand.sinks.tables import AppendTable
+from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sources.logs import FolderLog
-from grandstand.sources.tables import read_table, read_tables, stream_table
-from grandstand.streaming.relay import start_relay
+from grandstand.sources.tables import read_table, read_tables
+from grandstand.streaming.consumers import Commits
+from grandstand.streaming.relay import RELAY_GROUP, Feeds, publisher, relay, run_consumer_groups
 from grandstand.streaming.serving import current_count_table, start_count_upserts
 
 _FORWARDED_JSON = """CAST(json_object('window_start', doc -> '$.window_start', 'window_end', doc -> '$.window_end',
@@ -25,7 +28,8 @@ _FORWARDED_JSON = """CAST(json_object('window_start', doc -> '$.window_start', '
 def _relayed(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "relay")
     target, rejects = FolderLog(f"{folder}/target"), AppendTable(f"{folder}/rejects")
-    start_relay(stream_table(spark, sf_dir, "count_log"), target, rejects, draining(folder)).awaitTermination()
+    forwarder = relay(spark, recorded_log(sf_dir, "count_log"), target, rejects, Commits(f"{folder}/commits"))
+    forwarder.start(draining(folder)).awaitTermination()
     return target.read(spark)
 
 
@@ -106,11 +110,12 @@ def relay_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Restart the stopped relay from its committed offsets, and report its backlog per partition."""
     folder = scratch_folder(spark, "resumed-relay")
     return resume_relay(
-        read_table(spark, sf_dir, "count_log"),
-        read_table(spark, sf_dir, "offset_commits"),
+        spark,
+        recorded_log(sf_dir, "count_log"),
         FolderLog(f"{folder}/target"),
         AppendTable(f"{folder}/rejects"),
-        f"{folder}/state",
+        Commits(f"{folder}/commits", imported=read_table(spark, sf_dir, "offset_commits")),
+        SnapshotTable(f"{folder}/report"),
     )
 
 
@@ -125,6 +130,73 @@ RELAY_RESUME_SQL = f"""
     GROUP BY log_partition, resumed_from"""
 
 
+def consumer_groups_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the relay and all clusters from their commits, before and after half time, and list what each group read."""
+    folder, cut = scratch_folder(spark, "consumer-groups"), F.lit(half_time(spark))
+    earlier, clusters = read_tables(spark, sf_dir, "offset_commits", "delivery_clusters")
+    commits = Commits(f"{folder}/commits", imported=earlier.where(F.col("committed_at") < cut))
+    target, feeds = FolderLog(f"{folder}/target"), Feeds(f"{folder}/feeds")
+    relay_rejects, feed_rejects = (AppendTable(f"{folder}/{name}-rejects") for name in ("relay", "feed"))
+
+    def stored_so_far() -> DataFrame:
+        place = ["group_name", *LOG_POSITION]
+        relayed = target.read(spark).select(F.lit(RELAY_GROUP), "source_partition", "source_offset").toDF(*place)
+        sent = relayed.union(feeds.read(spark).select(F.col("cluster_id").cast("string"), *LOG_POSITION))
+        refused = relay_rejects.read(spark).select(place).union(feed_rejects.read(spark).select(place))
+        return sent.withColumn("forwarded", F.lit(True)).union(refused.withColumn("forwarded", F.lit(False)))
+
+    runs = []
+    last_early = F.max(F.when(F.col("appended_at") < cut, F.col("log_offset")))
+    for log in growing_log(spark, sf_dir, "count_log", folder, last_early):
+        broadcaster = publisher(log, clusters.select("cluster_id"), feeds, feed_rejects, commits)
+        run_consumer_groups(relay(spark, log, target, relay_rejects, commits), broadcaster, draining(folder))
+        runs.append((stored_so_far(), latest_positions(commits.read(spark)).withColumn("run", F.lit(len(runs) + 1))))
+    (first, first_positions), (both, last_positions) = runs
+    read = first.withColumn("run", F.lit(1)).union(both.exceptAll(first).withColumn("run", F.lit(2)))
+    committed = join_lookup(read, first_positions.union(last_positions), ["group_name", "log_partition", "run"], "left")
+    return committed.select("group_name", *LOG_POSITION, "run", "forwarded", "next_offset")
+
+
+CONSUMER_GROUPS_JOB_SQL = f"""
+    WITH starts AS (
+        SELECT group_name, log_partition, first(next_offset ORDER BY committed_at DESC, next_offset DESC) AS start
+        FROM offset_commits WHERE epoch_us(committed_at) < {sql.HALF_TIME} GROUP BY ALL
+    ), offered AS (
+        SELECT log_partition, log_offset, complete, doc IS NOT NULL AS valid,
+               CASE WHEN log_offset <= max(log_offset) FILTER (epoch_us(appended_at) < {sql.HALF_TIME})
+                                       OVER (PARTITION BY log_partition) THEN 1 ELSE 2 END AS run
+        FROM {sql.COUNT_MESSAGES}
+    ), readers AS (
+        SELECT 'emoji_group' AS group_name UNION ALL SELECT CAST(cluster_id AS VARCHAR) FROM delivery_clusters
+    )
+    SELECT group_name, log_partition, log_offset, run,
+           CASE WHEN group_name = 'emoji_group' THEN complete ELSE valid END AS forwarded,
+           max(log_offset) OVER (PARTITION BY group_name, log_partition, run) + 1 AS next_offset
+    FROM (FROM offered, readers) LEFT JOIN starts USING (group_name, log_partition)
+    WHERE coalesce(log_offset >= start, group_name = 'emoji_group' OR run = 2)"""
+
+
+def count_log_compaction_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shrink the count log to each window's highest total and the messages that some group has yet to read."""
+    folder = scratch_folder(spark, "compaction")
+    outputs = SnapshotTable(f"{folder}/log"), SnapshotTable(f"{folder}/summary")
+    kept = compact_count_log(*read_tables(spark, sf_dir, "count_log", "offset_commits"), *outputs)
+    return kept.select(*LOG_POSITION, "appended_at", "count", "reason")
+
+
+COUNT_LOG_COMPACTION_JOB_SQL = f"""
+    WITH usable AS (
+        SELECT log_partition, log_offset, count, row_number() OVER (
+            PARTITION BY window_start, window_end, emoji_type
+            ORDER BY count DESC, appended_at, log_partition, log_offset) = 1 AS is_keeper
+        FROM {sql.USABLE_COUNTS}
+    ), unread AS (SELECT DISTINCT log_partition, log_offset, true AS is_unread FROM ({SCAN_COUNT_LOG_SQL}))
+    SELECT log_partition, log_offset, make_timestamp(epoch_us(appended_at)) AS appended_at, count,
+           CASE WHEN is_keeper THEN 'keeper' ELSE 'unread' END AS reason
+    FROM count_log LEFT JOIN usable USING (log_partition, log_offset) LEFT JOIN unread USING (log_partition, log_offset)
+    WHERE is_keeper OR is_unread"""
+
+
 def count_table_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the count log half by half into a serving table of the current count per window and type."""
     folder = scratch_folder(spark, "serving-counts")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grandstand.analytics import subscribers
+from grandstand.analytics import heartbeats, subscribers
 from grandstand.functions.times import millis_between
 from grandstand.operators.connections import membership
 from grandstand.queries import sql
@@ -157,3 +157,30 @@ CONNECTION_SURVIVAL_SQL = f"""
            product(1 - closed / at_risk) OVER (PARTITION BY cluster_id ORDER BY age_minutes) AS survival
     FROM (SELECT *, CAST(sum(closed + still_open) OVER (PARTITION BY cluster_id ORDER BY age_minutes DESC) AS BIGINT)
                     AS at_risk FROM ages)"""
+
+
+def heartbeat_terminations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sockets that a 30-second ping would close for not answering, and the deliveries wasted on them meanwhile."""
+    inputs = read_tables(spark, sf_dir, "heartbeat_log", "connection_log", "count_log", "delivery_clusters")
+    return heartbeats.terminations(*inputs)
+
+
+HEARTBEAT_TERMINATIONS_SQL = f"""
+    WITH beats AS (
+        SELECT cluster_id, connection_id, kind, epoch_us(logged_at) AS t, t + {30 * sql.SECOND} AS deadline
+        FROM heartbeat_log
+    ), fatal AS (
+        SELECT cluster_id, connection_id, min(t) AS pinged, min(deadline) AS ended
+        FROM beats AS ping JOIN {sql.CONNECTIONS} USING (cluster_id, connection_id)
+        WHERE kind = 'ping' AND opened <= t AND deadline < ends AND deadline <= (SELECT max(t) FROM beats)
+          AND NOT EXISTS (
+              FROM beats AS pong WHERE pong.kind = 'pong' AND pong.cluster_id = ping.cluster_id
+               AND pong.connection_id = ping.connection_id AND ping.t <= pong.t AND pong.t < ping.deadline)
+        GROUP BY ALL
+    ), sent AS (
+        SELECT cluster_id AS sender, epoch_us(appended_at) AS t, octet_length(msg_value) AS size
+        FROM {sql.COUNT_LOG} JOIN delivery_clusters ON appended_at >= joined_at WHERE doc IS NOT NULL
+    )
+    SELECT cluster_id, connection_id, make_timestamp(pinged) AS pinged_at, make_timestamp(ended) AS terminated_at,
+           count(t) AS wasted_messages, CAST(coalesce(sum(size), 0) AS BIGINT) AS wasted_bytes
+    FROM fatal LEFT JOIN sent ON sender = cluster_id AND pinged <= t AND t < ended GROUP BY ALL"""

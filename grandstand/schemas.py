@@ -22,6 +22,7 @@ TABLES = {
     "offset_commits": "group_name string, log_partition bigint, next_offset bigint, committed_at timestamp",
     "delivery_clusters": "cluster_id bigint, joined_at timestamp",
     "connection_log": "connection_id string, cluster_id bigint, user_id bigint, kind string, logged_at timestamp",
+    "heartbeat_log": "connection_id string, cluster_id bigint, kind string, logged_at timestamp",
     "socket_frames": "frame_id bigint, cluster_id bigint, sent_at timestamp, frame_text string",
     "match_moments": "moment_id bigint, happened_at timestamp, kind string",
     "user_labels": "user_id bigint, automated int",

@@ -7,15 +7,23 @@ file system whose rename is atomic. Snapshot and keyed tables take one writer at
 """
 
 import re
+import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.ml.util import MLReadable, MLWritable
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from grandstand.folders import Folder, OwnFolder
-from grandstand.session import cached, local_frame
+from grandstand.session import local_frame
+
+# For how many seconds a superseded version stays, so that a reader who has opened it can finish.
+RETENTION_SETTING = "spark.grandstand.retainSeconds"
+DEFAULT_RETENTION = 600
+
+_COMPACTION = "compacted-from-"
+_VERSIONS_PER_COMPACTION = 8
 
 
 def checked_label(label: str) -> str:
@@ -31,19 +39,26 @@ def consume(rows: DataFrame) -> None:
 
 
 class AppendTable:
-    """A table that only grows, by one folder per label."""
+    """A table that only grows, by one folder per label.
 
-    def __init__(self, path: str):
+    A batch without rows leaves no folder, unless it is the first and the table is to ``record_schema``.
+    """
+
+    def __init__(self, path: str, record_schema: bool = True):
         self.path = path
+        self._record_schema = record_schema
 
-    def append(self, rows: DataFrame, label: str) -> None:
+    def append(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows``, unless they were added under this ``label`` before."""
         root = Folder(rows.sparkSession, self.path)
         if (root / checked_label(label)).exists():
             consume(rows)
             return
         with root.publishing(label) as staged:
-            rows.write.mode("append").parquet(staged.path)
+            rows.write.mode("append").partitionBy(*partition_by).parquet(staged.path)
+            if staged.holds_no_rows() and not (self._record_schema and not root.names()):
+                staged.discard()
+        self._record_schema = False
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """All rows. With a ``schema``, a table that was never written reads as empty."""
@@ -59,9 +74,10 @@ class _VersionedTable:
     def __init__(self, path: str):
         self.path = path
         self._written: list[OwnFolder] = []
+        self._superseded_at: dict[str, float] = {}
 
-    def _in_use(self, root: Folder, versions: Sequence[str]) -> set[str]:
-        """Those of ``versions`` that a reader of the last one needs."""
+    def _in_use(self, versions: Sequence[str]) -> Sequence[str]:
+        """Those of ``versions`` that a reader of the last one needs, oldest first."""
         raise NotImplementedError
 
     @staticmethod
@@ -69,34 +85,41 @@ class _VersionedTable:
         return any(version.partition("-")[2] == label for version in root.names())
 
     @contextmanager
-    def _next_version(self, root: Folder, label: str) -> Iterator[Folder]:
+    def _next_version(self, root: Folder, label: str) -> Iterator[OwnFolder]:
         latest = max((int(version.partition("-")[0]) for version in root.names()), default=0)
         with root.publishing(f"{latest + 1:010d}-{checked_label(label)}") as staged:
             yield staged
-        self._written.append(staged)
+        if not staged.discarded:
+            self._written.append(staged)
+
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """The folders that no new reader needs, for whoever expires what earlier runs have left."""
+        versions = Folder(spark, self.path).names()
+        return sorted(set(versions) - set(self._in_use(versions)))
 
     def sweep(self, spark: SparkSession) -> None:
-        """Remove versions that this object wrote and that the last two states no longer need.
+        """Remove versions that this object wrote and that have been superseded for the ``RETENTION_SETTING``.
 
-        Their labels are forgotten with them. That suits a stream, which only ever retries its last
-        batch. Versions from earlier runs are never touched.
+        Their labels are forgotten with them. That suits a stream, which only ever retries its last batch, and that
+        one stays. Versions from earlier runs are never touched.
         """
         if len(self._written) <= 2:
             return
-        root = Folder(spark, self.path)
-        versions = root.names()
-        needed = {*versions[-2:], *self._in_use(root, versions[:-1])}
+        versions, now = Folder(spark, self.path).names(), time.monotonic()
+        needed = {*versions[-2:], *self._in_use(versions)}
+        retention = float(spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETENTION)))
         for version in self._written:
-            if version.name not in needed:
+            if version.name not in needed and now - self._superseded_at.setdefault(version.name, now) >= retention:
                 version.discard()
-        self._written = [version for version in self._written if version.name in needed]
+                del self._superseded_at[version.name]
+        self._written = [version for version in self._written if not version.discarded]
 
 
 class SnapshotTable(_VersionedTable):
     """A table that is replaced as a whole."""
 
-    def _in_use(self, root: Folder, versions: Sequence[str]) -> set[str]:
-        return set(versions[-1:])
+    def _in_use(self, versions: Sequence[str]) -> Sequence[str]:
+        return versions[-1:]
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether any version has been written."""
@@ -138,57 +161,63 @@ class ModelFolder(SnapshotTable):
 
 
 class KeyedTable(_VersionedTable):
-    """A table that changes are merged into. A merge rewrites only the buckets it touches.
+    """A table that changes are merged into. A merge writes only the changes, and a reader combines them.
 
-    ``bucket`` gives each row an integer from a small set. ``combine`` turns stored rows and changes,
-    together, into the new rows. Where a change can affect rows outside its own bucket, ``reach``
-    picks the stored buckets to revisit from the changed and the stored ones.
+    ``combine`` turns any rows and changes into rows of the same form, in whatever portions it gets them. Of its
+    results, the table holds those that meet the condition ``live``. Once several versions of like size have
+    gathered they are compacted into one, so a reader opens few, and a row is rewritten only a few times in all.
     """
 
-    def __init__(
-        self,
-        path: str,
-        schema: str,
-        bucket: Column,
-        combine: Callable[[DataFrame], DataFrame],
-        reach: Callable[[set[int], set[int]], set[int]] = set.intersection,
-    ):
+    def __init__(self, path: str, schema: str, combine: Callable[[DataFrame], DataFrame], live: str = "true"):
         super().__init__(path)
-        self._schema, self._bucket, self._combine, self._reach = schema, bucket, combine, reach
+        self._schema, self._combine, self._live = schema, combine, live
 
     @staticmethod
-    def _homes(root: Folder, versions: Sequence[str]) -> dict[int, str]:
-        """For each bucket, the last version that wrote it."""
-        return {int(name.partition("=")[2]): version for version in versions for name in (root / version).names()}
-
-    def _in_use(self, root: Folder, versions: Sequence[str]) -> set[str]:
-        return set(self._homes(root, versions).values())
-
-    def _read(self, spark: SparkSession, homes: Iterable[tuple[int, str]]) -> DataFrame:
-        paths = [f"{self.path}/{version}/bucket={bucket}" for bucket, version in homes]
-        if not paths:
+    def _first_covered(version: str) -> int:
+        number, _, label = version.partition("-")
+        return int(label.removeprefix(_COMPACTION) if label.startswith(_COMPACTION) else number)
+
+    def _in_use(self, versions: Sequence[str]) -> Sequence[str]:
+        used: list[str] = []
+        for version in reversed(versions):
+            if not used or self._first_covered(version) < self._first_covered(used[0]):
+                used.insert(0, version)
+        return used
+
+    def _combined(self, spark: SparkSession, versions: Sequence[str]) -> DataFrame:
+        if not versions:
             return local_frame(spark, [], self._schema)
-        return spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        paths = [f"{self.path}/{version}" for version in versions]
+        return self._combine(spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The newest version of every bucket."""
-        root = Folder(spark, self.path)
-        return self._read(spark, self._homes(root, root.names()).items())
+        """The table as it is now. Later merges do not change the result."""
+        return self._combined(spark, self._in_use(Folder(spark, self.path).names())).where(self._live)
 
     def merge(self, changes: DataFrame, label: str) -> None:
-        """Combine ``changes`` with the stored rows, unless they were merged under this ``label`` before."""
-        spark = changes.sparkSession
-        root = Folder(spark, self.path)
+        """Add ``changes``, unless they were merged under this ``label`` before."""
+        if label.startswith(_COMPACTION):
+            raise ValueError(f"Labels that start with {_COMPACTION!r} are the table's own")
+        root = Folder(changes.sparkSession, self.path)
         if self._holds(root, label):
             consume(changes)
             return
-        homes = self._homes(root, root.names())
-        with cached(changes) if homes else nullcontext(), self._next_version(root, label) as staged:
-            changed = {row[0] for row in changes.select(self._bucket).distinct().collect()} if homes else set()
-            revisited = self._reach(changed, set(homes)) if changed else set()
-            stored = self._read(spark, [(bucket, homes[bucket]) for bucket in revisited])
-            merged = self._combine(stored.unionByName(changes)).withColumn("bucket", self._bucket)
-            merged.write.mode("append").partitionBy("bucket").parquet(staged.path)
-            # A bucket that lost all its rows must still hide its older versions.
-            for bucket in revisited:
-                (staged / f"bucket={bucket}").create()
+        with self._next_version(root, label) as staged:
+            changes.write.mode("append").parquet(staged.path)
+            if staged.holds_no_rows():
+                staged.discard()
+        self._compact(changes.sparkSession, root)
+
+    def _compact(self, spark: SparkSession, root: Folder) -> None:
+        """Combine the newest versions, going back as long as the next is no more than twice their joint size."""
+        used = self._in_use(root.names())
+        if len(used) < _VERSIONS_PER_COMPACTION:
+            return
+        sizes, first = [(root / version).size() for version in used], len(used) - 1
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if len(used) - first >= _VERSIONS_PER_COMPACTION:
+            # A row that is no longer live must go on hiding its older forms until they are compacted too.
+            rows = self._combined(spark, used[first:]).where("true" if first else self._live)
+            with self._next_version(root, f"{_COMPACTION}{self._first_covered(used[first])}") as staged:
+                rows.write.mode("append").parquet(staged.path)

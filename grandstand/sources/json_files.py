@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grandstand.folders import Folder
+from grandstand.schemas import TABLES
+from grandstand.session import local_frame
+
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``file_name`` and ``file_text`` per file below ``path``.
 
-    Each file is read whole, so that one cut short can be set aside whole. Spark skips files of
-    zero bytes, which hold no events.
+    Each file is read whole, so that one cut short can be set aside whole. Spark reads no empty files, and none
+    whose name starts with ``_`` or ``.``. Those are listed with a null text, so that none goes unnoticed.
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("file_text"))
+    skipped = [(name, None) for name in Folder(spark, path).skipped_files()]
+    texts = files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("file_text"))
+    return texts.union(local_frame(spark, skipped, TABLES["event_files"]))

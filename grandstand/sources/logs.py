@@ -5,31 +5,50 @@ from a ``msg_value`` column with an optional ``msg_key`` and ``appended_at``; an
 kept beside the message. Jobs therefore work the same on either.
 """
 
+import json
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
-from datetime import datetime
 from typing import Protocol
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grandstand.folders import Folder
+from grandstand.operators.offsets import POSITIONS, end_offsets, from_offsets
 from grandstand.plans.scans import ROW_BITS
 from grandstand.schemas import LOG
-from grandstand.sinks.tables import AppendTable
+from grandstand.session import local_frame
+from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sources.tables import stream_parquet
 
+EARLIEST, LATEST = "earliest", "latest"
+
+_KAFKA_EARLIEST = -2
 _MESSAGE_COLUMNS = ("appended_at", "msg_key", "msg_value")
 
 
 class Log(Protocol):
-    """What a job needs of a message log."""
+    """What a job needs of a message log. Lost offsets are always skipped.
+
+    ``starts`` holds the ``next_offset`` to read in some partitions. All others are read from their earliest.
+    """
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything in the log now."""
 
-    def stream(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
-        """The messages appended from ``since`` on, or from the earliest. Lost offsets are skipped."""
+    def ends(self, spark: SparkSession) -> DataFrame:
+        """The ``next_offset`` after the last message of each partition."""
+
+    def backlog(self, spark: SparkSession, starts: DataFrame | None) -> DataFrame:
+        """The messages that are in the log now, from ``starts`` on."""
+
+    def stream(self, spark: SparkSession, starts: DataFrame | None = None) -> DataFrame:
+        """The messages from ``starts`` on, as they are appended."""
+
+    def stream_from_end(self, spark: SparkSession, memory: str) -> DataFrame:
+        """The messages appended after the job first asked. The folder ``memory`` may keep where that was."""
 
     def append(self, messages: DataFrame, label: str) -> None:
         """Add one batch of messages."""
@@ -47,8 +66,18 @@ def _completed(messages: DataFrame) -> DataFrame:
     )
 
 
-def _from(messages: DataFrame, since: datetime | None) -> DataFrame:
-    return messages.where(F.col("appended_at") >= F.lit(since)) if since else messages
+def follow(spark: SparkSession, log: Log, state: str, start: str) -> DataFrame:
+    """A stream of ``log`` for the job whose folder is ``state``, from the ``EARLIEST`` or the ``LATEST`` offsets.
+
+    Only a new state takes that choice, and saves it. A resumed job reads all that it has not read yet.
+    """
+    if start not in (EARLIEST, LATEST):
+        raise ValueError(f"Expected {EARLIEST} or {LATEST}, got {start!r}")
+    saved = Folder(spark, state) / "start"
+    if not saved.names():
+        is_new = Folder(spark, state).names() in ([], [saved.name])
+        (saved / (start if is_new else EARLIEST)).create()
+    return log.stream_from_end(spark, (saved / LATEST).path) if saved.names() == [LATEST] else log.stream(spark)
 
 
 @dataclass(frozen=True)
@@ -64,8 +93,18 @@ class FolderLog:
     def read(self, spark: SparkSession) -> DataFrame:
         return AppendTable(self.path).read(spark)
 
-    def stream(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
-        return _from(stream_parquet(spark, self.path, LOG, self.max_files), since)
+    def ends(self, spark: SparkSession) -> DataFrame:
+        return end_offsets(self.backlog(spark, None))
+
+    def backlog(self, spark: SparkSession, starts: DataFrame | None) -> DataFrame:
+        return from_offsets(AppendTable(self.path).read(spark, LOG), starts)
+
+    def stream(self, spark: SparkSession, starts: DataFrame | None = None) -> DataFrame:
+        return from_offsets(stream_parquet(spark, self.path, LOG, self.max_files), starts)
+
+    def stream_from_end(self, spark: SparkSession, memory: str) -> DataFrame:
+        joined = SnapshotTable(memory)
+        return self.stream(spark, joined.read(spark) if joined.exists(spark) else joined.replace(self.ends(spark)))
 
     def append(self, messages: DataFrame, label: str) -> None:
         positions = {
@@ -91,27 +130,52 @@ class KafkaLog:
     def _connection(self) -> dict[str, str]:
         return {f"kafka.{name}": value for name, value in {**self.client, "bootstrap.servers": self.servers}.items()}
 
-    def reader_options(self, since: datetime | None = None) -> dict[str, str]:
-        """The options of Spark's Kafka source for reading from ``since``, or from the earliest offset."""
-        options = {**self._connection(), "subscribe": self.topic, "failOnDataLoss": "false"}
-        if since is None:
-            return {**options, "startingOffsets": "earliest"}
-        return {
-            **options,
-            "startingTimestamp": str(int(since.timestamp() * 1000)),
-            "startingOffsetsByTimestampStrategy": "latest",
-        }
+    def _end_offsets(self, spark: SparkSession) -> dict[int, int]:
+        """Ask the brokers, through the client that comes with Spark's package."""
+        kafka = spark._jvm.org.apache.kafka
+        plain = kafka.common.serialization.ByteArrayDeserializer()
+        settings = {**self.client, "bootstrap.servers": self.servers}
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, plain, plain)) as consumer:
+            numbers = [described.partition() for described in consumer.partitionsFor(self.topic)]
+            ends = consumer.endOffsets([kafka.common.TopicPartition(self.topic, number) for number in numbers])
+            return {partition.partition(): end for partition, end in ends.items()}
+
+    def starting_offsets(self, spark: SparkSession, starts: DataFrame | None) -> str:
+        """``starts`` in the form of Spark's Kafka source, which wants every partition named."""
+        if starts is None:
+            return EARLIEST
+        partitions = dict.fromkeys(self._end_offsets(spark), _KAFKA_EARLIEST)
+        known = starts.where(F.col("log_partition").isin(*partitions)).select("log_partition", "next_offset")
+        return json.dumps({self.topic: partitions | dict(known.collect())})
+
+    def reader_options(self, starting_offsets: str = EARLIEST) -> dict[str, str]:
+        """The options of Spark's Kafka source."""
+        reading = {"subscribe": self.topic, "failOnDataLoss": "false", "startingOffsets": starting_offsets}
+        return self._connection() | reading
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.format("kafka").options(**self.reader_options()).load())
+        return self.backlog(spark, None)
+
+    def ends(self, spark: SparkSession) -> DataFrame:
+        return local_frame(spark, list(self._end_offsets(spark).items()), POSITIONS)
+
+    def backlog(self, spark: SparkSession, starts: DataFrame | None) -> DataFrame:
+        options = self.reader_options(self.starting_offsets(spark, starts))
+        return from_kafka_records(spark.read.format("kafka").options(**options).load())
+
+    def stream(self, spark: SparkSession, starts: DataFrame | None = None) -> DataFrame:
+        return self._stream(spark, self.starting_offsets(spark, starts))
+
+    def stream_from_end(self, spark: SparkSession, memory: str) -> DataFrame:
+        return self._stream(spark, LATEST)
 
-    def stream(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.reader_options(since))
+    def _stream(self, spark: SparkSession, starting_offsets: str) -> DataFrame:
+        reader = spark.readStream.format("kafka").options(**self.reader_options(starting_offsets))
         # Cut a partition that is far fuller than the others into several tasks.
         reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         if self.max_offsets:
             reader = reader.option("maxOffsetsPerTrigger", self.max_offsets)
-        return _from(from_kafka_records(reader.load()), since)
+        return from_kafka_records(reader.load())
 
     def append(self, messages: DataFrame, label: str) -> None:
         writer = to_kafka_records(messages).write.format("kafka").mode("append")

@@ -25,7 +25,7 @@ def surging_slots(events: DataFrame, surge: Surge = Surge(), lateness: int = Win
     recent = counts.groupBy(spans.of("slot")).agg(latest.alias("latest"), F.sum("count").alias("total"))
     own, before = F.col("latest.count"), F.col("total") - F.col("latest.count")
     return recent.where((F.col("latest.end") == F.unix_micros("window.end")) & surge.holds(own, before)).select(
-        shift("window.end", -SLOT).alias("slot_start"),
+        shift("window.end", -SLOT - slots.lead).alias("slot_start"),
         own.alias("reactions"),
         (before / surge.baseline_slots).alias("baseline"),
     )

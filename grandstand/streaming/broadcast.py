@@ -1,35 +1,56 @@
-"""The socket servers' delivery table, kept up to date from a stream of frames."""
+"""The socket servers' delivery table, kept up to date from the streams of frames and of connections."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grandstand.operators.connections import open_intervals
+from grandstand.operators.connections import membership, merged_membership
 from grandstand.operators.delivery import fanout_subscribers, split_valid_json
 from grandstand.session import cached
 from grandstand.sinks.tables import AppendTable
-from grandstand.streaming.runner import Run, start_batches
+from grandstand.streaming.runner import Keeps, Run, start_batches
+from grandstand.streaming.serving import SUBSCRIBERS, subscriber_table
+
+
+class KnownConnections:
+    """The open connections, and apart from them the closed ones, of which a trigger needs only the latest."""
+
+    def __init__(self, path: str):
+        self._open, self._closed = subscriber_table(f"{path}/open"), AppendTable(f"{path}/closed")
+
+    def update(self, changed: DataFrame, label: str) -> None:
+        """Store the whole ``membership`` so far, and the ``last_line_at``, of the connections that have new lines."""
+        self._closed.append(changed.dropna(subset="closed_at"), label)
+        self._open.merge(changed.drop("last_line_at"), label)
+        self._open.sweep(changed.sparkSession)
+
+    def for_frames(self, frames: DataFrame) -> DataFrame:
+        """The connections that can have been open for one of ``frames``. Files of older ones are skipped."""
+        spark = frames.sparkSession
+        earliest = F.timestamp_micros(F.lit(frames.agg(F.min(F.unix_micros("sent_at"))).first()[0]).cast("bigint"))
+        closed = self._closed.read(spark, f"{SUBSCRIBERS}, last_line_at timestamp")
+        recent = closed.where(F.col("last_line_at") > earliest)
+        return self._open.read(spark).unionByName(merged_membership(recent))
 
 
 def start_broadcast(
-    frames: DataFrame,
-    read_connection_log: Callable[[SparkSession], DataFrame],
-    deliveries: AppendTable,
-    rejects: AppendTable,
-    run: Run,
+    frames: DataFrame, connection_log: DataFrame, deliveries: AppendTable, rejects: AppendTable, run: Run
 ) -> StreamingQuery:
     """Append who gets each valid frame, and keep the invalid ones.
 
-    The connection log is read afresh on each trigger, so viewers who join while the job runs are
-    served. As on a real socket, a frame is never delivered again because a line was logged late.
+    Each line of the connection log is read once, and counts from the trigger that brings it. As on a real socket, a
+    frame is never delivered again because a line was logged late.
     """
+    known = KnownConnections(f"{run.state}/connections")
+    connections = membership(connection_log, F.max("logged_at").alias("last_line_at"))
 
     def write(batch: DataFrame, label: str) -> None:
-        intervals = open_intervals(read_connection_log(batch.sparkSession))
         with cached(batch):
-            valid, invalid = split_valid_json(batch, "frame_text")
-            deliveries.append(fanout_subscribers(valid, intervals), label)
+            known.update(batch.where(F.isnull("frame_id")).select(*connections.columns), label)
+            sent = batch.dropna(subset="frame_id").select(*frames.columns)
+            valid, invalid = split_valid_json(sent, "frame_text")
+            deliveries.append(fanout_subscribers(valid, known.for_frames(sent)), label)
             rejects.append(invalid, label)
 
-    return start_batches(frames, write, run, "broadcast")
+    both = connections.unionByName(frames, allowMissingColumns=True)
+    return start_batches(both, write, run, "broadcast", mode="update", keeps=Keeps.ROWS)

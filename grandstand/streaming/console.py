@@ -23,7 +23,7 @@ def start_count_preview(
         with_text_bounds(top_counts(counts, places)).show(places, truncate=False)
 
     all_counts = reported_counts(events, windows)
-    return start_batches(all_counts, show, run, "preview", mode="complete", keeps=Keeps.WINDOWS, pace=SNAPSHOT_PACE)
+    return start_batches(all_counts, show, run, "preview", mode="complete", keeps=Keeps.ROWS, pace=SNAPSHOT_PACE)
 
 
 def start_echo(messages: DataFrame, run: Run, rows: int = SCREEN_ROWS) -> StreamingQuery:

@@ -1,20 +1,17 @@
-"""The window count on a stream of timed events, and the ways its results can be kept.
-
-Spark's lateness limit starts at 1970, so where one applies, earlier windows are late from the outset.
-"""
+"""The window count on a stream of timed events, and the ways its results can be kept."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grandstand.functions.times import DAY, period_number
 from grandstand.operators.counts import (
     Windows,
     add_counts,
     count_messages,
-    count_windows,
     limit_lateness,
     reported_counts,
+    timely_counts,
+    window_bounds,
     with_text_bounds,
 )
 from grandstand.operators.events import (
@@ -28,52 +25,41 @@ from grandstand.operators.users import with_sender
 from grandstand.schemas import LOG_POSITION
 from grandstand.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from grandstand.sinks.writers import ExportFolder
-from grandstand.sources.logs import Log
-from grandstand.streaming.runner import Keeps, Run, first_started, start_batches
+from grandstand.sources.logs import LATEST, Log, follow
+from grandstand.streaming.runner import Keeps, Run, start_batches
 
 SNAPSHOT_PACE = "5 seconds"
-DAY_BUCKETS = 64
 
 # 2^13 registers: a few kilobytes per window, for a standard error of about 1.2%.
 REACTOR_SKETCH_BITS = 13
 
 
-def window_bucket() -> Column:
-    """The bucket of a stored window: a broadcast's windows lie together, so merging spares the others."""
-    return F.pmod(period_number("window_start", DAY), F.lit(DAY_BUCKETS))
-
-
 def window_count_table(path: str) -> KeyedTable:
     """Stored window counts that further counts are added to. Counts of 1 are kept, as they may grow."""
     schema = "window_start timestamp, window_end timestamp, emoji_type string, count bigint"
-    return KeyedTable(path, schema, window_bucket(), add_counts)
-
-
-def _live_counts(events: DataFrame, windows: Windows) -> DataFrame:
-    return reported_counts(limit_lateness(events, windows), windows)
+    return KeyedTable(path, schema, add_counts)
 
 
 def start_count_updates(
     events: DataFrame, count_log: Log, run: Run, windows: Windows = Windows(), sent_at: Column | None = None
 ) -> StreamingQuery:
     """Publish each count that changed in a trigger as a running total, and forget closed windows."""
-    messages = count_messages(_live_counts(events, windows), sent_at)
+    messages = count_messages(timely_counts(events, windows), sent_at)
     return start_batches(messages, count_log.append, run, "updates", mode="update", keeps=Keeps.WINDOWS)
 
 
 def start_live_counts(
-    spark: SparkSession, event_log: Log, count_log: Log, run: Run, windows: Windows = Windows()
+    spark: SparkSession, event_log: Log, count_log: Log, run: Run, windows: Windows = Windows(), start: str = LATEST
 ) -> StreamingQuery:
-    """The counting job from topic to topic. It joins at the end, and misses nothing while it is down."""
-    messages = event_log.stream(spark, since=first_started(spark, run))
-    return start_count_updates(timed_log_events(messages), count_log, run, windows)
+    """The counting job from log to log. A new job joins at ``start``, and misses nothing while it is down."""
+    return start_count_updates(timed_log_events(follow(spark, event_log, run.state, start)), count_log, run, windows)
 
 
 def start_count_history(
     events: DataFrame, history: AppendTable, run: Run, windows: Windows = Windows(), **tags: Column
 ) -> StreamingQuery:
     """Append each trigger's changed counts to a table, with the extra columns ``tags``."""
-    updates = _live_counts(events, windows).select(*[tag.alias(name) for name, tag in tags.items()], "*")
+    updates = timely_counts(events, windows).select(*[tag.alias(name) for name, tag in tags.items()], "*")
     return start_batches(updates, history.append, run, "history", mode="update", keeps=Keeps.WINDOWS)
 
 
@@ -81,7 +67,7 @@ def start_count_export(
     events: DataFrame, export: ExportFolder, run: Run, windows: Windows = Windows()
 ) -> StreamingQuery:
     """Hand each trigger's changed counts to the caller's writers."""
-    updates = with_text_bounds(_live_counts(events, windows))
+    updates = with_text_bounds(timely_counts(events, windows))
     return start_batches(updates, export.append, run, "export", mode="update", keeps=Keeps.WINDOWS)
 
 
@@ -89,7 +75,7 @@ def start_closed_windows(
     events: DataFrame, history: AppendTable, run: Run, windows: Windows = Windows()
 ) -> StreamingQuery:
     """Append each count once, when its window has closed. Open windows wait in the saved state."""
-    return start_batches(_live_counts(events, windows), history.append, run, "closed", keeps=Keeps.WINDOWS)
+    return start_batches(timely_counts(events, windows), history.append, run, "closed", keeps=Keeps.WINDOWS)
 
 
 def start_count_snapshot(
@@ -105,7 +91,7 @@ def start_count_snapshot(
         snapshot.sweep(counts.sparkSession)
 
     all_counts = reported_counts(events, windows)
-    return start_batches(all_counts, write, run, "snapshot", mode="complete", keeps=Keeps.WINDOWS, pace=SNAPSHOT_PACE)
+    return start_batches(all_counts, write, run, "snapshot", mode="complete", keeps=Keeps.ROWS, pace=SNAPSHOT_PACE)
 
 
 def trusted_events(reactions: DataFrame, tolerance_seconds: int = CLOCK_TOLERANCE_SECONDS) -> DataFrame:
@@ -135,21 +121,23 @@ def start_deduplicated_counts(
 ) -> StreamingQuery:
     """Add each logged event to a ``window_count_table`` once, however often it was resent or flushed.
 
-    An event is remembered until it falls behind the lateness limit. Events without a user cannot
+    An event is remembered in each of its windows until that one closes. Events without a user cannot
     be told from each other's copies, so each counts. Copies are removed by an aggregate rather than
     ``dropDuplicates``, which would send every copy of a flooded event to the same task.
     """
     events = timed_log_events(messages, LOG_POSITION, with_user=True, max_ahead=max_ahead)
     places = [F.when(F.isnull("user_id"), F.col(name)).alias(name) for name in (*LOG_POSITION, "position")]
+    identity = ["user_id", F.unix_micros("event_time").alias("sent"), *places]
     sightings = (
-        limit_lateness(events, windows)
-        .select("user_id", "emoji_type", "event_time", *places, F.current_timestamp().alias("trigger"))
-        .groupBy("user_id", "emoji_type", "event_time", *LOG_POSITION, "position")
-        .agg((F.min("trigger") == F.max("trigger")).alias("is_new"))
+        limit_lateness(events.withColumn("identity", F.struct(*identity)), windows)
+        .withColumn("trigger", F.current_timestamp())
+        .groupBy(windows.of(), "emoji_type", "identity")
+        .agg((F.min("trigger") == F.max("trigger")).cast("bigint").alias("count"))
+        .select(*window_bounds(windows.lead), "emoji_type", "count")
     )
 
     def write(batch: DataFrame, label: str) -> None:
-        counts.merge(count_windows(batch.where("is_new"), windows), label)
+        counts.merge(add_counts(batch.where(F.col("count") > 0)), label)
         counts.sweep(batch.sparkSession)
 
     return start_batches(sightings, write, run, "deduplicated", mode="update", keeps=Keeps.ROWS)
@@ -163,7 +151,7 @@ def start_window_reactors(
     estimates = per_window.agg(
         F.count("*").alias("reactions"),
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", REACTOR_SKETCH_BITS)).alias("users"),
-    ).select(F.col("window.start").alias("window_start"), "reactions", "users")
+    ).select(window_bounds(windows.lead)[0], "reactions", "users")
     return start_batches(estimates, updates.append, run, "reactors", mode="update", keeps=Keeps.WINDOWS)
 
 

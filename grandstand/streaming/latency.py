@@ -1,31 +1,19 @@
-"""How long an accepted event takes from the gateway to the event log, measured on both streams.
-
-Spark's stream-stream join would put a whole backlog into its state before expiring any of it, and
-all copies of a flooded event into one task. Here each trigger is an ordinary join, which spills and
-splits skewed keys, and only the rows that can still match are stored for the next.
-"""
+"""How long an accepted event takes from the gateway to the event log, measured by joining both streams."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grandstand.functions.times import SECOND, millis_between, period_number, shift
+from grandstand.functions.times import millis_between, shift
+from grandstand.operators.counts import STREAM_LEAD
 from grandstand.operators.events import flushed_events, well_formed_events
 from grandstand.schemas import EVENT_COLUMNS, LOG_POSITION
-from grandstand.session import cached
-from grandstand.sinks.tables import AppendTable, SnapshotTable
-from grandstand.streaming.runner import Run, start_batches
+from grandstand.sinks.tables import AppendTable
+from grandstand.streaming.runner import Keeps, Run, start_batches
 
 HORIZON_SECONDS = 60
 LATENESS_SECONDS = 60
-
-# Copies of an event meet only within such a period, not across the whole broadcast.
-_HORIZONS_PER_PERIOD = 5
-
-
-def pending_table(run: Run) -> SnapshotTable:
-    """The submitted and logged events that a latency job still holds on to."""
-    return SnapshotTable(f"{run.state}/latency-pending")
+SALTS = 4
 
 
 def start_ingest_latency(
@@ -35,55 +23,25 @@ def start_ingest_latency(
     run: Run,
     horizon_seconds: int = HORIZON_SECONDS,
     lateness_seconds: int = LATENESS_SECONDS,
+    salts: int = SALTS,
 ) -> StreamingQuery:
     """Append each pair of a submitted event and an equal event logged up to ``horizon_seconds`` later.
 
-    A row is forgotten once the other side's server clock, less ``lateness_seconds``, has moved past
-    the last instant at which it could match.
+    Spark forgets a row once both server clocks, less ``lateness_seconds``, have passed the last instant at which it
+    could match. The submissions of a flooded event are spread over ``salts`` tasks, for which each logged event is
+    remembered as many times. Keep that number for as long as the job's state.
     """
-    horizon, lateness, pending = horizon_seconds * SECOND, lateness_seconds * SECOND, pending_table(run)
-
-    def write(batch: DataFrame, label: str) -> None:
-        spark = batch.sparkSession
-        with cached(batch):
-            known = batch.withColumn("is_new", F.lit(True))
-            if pending.exists(spark):
-                known = known.unionByName(pending.read(spark).withColumn("is_new", F.lit(False)))
-            matches.append(_new_pairs(known, horizon), label)
-            pending.replace(_still_matchable(known, horizon, lateness).drop("is_new"), label)
-        pending.sweep(spark)
-
-    submitted = well_formed_events(submissions, "body", ["seq", "received_at"])
-    both_sides = submitted.unionByName(flushed_events(event_log), allowMissingColumns=True)
-    return start_batches(both_sides, write, run, "latency")
 
-
-def _new_pairs(known: DataFrame, horizon: int) -> DataFrame:
-    """The matches among submitted and logged rows in which at least one row ``is_new``."""
-    period = horizon * _HORIZONS_PER_PERIOD
-    earliest = shift("appended_at", -horizon)
-    submitted = known.dropna(subset="received_at").select(
-        *EVENT_COLUMNS, "seq", "received_at", "is_new", period_number("received_at", period).alias("period")
-    )
-    logged = known.dropna(subset="appended_at").select(
-        *EVENT_COLUMNS,
-        *LOG_POSITION,
-        "position",
-        "appended_at",
-        F.col("is_new").alias("is_newly_logged"),
-        F.explode(F.sequence(period_number(earliest, period), period_number("appended_at", period))).alias("period"),
-    )
-    in_time = F.col("received_at").between(earliest, F.col("appended_at"))
-    return (
-        submitted.join(logged.hint("merge"), [*EVENT_COLUMNS, "period"])
-        .where(in_time & (F.col("is_new") | F.col("is_newly_logged")))
-        .select("seq", *LOG_POSITION, "position", millis_between("received_at", "appended_at").alias("latency_ms"))
+    def timed(events: DataFrame, clock: str) -> DataFrame:
+        return events.withColumn(clock, shift(clock, STREAM_LEAD)).withWatermark(clock, f"{lateness_seconds} seconds")
+
+    submitted = timed(well_formed_events(submissions, "body", ["seq", "received_at"]), "received_at")
+    logged = timed(flushed_events(event_log), "appended_at")
+    salted = submitted.withColumn("salt", F.pmod(F.hash("seq"), F.lit(salts))).alias("submitted")
+    copied = logged.withColumn("salt", F.explode(F.lit(list(range(salts))))).alias("logged")
+    equal = [F.col(f"submitted.{name}") == F.col(f"logged.{name}") for name in (*EVENT_COLUMNS, "salt")]
+    in_time = F.expr(f"appended_at >= received_at AND appended_at <= received_at + INTERVAL {horizon_seconds} SECONDS")
+    pairs = salted.join(copied, [*equal, in_time]).select(
+        "seq", *LOG_POSITION, "position", millis_between("received_at", "appended_at").alias("latency_ms")
     )
-
-
-def _still_matchable(known: DataFrame, horizon: int, lateness: int) -> DataFrame:
-    """The rows that a later row of the other side could match. While that side is silent, all could."""
-    received, appended = F.unix_micros("received_at"), F.unix_micros("appended_at")
-    gateway_clock, log_clock = map(F.lit, known.agg(F.max(received), F.max(appended)).first())
-    expired = (received + horizon + lateness < log_clock) | (appended + lateness < gateway_clock)
-    return known.where(~F.coalesce(expired, F.lit(False)))
+    return start_batches(pairs, matches.append, run, "latency", keeps=Keeps.ROWS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from grandstand.functions.times import shift
 from grandstand.operators.counts import Windows
 from grandstand.operators.events import timed_log_events
 from grandstand.session import local_frame
@@ -55,8 +56,10 @@ class ProgressRecorder:
     ``delivery`` tags the rows of one run, for a job that is drained once per delivery of input.
     """
 
-    def __init__(self, spark: SparkSession, table: AppendTable, delivery: int = 1):
+    def __init__(self, spark: SparkSession, table: AppendTable, delivery: int = 1, windows: Windows = Windows()):
         self._spark, self._table, self._delivery = spark, table, delivery
+        reported = F.nullif(F.col("watermark").try_cast("timestamp"), F.timestamp_micros(F.lit(0)))
+        self._watermark = shift(reported, -windows.lead)
         self._recorded: dict[str, int] = {}
 
     def record(self, queries: Mapping[str, StreamingQuery]) -> None:
@@ -71,7 +74,8 @@ class ProgressRecorder:
                     self._recorded[name] = report.batchId
                     rows.append((name, self._delivery, *_described(report, status)))
         if rows:
-            self._table.append(local_frame(self._spark, rows, PROGRESS).coalesce(1), uuid.uuid4().hex)
+            reports = local_frame(self._spark, rows, PROGRESS).withColumn("watermark", self._watermark)
+            self._table.append(reports.coalesce(1), uuid.uuid4().hex)
 
 
 def _described(report: StreamingQueryProgress, status: str) -> tuple:
@@ -126,7 +130,7 @@ def run_processor(
         queries["updates"] = start_count_updates(events, outputs.updates, run, windows)
         queries["snapshot"] = start_count_snapshot(events, outputs.snapshot, run, windows)
         queries["tap"] = start_tap(messages, outputs.tap, run)
-        recorder = ProgressRecorder(messages.sparkSession, outputs.progress, delivery)
+        recorder = ProgressRecorder(messages.sparkSession, outputs.progress, delivery, windows)
         supervise(queries, recorder, vital=() if run.drain else ("updates", "snapshot"))
 
 

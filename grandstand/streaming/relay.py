@@ -1,86 +1,80 @@
-"""Streams that carry published counts onward: the relay and the cluster publishers."""
-
-from collections.abc import Iterable
-from itertools import batched
+"""The consumers that carry published counts onward: the relay, and one publisher for all clusters."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from grandstand.operators.delivery import feed_entries, split_valid_json
+from grandstand.operators.delivery import with_validity
 from grandstand.operators.published import forwarded_messages, rejected_messages, screen_counts
-from grandstand.session import cached
+from grandstand.schemas import LOG_POSITION
+from grandstand.session import local_frame
 from grandstand.sinks.tables import AppendTable
 from grandstand.sources.logs import Log
-from grandstand.streaming.runner import Run, await_all, start_batches, stopping
+from grandstand.streaming.consumers import Commits, Consumer
+from grandstand.streaming.runner import Run, await_all, stopping
 
 FEED = "cluster_id bigint, log_partition bigint, log_offset bigint, appended_at timestamp, payload string"
-PUBLISHERS_AT_ONCE = 32
+RELAY_GROUP = "emoji_group"
 
 
-def relay_batch(screened: DataFrame, target: Log, rejects: AppendTable, label: str) -> None:
-    """Forward the complete messages among ``screened`` and set the others aside."""
-    target.append(forwarded_messages(screened), label)
-    rejects.append(rejected_messages(screened), label)
+class Feeds:
+    """One feed per cluster. Each batch has a folder ``cluster=ID`` for every cluster that it brings something."""
 
+    def __init__(self, path: str):
+        self._table = AppendTable(path, record_schema=False)
 
-def start_relay(messages: DataFrame, target: Log, rejects: AppendTable, run: Run) -> StreamingQuery:
-    """Copy count messages one for one to a second log. A bad message is kept and does not stop it."""
+    def append(self, entries: DataFrame, label: str) -> None:
+        """Add one batch to the feeds of all clusters at once."""
+        self._table.append(entries.withColumn("cluster", F.col("cluster_id")), label, partition_by=["cluster"])
 
-    def write(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            relay_batch(batch, target, rejects, label)
+    def read(self, spark: SparkSession, cluster_id: int | None = None) -> DataFrame:
+        """All feeds together, or that of one cluster, for which no other cluster's rows are read."""
+        entries = self._table.read(spark, FEED)
+        return entries if cluster_id is None else entries.where(F.col("cluster_id") == cluster_id)
 
-    screened = screen_counts(messages).withColumn("msg_value", F.when(~F.col("complete"), F.col("msg_value")))
-    return start_batches(screened, write, run, "relay")
 
+def relay(
+    spark: SparkSession, source: Log, target: Log, rejects: AppendTable, commits: Commits, group: str = RELAY_GROUP
+) -> Consumer:
+    """Copies count messages one for one to a second log. A bad message is kept and does not stop it."""
+    return relay_through(spark, source, lambda rows, label: relay_batch(rows, target, rejects, label), commits, group)
 
-class Feeds:
-    """One feed per cluster, each in a folder of its own."""
 
-    def __init__(self, path: str):
-        self.path = path
+def relay_through(spark: SparkSession, source: Log, write, commits: Commits, group: str) -> Consumer:
+    """The relay's consumer, handing each batch of screened messages to ``write(rows, label)``."""
+    groups = local_frame(spark, [(group,)], "group_name string")
+    return Consumer(f"relay-{group}", source, groups, commits, screen_counts, write)
 
-    def of(self, cluster_id: int) -> AppendTable:
-        """The feed of one cluster."""
-        return AppendTable(f"{self.path}/cluster-{cluster_id}")
 
-    def read(self, spark: SparkSession, cluster_id: int | None = None) -> DataFrame:
-        """The feed of one cluster, or all feeds together."""
-        table = AppendTable(self.path) if cluster_id is None else self.of(cluster_id)
-        return table.read(spark, FEED)
-
-
-def start_publisher(messages: DataFrame, cluster_id: int, joined_us: int, feeds: Feeds, run: Run) -> StreamingQuery:
-    """Copy every valid message since the epoch microsecond ``joined_us`` to one cluster's feed."""
-    since_joining = messages.where(F.col("appended_at") >= F.timestamp_micros(F.lit(joined_us)))
-    entries = feed_entries(since_joining).select(F.lit(cluster_id).cast("bigint").alias("cluster_id"), "*")
-    return start_batches(entries, feeds.of(cluster_id).append, run, f"cluster-{cluster_id}")
-
-
-def run_publishers(
-    messages: DataFrame,
-    clusters: DataFrame,
-    feeds: Feeds,
-    rejects: AppendTable,
-    run: Run,
-    cluster_ids: Iterable[int] | None = None,
-) -> None:
-    """Run a publisher for each of ``clusters``, or for those in ``cluster_ids``, until they end.
-
-    Each keeps its own read position, so a cluster can be added or held up without touching the
-    others. A draining run takes any number of clusters, a few at a time.
+def relay_batch(screened: DataFrame, target: Log, rejects: AppendTable, label: str) -> None:
+    """Forward the complete messages among ``screened`` and set the others aside, with their group."""
+    target.append(forwarded_messages(screened), label)
+    rejects.append(rejected_messages(screened, "group_name"), label)
+
+
+def publisher(
+    source: Log, clusters: DataFrame, feeds: Feeds, rejects: AppendTable, commits: Commits, name: str = "publisher"
+) -> Consumer:
+    """Gives each of ``clusters`` its own copy of every valid message, and keeps the invalid ones with their group.
+
+    A cluster's group is its id as text. If ``clusters`` has ``joined_at``, a cluster gets nothing from before then.
+    A message is read and checked once however many clusters there are. One that is added later catches up without
+    anything being sent again to the others.
     """
-    if cluster_ids is not None:
-        clusters = clusters.where(F.col("cluster_id").isin(*cluster_ids))
-    if not run.drain and clusters.count() > PUBLISHERS_AT_ONCE:
-        raise ValueError(f"One live job serves up to {PUBLISHERS_AT_ONCE} clusters; share the ids among several")
-    _, invalid = split_valid_json(messages)
-    joins = clusters.select("cluster_id", F.unix_micros("joined_at")).toLocalIterator()
-    queries = [start_batches(invalid, rejects.append, run, "invalid")]
-    with stopping(queries):
-        for group in batched(joins, PUBLISHERS_AT_ONCE):
-            for cluster_id, joined_us in group:
-                queries.append(start_publisher(messages, cluster_id, joined_us, feeds, run))
-            await_all(*queries)
+    groups = clusters.withColumn("group_name", F.col("cluster_id").cast("string"))
+    is_due = F.col("appended_at") >= F.col("joined_at") if "joined_at" in clusters.columns else F.lit(True)
+    place = (*LOG_POSITION, "appended_at")
+
+    def write(copies: DataFrame, label: str) -> None:
+        payload = F.col("msg_value").cast("string").alias("payload")
+        feeds.append(copies.where(is_due & F.col("valid")).select("cluster_id", *place, payload), label)
+        rejects.append(copies.where(is_due & ~F.col("valid")).select("group_name", *place, "msg_value"), label)
+
+    return Consumer(name, source, groups, commits, with_validity, write)
+
+
+def run_consumer_groups(forwarder: Consumer, clusters: Consumer, run: Run) -> None:
+    """Run a ``relay`` and a ``publisher`` until they end. Without a commit, a cluster joins at the log's end."""
+    clusters.join_at_end(run)
+    with stopping(queries := [forwarder.start(run)]):
+        queries.append(clusters.start(run))
         await_all(*queries)

@@ -1,27 +1,25 @@
-"""Playing a recorded table back through a streaming job, in deliveries cut by time."""
+"""Playing a recorded table back through a streaming job, delivery by delivery."""
 
-from collections.abc import Iterator, Sequence
-from datetime import datetime
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from grandstand.folders import Folder
 from grandstand.sources.tables import stream_parquet
 
 
-def replay(rows: DataFrame, instant: str, cuts: Sequence[datetime], inbox: str) -> Iterator[DataFrame]:
+def replay(rows: DataFrame, deliveries: int, inbox: str) -> Iterator[DataFrame]:
     """Yield a stream of ``rows`` once per delivery, each time with one more delivery in it.
 
-    A new delivery starts at each of ``cuts``, by the column ``instant``. Draining a job after each
-    shows how it behaves across triggers and restarts. ``inbox`` is a new shared folder.
+    The column ``delivery`` numbers them from 1. Draining a job after each shows how it behaves across triggers and
+    restarts. ``inbox`` is a new shared folder.
     """
     spark = rows.sparkSession
     arrived = Folder(spark, inbox)
     waiting = arrived / "_waiting"
-    delivery = sum(((F.col(instant) >= F.lit(cut)).cast("int") for cut in cuts), F.lit(1))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
-    for number in range(1, len(cuts) + 2):
+    rows.write.partitionBy("delivery").parquet(waiting.path)
+    rows = rows.drop("delivery")
+    for number in range(1, deliveries + 1):
         held, released = waiting / f"delivery={number}", arrived / f"delivery-{number}"
         if held.exists():
             held.move_to(released)

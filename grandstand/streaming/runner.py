@@ -6,18 +6,17 @@ import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from grandstand.folders import Folder
 from grandstand.session import SHUFFLE_PARTITIONS_SETTING, is_local, session_settings, shuffle_width
 
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 0.05
+PACE = "1 second"
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = {
@@ -80,7 +79,7 @@ def start_batches(
     *,
     mode: str = "append",
     keeps: Keeps = Keeps.NOTHING,
-    pace: str = "0 seconds",
+    pace: str = PACE,
 ) -> StreamingQuery:
     """Call ``write(batch, label)`` for each micro-batch, keeping state under ``name``.
 
@@ -140,13 +139,3 @@ def await_all(*queries: StreamingQuery) -> None:
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
-
-
-def first_started(spark: SparkSession, run: Run) -> datetime:
-    """When the job with this state first asked. Reading from then on joins a log at its end,
-    and still picks up what arrived while the job was down.
-    """
-    marker = Folder(spark, run.state) / "first-started"
-    if not marker.names():
-        (marker / f"{datetime.now(UTC).timestamp():.6f}").create()
-    return datetime.fromtimestamp(float(marker.names()[0]), UTC)

@@ -4,29 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grandstand.operators.connections import CONNECTION, membership
+from grandstand.operators.connections import membership, merged_membership
 from grandstand.operators.counts import WINDOW_KEY, Windows, above_threshold, listed_type_counts, with_leader
 from grandstand.operators.events import is_listed
 from grandstand.operators.published import highest_totals, typed_counts
 from grandstand.schemas import LISTED_TYPES
 from grandstand.session import cached
 from grandstand.sinks.tables import AppendTable, KeyedTable
-from grandstand.streaming.counting import DAY_BUCKETS, window_bucket
 from grandstand.streaming.runner import Keeps, Run, start_batches
 
-CLUSTER_BUCKETS = 16
+SUBSCRIBERS = (
+    "cluster_id bigint, connection_id string, user_id bigint, "
+    "connected_at timestamp, closed_at timestamp, last_error_at timestamp"
+)
 
 
 def current_count_table(path: str) -> KeyedTable:
     """The highest published total per window and type. A stale or repeated total changes nothing."""
     schema = "window_start string, window_end string, emoji_type string, count bigint, reached_at timestamp"
-    day = F.substring_index("window_start", "T", 1)
-    return KeyedTable(
-        path,
-        schema,
-        bucket=F.pmod(F.xxhash64(day), F.lit(DAY_BUCKETS)),
-        combine=lambda totals: highest_totals(totals, "reached_at").drop("updates"),
-    )
+    return KeyedTable(path, schema, lambda totals: highest_totals(totals, "reached_at").drop("updates"))
 
 
 def start_count_upserts(messages: DataFrame, table: KeyedTable, quarantine: AppendTable, run: Run) -> StreamingQuery:
@@ -51,7 +47,7 @@ def leader_table(path: str) -> KeyedTable:
     def combine(rows: DataFrame) -> DataFrame:
         return with_leader(rows.groupBy("window_start").agg(*[F.sum(name).alias(name) for name in LISTED_TYPES]))
 
-    return KeyedTable(path, schema, window_bucket(), combine)
+    return KeyedTable(path, schema, combine)
 
 
 def start_window_leaders(
@@ -76,17 +72,7 @@ def shown_leaders(leaders: DataFrame, windows: Windows = Windows()) -> DataFrame
 
 def subscriber_table(path: str) -> KeyedTable:
     """The connections that are open now. A change that carries a close removes its row."""
-    schema = (
-        "cluster_id bigint, connection_id string, user_id bigint, "
-        "connected_at timestamp, closed_at timestamp, last_error_at timestamp"
-    )
-
-    def combine(rows: DataFrame) -> DataFrame:
-        earliest = [F.min(name).alias(name) for name in ("user_id", "connected_at", "closed_at")]
-        merged = rows.groupBy(*CONNECTION).agg(*earliest, F.max("last_error_at").alias("last_error_at"))
-        return merged.where(F.isnotnull("connected_at") & F.isnull("closed_at"))
-
-    return KeyedTable(path, schema, F.pmod("cluster_id", F.lit(CLUSTER_BUCKETS)), combine)
+    return KeyedTable(path, SUBSCRIBERS, merged_membership, live="connected_at IS NOT NULL AND closed_at IS NULL")
 
 
 def start_subscriber_list(connection_log: DataFrame, table: KeyedTable, run: Run) -> StreamingQuery:

@@ -1,7 +1,7 @@
 """Each user's reactions grouped into sessions, kept in a table that includes the open ones.
 
 Spark's ``session_window`` shows a session only once it has closed, or else keeps all of them in
-memory. Here each trigger is reduced to session fragments and merged with the recent part of the table.
+memory. Here each trigger is reduced to session fragments which the table joins up.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,24 +14,17 @@ from grandstand.sinks.tables import KeyedTable
 from grandstand.streaming.runner import Run, start_batches
 
 GAP_SECONDS = 60
-_GAPS_PER_BUCKET = 15
 
 
 class SessionTable(KeyedTable):
-    """Sessions split by more than ``gap_seconds`` of silence, bucketed by when they end.
-
-    A new row can only extend sessions that end shortly before it or later, so older buckets are
-    left alone. A row that comes very late still finds its session.
-    """
+    """Sessions split by more than ``gap_seconds`` of silence. A row that comes very late still finds its session."""
 
     def __init__(self, path: str, gap_seconds: int = GAP_SECONDS):
         self.gap = gap_seconds * SECOND
         super().__init__(
             path,
             "user_id bigint, session_start timestamp, session_end timestamp, reactions bigint",
-            bucket=period_number("session_end", self.gap * _GAPS_PER_BUCKET),
             combine=lambda fragments: join_fragments(fragments, self.gap),
-            reach=lambda changed, stored: {bucket for bucket in stored if bucket >= min(changed) - 1},
         )
 
 

@@ -93,6 +93,11 @@ class _Draws(random.Random):
             lines.append(line(f"after{n}", "connect", self.choice([50, 60, 114.999, 115, 500]), 2, user))
         return lines + lines[::11]
 
+    def heartbeats(self) -> list[tuple]:
+        beats = [(self.choice(["ping", "ping", "pong", "Pong"]), second) for second in self.times(900)]
+        sockets = [(f"c{n}", cluster) for n in range(20) for cluster in (1, 2, 9)]
+        return [(*self.choice(sockets), kind, at(second)) for kind, second in beats]
+
     def frame(self, number: int) -> tuple:
         return number, self.choice([1, 2, 4]), at(self.second()), self.wire({"n": 1})
 
@@ -124,6 +129,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "match_moments": draw.moments(),
         "user_labels": [(1, 0), (2, 1), (3, 0), (5, 1), (99, 1)],
         "events": [draw.activity(number) for number in range(400)],
+        "heartbeat_log": draw.heartbeats(),
     }
 
 

@@ -39,14 +39,20 @@ def scattered(spark):
         yield
 
 
+def _recorded(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of recorded tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _recorded("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _recorded("sf0.01")
 
 
 @pytest.fixture

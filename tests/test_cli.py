@@ -7,6 +7,7 @@ import time
 import pytest
 
 from grandstand.cli import build_parser, main
+from grandstand.jobs.profiles import profile_table
 from grandstand.operators.counts import above_threshold
 from grandstand.operators.events import timed_log_events
 from grandstand.operators.published import current_counts
@@ -65,9 +66,19 @@ COMMANDS = {
         stored(AppendTable),
     ),
     f"relay --source {{count_log}} --sink {{out}} {REJECTS} {DRAIN}": ("count_relay_job", stored(AppendTable)),
-    f"resume-relay --source {{count_log}} --commits {{offset_commits}} --sink {{work}}/log {REJECTS} --state {{out}}": (
+    f"resume-relay --source {{count_log}} --imported {{offset_commits}} --sink {{work}}/l {REJECTS} --state {{out}}": (
         "relay_resume",
-        stored(SnapshotTable, "/positions"),
+        stored(SnapshotTable, "/report"),
+    ),
+    f"groups --source {{count_log}} --sink {{out}} --clusters {{delivery_clusters}} --output {{work}}/f {REJECTS} "
+    f"{DRAIN}": ("count_relay_job", stored(AppendTable)),
+    "compact --source {count_log} --commits {offset_commits} --output {out}": (
+        "count_log_compaction_job",
+        stored(SnapshotTable, "/log"),
+    ),
+    "purge --source {reactions} --labels {user_labels} --name first --output {out}": (
+        "script_purge_job",
+        stored(AppendTable, "/audit"),
     ),
     f"publish --source {{count_log}} --clusters {{delivery_clusters}} --output {{out}} {REJECTS} {DRAIN}": (
         "cluster_publisher_job",
@@ -86,7 +97,7 @@ COMMANDS = {
         stored(SnapshotTable),
     ),
     f"accounts --source {{count_log}} {RECEIVERS} --output {{out}}": ("subscriber_delivery_job", stored(SnapshotTable)),
-    "load --source {reactions} --name all --output {out}": ("user_profile_merge", stored(SnapshotTable, "/profiles")),
+    "load --source {reactions} --name all --output {out}": ("user_profile_merge", stored(profile_table, "/profiles")),
     f"end-to-end --source {{submissions}} {RECEIVERS} --output {{out}}": (
         "reactions_to_subscribers_job",
         stored(SnapshotTable, "/delivered"),
@@ -134,6 +145,13 @@ def test_guarded_counts(spark, small_tables, command):
     assert assert_matches_sql(current_counts(AppendTable(out).read(spark)), statement, small_tables) > 0
 
 
+def test_lag_names_every_group(small_tables, command, capsys):
+    command("lag --source {count_log} --commits {offset_commits}")
+    shown = [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    groups = duck(small_tables).sql("SELECT DISTINCT group_name FROM offset_commits").fetchall()
+    assert sorted(shown[1:]) == sorted(name for (name,) in groups)
+
+
 def test_reactors(spark, command):
     estimates = AppendTable(command(f"reactors --source {{reactions}} --output {{out}} {DRAIN}")).read(spark)
     assert estimates.count() == estimates.where("users BETWEEN 1 AND reactions").count() > 0

@@ -4,13 +4,13 @@ import json
 import threading
 import time
 from collections import Counter
-from datetime import UTC, datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from grandstand.operators.counts import Windows, above_threshold
+from grandstand.cli import main
+from grandstand.operators.counts import Windows, above_threshold, reported_counts
 from grandstand.operators.events import timed_events, timed_log_events
 from grandstand.operators.published import current_counts
 from grandstand.operators.slots import Surge
@@ -18,13 +18,13 @@ from grandstand.queries import live
 from grandstand.queries.playback import loads
 from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sinks.writers import ExportFolder
-from grandstand.sources.logs import FolderLog
+from grandstand.sources.logs import LATEST, FolderLog
 from grandstand.streaming import counting
 from grandstand.streaming.alerts import start_surge_alerts
 from grandstand.streaming.drill import FailingWriter
 from grandstand.streaming.processor import Outputs, run_processor
 from grandstand.streaming.runner import STATE_ON_DISK, Keeps, Run, await_all, state_settings, stopping
-from tests.rows import MIDNIGHT, Inbox, at, bag, bound, event, message, of, reaction, total, values
+from tests.rows import Inbox, at, bag, bound, event, message, of, reaction, total, values
 
 COUNT = ("window_start", "emoji_type", "count")
 
@@ -97,7 +97,7 @@ def test_a_batch_written_just_before_a_crash_is_not_published_twice_and_keeps_it
 
 def test_a_live_job_joins_at_the_end_but_misses_nothing_while_it_is_down(spark, tmp_path, inbox):
     def send_now(*events):
-        inbox.put(message([event(*e) for e in events], (datetime.now(UTC) - MIDNIGHT).total_seconds()))
+        inbox.put(message([event(*e) for e in events]))
 
     source, sink = FolderLog(str(inbox.path)), FolderLog(f"{tmp_path}/counts")
     run = Run(f"{tmp_path}/state", interval="100 milliseconds")
@@ -115,6 +115,51 @@ def test_a_live_job_joins_at_the_end_but_misses_nothing_while_it_is_down(spark,
     assert bag(current_counts(sink.read(spark)), *COUNT) == of((bound(0), "new", 2), (bound(5), "new", 2))
 
 
+def test_a_drained_job_that_goes_live_keeps_its_backlog_however_old_the_stamps(spark, tmp_path, inbox, run):
+    source, sink = FolderLog(str(inbox.path)), FolderLog(f"{tmp_path}/counts")
+    logged(inbox, ("sad", 6), ("sad", 6))
+    main(["count", "--source", source.path, "--sink", sink.path, "--state", run.state, "--drain"], spark)
+    inbox.put(message([event("sad", 7)] * 3, seconds=-9_000))
+    with stopping([query := counting.start_live_counts(spark, source, sink, Run(run.state), start=LATEST)]):
+        query.processAllAvailable()
+    assert bag(current_counts(sink.read(spark)), *COUNT) == of((bound(0), "sad", 5), (bound(5), "sad", 5))
+
+
+def test_no_time_is_late_in_a_first_delivery(spark, tmp_path, inbox, run):
+    days = ["0001-01-02", "1969-12-31", "1970-01-01", "2025-05-18", "9999-12-30"]
+    sent = [event("sad", 0, user) | {"timestamp": f"{day}T00:00:00.000Z"} for day in days for user in (1, 2)]
+    messages = inbox.put(message(sent))
+    events, windows = timed_log_events(messages, with_user=True), Windows(size=22, slide=11)
+    history, closed, reactors = (AppendTable(f"{tmp_path}/{name}") for name in ("history", "closed", "reactors"))
+    once = counting.window_count_table(f"{tmp_path}/once")
+    await_all(
+        counting.start_count_history(events, history, run, windows),
+        counting.start_closed_windows(events, closed, run, windows),
+        counting.start_deduplicated_counts(messages, once, run, windows),
+        counting.start_window_reactors(events, reactors, run, windows),
+    )
+    in_batch = sorted(values(reported_counts(timed_log_events(FolderLog(str(inbox.path)).read(spark)), windows)))
+    assert len(in_batch) == 10 and bag(history.read(spark)) == bag(once.read(spark)) == Counter(in_batch)
+    assert bag(closed.read(spark)) == Counter(in_batch[:-2])
+    assert bag(reactors.read(spark)) == Counter((row[0], 2, 2) for row in in_batch)
+
+
+def test_without_copies_counting_once_drops_only_what_the_plain_count_does(spark, tmp_path, inbox, run):
+    log, once = FolderLog(f"{tmp_path}/counts"), counting.window_count_table(f"{tmp_path}/once")
+    for events in ([("sad", 9, 1), ("sad", 11, 2)], [("sad", 3, 3), ("sad", 5, 4)]):
+        messages = inbox.put(message([event(*one) for one in events]))
+        plain = counting.start_count_updates(timed_log_events(messages), log, run)
+        await_all(plain, counting.start_deduplicated_counts(messages, once, run))
+    assert bag(above_threshold(once.read(spark)), *COUNT) == of((0, "sad", 3), (5, "sad", 3))
+    assert bag(current_counts(log.read(spark)), *COUNT) == of((bound(0), "sad", 3), (bound(5), "sad", 3))
+
+
+def test_the_monitoring_table_shows_the_lateness_limit_in_real_time(spark, tmp_path, inbox, run):
+    outputs = Outputs.under(str(tmp_path))
+    run_processor(inbox.put(message(event("sad", 60))), outputs, run)
+    assert bag(outputs.progress.read(spark).dropna(subset="watermark"), "output", "watermark") == of(("updates", 55))
+
+
 def test_an_export_that_fails_halfway_is_retried_and_stored_once(spark, tmp_path, inbox, run):
     events, folder = logged(inbox, ("sad", 1), ("sad", 2), (None, 6), (None, 7)), f"{tmp_path}/export"
     with pytest.raises(StreamingQueryException, match="recovery drill"):
@@ -141,7 +186,7 @@ def test_copies_count_once_across_triggers_and_are_then_forgotten(spark, setting
         query = counting.start_deduplicated_counts(inbox.put(*map(message, payloads)), counts, run)
         query.awaitTermination()
     assert bag(above_threshold(counts.read(spark)), *COUNT) == of((0, "sad", 5), (5, "sad", 5))
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
 def test_the_guard_keeps_one_fast_clock_from_closing_every_window(spark, tmp_path, reactions, run):

@@ -1,29 +1,54 @@
 """From the count log to the subscribers. Broken messages are made up for the test."""
 
 import json
+from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from grandstand.analytics.logs import consumer_group_lag
 from grandstand.jobs.broadcast import broadcast_frames
 from grandstand.jobs.end_to_end import run_end_to_end
-from grandstand.jobs.relay_resume import RELAY_GROUP, resume_relay
+from grandstand.jobs.relay_resume import resume_relay
+from grandstand.operators import offsets
 from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sources.logs import FolderLog
-from grandstand.sources.tables import read_as
-from grandstand.streaming import relay
-from grandstand.streaming.broadcast import start_broadcast
-from grandstand.streaming.relay import Feeds, run_publishers, start_relay
-from grandstand.streaming.runner import Run, stopping
+from grandstand.streaming.broadcast import KnownConnections, start_broadcast
+from grandstand.streaming.consumers import Commits
+from grandstand.streaming.relay import RELAY_GROUP, Feeds, publisher, relay, run_consumer_groups
+from grandstand.streaming.runner import Run, await_all, stopping
 from tests.rows import Inbox, at, bag, event, line, message, of, submission, table, text_of, total, values
 
 
-def test_the_relay_forwards_four_fields_unchanged_and_carries_on_past_bad_messages(spark, tmp_path, run):
-    inbox = Inbox(spark, tmp_path, "count_log")
+class Unavailable(AppendTable):
+    def append(self, rows, label):
+        raise OSError("made-up outage")
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return Inbox(spark, tmp_path, "count_log")
+
+
+@pytest.fixture
+def log(inbox):
+    return FolderLog(str(inbox.path))
+
+
+@pytest.fixture
+def commits(tmp_path):
+    return Commits(f"{tmp_path}/commits")
+
+
+def test_the_relay_forwards_four_fields_unchanged_and_carries_on_past_bad_messages(
+    spark, tmp_path, run, inbox, log, commits
+):
     target, rejects = FolderLog(f"{tmp_path}/target"), AppendTable(f"{tmp_path}/rejects")
     good = [total(0, None, 2), total(0, {"k": [1]}, "3"), total(0, "sad", 5.0)]
     bad = ["{oops", None, b'"\xff"', "[1]", {"window_end": None, "COUNT": 1}]
     for payloads in ([good[0] | {"batch": 1}, *bad], good[1:], []):
-        start_relay(inbox.put(*map(message, payloads)), target, rejects, run).awaitTermination()
+        inbox.put(*map(message, payloads))
+        await_all(relay(spark, log, target, rejects, commits).start(run))
     assert bag(target.read(spark), "msg_value") == of(*((text_of(payload).encode(),) for payload in good))
     assert bag(rejects.read(spark), "reason", "missing_keys", "value") == of(
         ("invalid_json", None, "{oops"),
@@ -34,44 +59,76 @@ def test_the_relay_forwards_four_fields_unchanged_and_carries_on_past_bad_messag
     )
 
 
-def test_a_resumed_relay_forwards_each_message_once_even_if_it_crashes_and_the_log_grows(spark, tmp_path):
-    class Unavailable(AppendTable):
-        def append(self, rows, label):
-            raise OSError("made-up outage")
-
-    commits = table(
-        spark,
-        "offset_commits",
-        [(RELAY_GROUP, 0, 9, at(1)), (RELAY_GROUP, 0, 3, at(2)), (RELAY_GROUP, 0, 1, at(2)), ("1", 1, 99, at(3))],
-    )
-    log = [message(total(0, "sad", n), offset=n) for n in (1, 2, 5, 6)] + [message("{", offset=4, partition=1)]
-    grown = [*log, message(total(0, "sad", 7), offset=7)]
+@pytest.mark.parametrize("filtered", [200, 0], ids=["bounds in the scan", "bounds joined in"])
+def test_a_resumed_relay_forwards_each_message_once_even_if_it_crashes_and_the_log_grows(
+    spark, tmp_path, run, inbox, log, monkeypatch, filtered
+):
+    monkeypatch.setattr(offsets, "FILTERED_PARTITIONS", filtered)
+    earlier = [(RELAY_GROUP, 0, 9, at(1)), (RELAY_GROUP, 0, 3, at(2)), (RELAY_GROUP, 0, 1, at(2)), ("1", 1, 99, at(3))]
+    commits = Commits(f"{tmp_path}/commits", table(spark, "offset_commits", earlier))
     target, rejects = FolderLog(f"{tmp_path}/target"), AppendTable(f"{tmp_path}/rejects")
 
-    def resume(messages, rejects=rejects):
-        return bag(resume_relay(table(spark, "count_log", messages), commits, target, rejects, f"{tmp_path}/state"))
+    def resume(rejects=rejects):
+        return bag(resume_relay(spark, log, target, rejects, commits, SnapshotTable(f"{tmp_path}/report")))
 
+    inbox.put(*[message(total(0, "sad", n), offset=n) for n in (1, 2, 5, 6)], message("{", offset=4, partition=1))
     with pytest.raises(OSError):
-        resume(log, Unavailable(rejects.path))
-    assert resume(grown) == of((0, 3, 2, 0, 7), (1, None, 0, 1, 5))
-    assert resume(grown) == of((0, 7, 1, 0, 8), (1, 5, 0, 0, 5))
-    assert resume(grown) == of((0, 8, 0, 0, 8), (1, 5, 0, 0, 5))
-    assert sorted(json.loads(value)["count"] for (value,) in values(target.read(spark), "msg_value")) == [5, 6, 7]
+        resume(Unavailable(rejects.path))
+    inbox.put(message(total(0, "sad", 7), offset=7))
+    assert resume() == of((0, 3, 2, 0, 7), (1, None, 0, 1, 5))
+    assert resume() == of((0, 7, 1, 0, 8), (1, 5, 0, 0, 5))
+    assert resume() == of((0, 8, 0, 0, 8), (1, 5, 0, 0, 5))
+    inbox.put(message(total(0, "sad", 8), offset=8))
+    await_all(relay(spark, log, target, rejects, commits).start(run))
+    assert sorted(json.loads(value)["count"] for (value,) in values(target.read(spark), "msg_value")) == [5, 6, 7, 8]
     assert rejects.read(spark).count() == 1
 
 
-def test_each_cluster_keeps_its_own_position_so_one_can_be_added_later(spark, tmp_path, run, monkeypatch):
-    monkeypatch.setattr(relay, "PUBLISHERS_AT_ONCE", 2)
-    inbox = Inbox(spark, tmp_path, "count_log")
+def test_each_cluster_keeps_its_own_position_so_one_can_be_added_even_after_a_crash(
+    spark, tmp_path, run, inbox, log, commits
+):
     feeds, rejects = Feeds(f"{tmp_path}/feeds"), AppendTable(f"{tmp_path}/rejects")
     clusters = table(spark, "delivery_clusters", [(1, at(0)), (2, at(5)), (3, at(99))])
-    first = inbox.put(message("1", 2), message(" [2] ", 5), message("{", 6))
-    run_publishers(first, clusters, feeds, rejects, run, cluster_ids=[1])
+    inbox.put(message("1", 2), message(" [2] ", 5), message("{", 6))
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        await_all(publisher(log, clusters.limit(1), feeds, Unavailable(rejects.path), commits).start(run))
     assert bag(feeds.read(spark), "cluster_id", "payload") == of((1, "1"), (1, " [2] "))
-    run_publishers(inbox.put(message("3", 10)), clusters, feeds, rejects, run)
+    assert commits.read(spark).isEmpty()
+    inbox.put(message("3", 10))
+    await_all(publisher(log, clusters, feeds, rejects, commits).start(run))
     assert bag(feeds.read(spark, 1), "payload") == of(("1",), (" [2] ",), ("3",))
     assert bag(feeds.read(spark, 2), "payload") == of((" [2] ",), ("3",))
-    assert (feeds.read(spark, 3).count(), rejects.read(spark).count()) == (0, 1)
+    assert feeds.read(spark, 3).isEmpty() and bag(rejects.read(spark), "group_name") == of(("1",), ("2",))
+
+
+def test_a_hundred_clusters_run_live_on_one_read_and_the_lag_report_sees_them(spark, tmp_path, inbox, log, commits):
+    feeds, clusters = Feeds(f"{tmp_path}/feeds"), table(spark, "delivery_clusters", [(n, at(0)) for n in range(100)])
+    query = publisher(log, clusters, feeds, AppendTable(f"{tmp_path}/rejects"), commits).start(Run(f"{tmp_path}/state"))
+    with stopping([query]):
+        inbox.put(message("1"), message("2"))
+        query.processAllAvailable()
+        assert len(spark.streams.active) == 1
+    assert sum(report.numInputRows for report in query.recentProgress) == 2 and feeds.read(spark).count() == 200
+    inbox.put(message("3"))
+    assert bag(consumer_group_lag(log.read(spark), commits.read(spark)), "unread") == {(1,): 100}
+
+
+def test_a_cluster_joins_at_the_end_once_and_a_later_commit_rewinds_it(spark, tmp_path, run, inbox, log, commits):
+    target, feeds, rejects = FolderLog(f"{tmp_path}/log"), Feeds(f"{tmp_path}/feeds"), AppendTable(f"{tmp_path}/bad")
+
+    def drain(*messages):
+        inbox.put(*messages)
+        clusters = publisher(log, spark.range(1, 2).toDF("cluster_id"), feeds, rejects, commits)
+        run_consumer_groups(relay(spark, log, target, rejects, commits), clusters, run)
+        return sorted(offset for (offset,) in values(feeds.read(spark), "log_offset"))
+
+    count = total(0, "sad", 2)
+    assert drain(message(count, offset=4)) == []
+    assert bag(commits.read(spark), "group_name", "next_offset") == of(("1", 5), (RELAY_GROUP, 5))
+    assert drain(message(count, offset=9), message(count, offset=1, partition=7)) == drain() == [1, 9]
+    rewind = table(spark, "offset_commits", [("1", 0, 0, datetime.now(UTC))])
+    AppendTable(commits.path).append(rewind, "by-hand")
+    assert drain() == [1, 4, 9, 9] and target.read(spark).count() == 3
 
 
 def test_frames_reach_the_connections_open_at_that_instant_and_a_rerun_doubles_none(spark, tmp_path):
@@ -92,22 +149,21 @@ def test_frames_reach_the_connections_open_at_that_instant_and_a_rerun_doubles_n
 def test_a_running_broadcast_serves_viewers_who_join_later_and_replays_nothing(spark, tmp_path):
     frames, lines = Inbox(spark, tmp_path, "socket_frames"), Inbox(spark, tmp_path, "connection_log")
     deliveries, rejects = AppendTable(f"{tmp_path}/deliveries"), AppendTable(f"{tmp_path}/rejects")
-
-    def connection_log(session):
-        return read_as(session, str(lines.path), "connection_log")
-
     steps = [
         ([line("a", "connect", 0)], [(1, 1, at(1), "{}"), (2, 1, at(2), "{oops")]),
         ([line("b", "connect", 0.5), line("a", "close", 3)], [(3, 1, at(3), "{}")]),
     ]
-    query = start_broadcast(frames.put(), connection_log, deliveries, rejects, Run(f"{tmp_path}/state"))
+    query = start_broadcast(frames.put(), lines.put(), deliveries, rejects, Run(f"{tmp_path}/state"))
     with stopping([query]):
         for logged, sent in steps:
             lines.put(*logged)
+            query.processAllAvailable()
             frames.put(*sent)
             query.processAllAvailable()
     assert bag(deliveries.read(spark), "frame_id", "connection_id") == of((1, "a"), (3, "b"))
     assert bag(rejects.read(spark), "frame_id") == of((2,))
+    later = table(spark, "socket_frames", [(4, 1, at(4), "{}")])
+    assert bag(KnownConnections(f"{tmp_path}/state/connections").for_frames(later), "connection_id") == of(("b",))
 
 
 def test_the_whole_system_can_be_rerun_and_fed_more(spark, tmp_path):

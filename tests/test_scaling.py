@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.operators.events import with_envelope
+from grandstand.operators.offsets import unread_messages
 from grandstand.plans.scans import number_rows
 from grandstand.queries import catalog
 from grandstand.sources import tables as stored
-from tests.rows import MIDNIGHT, bag
+from tests.rows import MIDNIGHT, at, bag, table
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -35,6 +36,12 @@ def test_a_message_is_parsed_once_and_other_filters_still_reach_the_scan(spark,
     assert plan.count("from_json") == 1 and re.search(r"PushedFilters: \[.*LessThan\(appended_at", plan)
 
 
+def test_the_slowest_groups_offset_reaches_the_scan(spark, small_tables):
+    commits = table(spark, "offset_commits", [("a", 0, 70, at(0)), ("b", 0, 50, at(0)), ("b", 1, 60, at(0))])
+    plan = plan_of(unread_messages(stored.read_table(spark, small_tables, "count_log"), commits))
+    assert "PushedFilters: [Or(Not(EqualTo(log_partition,0)),GreaterThanOrEqual(log_offset,50))]" in plan
+
+
 @pytest.mark.parametrize("name", ["client_clock_skew", "cooldown_throttle", "peak_user_rates"])
 def test_ordinary_users_are_shuffled_once(spark, small_tables, name):
     assert plan_of(catalog()[name](spark, small_tables)).count("Exchange") == 1

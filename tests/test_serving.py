@@ -3,20 +3,19 @@
 import json
 import random
 from collections import Counter
-from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from grandstand.jobs.backfill import backfill_files, load_window_counts
-from grandstand.jobs.profiles import load_profiles, tally_table
+from grandstand.jobs.profiles import load_profiles, profile_table, tally_table
 from grandstand.operators.counts import above_threshold
 from grandstand.operators.events import timed_events
 from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sources.json_files import read_whole_files
 from grandstand.streaming import serving
 from grandstand.streaming.counting import window_count_table
-from grandstand.streaming.latency import pending_table, start_ingest_latency
+from grandstand.streaming.latency import start_ingest_latency
 from grandstand.streaming.sessions import SessionTable, start_user_sessions
 from tests.rows import Inbox, bag, bound, event, line, message, of, reaction, submission, table, total, values
 
@@ -90,24 +89,30 @@ def test_latency_matches_across_triggers_within_the_horizon_and_then_forgets(spa
         ([submission(event("a", 0), 9100)], [message([event("b", 0)], 9100)]),
     ]
     for submitted, logged in deliveries:
-        start_ingest_latency(submissions.put(*submitted), log.put(*logged), matches, run).awaitTermination()
+        query = start_ingest_latency(submissions.put(*submitted), log.put(*logged), matches, run, salts=3)
+        query.awaitTermination()
     found = bag(matches.read(spark), "seq", "log_offset", "position", "latency_ms")
     assert found == of((1, 1, 1, 0), (2, 2, 0, 60_000))
-    assert bag(pending_table(run).read(spark), "emoji_type") == of(("a",), ("b",))
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1 + 3
 
 
-@pytest.mark.parametrize("step", ["replace", "sweep"])
-def test_a_logged_event_waits_for_a_silent_gateway_and_a_crash_repeats_no_match(spark, tmp_path, run, step):
+@pytest.mark.parametrize("written", [False, True])
+def test_a_logged_event_waits_for_a_silent_gateway_and_a_crash_repeats_no_match(spark, tmp_path, run, written):
     submissions, log = Inbox(spark, tmp_path, "submissions"), Inbox(spark, tmp_path, "event_log")
     matches, sad = AppendTable(f"{tmp_path}/matches"), event("sad", 1)
 
-    def drain(submitted=(), logged=()):
-        start_ingest_latency(submissions.put(*submitted), log.put(*logged), matches, run).awaitTermination()
+    class Crashing(AppendTable):
+        def append(self, rows, label):
+            if written:
+                super().append(rows, label)
+            raise OSError("made-up crash")
+
+    def drain(submitted=(), logged=(), output=matches):
+        start_ingest_latency(submissions.put(*submitted), log.put(*logged), output, run).awaitTermination()
 
     drain(logged=[message([sad], 2), message([event("later", 0)], 5000)])
-    with patch.object(SnapshotTable, step, side_effect=OSError("made-up crash")):
-        with pytest.raises(StreamingQueryException, match="made-up crash"):
-            drain([submission(sad, 1, seq=1)])
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        drain([submission(sad, 1, seq=1)], output=Crashing(matches.path))
     drain([submission(sad, 1.5, seq=2)])
     assert bag(matches.read(spark), "seq", "latency_ms") == of((1, 1000), (2, 500))
 
@@ -121,7 +126,7 @@ def test_a_later_load_corrects_counts_and_profiles_and_a_repeated_one_changes_no
     for load in ("first", "second", "first", "second"):
         rows, counts = table(spark, "reactions", loads[load]), window_count_table(f"{tmp_path}/counts")
         load_window_counts(rows, load, counts)
-        profiles = load_profiles(rows, load, tally_table(f"{tmp_path}/tallies"), SnapshotTable(f"{tmp_path}/profiles"))
+        profiles = load_profiles(rows, load, tally_table(f"{tmp_path}/tallies"), profile_table(f"{tmp_path}/profiles"))
     shown = bag(above_threshold(counts.read(spark)), "window_start", "emoji_type", "count")
     assert shown == of((0, "heart", 2), (5, "heart", 2), (100, "sad", 2), (105, "sad", 2))
     assert bag(profiles) == of((1, 4, 6, 900, 3, "heart"), (2, 1, 50, 50, 0, None))
@@ -133,9 +138,12 @@ def test_real_files_are_counted_whole_or_not_at_all_and_a_rerun_replaces(spark,
     (tmp_path / "files").mkdir()
     for name, content in {"whole": text.replace("\n", "\r\n"), "single": json.dumps(plain), "cut": text[:-3]}.items():
         (tmp_path / "files" / f"{name}.json").write_text(content)
+    (tmp_path / "files" / "empty.json").touch()
+    (tmp_path / "files" / "_hidden.json").write_text(text)
     files = read_whole_files(spark, f"{tmp_path}/files")
     counts, quarantine = SnapshotTable(f"{tmp_path}/counts"), SnapshotTable(f"{tmp_path}/quarantine")
     for formats, expected in [(["standard", "plain"], 4), (["standard"], 2)]:
         backfill_files(files, counts, quarantine, formats)
         assert bag(counts.read(spark), "window_start", "count") == of((bound(0), expected), (bound(5), expected))
-        assert [name.rpartition("/")[2] for (name,) in values(quarantine.read(spark))] == ["cut.json"]
+        set_aside = sorted(name.rpartition("/")[2] for (name,) in values(quarantine.read(spark)))
+        assert set_aside == ["_hidden.json", "cut.json", "empty.json"]

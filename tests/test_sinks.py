@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from grandstand.session import local_frame
-from grandstand.sinks.tables import AppendTable, KeyedTable, SnapshotTable
+from grandstand.sinks.tables import RETENTION_SETTING, AppendTable, KeyedTable, SnapshotTable
 from grandstand.sinks.writers import ExportFolder, JsonLinesWriter
 from grandstand.streaming.drill import FailingWriter
 from tests.rows import bag, of
@@ -29,7 +29,7 @@ def balances(path) -> KeyedTable:
     def add(rows):
         return rows.groupBy("key").agg(F.sum("amount").alias("amount")).where("amount <> 0")
 
-    return KeyedTable(str(path), SCHEMA, F.col("key") % 3, add)
+    return KeyedTable(str(path), SCHEMA, add)
 
 
 def test_a_label_is_appended_once(spark, tmp_path):
@@ -64,23 +64,52 @@ def test_a_snapshot_is_replaced_whole_even_by_nothing(spark, tmp_path):
     assert bag(table.replace(amounts(spark), partition_by=["key"])) == of()
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    table = balances(tmp_path)
-    table.merge(amounts(spark, (0, 5), (1, 5), (2, 5), (4, 5)), "first")
-    for _ in range(2):
-        table.merge(amounts(spark, (1, 2), (2, -5), (7, 1)), "second")
-    assert bag(table.read(spark)) == of((0, 5), (1, 7), (4, 5), (7, 1))
-    assert sorted(path.name for path in tmp_path.glob("*-second/bucket=*")) == ["bucket=1", "bucket=2"]
+def test_batches_without_rows_leave_no_folder_but_the_first(spark, tmp_path):
+    appended, merged = AppendTable(f"{tmp_path}/appended"), balances(tmp_path / "merged")
+    for label in "abc":
+        appended.append(amounts(spark), label)
+        merged.merge(amounts(spark), label)
+    assert (os.listdir(appended.path), os.listdir(merged.path)) == (["a"], [])
+    assert appended.read(spark).columns == merged.read(spark).columns == ["key", "amount"]
 
 
-def test_sweeping_removes_only_superseded_versions_of_this_writer(spark, tmp_path):
-    balances(tmp_path).merge(amounts(spark, (1, 1)), "earlier")
-    table = balances(tmp_path)
-    for label, key in zip("abcde", [0, 1, 1, 1, 1]):
-        table.merge(amounts(spark, (key, 1)), label)
+def test_the_rows_written_for_small_changes_do_not_grow_with_the_table(spark, tmp_path):
+    def rows_written(size: int) -> int:
+        table = balances(tmp_path / str(size))
+        table.merge(spark.range(size).selectExpr("int(id) AS key", "id + 1 AS amount"), "first")
+        for label in "abcdefghijj":
+            table.merge(amounts(spark, (9, -1)), label)
+        assert table.read(spark).count() == size - 1 and len(table.superseded(spark)) == 8
+        return spark.read.parquet(table.path, recursiveFileLookup=True).count() - size
+
+    assert rows_written(20_000) == rows_written(200_000) == 11
+
+
+def test_a_row_that_is_no_longer_live_stays_hidden_through_compactions(spark, tmp_path):
+    def least(rows):
+        return rows.groupBy("key").agg(F.min("amount").alias("amount"))
+
+    table = KeyedTable(str(tmp_path), SCHEMA, least, live="amount > 0")
+    table.merge(spark.range(20_000).selectExpr("int(id) AS key", "id + 1 AS amount"), "first")
+    for key in range(9):
+        table.merge(amounts(spark, (key, 0)), f"removal-{key}")
+    assert table.superseded(spark) and table.read(spark).count() == 20_000 - 9
+
+
+@pytest.mark.parametrize("kind, method", [(SnapshotTable, "replace"), (balances, "merge")])
+def test_a_reader_outlasts_ten_triggers_and_only_this_writers_old_versions_go(spark, settings, tmp_path, kind, method):
+    getattr(kind(str(tmp_path)), method)(amounts(spark, (1, 1)), "earlier")
+    table, readers = kind(str(tmp_path)), []
+    for trigger in range(11):
+        getattr(table, method)(amounts(spark, (2, 1)), f"trigger-{trigger}")
         table.sweep(spark)
-    assert sorted(name.partition("-")[2] for name in os.listdir(tmp_path)) == ["a", "d", "e", "earlier"]
-    assert bag(table.read(spark)) == of((0, 1), (1, 5))
+        readers.append(table.read(spark))
+    assert (2, 1) in bag(readers[0])
+    newest = bag(readers[-1])
+    settings(RETENTION_SETTING, "0")
+    table.sweep(spark)
+    assert table.superseded(spark)[0] == "0000000001-earlier" and len(table.superseded(spark)) <= 2
+    assert bag(table.read(spark)) == newest
 
 
 def test_a_writer_is_opened_once_per_partition_and_closed_even_on_failure(spark, tmp_path):

@@ -1,3 +1,4 @@
+import json
 import math
 from collections import Counter
 from types import SimpleNamespace
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from grandstand.analytics.logs import lost_offset_ranges
 from grandstand.operators.events import timed_log_events
 from grandstand.operators.gateway import single_messages
+from grandstand.operators.offsets import POSITIONS
 from grandstand.queries import ingest
 from grandstand.schemas import LISTED_TYPES, LOG
 from grandstand.session import local_frame, scratch_folder, shared_folder
-from grandstand.sources.logs import FolderLog, KafkaLog, from_kafka_records, open_log, to_kafka_records
+from grandstand.sources.logs import LATEST, FolderLog, KafkaLog, from_kafka_records, open_log, to_kafka_records
 from grandstand.sources.synthetic import LoadProfile, generate_events
 from grandstand.sources.tables import read_table
-from tests.rows import MIDNIGHT, at, bag, stamp, values
+from tests.rows import at, bag, stamp, values
 
 
 def test_a_folder_log_gives_every_message_its_own_gapless_position(spark, tmp_path):
@@ -33,12 +35,14 @@ def test_log_addresses():
         open_log("kafka://a:9092")
 
 
-def test_a_topic_is_read_from_the_start_or_from_an_instant_and_past_lost_offsets():
+def test_a_topic_is_read_from_the_start_the_end_or_given_offsets_and_past_lost_ones(spark, monkeypatch):
     topic = KafkaLog("broker:9092", "events")
     assert topic.reader_options()["startingOffsets"] == "earliest"
-    joined = topic.reader_options(MIDNIGHT)
-    assert (joined["startingTimestamp"], joined["failOnDataLoss"]) == ("1747526400000", "false")
-    assert "startingOffsets" not in joined
+    joined = topic.reader_options(LATEST)
+    assert (joined["startingOffsets"], joined["failOnDataLoss"]) == ("latest", "false")
+    monkeypatch.setattr(KafkaLog, "_end_offsets", lambda *_: {0: 90, 1: 80})
+    starts = local_frame(spark, [(1, 70), (5, 3)], POSITIONS)
+    assert json.loads(topic.starting_offsets(spark, starts)) == {"events": {"0": -2, "1": 70}}
 
 
 def test_client_settings_in_an_address_reach_the_reader():
