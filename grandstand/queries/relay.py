@@ -145,16 +145,16 @@ def consumer_groups_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         refused = relay_rejects.read(spark).select(place).union(feed_rejects.read(spark).select(place))
         return sent.withColumn("forwarded", F.lit(True)).union(refused.withColumn("forwarded", F.lit(False)))
 
-    runs = []
+    runs: list[DataFrame] = []
     last_early = F.max(F.when(F.col("appended_at") < cut, F.col("log_offset")))
     for log in growing_log(spark, sf_dir, "count_log", folder, last_early):
         broadcaster = publisher(log, clusters.select("cluster_id"), feeds, feed_rejects, commits)
         run_consumer_groups(relay(spark, log, target, relay_rejects, commits), broadcaster, draining(folder))
-        runs.append((stored_so_far(), latest_positions(commits.read(spark)).withColumn("run", F.lit(len(runs) + 1))))
-    (first, first_positions), (both, last_positions) = runs
-    read = first.withColumn("run", F.lit(1)).union(both.exceptAll(first).withColumn("run", F.lit(2)))
-    committed = join_lookup(read, first_positions.union(last_positions), ["group_name", "log_partition", "run"], "left")
-    return committed.select("group_name", *LOG_POSITION, "run", "forwarded", "next_offset")
+        stored = stored_so_far()
+        added = stored.exceptAll(runs[0].select(stored.columns)) if runs else stored
+        committed = join_lookup(added, latest_positions(commits.read(spark)), ["group_name", "log_partition"], "left")
+        runs.append(cut_lineage(committed.withColumn("run", F.lit(len(runs) + 1))))
+    return runs[0].union(runs[1]).select("group_name", *LOG_POSITION, "run", "forwarded", "next_offset")
 
 
 CONSUMER_GROUPS_JOB_SQL = f"""
