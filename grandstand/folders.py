@@ -86,10 +86,10 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A hidden folder made here and now under a fresh name. No other kind can be removed."""
+    """A folder made here and now under a fresh name, by default a hidden one. No other kind can be removed."""
 
-    def __init__(self, parent: Folder):
-        super().__init__(parent._spark, f"{parent.path}/_staging-{uuid.uuid4().hex}", parent._files)
+    def __init__(self, parent: Folder, prefix: str = "_staging"):
+        super().__init__(parent._spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}", parent._files)
         self.discarded = False
         self.create()
 
