@@ -13,7 +13,7 @@ from grandstand.plans.joins import join_lookup
 from grandstand.queries import sql
 from grandstand.queries.playback import deliveries, draining, growing_log, half_time, recorded_log
 from grandstand.schemas import COUNT_FIELDS, LOG_POSITION
-from grandstand.session import scratch_folder
+from grandstand.session import cut_lineage, scratch_folder
 from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sources.logs import FolderLog
 from grandstand.sources.tables import read_table, read_tables

@@ -25,6 +25,8 @@ from grandstand.sinks.tables import AppendTable
 from grandstand.sources.logs import Log
 from grandstand.streaming.runner import Run, start_batches
 
+Write = Callable[[DataFrame, str], None]
+
 _PLACE = ["group_name", "log_partition"]
 
 
@@ -75,7 +77,7 @@ class Consumer:
         groups: DataFrame,
         commits: Commits,
         parse: Callable[[DataFrame], DataFrame],
-        write: Callable[[DataFrame, str], None],
+        write: Write,
     ):
         self._name, self._source, self._groups, self._commits = name, source, groups, commits
         self._parse, self._write = parse, write
@@ -87,7 +89,7 @@ class Consumer:
         return latest_positions(self._commits.read(self._spark).join(self._groups, "group_name", "left_semi"))
 
     def join_at_end(self, run: Run) -> None:
-        """Commit the log's end wherever a group has no position yet, but only the first time ``run`` sees that group."""
+        """Commit the log's end wherever a group has no position yet, but only when ``run`` first sees that group."""
         seen, label = AppendTable(f"{run.state}/{self._name}-groups"), f"joined-{uuid.uuid4().hex}"
         known = seen.read(self._spark, "group_name string")
         newcomers = self._groups.select("group_name").join(known, "group_name", "left_anti")

@@ -9,7 +9,7 @@ from grandstand.schemas import LOG_POSITION
 from grandstand.session import local_frame
 from grandstand.sinks.tables import AppendTable
 from grandstand.sources.logs import Log
-from grandstand.streaming.consumers import Commits, Consumer
+from grandstand.streaming.consumers import Commits, Consumer, Write
 from grandstand.streaming.runner import Run, await_all, stopping
 
 FEED = "cluster_id bigint, log_partition bigint, log_offset bigint, appended_at timestamp, payload string"
@@ -39,7 +39,7 @@ def relay(
     return relay_through(spark, source, lambda rows, label: relay_batch(rows, target, rejects, label), commits, group)
 
 
-def relay_through(spark: SparkSession, source: Log, write, commits: Commits, group: str) -> Consumer:
+def relay_through(spark: SparkSession, source: Log, write: Write, commits: Commits, group: str) -> Consumer:
     """The relay's consumer, handing each batch of screened messages to ``write(rows, label)``."""
     groups = local_frame(spark, [(group,)], "group_name string")
     return Consumer(f"relay-{group}", source, groups, commits, screen_counts, write)

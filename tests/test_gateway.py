@@ -1,7 +1,5 @@
 """Validation and envelopes. The broken bodies are made up for the test."""
 
-import json
-
 import pytest
 from pyspark.errors import StreamingQueryException
 

@@ -85,7 +85,8 @@ def test_object_tokens_keep_type_value_and_presence(evaluate):
 
 
 def test_values_that_no_double_or_utf8_can_hold_pass_gateway_and_relay_unchanged(spark):
-    rare = ["1e400", "12345678901234567890.5", "1e-400", '"\\ud83d"', '"\\\\ud83d\\ude00"', '[-1E+999,{"\\udc00":0.10}]']
+    rare = ["1e400", "12345678901234567890.5", "1e-400", '"\\ud83d"', '"\\\\ud83d\\ude00"']
+    rare += ['[-1E+999,{"\\udc00":0.10}]']
     events = [PLAIN.replace('"sad"', f" {value} ") for value in rare]
     counts = [text_of(total(0, "sad", 2)).replace('"sad"', value) for value in rare]
     accepted = screen_submissions(table(spark, "submissions", map(submission, events))).select(accepted_event())
