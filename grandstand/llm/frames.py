@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.session import scratch_folder, session_settings
@@ -12,6 +12,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A stored table no longer needs the shuffles that made it, so they are released as soon as it is written.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 << 20
+
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
@@ -42,6 +45,15 @@ def carried(columns: Iterable[str], added: Iterable[str]) -> Column:
     return F.struct(*[named(name) for name in columns if name.lower() not in replaced]).alias("row")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand Python workers ``BATCH_BYTES`` at a time from now on, unless the session has chosen a size itself.
+
+    At Spark's default of 64 MB, batches of texts and their results take more memory than the work on them.
+    """
+    if not spark.conf.get(_BATCH_SETTING, None):
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` to a new Parquet table in the shared folder, where no lost executor can take them."""
     spark = rows.sparkSession

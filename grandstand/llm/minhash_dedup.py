@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandstand.llm.batches import binary_array, flat_bytes, list_array, small_batches
-from grandstand.llm.frames import carried, named, stored, text_or_empty
+from grandstand.llm.frames import carried, limit_batches, named, stored, text_or_empty
 from grandstand.llm.linking import PairTest, link_groups, with_components
 from grandstand.llm.shingles import PORTION_BYTES, ShingleSets
 from grandstand.plans.joins import join_back
@@ -133,6 +133,7 @@ def near_duplicate_groups(
     a null component and is kept. Other columns are ignored, and no rows give no rows. ``block_weight`` sizes the
     tasks and has no effect on the result.
     """
+    limit_batches(docs.sparkSession)
     text = text_or_empty(text_col)
     texts = docs.select(named(id_col).cast("long").alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     numbered = texts.mapInArrow(similarity.sign, _SIGNED).withColumn("node", F.monotonically_increasing_id())
