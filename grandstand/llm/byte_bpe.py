@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.llm.batches import byte_lengths, list_array, offsets_of, portions, run_bounds
-from grandstand.llm.frames import named, text_or_empty
+from grandstand.llm.frames import BATCH_BYTES, limit_batches, named, text_or_empty
 from grandstand.llm.rank_queue import RankQueue
 from grandstand.session import ship_with_tasks
 
@@ -30,8 +30,6 @@ ship_with_tasks(__name__)
 # The pattern that cuts a text into pre-tokens for vocabularies of the GPT-2 kind.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The more text is encoded together, the more of its pre-tokens are repeats that cost nothing.
-_PORTION_BYTES = 6 << 20
 _UNASSIGNED = "\uffff"
 
 
@@ -69,14 +67,14 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each of some non-null UTF-8 texts."""
-        parts = [self._encode(texts[start:end]) for start, end in portions(byte_lengths(texts), _PORTION_BYTES)]
+        parts = [self._encode(texts[start:end]) for start, end in portions(byte_lengths(texts), BATCH_BYTES)]
         return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for; null if the list is null or holds anything but known ids."""
         lengths = ids.value_lengths().fill_null(0).to_numpy()
         parts = []
-        for start, end in portions(lengths, _PORTION_BYTES // 8):
+        for start, end in portions(lengths, BATCH_BYTES // 8):
             flat = ids[start:end].flatten().fill_null(-1).to_numpy()
             tokens = self._tokens.take(np.where((flat >= 0) & (flat < self.nothing), flat, self.nothing))
             parts.append(pc.binary_join(list_array(tokens, offsets_of(lengths[start:end])), b""))
@@ -193,6 +191,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
     Null and empty texts give no ids. Strings that look like special tokens are ordinary text, and bytes that are no
     UTF-8 count as U+FFFD. Every row is encoded on its own, so repeated rows repeat and no rows give no rows.
     """
+    limit_batches(docs.sparkSession)
     encode = F.arrow_udf(lambda texts: vocabulary.encode(texts), "array<int>")
     # Spark would otherwise copy the call into every later expression that reads the ids.
     return docs.withColumn(ids_col, encode.asNondeterministic()(text_or_empty(text_col).cast("binary")))
@@ -203,4 +202,5 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", by
 
     No ids give no bytes. A null list, or one with a null or unknown id, gives null.
     """
+    limit_batches(rows.sparkSession)
     return rows.withColumn(bytes_col, F.arrow_udf(lambda ids: vocabulary.decode(ids), "binary")(named(ids_col)))
