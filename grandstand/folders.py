@@ -59,8 +59,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names inside, without those that Spark's readers treat as hidden."""
-        entries = self._files.listStatus(self._location) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # One string crosses to Python, where asking for each name would take three calls.
+        jvm = self._spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        names = f",{listing}".split(f",{self.path.rstrip('/')}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def move_to(self, target: "Folder") -> None:

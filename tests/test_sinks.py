@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from grandstand.folders import Folder
 from grandstand.session import local_frame
 from grandstand.sinks.tables import RETENTION_SETTING, AppendTable, KeyedTable, SnapshotTable
 from grandstand.sinks.writers import ExportFolder, JsonLinesWriter
@@ -32,6 +33,14 @@ def balances(path) -> KeyedTable:
     return KeyedTable(str(path), SCHEMA, add)
 
 
+def test_a_folder_lists_awkward_names_but_no_hidden_ones(spark, tmp_path):
+    folder = Folder(spark, f"{tmp_path}/odd, {{place}} 100%/")
+    assert folder.names() == folder.create().names() == []
+    for name in ("b,", "a, b", "é %20}", "_hidden", ".hidden"):
+        (folder / name).create()
+    assert folder.names() == ["a, b", "b,", "é %20}"]
+
+
 def test_a_label_is_appended_once(spark, tmp_path):
     table = AppendTable(f"{tmp_path}/table")
     assert table.read(spark, SCHEMA).count() == 0
