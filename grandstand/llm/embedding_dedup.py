@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.llm.batches import leaders, list_array, list_rows, run_bounds, unite, whole_groups
-from grandstand.llm.frames import named, stored
+from grandstand.llm.batches import leaders, list_array, offsets_of, run_bounds, unite, whole_groups
+from grandstand.llm.frames import limit_batches, named, stored
 from grandstand.llm.linking import with_components
 from grandstand.llm.multi_index import MultiIndex
 from grandstand.plans.joins import join_back, join_lookup
-from grandstand.session import local_frame, ship_with_tasks
+from grandstand.session import local_frame, ship_with_tasks, shuffle_width
 
 ship_with_tasks(__name__)
 
@@ -38,13 +38,13 @@ class Search:
 
     The search goes on until it finds a ``recall`` share of the pairs right at the ``threshold``. Closer pairs are
     found more surely. Codebooks are fitted on about ``sample_values`` numbers, such as 16,384 vectors of 64. That
-    bounds the grid too, so raise it with the table. A block of a tile holds about ``block_values`` numbers.
+    bounds the grid too, so raise it with the table. A block of a tile holds up to ``block_values`` numbers.
     """
 
     threshold: float = 0.9
     recall: float = 0.99
     sample_values: int = 1 << 20
-    block_values: int = 1 << 20
+    block_values: int = 1 << 22
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.recall <= 1):
@@ -63,6 +63,7 @@ def near_duplicate_vectors(
     one component, and count once if their vectors are equal too. A row without an id links with nothing, has a
     null component and is kept. Other columns are ignored, and no rows give no rows.
     """
+    limit_batches(embeddings.sparkSession)
     vector = F.when(named(id_col).isNotNull() & _has_direction(named(vector_col)), named(vector_col))
     rows = embeddings.select(named(id_col).cast("long").alias("id"), vector.alias("vector"))
     equal = rows.dropna().groupBy("vector").agg(F.min("id").alias("id"), F.count_distinct("id").alias("copies"))
@@ -104,37 +105,38 @@ def _fit(vectors: DataFrame, size: int, count: int, search: Search) -> MultiInde
 
 def _search(vectors: DataFrame, size: int, count: int, search: Search) -> DataFrame:
     """Each tile's links per vector, among ``count`` distinct vectors of one ``size``."""
-    block_rows = max(search.block_values // size, 1)
-    # An average shard fills a quarter of a block, so only the crowded ones are split.
-    route = partial(_route, index=_fit(vectors, size, count, search), shards=math.ceil(4 * count / block_rows))
-    schema = f"{vectors.schema.toDDL()}, cell long, home long, stops array<struct<shard: long, cells: array<long>>>"
+    index = _fit(vectors, size, count, search)
+    enough_tiles = math.ceil(count / math.sqrt(shuffle_width(vectors.sparkSession)))
+    block_rows = max(min(search.block_values // size, 2 * enough_tiles), 1)
+    # An average shard fills half a block, so only the crowded ones have their residents split.
+    route = partial(_route, index=index, shards=math.ceil(2 * count / block_rows))
+    schema = f"{vectors.schema.toDDL()}, cell long, radius double, home long, stops array<long>"
     routed = stored(vectors.mapInArrow(route, schema), "routed-vectors")
-    own = ("node", "id", "copies", "vector", "cell")
-    residents = routed.select(*own, F.col("home").alias("shard"), F.flatten("stops.cells").alias("cells"))
-    visitors = routed.select(*own, F.inline("stops"))
+    own = ("node", "id", "copies", "vector", "cell", "radius")
+    residents = routed.select(*own, F.col("home").alias("shard"))
+    visitors = routed.select(*own, F.explode("stops").alias("shard"))
     both = residents.withColumn("resident", F.lit(True)).unionByName(visitors.withColumn("resident", F.lit(False)))
     tiles = _tiles(both, block_rows).repartition(*_TILE).sortWithinPartitions(*_TILE, F.desc("resident"), "cell")
-    return tiles.mapInArrow(partial(_verify_tiles, threshold=search.threshold), _TALLIES)
+    return tiles.mapInArrow(partial(_verify_tiles, index=index, threshold=search.threshold), _TALLIES)
 
 
 def _route(batches: Iterable[pa.RecordBatch], index: MultiIndex, shards: int) -> Iterator[pa.RecordBatch]:
-    """Add each vector's own cell and shard, and its ``stops``: the cells that it visits, by shard."""
+    """Add each vector's own cell and shard, the ``radius`` of its search, and the shards that it ``stops`` at."""
     cells_per_shard = math.ceil(index.cells / shards)
     step = max(_MATRIX_ENTRIES // (index.visits + len(index.first)), 1)
     for batch in batches:
         for start in range(0, len(batch), step):
             rows = batch[start : start + step]
-            nearest = index.nearest_cells(_matrix(rows["vector"]))
-            cells = np.sort(nearest, axis=1).ravel()
-            shard = cells // cells_per_shard
-            bounds = run_bounds(np.arange(len(cells)) // index.visits, shard)
-            stops = pa.StructArray.from_arrays([shard[bounds[:-1]], list_array(cells, bounds)], ["shard", "cells"])
-            per_vector = np.searchsorted(bounds, np.arange(len(rows) + 1) * index.visits)
-            yield (
-                rows.append_column("cell", pa.array(nearest[:, 0]))
-                .append_column("home", pa.array(nearest[:, 0] // cells_per_shard))
-                .append_column("stops", list_array(stops, per_vector))
-            )
+            visited, radius = index.search(_matrix(rows["vector"]))
+            stops = np.sort(visited // cells_per_shard, axis=1)
+            is_new = np.diff(stops, axis=1, prepend=-1) > 0
+            added = {
+                "cell": visited[:, 0],
+                "radius": radius,
+                "home": visited[:, 0] // cells_per_shard,
+                "stops": list_array(stops[is_new], offsets_of(is_new.sum(axis=1))),
+            }
+            yield pa.record_batch(dict(zip(rows.schema.names, rows.columns)) | added)
 
 
 def _tiles(rows: DataFrame, block_rows: int) -> DataFrame:
@@ -152,43 +154,43 @@ def _tiles(rows: DataFrame, block_rows: int) -> DataFrame:
     return tiles
 
 
-def _verify_tiles(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+def _verify_tiles(batches: Iterable[pa.RecordBatch], index: MultiIndex, threshold: float) -> Iterator[pa.RecordBatch]:
     for batch, bounds in whole_groups(batches, _TILE):
         for start, end in pairwise(bounds):
-            yield _verify(batch[start:end], threshold)
+            yield _verify(batch[start:end], index, threshold)
 
 
-def _verify(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+def _verify(tile: pa.RecordBatch, index: MultiIndex, threshold: float) -> pa.RecordBatch:
     """Count and connect a tile's links. Where two vectors visit each other, only the smaller node's visit counts."""
-    node, ids, copies, cell = (tile[name].to_numpy() for name in ("node", "id", "copies", "cell"))
-    residents = tile["resident"].true_count
-    returns = tile["cells"][:residents]
-    return_visits = np.append(np.sort(returns.flatten().to_numpy() * residents + list_rows(returns)), 1 << 62)
+    node, ids, copies, cell, radius = (tile[name].to_numpy() for name in ("node", "id", "copies", "cell", "radius"))
+    vectors = _matrix(tile["vector"])
+    lengths = np.linalg.norm(vectors, axis=1)
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for visitor, resident in _close_pairs(tile, residents, threshold):
-        visit = cell[visitor] * residents + resident
-        counts = (node[visitor] < node[resident]) | (return_visits[np.searchsorted(return_visits, visit)] != visit)
-        visitor, resident = visitor[counts], resident[counts]
-        np.add.at(links, visitor, copies[resident])
-        np.add.at(links, resident, copies[visitor])
-        unite(roots, visitor, resident)
+    for guests, hosts in _meetings(tile, vectors, index):
+        close = vectors[guests] @ vectors[hosts].T / np.outer(lengths[guests], lengths[hosts]) >= threshold
+        close &= node[guests, None] != node[hosts]
+        if not (linking := close.any(axis=1)).any():
+            continue
+        guests = guests[linking]
+        returned = index.distances(vectors[hosts], cell[guests]).T <= radius[hosts]
+        counted = close[linking] & ((node[guests, None] < node[hosts]) | ~returned)
+        links[guests] += counted @ copies[hosts]
+        links[hosts] += copies[guests] @ counted
+        guest, host = np.nonzero(counted)
+        unite(roots, guests[guest], hosts[host])
     root_ids = ids[leaders(roots, np.argsort(ids))]
     return pa.record_batch({"node": node, "id": ids, "root_id": root_ids, "links": links}).filter(links > 0)
 
 
-def _close_pairs(tile: pa.RecordBatch, residents: int, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Cell by cell, the rows of the visitors and residents whose cosine reaches the threshold."""
-    vectors = _matrix(tile["vector"])
-    lengths = np.linalg.norm(vectors, axis=1)
+def _meetings(tile: pa.RecordBatch, vectors: np.ndarray, index: MultiIndex) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of each cell's visitors and of its residents, in portions that make a matrix of bounded size."""
+    residents, radius = tile["resident"].true_count, tile["radius"].to_numpy()
     homes = tile["cell"].to_numpy()[:residents]
-    visited = tile["cells"][residents:].flatten().to_numpy()
-    order = np.argsort(visited)
-    visited, visitors = visited[order], list_rows(tile["cells"][residents:])[order] + residents
-    for start, end in pairwise(run_bounds(homes)):
-        first, last = np.searchsorted(visited, [homes[start], homes[start] + 1])
-        step = max(_MATRIX_ENTRIES // (end - start), 1)
-        for at in range(first, last, step):
-            guests = visitors[at : min(at + step, last)]
-            cosines = vectors[guests] @ vectors[start:end].T / np.outer(lengths[guests], lengths[start:end])
-            guest, host = np.nonzero(cosines >= threshold)
-            yield guests[guest], host + start
+    bounds = run_bounds(homes)
+    at_once = max(_MATRIX_ENTRIES // len(index.first), 1)
+    for first in range(residents, len(tile), at_once):
+        visitors = index.visitors(vectors[first : first + at_once], radius[first : first + at_once], homes[bounds[:-1]])
+        for guests, (start, end) in zip(visitors, pairwise(bounds)):
+            step = max(_MATRIX_ENTRIES // (end - start), 1)
+            for at in range(0, len(guests), step):
+                yield guests[at : at + step] + first, np.arange(start, end)

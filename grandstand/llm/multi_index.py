@@ -2,12 +2,14 @@
 
 Each half of a unit vector has its own codebook, and a cell is a pair of codes. The distance to a cell is the sum of
 the two halves' distances, so cells can be visited from near to far without looking at all of them.
+
+Vectors and codes are rounded to a fine lattice. Distances are then exact whole numbers, the same on every machine,
+and the cells that a search visits can be told from its radius alone.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import islice
 
 import numpy as np
 
@@ -15,6 +17,7 @@ from grandstand.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_LATTICE = 1 << 20
 _LLOYD_STEPS = 12
 _TRIAL_PAIRS = 4096
 
@@ -36,13 +39,13 @@ class MultiIndex:
         """
         random = np.random.default_rng(0)
         units = unit_length(sample)
-        grid = cls(*[_k_means(half, codes, random) for half in _halves(units)])
+        grid = cls(*[np.rint(_k_means(half, codes, random)) for half in _halves(units)])
         origins, ahead, behind = units[random.integers(len(units), size=(3, _TRIAL_PAIRS))]
         sideways = ahead - behind + 1e-9 * random.standard_normal(origins.shape)
         sideways -= origins * (sideways * origins).sum(axis=1, keepdims=True)
-        wanted = next(grid.traverse(cosine * origins + math.sqrt(1 - cosine**2) * unit_length(sideways)))
+        wanted, _ = next(grid.traverse(cosine * origins + math.sqrt(1 - cosine**2) * unit_length(sideways)))
         found = 0
-        for visits, cells in enumerate(grid.traverse(origins), 1):
+        for visits, (cells, _) in enumerate(grid.traverse(origins), 1):
             found += np.count_nonzero(cells == wanted)
             if found >= recall * _TRIAL_PAIRS:
                 break
@@ -52,18 +55,38 @@ class MultiIndex:
     def cells(self) -> int:
         return len(self.first) * len(self.second)
 
-    def nearest_cells(self, vectors: np.ndarray) -> np.ndarray:
-        """One row per vector with the cells that its search visits, its own first."""
-        return np.stack(list(islice(self.traverse(vectors), self.visits)), axis=1)
-
-    def traverse(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
-        """The multi-sequence traversal, for all ``vectors`` in step: each one's next nearest cell, again and again.
+    def search(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per vector, the cells that it visits, its own first, and the distance of the last. Ties for last count."""
+        visited, radii = [], np.full(len(vectors), np.inf)
+        for cells, distances in self.traverse(vectors):
+            if (distances > radii).all():
+                break
+            visited.append(np.where(distances <= radii, cells, visited[0]) if visited else cells)
+            radii = distances if len(visited) == self.visits else radii
+        return np.stack(visited, axis=1), radii
+
+    def distances(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The distance from each of ``vectors`` to each of ``cells``, in the measure of ``traverse``."""
+        rows, columns = np.divmod(cells, len(self.second))
+        return _distances(np.hstack(_halves(vectors)), np.hstack([self.first[rows], self.second[columns]]))
+
+    def visitors(self, vectors: np.ndarray, radii: np.ndarray, cells: np.ndarray) -> Iterator[np.ndarray]:
+        """For each of ``cells``, the rows of those ``vectors`` whose search reaches it."""
+        first, second = _halves(vectors)
+        to_spare = (radii[:, None] - _distances(first, self.first)).T.copy()
+        to_columns = _distances(second, self.second).T.copy()
+        for row, column in zip(*np.divmod(cells, len(self.second))):
+            yield np.flatnonzero(to_columns[column] <= to_spare[row])
+
+    def traverse(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The multi-sequence traversal, for all ``vectors`` in step: each one's next nearest cell and its distance.
 
         With the codes of both halves sorted by distance, the nearest unvisited cell is always the first unvisited
         one of some grid row. The frontier holds the distance of that cell for each row.
         """
-        rows, row_distances = _by_distance(_halves(unit_length(vectors))[0], self.first)
-        columns, column_distances = _by_distance(_halves(unit_length(vectors))[1], self.second)
+        first, second = _halves(vectors)
+        rows, row_distances = _by_distance(first, self.first)
+        columns, column_distances = _by_distance(second, self.second)
         column_distances = np.pad(column_distances, [(0, 0), (0, 1)], constant_values=np.inf)
         frontier = row_distances + column_distances[:, :1]
         visited = np.zeros(frontier.shape, np.int32)
@@ -71,7 +94,7 @@ class MultiIndex:
         for step in range(self.cells):
             row = frontier[:, : step + 1].argmin(axis=1)
             column = visited[each, row]
-            yield rows[each, row] * len(self.second) + columns[each, column]
+            yield rows[each, row] * len(self.second) + columns[each, column], frontier[each, row]
             visited[each, row] = column + 1
             frontier[each, row] = row_distances[each, row] + column_distances[each, column + 1]
 
@@ -82,7 +105,7 @@ def unit_length(vectors: np.ndarray) -> np.ndarray:
 
 
 def _halves(vectors: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(vectors, 2, axis=1)
+    return np.array_split(np.rint(unit_length(vectors) * _LATTICE), 2, axis=1)
 
 
 def _distances(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
