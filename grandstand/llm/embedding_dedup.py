@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.llm.batches import leaders, list_array, offsets_of, run_bounds, unite, whole_groups
-from grandstand.llm.frames import limit_batches, named, stored
+from grandstand.llm.frames import limit_batches, named, stored, stores
 from grandstand.llm.linking import with_components
 from grandstand.llm.multi_index import MultiIndex
 from grandstand.plans.joins import join_back, join_lookup
@@ -51,6 +51,7 @@ class Search:
             raise ValueError("The threshold and the recall must lie between 0 and 1")
 
 
+@stores("vector-groups")
 def near_duplicate_vectors(
     embeddings: DataFrame, search: Search = Search(), id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:

@@ -1,11 +1,14 @@
 """What the corpus operators share on the DataFrame side: words, carried columns and stored steps."""
 
 from collections.abc import Callable, Iterable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grandstand.session import scratch_folder, session_settings
+from grandstand.folders import Folder, OwnFolder
+from grandstand.session import session_settings, shared_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -15,6 +18,8 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 6 << 20
 
+_steps: ContextVar[list[OwnFolder]] = ContextVar("stored steps")
+
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
@@ -57,7 +62,30 @@ def limit_batches(spark: SparkSession) -> None:
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` to a new Parquet table in the shared folder, where no lost executor can take them."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, name)
+    folder = OwnFolder(Folder(spark, shared_folder(spark)) / "grandstand", name)
+    _steps.get([]).append(folder)
     with session_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def stores[**P](name: str) -> Callable[[Callable[P, DataFrame]], Callable[P, DataFrame]]:
+    """Make a function return its result ``stored``, and remove the tables that it stored on the way there."""
+
+    def decorate(build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+        @wraps(build)
+        def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+            outer, steps = _steps.get([]), []
+            token = _steps.set(steps)
+            try:
+                result = stored(build(*args, **kwargs), name)
+                outer.append(steps.pop())
+                return result
+            finally:
+                _steps.reset(token)
+                for step in steps:
+                    step.discard()
+
+        return run
+
+    return decorate

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandstand.llm.batches import binary_array, flat_bytes, list_array, small_batches
-from grandstand.llm.frames import carried, limit_batches, named, stored, text_or_empty
+from grandstand.llm.frames import carried, limit_batches, named, stored, stores, text_or_empty
 from grandstand.llm.linking import PairTest, link_groups, with_components
 from grandstand.llm.shingles import PORTION_BYTES, ShingleSets
 from grandstand.plans.joins import join_back
@@ -118,6 +118,7 @@ class Similarity:
         return test
 
 
+@stores("document-groups")
 def near_duplicate_groups(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -140,9 +141,9 @@ def near_duplicate_groups(
     signed = stored(numbered, "signatures")
     linkable = signed.where(F.col("id").isNotNull() & (F.col("size") > 0))
     copies = stored(_equal_sets(linkable), "equal-sets")
-    distinct = stored(linkable.drop("digest").join(copies, "node", "left_anti"), "distinct-sets")
+    distinct = linkable.drop("digest").join(copies, "node", "left_anti")
 
-    prefixes = stored(_prefixes(distinct, similarity.needed), "prefixes")
+    prefixes = _prefixes(distinct, similarity.needed)
     member = ("node", "id", "rank", "size", "sketch")
     posted = prefixes.select(*member, F.lit(ROW_WEIGHT).alias("weight"), F.explode("prefix").alias("group"))
     families = _families(link_groups(posted, similarity.colliding, block_weight))
@@ -179,11 +180,13 @@ def _equal_sets(signed: DataFrame) -> DataFrame:
     return copies.where(F.col("node") != F.col("first.node")).select("node", "id", F.col("first.id").alias("root_id"))
 
 
+@stores("prefixes")
 def _prefixes(signed: DataFrame, needed: int) -> DataFrame:
     """The documents that share enough lists to have a candidate, each with the ``prefix`` to be merged.
 
     A document in long lists is typical of its copies, so it gets a low ``rank`` and leads them.
     """
+    signed = stored(signed, "distinct-sets")
     postings = signed.select("node", F.explode("lists").alias("list"))
     lengths = postings.groupBy("list").agg(F.count("*").alias("length"))
     shared = stored(lengths.where(F.col("length") > 1), "shared-lists")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from grandstand.llm.frames import WORD, carried, named, stored, text_or_empty, word_count
 from grandstand.plans.scans import number_rows, scan_groups, scan_rows, sum_before
-from grandstand.session import shuffle_width
+from grandstand.session import local_frame, shuffle_width
 
 PLAN = ("size", "source_size", "target", "taken")
 
@@ -71,12 +71,17 @@ def mix_sources(
     return readings.select(*[(read if name == text_col else F.col("row")[name]).alias(name) for name in docs.columns])
 
 
+def _source_key(source: Column) -> Column:
+    """A text that is never null and sorts like the source, with null last."""
+    return F.nvl(F.concat(F.lit("0"), source.cast("string")), F.lit("1"))
+
+
 def _planned(docs: DataFrame, row: Column, mix: Mix, id_col: str, text_col: str, source_col: str) -> DataFrame:
-    text, source = text_or_empty(text_col), named(source_col).cast("string")
+    text = text_or_empty(text_col)
     range_bits = (_RANGES_PER_PARTITION * shuffle_width(docs.sparkSession)).bit_length()
     rows = docs.select(
         row,
-        F.struct(source.isNull().alias("missing"), F.nvl(source, F.lit("")).alias("name")).alias("source"),
+        _source_key(named(source_col)).alias("source"),
         named(id_col).alias("id"),
         word_count(text).alias("size"),
         F.xxhash64(F.lit(mix.seed), named(id_col), text).alias("key"),
@@ -97,10 +102,9 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence
     if not isinstance(weights, Mapping):
         turn = ((F.col("number") - 1) % len(weights)).cast("int")
         return number_rows(sources, ["source"], "number").withColumn("weight", F.lit(list(map(float, weights)))[turn])
-    weight = F.when(F.col("source.missing"), float(weights.get(None, 0)))
-    for name in weights.keys() - {None}:
-        weight = weight.when(F.col("source.name") == name, float(weights[name]))
-    return sources.withColumn("weight", weight.otherwise(0.0))
+    listed = local_frame(sources.sparkSession, list(weights.items()), "name string, weight double")
+    keyed = listed.select(_source_key(F.col("name")).alias("source"), "weight")
+    return sources.join(keyed, "source", "left").fillna(0.0, "weight")
 
 
 def _targets(sources: DataFrame, mix: Mix) -> DataFrame:

@@ -38,7 +38,7 @@ from grandstand.llm.batches import (
     small_batches,
     whole_groups,
 )
-from grandstand.llm.frames import named, stored, text_or_empty
+from grandstand.llm.frames import limit_batches, named, stored, stores, text_or_empty
 from grandstand.llm.prefix_free import Parser, rolling_hashes
 from grandstand.plans.joins import join_lookup
 from grandstand.session import ship_with_tasks
@@ -69,21 +69,28 @@ def remove_repeated_passages(
     repeated row is a copy like any other. Other columns are ignored, and no rows give no rows. A core with more
     than ``crowd`` blocks is split, which has no effect on the result.
     """
-    span = Parser.for_matches_of(min_bytes).span
+    limit_batches(docs.sparkSession)
     texts = _keyed_texts(docs, id_col, text_col)
-    phrases = texts.drop("id").mapInArrow(partial(_parse, length=min_bytes), _PHRASES)
+    findings = _findings(texts.drop("id"), min_bytes, crowd)
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, {_CUTS}"
+    cut = texts.join(findings.hint("shuffle_hash"), _TEXT, "left").mapInArrow(partial(_cut, length=min_bytes), schema)
+    return cut.withColumnRenamed("id", id_col)
+
+
+@stores("findings")
+def _findings(texts: DataFrame, length: int, crowd: int) -> DataFrame:
+    """Per distinct text: whether it is ``copied``, its ``lone_phrases``, and the ``lone_suffixes`` among the rest."""
+    span = Parser.for_matches_of(length).span
+    phrases = texts.mapInArrow(partial(_parse, length=length), _PHRASES)
     lone_phrases = stored(_per_text(_lone_phrases(phrases), "lone_phrases"), "lone-phrases")
 
-    parsed = texts.drop("id").join(lone_phrases.hint("shuffle_hash"), _TEXT, "left")
-    blocks = stored(parsed.mapInArrow(partial(_open_blocks, length=min_bytes), _BLOCKS), "suffix-blocks")
-    dealt = _merged(_uncrowded(blocks, span, min_bytes, crowd).repartition("core")).sortWithinPartitions("core")
-    lone_suffixes = _per_text(dealt.mapInArrow(partial(_lone_suffixes, length=min_bytes), _MARKS), "lone_suffixes")
+    parsed = texts.join(lone_phrases.hint("shuffle_hash"), _TEXT, "left")
+    blocks = stored(parsed.mapInArrow(partial(_open_blocks, length=length), _BLOCKS), "suffix-blocks")
+    dealt = _merged(_uncrowded(blocks, span, length, crowd).repartition("core")).sortWithinPartitions("core")
+    lone_suffixes = _per_text(dealt.mapInArrow(partial(_lone_suffixes, length=length), _MARKS), "lone_suffixes")
 
     copied = texts.groupBy(*_TEXT).agg((F.count("*") > 1).alias("copied"))
-    findings = stored(copied.join(lone_phrases, _TEXT, "left").join(lone_suffixes, _TEXT, "left"), "findings")
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, {_CUTS}"
-    cut = texts.join(findings.hint("shuffle_hash"), _TEXT, "left").mapInArrow(partial(_cut, length=min_bytes), schema)
-    return cut.withColumnRenamed("id", id_col)
+    return copied.join(lone_phrases, _TEXT, "left").join(lone_suffixes, _TEXT, "left")
 
 
 def _keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

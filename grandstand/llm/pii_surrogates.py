@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.llm.frames import carried, let, named, stored
+from grandstand.llm.frames import carried, let, named, stored, stores
 from grandstand.llm.pii_entities import (
     FAMILY_NAME,
     GIVEN_NAME,
@@ -78,11 +78,7 @@ def replace_personal_data(
     """
     text = named(text_col)
     rows = docs.select(carried(docs.columns, ()), _digest(text))
-    mentions = stored(_mentions(docs.select(text.alias("text")), given_names), "mentions")
-    entities = mentions.where(F.col("kind") != GIVEN_NAME.name).select(*_ENTITY).distinct()
-    drawn = mentions.join(assign_surrogates(entities, key, given_names), _ENTITY, "left")
-    in_order = F.sort_array(F.collect_list(F.struct("at", _replacement(key, given_names).alias("text"))))
-    edits = drawn.groupBy("digest").agg(in_order["text"].alias("replacements"), F.max("names").alias("names"))
+    edits = _edits(docs.select(text.alias("text")), key, given_names)
 
     original = F.col("row")[text_col]
     between = F.split(original, mention_pattern(F.col("names")))
@@ -92,7 +88,7 @@ def replace_personal_data(
     columns[text_col] = rewritten
     if count_col:
         columns[count_col] = F.nvl(F.array_size("replacements"), F.lit(0)).cast("long")
-    edited = rows.join(stored(edits, "replacements").hint("shuffle_hash"), "digest", "left")
+    edited = rows.join(edits.hint("shuffle_hash"), "digest", "left")
     return edited.select(*[value.alias(name) for name, value in columns.items()])
 
 
@@ -117,6 +113,16 @@ def assign_surrogates(entities: DataFrame, key: str, given_names: GivenNames = G
     raise RuntimeError(f"The corpus leaves no free surrogates of the kind {waiting.first()['kind']}")
 
 
+@stores("replacements")
+def _edits(texts: DataFrame, key: str, given_names: GivenNames) -> DataFrame:
+    """For the ``digest`` of each text with entities: the ``replacements`` of its mentions in order, and its names."""
+    mentions = stored(_mentions(texts, given_names), "mentions")
+    entities = mentions.where(F.col("kind") != GIVEN_NAME.name).select(*_ENTITY).distinct()
+    drawn = mentions.join(assign_surrogates(entities, key, given_names), _ENTITY, "left")
+    in_order = F.sort_array(F.collect_list(F.struct("at", _replacement(key, given_names).alias("text"))))
+    return drawn.groupBy("digest").agg(in_order["text"].alias("replacements"), F.max("names").alias("names"))
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256)).alias("digest")
 

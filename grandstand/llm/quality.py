@@ -80,7 +80,7 @@ def judge_quality(
     failed = (n_words < max(rules.min_words, 1)) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     placed = measured.withColumns({"base_failed": failed, "point": F.when(~failed, F.array(*map(F.expr, FEATURES)))})
     cells = F.explode(F.array("cell", F.lit(_WHOLE_CORPUS))).alias("cell")
-    points = stored(placed.where(~failed).select(cells, "point").distinct(), "quality-points")
+    points = placed.where(~failed).select(cells, "point").distinct()
     estimates = fit_estimates(points, list(FEATURES.values()), rules.support, rules.min_group)
 
     assigned = join_lookup(placed, estimates.select("cell", F.col("cell").alias("own")), ["cell"], "left")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from grandstand.llm.frames import stored
+from grandstand.llm.frames import stored, stores
 from grandstand.plans.joins import join_lookup
 
 # A start rests on a small share of the points, those around the median or around a point drawn by hash.
@@ -43,6 +43,7 @@ def chi_square_quantile(share: float, degrees: int) -> float:
     return high
 
 
+@stores("robust-estimates")
 def fit_estimates(points: DataFrame, floors: Sequence[float], support: float, min_points: int) -> DataFrame:
     """One estimate per ``cell`` with at least ``min_points`` rows, from the array column ``point``.
 
@@ -57,6 +58,7 @@ def fit_estimates(points: DataFrame, floors: Sequence[float], support: float, mi
         measured = with_distance(points, estimates, len(floors)).dropna(subset="start")
         return _factorised(_closest_moments(measured, len(floors), share), floors, share)
 
+    points = stored(points, "robust-points")
     estimates = stored(_starts(points, floors, min_points), "robust-estimates")
     if estimates.isEmpty():
         return estimates

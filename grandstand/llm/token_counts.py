@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.llm.frames import text_or_empty
+from grandstand.llm.frames import limit_batches, text_or_empty
 from grandstand.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -129,4 +129,5 @@ def with_token_counts(
         for texts in batches:
             yield pa.array([counter.count(text.as_py().decode(errors="replace")) for text in texts], pa.int64())
 
+    limit_batches(docs.sparkSession)
     return docs.withColumn(count_col, count_tokens(text_or_empty(text_col).cast("binary")))

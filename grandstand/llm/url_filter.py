@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grandstand.llm.frames import carried, let, stored, text_or_empty
+from grandstand.llm.frames import carried, let, stored, stores, text_or_empty
 from grandstand.plans.joins import join_back
 
 JUDGEMENT = ("host", "path", "rule", "verdict", "template", "purity")
@@ -85,13 +85,7 @@ def judge_urls(
         .withColumn("shape", F.regexp_replace(F.regexp_replace("path", _ID, "<id>"), "[0-9]+", "<n>"))
         .withColumn("route", F.unhex(F.sha1(F.concat("host", "shape"))))
     )
-    counted = rows.groupBy("route", "host", "shape").agg(
-        F.count("*").alias("urls"), F.count("label").alias("labelled"), F.count_if("label").alias("bad")
-    )
-    routes = stored(counted, "url-routes")
-    templates = routes.join(_templates(routes, settings), "route", "left").fillna("", "template")
-    judged = join_back(rows, _purities(stored(templates.drop("shape"), "url-templates"), settings), ["route"])
-
+    judged = rows.join(_judged_routes(rows, settings), "route")
     rule = _longest_rule(rules)
     learned = F.when(F.col("purity") >= settings.block_purity, "block").otherwise("allow")
     decided = judged.withColumns({"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], learned)})
@@ -123,6 +117,17 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
+@stores("judged-routes")
+def _judged_routes(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The ``template`` and ``purity`` of each ``route``, which is a host and a path without its numbers."""
+    counted = urls.groupBy("route", "host", "shape").agg(
+        F.count("*").alias("urls"), F.count("label").alias("labelled"), F.count_if("label").alias("bad")
+    )
+    routes = stored(counted, "url-routes")
+    templates = routes.join(_templates(routes, settings), "route", "left").fillna("", "template")
+    return _purities(stored(templates.drop("shape"), "url-templates"), settings)
+
+
 def _label_sums(rows: DataFrame, keys: Sequence[str], prefix: str = "") -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(name).alias(prefix + name) for name in ("labelled", "bad")])
 

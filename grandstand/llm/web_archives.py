@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from grandstand.folders import Folder
-from grandstand.llm.frames import stored, text_or_empty
+from grandstand.llm.frames import limit_batches, stored, text_or_empty
 from grandstand.llm.warc_records import GZIP, RECORD, Capture, parse_record
 from grandstand.llm.zip_directory import DEFLATED, STORED, Member, read_members
 from grandstand.session import ship_with_tasks, shuffle_width
@@ -135,6 +135,7 @@ def _map_rows(rows: DataFrame, step, schema: str) -> DataFrame:
                 results, size = [], 0
         yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

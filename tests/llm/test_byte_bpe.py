@@ -27,7 +27,8 @@ def library_encoder(ranks, pattern=SPLIT_PATTERN):
 
 def assert_encodes_like_the_library(vocabulary, texts, pattern=SPLIT_PATTERN):
     expected = library_encoder(vocabulary.ranks, pattern)
-    wrong = [text[:40] for text, ids in zip(texts, vocabulary.encode(pa.array(texts)).to_pylist()) if ids != expected(text)]
+    encoded = vocabulary.encode(pa.array(texts)).to_pylist()
+    wrong = [text[:40] for text, ids in zip(texts, encoded, strict=True) if ids != expected(text)]
     assert not wrong[:5], len(wrong)
 
 

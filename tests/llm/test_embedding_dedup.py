@@ -33,11 +33,19 @@ def brute_force(vectors):
 
 def test_cells_are_visited_from_near_to_far():
     rng = np.random.default_rng(0)
-    index = MultiIndex(rng.standard_normal((7, 3)), rng.standard_normal((5, 2)))
-    vectors = unit_length(rng.standard_normal((40, 5)))
-    centres = np.array([[*first, *second] for first in index.first for second in index.second])
-    by_distance = np.linalg.norm(vectors[:, None] - centres, axis=2).argsort(axis=1)
-    assert np.array_equal(np.stack(list(index.traverse(vectors)), axis=1), by_distance)
+    vectors = rng.standard_normal((40, 5))
+    index = MultiIndex.fit(vectors, codes=6, cosine=0.9, recall=0.9)
+    distances = index.distances(vectors, np.arange(36))
+    assert np.array_equal(np.stack([cells for cells, _ in index.traverse(vectors)], axis=1), distances.argsort(axis=1))
+
+
+def test_a_radius_stands_for_exactly_the_cells_visited_even_with_ties():
+    vectors = np.random.default_rng(0).choice([-1.0, 1.0], (200, 6))
+    index = MultiIndex.fit(vectors, codes=9, cosine=0.8, recall=0.9)
+    visited, radii = index.search(vectors)
+    assert visited.shape[1] > index.visits
+    for cell, visitors in enumerate(index.visitors(vectors, radii, np.arange(index.cells))):
+        assert np.array_equal(visitors, np.flatnonzero((visited == cell).any(axis=1)))
 
 
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
@@ -68,7 +76,8 @@ def test_odd_rows(spark):
     rows = [*enumerate(unusable), (20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (22, [1e-310, 2e-310])]
     rows += [(None, [1.0, 2.0]), (23, [-1.0, -2.0]), (30, [1.0, 2.0, 0.0]), (40, [5.0]), (41, [7.0])]
     expected = [(at, 0, at, True) for at in [*range(len(unusable)), None, 23, 30]]
-    expected += [(20, 2, 20, True)] * 2 + [(21, 2, 20, False), (22, 2, 20, False), (40, 1, 40, True), (41, 1, 40, False)]
+    expected += [(20, 2, 20, True)] * 2 + [(21, 2, 20, False), (22, 2, 20, False)]
+    expected += [(40, 1, 40, True), (41, 1, 40, False)]
     assert bag(near_duplicate_vectors(with_clashing_columns(local_frame(spark, rows, SCHEMA)))) == Counter(expected)
 
 

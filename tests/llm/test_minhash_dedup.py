@@ -48,7 +48,8 @@ def test_crowds_and_chains_equal_brute_force_in_small_blocks(spark, scattered):
 def test_odd_rows(spark):
     ten = "a b c d e f g h i j k l m n"
     long = prose(5, 150_000)
-    texts = [None, None, "", " \t\n", "One", "ONE ", "É", "é", "a b", "b a", "a\u00a0b", ten, ten[:-4], ten[:-6] + " x y z"]
+    texts = [None, None, "", " \t\n", "One", "ONE ", "É", "é", "a b", "b a", "a\u00a0b"]
+    texts += [ten, ten[:-4], ten[:-6] + " x y z"]
     rows = [*enumerate([*texts, long, long + " end", "la " * 5_000, "la " * 7]), (-5, "one"), (None, "one")]
     rows += [(50, prose(1)), (50, prose(1)), (50, prose(2)), (51, prose(2)), (49, edited(prose(1), 1, 1))]
     docs = with_clashing_columns(texts_frame(spark, rows))
@@ -81,7 +82,7 @@ def test_a_crowd_that_matches_its_leader_costs_one_test_per_member(spark):
 
 
 def test_collisions_are_binomial_in_the_similarity():
-    texts = [" ".join(f"w{pair}x{word}" for word in range(start, start + 90)) for pair in range(600) for start in (0, 10)]
+    texts = [" ".join(f"w{pair}x{word}" for word in range(at, at + 90)) for pair in range(600) for at in (0, 10)]
     signatures = ShingleSets.of(pa.array(texts), 1).signatures(128)
     collisions = (signatures[::2] == signatures[1::2]).sum(axis=1)
     assert collisions.mean() == pytest.approx(128 * 0.8, abs=0.7)

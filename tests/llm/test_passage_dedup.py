@@ -14,7 +14,8 @@ from grandstand.llm.passage_dedup import remove_repeated_passages
 from grandstand.llm.prefix_free import Parser, rolling_hashes
 from tests.llm.corpus import bag, edited, prose, stored_rows, texts_frame, with_clashing_columns
 
-repetitive = st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abab", b"\0" * 9, b"the same old words"]), max_size=40)
+PARTS = [b"a", b"b", b"\0", b"\xff", b"abab", b"\0" * 9, b"the same old words"]
+repetitive = st.lists(st.sampled_from(PARTS), max_size=40)
 
 
 def brute_force(rows, length):
@@ -54,7 +55,8 @@ def test_triggers_are_never_a_span_apart():
 @pytest.mark.parametrize("length", [23, 200])
 def test_shared_passages_equal_brute_force_when_every_crowd_is_split(spark, scattered, length):
     rng, common = random.Random(length), prose(0, 90)
-    texts = [prose(seed, 20) + common[rng.randrange(40) : -rng.randrange(1, 40)] + prose(-seed, 20) for seed in range(1, 60)]
+    excerpts = [common[rng.randrange(40) : -rng.randrange(1, 40)] for _ in range(59)]
+    texts = [prose(seed, 20) + excerpt + prose(1_000 + seed, 20) for seed, excerpt in enumerate(excerpts, 1)]
     texts += [edited(prose(100, 400), 6, seed) for seed in range(5)]
     texts += ["".join(rng.choices(["ab", "ab", "ab", "ab" * 30, "c"], k=40)) for _ in range(8)]
     for size in (length - 1, length, length + 1):

@@ -8,7 +8,15 @@ from grandstand.llm import queries
 from grandstand.llm.quality import drop_low_quality, judge_quality
 from grandstand.llm.robust_covariance import chi_square_quantile, fit_estimates, with_distance
 from grandstand.session import local_frame
-from tests.llm.corpus import assert_columns_match_sql, bag, prose, runs_python, stored_rows, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    assert_columns_match_sql,
+    bag,
+    prose,
+    runs_python,
+    stored_rows,
+    with_clashing_columns,
+    words_of,
+)
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -58,7 +66,8 @@ def test_each_group_sets_its_own_norm_and_copies_cannot_shift_it(spark, scattere
     rows = [(seed, prose(seed), "en", "news") for seed in range(150)]
     rows += [(seed, prose(seed).upper(), None, None) for seed in range(200, 260)]
     rows += [(300, prose(300), "en", "tiny"), (301, prose(301, 20_000), "en", "news")]
-    junk = [(400, prose(400).upper(), "en", "news"), (401, prose(401), None, None), (402, prose(402).upper(), "en", "tiny")]
+    junk = [(400, prose(400).upper(), "en", "news"), (401, prose(401), None, None)]
+    junk += [(402, prose(402).upper(), "en", "tiny")]
     junk += [(403, prose(403).replace(" ", " | "), "en", "news")] * 400
     docs = with_clashing_columns(local_frame(spark, rows + junk, SCHEMA).repartition(3))
     kept = drop_low_quality(docs)
@@ -68,7 +77,8 @@ def test_each_group_sets_its_own_norm_and_copies_cannot_shift_it(spark, scattere
 
 def test_odd_rows(spark):
     distinct = [f"w{at}" for at in range(100)]
-    texts = [None, "", " \t\r\n\v\f", "a", "a a a", "a a a a", "a b c a b c d", "a\u00a0b 😀\0", "x\nx\nx \n\n\n \n \nx\r\nx"]
+    texts = [None, "", " \t\r\n\v\f", "a", "a a a", "a a a a", "a b c a b c d", "a\u00a0b 😀\0"]
+    texts += ["x\nx\nx \n\n\n \n \nx\r\nx"]
     texts += [" ".join(distinct[:49]), " ".join(distinct[:50]), "#*$%&|<>! " * 60, prose(0, 100_000) * 2]
     texts += [" ".join(distinct[:75] + distinct[:25]), " ".join(distinct[:74] + distinct[:26])]
     rows = [(at, text, None, None) for at, text in enumerate(texts)] + [(None, prose(1), "en", None)] * 2

@@ -30,7 +30,8 @@ def test_templates_carry_labels_over_to_unlabelled_urls(spark, scattered):
         "http://d.test/once/2": ("/*/*", "allow"),
         "http://e.test/tag/unseen": ("/*/*", "allow"),
     }
-    judged = judge_urls(local_frame(spark, rows + [(url, None) for url in expected], SCHEMA).repartition(3), F.col("bad"))
+    pages = local_frame(spark, rows + [(url, None) for url in expected], SCHEMA)
+    judged = judge_urls(pages.repartition(3), F.col("bad"))
     assert {row.url: (row.template, row.verdict) for row in judged.where("bad IS NULL").collect()} == expected
     assert not runs_python(judged)
 
@@ -65,7 +66,8 @@ def test_no_rows_and_no_third_verdict(spark):
 
 def test_pages_are_labelled_by_their_visible_text(spark):
     # The junk pages are made up for the test.
-    pages = [f"<script>{'$|' * 500}</script><p>{prose(0)}</p>", f"<p>{prose(0).upper()}", prose(0).replace(" ", "&amp; ")]
+    pages = [f"<script>{'$|' * 500}</script><p>{prose(0)}</p>", f"<p>{prose(0).upper()}"]
+    pages.append(prose(0).replace(" ", "&amp; "))
     html = local_frame(spark, [(page,) for page in [*pages, "<p>SHORT</p>", None]], "html string")
     assert [row[0] for row in html.select(looks_like_junk(F.col("html"))).collect()] == [False, True, True, None, None]
 

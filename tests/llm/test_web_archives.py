@@ -40,9 +40,9 @@ def foreign_archive(name, count):
     archive, lines = b"", []
     for at in range(count):
         body = f"{name} {at}".encode()
-        head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n http://a.test/{at}\r\nContent-Length: {len(body)}"
-        record = head.encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
-        entry = {"url": f"http://a.test/{at}", "filename": name, "offset": str(len(archive)), "length": str(len(record))}
+        head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n http://a.test/{at}"
+        record = f"{head}\r\nContent-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n"
+        entry = {"filename": name, "offset": str(len(archive)), "length": str(len(record))}
         lines.append(f"test,a)/{at} 20250517120000 {json.dumps(entry)}\n".encode())
         archive += record
     return archive, lines
@@ -82,7 +82,8 @@ def test_damage_is_noticed():
 
 def test_odd_pages_round_trip(spark, tmp_path, scattered):
     nested = "WARC/1.1\r\nContent-Length: 3\r\n\r\né😀\0\r\n\r\n"
-    pages = [(1, None, None, 2), (2, "", "", None), (3, "http://a.test/é", nested, None), (-4, "x", prose(0, 200_000), None)]
+    pages = [(1, None, None, 2), (2, "", "", None), (3, "http://a.test/é", nested, None)]
+    pages += [(-4, "x", prose(0, 200_000), None)]
     pages += [(at, f"http://a.test/{at}", "same", 60) for at in range(10, 60)] + [(60, "tie", "same", None)] * 2
     pages += [(None, "no id", "same", 60), (None, "a\r\nWARC-Type: forged", "alone", None)]
     frame = local_frame(spark, [page[:3] for page in pages], SCHEMA).selectExpr("*", "1 AS payload", "2 AS holder")
@@ -122,7 +123,8 @@ def test_packages_of_other_tools(spark, tmp_path):
     members.append(("indexes/c.cdx", b"".join(c_lines), zipfile.ZIP_DEFLATED))
     (tmp_path / "a crawl.wacz").write_bytes(zipped(members))
     records = read_records(read_index(list_packages(spark, str(tmp_path)), range_bytes=27))
-    assert bag(records.selectExpr("string(payload)")) == {(f"{name}.warc {at}",): 1 for name in "abc" for at in range(30)}
+    payloads = [(f"{name}.warc {at}",) for name in "abc" for at in range(30)]
+    assert bag(records.selectExpr("string(payload)")) == Counter(payloads)
 
     (tmp_path / "squeezed.zip").write_bytes(zipped([("archive/a.warc", a, zipfile.ZIP_DEFLATED)]))
     with pytest.raises(PythonException, match="squeezed.zip"):
