@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.llm.byte_bpe import encode_texts
-from grandstand.llm.frames import stored
+from grandstand.llm.frames import stored, stores
 from grandstand.llm.minhash_dedup import Similarity, drop_near_duplicates
 from grandstand.llm.mixing import mix_sources
 from grandstand.llm.pii_surrogates import replace_personal_data
@@ -57,12 +57,14 @@ STAGES = [
 ]
 
 
+@stores("encoded-corpus")
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the table ``documents`` in the folder ``sf_dir``."""
+    """Apply the ``STAGES`` to the table ``documents`` in the folder ``sf_dir``. Only the last result is kept."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for name, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
         docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
