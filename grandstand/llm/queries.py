@@ -191,3 +191,20 @@ FROM documents
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each document's words a mix takes in which the sources weigh 5, 2 and 1 in turn."""
     return plan_mix(_table(spark, sf_dir, "documents"), SOURCE_MIX).select("doc_id", *PLAN, "source")
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        archived_pages,
+        url_verdicts,
+        quality_verdicts,
+        minhash_near_duplicates,
+        embedding_near_duplicates,
+        repeated_passages,
+        surrogate_texts,
+        unigram_token_counts,
+        source_mix,
+        bpe_round_trip,
+    )
+}

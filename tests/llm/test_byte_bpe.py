@@ -17,8 +17,8 @@ from tests.llm.corpus import bag, prose, stored_rows, texts_frame
 
 
 @pytest.fixture(scope="module")
-def vocabulary():
-    return queries.byte_vocabulary()
+def vocabulary(tokenizer_files):
+    return queries.byte_vocabulary(tokenizer_files)
 
 
 def library_encoder(ranks, pattern=SPLIT_PATTERN):

@@ -6,6 +6,7 @@ from itertools import cycle
 import pytest
 
 from grandstand.llm import queries
+from grandstand.llm.__main__ import main
 from grandstand.llm.mixing import Mix, mix_sources, plan_mix
 from grandstand.session import local_frame
 from tests.llm.corpus import assert_columns_match_sql, bag, prose, with_clashing_columns, words_of
@@ -84,7 +85,8 @@ def test_no_rows_and_no_negative_weights(spark):
         Mix((1, -1))
 
 
-def test_the_query(spark, tables):
-    plan = queries.source_mix(spark, tables)
+def test_the_query_from_the_command_line(spark, tables, tmp_path):
+    main(["source_mix", tables, f"{tmp_path}/plan"], spark)
+    plan = spark.read.parquet(f"{tmp_path}/plan")
     assert_columns_match_sql(plan, queries.SOURCE_SIZES_SQL, tables)
     assert_meets_targets(plan, (5, 2, 1))

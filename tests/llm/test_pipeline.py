@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from grandstand.llm import queries
@@ -8,6 +9,8 @@ from grandstand.llm.frames import stored
 from grandstand.session import local_frame
 from tests.llm.corpus import edited, prose, with_clashing_columns, words_of
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 

@@ -59,8 +59,8 @@ def test_a_tie_goes_to_the_longest_last_piece_even_if_that_takes_more_pieces():
     assert TokenCounter(UnigramModel(scores)).count("abc") == 3
 
 
-def test_odd_rows(spark):
-    model = queries.scored_pieces()
+def test_odd_rows(spark, tokenizer_files):
+    model = queries.scored_pieces(tokenizer_files)
     rows = [(1, None), (2, ""), (3, "   "), (None, "twice\n"), (None, "twice\n"), (4, "\0𓀀 a  b"), (5, "ab" * 50_000)]
     rows.append((6, prose(0, 100_000)))
     counted = with_token_counts(texts_frame(spark, rows).selectExpr("*", "'mine' AS n_tokens"), model)
@@ -69,7 +69,7 @@ def test_odd_rows(spark):
     assert with_token_counts(texts_frame(spark, []), model).isEmpty()
 
 
-def test_the_query_equals_the_library(spark, tables):
-    count = library_counter(queries.scored_pieces())
+def test_the_query_equals_the_library(spark, tables, tokenizer_files):
+    count = library_counter(queries.scored_pieces(tokenizer_files))
     expected = Counter((row["doc_id"], count(row["text"])) for row in stored_rows(tables, "documents"))
     assert bag(queries.unigram_token_counts(spark, tables)) == expected
