@@ -8,6 +8,7 @@ A constant ending in ``_SQL`` states for DuckDB the columns of a result that SQL
 
 import hashlib
 import os
+import string
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -58,16 +59,38 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, name))
 
 
+def _lowered(text: str) -> str:
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
+_REACHABLE = """reachable(id, root) AS (
+    SELECT id, id FROM nodes UNION SELECT b, root FROM reachable JOIN links ON a = id WHERE root < b
+)"""
+
+VECTOR_GROUPS_SQL = f"""
+WITH RECURSIVE nodes AS (
+    SELECT vec_id AS id, embedding::DOUBLE[] AS v FROM embeddings
+), usable AS MATERIALIZED (
+    FROM nodes WHERE len([x FOR x IN v IF isfinite(x)]) = len(v) AND len([x FOR x IN v IF x <> 0]) > 0
+), links AS (
+    SELECT one.id AS a, other.id AS b FROM usable AS one, usable AS other
+    WHERE a <> b AND list_cosine_similarity(one.v, other.v) >= 0.9
+), {_REACHABLE}
+SELECT id AS vec_id, (SELECT count(*) FROM links WHERE a = id) AS n_links, min(root) AS component_id,
+       id = min(root) AS kept
+FROM reachable GROUP BY id
+"""
+
+
 def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.9 or more, and the group of near duplicates that they put it in."""
     return near_duplicate_vectors(_table(spark, sf_dir, "embeddings"))
 
 
-URL_RULE_MATCHES_SQL = """
+URL_RULE_MATCHES_SQL = f"""
 WITH parts AS (
     SELECT page_id,
-           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
-                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           {_lowered("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 ), rules(domain, prefix) AS (
@@ -100,6 +123,10 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 ARCHIVED_RECORDS_SQL = """
 SELECT page_id,
        strlen(coalesce(html, '')) AS payload_bytes,
+       array_to_string([
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               1 + (('0x' || substr(sha1(coalesce(html, '')), 1 + i // 4 * 5, 5))::INTEGER >> (15 - i % 4 * 5)) % 32]
+           FOR i IN range(32)], '') AS payload_digest,
        CASE WHEN page_id = max(page_id) OVER equal THEN 'response' ELSE 'revisit' END AS record_type,
        nullif(max(page_id) OVER equal, page_id) AS refers_to
 FROM pages
@@ -175,6 +202,26 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+DOCUMENT_GROUPS_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id AS id, regexp_extract_all({_lowered("coalesce(text, '')")}, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), nodes AS (
+    SELECT id, list_distinct([array_to_string(words[i:i + 1], ' ') FOR i IN range(1, greatest(len(words), 2))
+                              IF len(words) > 0]) AS shingles
+    FROM split
+), postings AS (
+    SELECT id, len(shingles) AS size, unnest(shingles) AS shingle FROM nodes
+), links AS (
+    SELECT one.id AS a, other.id AS b FROM postings AS one JOIN postings AS other USING (shingle)
+    WHERE 5 * one.size >= 4 * other.size AND 5 * other.size >= 4 * one.size
+    GROUP BY a, b, one.size, other.size HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))
+), {_REACHABLE}
+SELECT id AS doc_id, max(len(shingles)) AS n_shingles, min(root) AS component_id, id = min(root) AS kept
+FROM reachable JOIN nodes USING (id) GROUP BY id
+"""
+
+
 def minhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near duplicates, linked where 80% of their two-word shingles are the same."""
     return near_duplicate_groups(_table(spark, sf_dir, "documents"), Similarity(shingle_words=2, threshold=0.8))

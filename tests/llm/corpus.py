@@ -61,7 +61,7 @@ def stored_rows(folder: str, table: str) -> list[dict]:
 def assert_columns_match_sql(result: DataFrame, statement: str, folder: str) -> None:
     """Check the columns of ``result`` that ``statement`` gives."""
     connection = duckdb.connect()
-    for name in ("documents", "pages"):
+    for name in ("documents", "embeddings", "pages"):
         connection.read_parquet(table_path(folder, name)).create_view(name)
     expected = connection.sql(statement)
     assert bag(result.select(*expected.columns)) == Counter(expected.fetchall())

@@ -7,7 +7,7 @@ from grandstand.llm import queries
 from grandstand.llm.embedding_dedup import Search, near_duplicate_vectors
 from grandstand.llm.multi_index import MultiIndex, unit_length
 from grandstand.session import local_frame
-from tests.llm.corpus import bag, stored_rows, with_clashing_columns
+from tests.llm.corpus import assert_columns_match_sql, bag, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -85,8 +85,5 @@ def test_no_rows(spark):
     assert near_duplicate_vectors(local_frame(spark, [], SCHEMA)).isEmpty()
 
 
-def test_the_query_equals_brute_force(spark, tables):
-    rows = sorted(stored_rows(tables, "embeddings"), key=lambda row: row["vec_id"])
-    expected = brute_force(np.array([row["embedding"] for row in rows]))
-    renamed = Counter((rows[at]["vec_id"], n, rows[first]["vec_id"], kept) for at, n, first, kept in expected)
-    assert bag(queries.embedding_near_duplicates(spark, tables)) == renamed
+def test_the_query_matches_its_statement(spark, tables):
+    assert_columns_match_sql(queries.embedding_near_duplicates(spark, tables), queries.VECTOR_GROUPS_SQL, tables)

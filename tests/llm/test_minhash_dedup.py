@@ -11,7 +11,16 @@ from grandstand.llm import queries
 from grandstand.llm.linking import link_groups
 from grandstand.llm.minhash_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from grandstand.llm.shingles import ShingleSets
-from tests.llm.corpus import bag, edited, prose, stored_rows, texts_frame, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    assert_columns_match_sql,
+    bag,
+    edited,
+    prose,
+    stored_rows,
+    texts_frame,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def shingles(text, width):
@@ -98,4 +107,6 @@ def test_impossible_settings_are_refused():
 
 def test_the_query_equals_brute_force(spark, tables):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(tables, "documents")]
-    assert bag(queries.minhash_near_duplicates(spark, tables)) == brute_force(rows, 2)
+    groups = queries.minhash_near_duplicates(spark, tables)
+    assert bag(groups) == brute_force(rows, 2)
+    assert_columns_match_sql(groups, queries.DOCUMENT_GROUPS_SQL, tables)
