@@ -5,13 +5,13 @@ far from its group's minimum-covariance-determinant estimate is rejected. Junk c
 a plain mean and covariance, and no limit needs tuning per language. Everything runs in Spark SQL.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.llm.frames import WORD, carried, let, named, stored, text_or_empty
+from grandstand.llm.frames import WORD, carried, named, stored, text_or_empty
 from grandstand.llm.robust_covariance import chi_square_quantile, fit_estimates, with_distance
 from grandstand.plans.joins import join_lookup
 
@@ -74,7 +74,7 @@ def judge_quality(
     row = carried(docs.columns if carry is None else carry, STATISTICS + VERDICT)
     group = F.to_json(F.array(*[named(name).cast("string") for name in rules.groups]).cast("array<string>"))
     texts = docs.select(row, group.alias("cell"), text_or_empty(text_col).alias("text"))
-    measured = stored(texts.select("row", "cell", F.inline(F.array(text_statistics(F.col("text"))))), "text-statistics")
+    measured = stored(_with_statistics(texts).select("row", "cell", *STATISTICS), "text-statistics")
 
     n_words = F.col("n_words")
     failed = (n_words < max(rules.min_words, 1)) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
@@ -97,43 +97,65 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text
     return judge_quality(packed, rules, text_col, carry=["row"]).where("kept").select("row.*")
 
 
-def text_statistics(text: Column) -> Column:
-    """A struct of the ``STATISTICS`` of a non-null text. Only lines with a word count as lines."""
+def _with_statistics(texts: DataFrame) -> DataFrame:
+    """Add the ``STATISTICS`` of the non-null column ``text``. Only lines with a word count as lines."""
+    steps = {
+        "words": F.regexp_extract_all("text", F.lit(WORD), 0),
+        "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+        "unusual": F.regexp_replace("text", "[a-z ]++", ""),
+        "by_hash": _windows_by_hash(F.col("words")),
+        "suspects": _suspect_windows(F.col("words"), F.col("by_hash")),
+    }
+    for name, value in steps.items():
+        texts = texts.withColumn(name, value)
 
     def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
-
-    def measure(words: Column, lines: Column) -> Column:
-        values = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": matches("[#*$%&|<>]"),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _repeat_words(words),
-            "n_lines": F.size(lines),
-            "n_capitals": matches(r"\p{Lu}"),
-            "n_digits": matches(r"\p{Nd}"),
-            "n_punctuation": matches(r"\p{P}"),
-        }
-        return F.struct(*[values[name].cast("long").alias(name) for name in STATISTICS])
-
-    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(all_words, lambda words: let(all_lines, lambda lines: measure(words, lines)))
-
-
-def _repeat_words(words: Column) -> Column:
-    """The number of words in three-word windows that occur twice. Sorting puts equal windows side by side."""
-    n_windows = F.size(words) - 2
+        return F.regexp_count("unusual", F.lit(pattern))
+
+    values = {
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.concat_ws("", "words")),
+        "n_symbols": matches("[#*$%&|<>]"),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_repeat_words": _repeat_words(F.col("suspects")),
+        "n_lines": F.size("lines"),
+        "n_capitals": matches(r"\p{Lu}"),
+        "n_digits": matches(r"\p{Nd}"),
+        "n_punctuation": matches(r"\p{P}"),
+    }
+    return texts.withColumns({name: value.cast("long") for name, value in values.items()})
+
+
+def _indexes(count: Column) -> Column:
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+
+
+def _with_a_twin(ordered: Column, same: Callable[[Column, Column], Column]) -> Column:
+    """The items of a sorted array that are the ``same`` as a neighbour."""
+    firsts = F.filter(_indexes(F.size(ordered) - 1), lambda i: same(ordered[i], ordered[i + 1]))
+    return F.transform(F.array_union(firsts, F.transform(firsts, lambda i: i + 1)), lambda i: ordered[i])
+
+
+def _windows_by_hash(words: Column) -> Column:
+    """Each three-word window as a number that sorts fast: a hash in the high half, and its index in the low."""
 
     def window(at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(words, at, 3)).alias("text"), at.alias("at"))
+        return F.shiftleft(F.xxhash64(words[at], words[at + 1], words[at + 2]), 32) + at
+
+    return F.sort_array(F.transform(_indexes(F.size(words) - 2), window))
+
+
+def _suspect_windows(words: Column, by_hash: Column) -> Column:
+    """The windows that share their hash with another, sorted by their very words."""
+
+    def window(number: Column) -> Column:
+        at = F.pmod(number, F.lit(1 << 32)).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, at + 1, 3)).alias("text"), at.alias("at"))
+
+    return F.sort_array(F.transform(_with_a_twin(by_hash, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0), window))
 
-    def covered(windows: Column) -> Column:
-        twins = F.filter(F.sequence(F.lit(1), n_windows - 1), lambda i: windows[i]["text"] == windows[i - 1]["text"])
-        starts = F.flatten(F.transform(twins, lambda i: F.array(windows[i - 1]["at"], windows[i]["at"])))
-        positions = F.flatten(F.transform(F.array_distinct(starts), lambda at: F.array(at, at + 1, at + 2)))
-        return F.size(F.array_distinct(positions))
 
-    ordered = F.sort_array(F.transform(F.sequence(F.lit(1), n_windows), window))
-    return F.when(n_windows > 1, let(ordered, covered)).otherwise(0)
+def _repeat_words(suspects: Column) -> Column:
+    """The number of words in windows that occur twice."""
+    starts = _with_a_twin(suspects, lambda a, b: a["text"] == b["text"])["at"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
