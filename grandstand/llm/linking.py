@@ -1,6 +1,6 @@
 """Connecting the rows that match within groups of any size, without ever listing their pairs.
 
-A group that fits one task is one *tile*. A larger one is first compared with its leader alone, block by block.
+A small group is one *tile*. A larger one is first compared with its leader alone, block by block.
 Whatever matches the leader is connected through it, so only the other rows still have to meet the whole group,
 in tiles of two blocks. A crowd of near copies thus costs about one comparison per copy, and no link is lost.
 """
@@ -24,27 +24,27 @@ ship_with_tasks(__name__)
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.RecordBatch], PairTest]
 
-_TILE = ("group", "near", "far")
-_PIECES = "group long, node long, id long, root_node long, root_id long, root_rank double"
+_PIECES = "node long, id long, root_node long, root_id long, root_rank double"
 
 
-def link_groups(members: DataFrame, matcher: Matcher, capacity: int) -> DataFrame:
-    """Connect the ``members`` that match, directly or through others, within each ``group``.
+def link_groups(members: DataFrame, by: str, matcher: Matcher, small: int, block: int) -> DataFrame:
+    """Connect the ``members`` that match, directly or through others, within each group of the integer column ``by``.
 
     Beside what ``matcher`` reads, a member has a ``node`` that is unique in its group, an ``id`` to report, a
-    ``rank`` (the lowest leads) and a ``weight``. A block holds about ``capacity`` of weight. Every member that
-    matches another in a tile gets a row, which names the leading member of its connected piece of that tile.
+    ``rank`` (the lowest leads) and a ``weight``. A group that weighs more than ``small`` meets its leader in parts of
+    that weight, and its other members in parts of ``block``. Every member that matches another in a tile gets a row,
+    which names the leading member of its connected piece of that tile.
     """
-    loads = members.groupBy("group").agg(
-        F.ceil(F.sum("weight") / capacity).alias("blocks"), F.min_by("node", "rank").alias("leader")
+    loads = members.groupBy(by).agg(
+        _parts(small).alias("parts"), _parts(block).alias("blocks"), F.min_by("node", "rank").alias("leader")
     )
-    crowds = stored(loads.where(F.col("blocks") > 1), "crowded-groups")
-    placed = join_lookup(members, crowds, ["group"], "left")
-    pieces = stored(_link_tiles(_leader_tiles(placed), matcher, capacity), "linked-to-leaders")
+    crowds = stored(loads.where(F.col("parts") > 1), "crowded-groups")
+    placed = join_lookup(members, crowds, [by], "left")
+    pieces = stored(_link_tiles(_leader_tiles(placed), by, matcher, block), "linked-to-leaders")
     if crowds.isEmpty():
         return pieces
-    rest = _outsider_tiles(placed.where(F.col("blocks").isNotNull()), pieces, capacity)
-    return pieces.unionByName(stored(_link_tiles(rest, matcher, capacity), "linked-to-outsiders"))
+    rest = _outsider_tiles(placed.where(F.col("parts").isNotNull()), by, pieces, block)
+    return pieces.unionByName(stored(_link_tiles(rest, by, matcher, block), "linked-to-outsiders"))
 
 
 def with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -62,41 +62,48 @@ def with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _parts(weight: int) -> Column:
+    return F.least(F.ceil(F.sum("weight") / weight), F.count("*"))
+
+
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
 def _leader_tiles(members: DataFrame) -> DataFrame:
-    """A small group whole, with everyone asking; a crowded one in blocks, each with the leader as only asker."""
-    blocks = F.coalesce("blocks", F.lit(1))
+    """A small group whole, with everyone asking; a crowded one in parts, each with the leader as only asker."""
+    parts = F.coalesce("parts", F.lit(1))
     asks = F.coalesce(F.col("node") == F.col("leader"), F.lit(True))
-    far = F.when(asks, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
+    far = F.when(asks, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(_block(parts)))
     return members.withColumns({"asks": asks, "near": F.lit(0)}).withColumn("far", F.explode(far))
 
 
-def _outsider_tiles(members: DataFrame, pieces: DataFrame, capacity: int) -> DataFrame:
+def _outsider_tiles(members: DataFrame, by: str, pieces: DataFrame, block: int) -> DataFrame:
     """Each block of members that missed the leader, with itself, every later such block and all the others."""
-    flagged = members.join(pieces.select("group", "node", F.lit(True).alias("inside")), ["group", "node"], "left")
+    followers = pieces.select(by, "node", F.lit(True).alias("inside"))
+    flagged = members.where(F.col("node") != F.col("leader")).join(followers, [by, "node"], "left")
     outside = F.col("inside").isNull()
-    outer = flagged.where(outside).groupBy("group").agg(F.ceil(F.sum("weight") / capacity).alias("outer"))
+    outer = flagged.where(outside).groupBy(by).agg(_parts(block).alias("outer"))
     own = F.when(outside, _block(F.col("outer"))).otherwise(F.col("outer") + _block(F.col("blocks")))
     partners = F.col("outer") + F.when(outside, F.col("blocks")).otherwise(0)
     return (
-        join_lookup(flagged, stored(outer, "outsider-blocks"), ["group"])
+        join_lookup(flagged, stored(outer, "outsider-blocks"), [by])
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"near": F.least(own, "other"), "far": F.greatest(own, "other"), "asks": own <= F.col("other")})
     )
 
 
-def _link_tiles(tiles: DataFrame, matcher: Matcher, capacity: int) -> DataFrame:
+def _link_tiles(tiles: DataFrame, by: str, matcher: Matcher, at_once: int) -> DataFrame:
+    tile = (by, "near", "far")
+
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, bounds in whole_groups(batches, _TILE):
-            for first, last in portions(np.add.reduceat(batch["weight"].to_numpy(), bounds[:-1]), capacity):
+        for batch, bounds in whole_groups(batches, tile):
+            for first, last in portions(np.add.reduceat(batch["weight"].to_numpy(), bounds[:-1]), at_once):
                 rows = batch[bounds[first] : bounds[last]]
-                yield _pieces(rows, _connect(rows, bounds[first : last + 1] - bounds[first], matcher(rows)))
+                yield _pieces(rows, by, _connect(rows, bounds[first : last + 1] - bounds[first], matcher(rows)))
 
-    dealt = tiles.drop("blocks", "leader", "inside", "outer", "other").repartition(*_TILE)
-    return dealt.sortWithinPartitions(*_TILE, F.desc("asks"), "rank", "node").mapInArrow(link, _PIECES)
+    dealt = tiles.drop("parts", "blocks", "leader", "inside", "outer", "other").repartition(*tile)
+    return dealt.sortWithinPartitions(*tile, F.desc("asks"), "rank", "node").mapInArrow(link, f"{by} long, {_PIECES}")
 
 
 def _connect(rows: pa.RecordBatch, bounds: np.ndarray, test: PairTest) -> np.ndarray:
@@ -117,8 +124,8 @@ def _connect(rows: pa.RecordBatch, bounds: np.ndarray, test: PairTest) -> np.nda
     return roots
 
 
-def _pieces(rows: pa.RecordBatch, roots: np.ndarray) -> pa.RecordBatch:
+def _pieces(rows: pa.RecordBatch, by: str, roots: np.ndarray) -> pa.RecordBatch:
     linked = np.flatnonzero(np.bincount(roots)[roots] > 1)
     leading = leaders(roots, np.argsort(rows["rank"].to_numpy(), kind="stable"))[linked]
-    own = {name: rows[name].take(linked) for name in ("group", "node", "id")}
+    own = {name: rows[name].take(linked) for name in (by, "node", "id")}
     return pa.record_batch(own | {f"root_{name}": rows[name].take(leading) for name in ("node", "id", "rank")})

@@ -145,14 +145,15 @@ def near_duplicate_groups(
 
     prefixes = _prefixes(distinct, similarity.needed)
     member = ("node", "id", "rank", "size", "sketch")
-    posted = prefixes.select(*member, F.lit(ROW_WEIGHT).alias("weight"), F.explode("prefix").alias("group"))
-    families = _families(link_groups(posted, similarity.colliding, block_weight))
+    posted = prefixes.select(*member, F.lit(ROW_WEIGHT).alias("weight"), F.explode("prefix").alias("posting"))
+    families = _families(link_groups(posted, "posting", similarity.colliding, block_weight, block_weight))
 
     with_texts = prefixes.drop("prefix").join(families, "node").hint("shuffle_hash").join(texts, ["id", "text_hash"])
     candidates = stored(with_texts.dropDuplicates(["id", "text_hash"]), "candidates")
     weight = (F.col("size") + ROW_WEIGHT).alias("weight")
-    related = candidates.select(*member, "text", weight, F.explode("families").alias("group"))
-    links = link_groups(related, similarity.confirmed, block_weight)
+    related = candidates.select(*member, "text", weight, F.explode("families").alias("family"))
+    # Texts cost far more to compare than signatures, so a family is shared out much sooner than a list.
+    links = link_groups(related, "family", similarity.confirmed, max(block_weight // 16, 1), block_weight // 2)
 
     grouped = with_components(signed, links.select("id", "root_id").unionByName(copies.drop("node")))
     return grouped.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id", "kept")

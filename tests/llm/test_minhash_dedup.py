@@ -84,8 +84,8 @@ def test_a_crowd_that_matches_its_leader_costs_one_test_per_member(spark):
 
         return test
 
-    members = spark.range(50_000).selectExpr("7L AS group", "id AS node", "id", "double(id) AS rank", "1 AS weight")
-    pieces = link_groups(members, everything_matches, capacity=500)
+    members = spark.range(50_000).selectExpr("7L AS crowd", "id AS node", "id", "double(id) AS rank", "1 AS weight")
+    pieces = link_groups(members, "crowd", everything_matches, small=500, block=500)
     assert pieces.where("root_id = 0").select("id").distinct().count() == 50_000
     assert tests.value == 49_999
 
