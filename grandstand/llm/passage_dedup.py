@@ -14,7 +14,6 @@ A string repeats exactly if its suffix has a neighbour in suffix order that star
 Two phrases with one fingerprint only send more suffixes to step 4, which compares the bytes themselves.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from typing import NamedTuple
@@ -214,15 +213,15 @@ def _open_blocks(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.
         data, offsets = flat_bytes(texts["data"])
         content, (text, trigger, first, last) = data.tobytes(), _open_ranges(texts, length)
         spans = zip(text.tolist(), first.tolist(), (last + length).tolist())
-        blocks = [(row, content[start:end]) for row, start, end in spans]
-        counts = Counter(blocks)
-        sent = np.fromiter({block: number for number, block in enumerate(blocks)}.values(), np.int64)
+        blocks: dict[tuple[int, bytes], int] = {}
+        equal_to = (blocks.setdefault((row, content[start:end]), at) for at, (row, start, end) in enumerate(spans))
+        sent, counts = np.unique(np.fromiter(equal_to, np.int64), return_counts=True)
         yield pa.record_batch(
             {
                 **_places(texts, text[sent], (first - offsets[text])[sent]),
                 "reach": (trigger - first)[sent].astype(np.int32),
-                "data": pa.array([block for _, block in counts], pa.binary()),
-                "repeats": np.fromiter(counts.values(), np.int64) > 1,
+                "data": pa.array([block for _, block in blocks], pa.binary()),
+                "repeats": counts > 1,
             }
         )
 

@@ -57,7 +57,7 @@ def test_crowds_and_chains_equal_brute_force_in_small_blocks(spark, scattered):
 def test_odd_rows(spark):
     ten = "a b c d e f g h i j k l m n"
     long = prose(5, 150_000)
-    texts = [None, None, "", " \t\n", "One", "ONE ", "É", "é", "a b", "b a", "a\u00a0b"]
+    texts = [None, None, "", " \t\n", "One", "ONE ", "É", "é", "a b", "b a", "a\u00a0b", "a\x1cb", "a\v\fb"]
     texts += [ten, ten[:-4], ten[:-6] + " x y z"]
     rows = [*enumerate([*texts, long, long + " end", "la " * 5_000, "la " * 7]), (-5, "one"), (None, "one")]
     rows += [(50, prose(1)), (50, prose(1)), (50, prose(2)), (51, prose(2)), (49, edited(prose(1), 1, 1))]
