@@ -56,7 +56,7 @@ class QualityRules:
     max_repeat_percent: int = 50
     groups: tuple[str, ...] = ("lang", "source")
     support: float = 0.6
-    coverage: float = 0.9999
+    coverage: float = 0.999999
     min_group: int = 30
 
 
