@@ -86,7 +86,7 @@ def person_names(text: Column, given_names: GivenNames) -> Column:
     given = "|".join(rf"\Q{name}\E" for names in given_names.values() for name in names)
     untitled = rf"(?!{_TITLE} ){_NAME}"
     full = rf"(?:(?:{given}) ){{1,3}}(?:\p{{Lu}}\. )?{untitled}"
-    person = rf"(?=[\p{{Lu}}г]){_START}(?:{_TITLE} (?:{full}|{untitled})|{full}){_END}"
+    person = rf"(?=[\p{{Lu}}г]){_START}(?:{_TITLE} (?:{full}|{untitled}(?: {untitled})?)|{full}){_END}"
     people = F.regexp_extract_all(text, F.lit(person), 0)
     return F.array_distinct(F.regexp_extract_all(F.array_join(people, "\n"), F.lit(f"{_START}{untitled}"), 0))
 
@@ -94,7 +94,8 @@ def person_names(text: Column, given_names: GivenNames) -> Column:
 def mention_pattern(names: Column) -> Column:
     """The pattern for all entities of a text. Once a name is known, it is also found where it stands alone."""
     fixed = _START + "(?:" + "|".join(kind.pattern for kind in (*FORMATTED, SECRET))
-    known = F.when(F.size(names) > 0, F.concat(F.lit(r"|(?=\p{Lu})(?:"), F.array_join(names, "|"), F.lit(")")))
+    longest_first = F.array_join(F.sort_array(names, asc=False), "|")
+    known = F.when(F.size(names) > 0, F.concat(F.lit(r"|(?=\p{Lu})(?:"), longest_first, F.lit(")")))
     return F.concat_ws("", F.lit(fixed), known, F.lit(f"){_END}"))
 
 
