@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.llm.batches import leaders, list_array, offsets_of, run_bounds, unite, whole_groups
+from grandstand.llm.batches import leaders, list_array, offsets_of, unite, whole_groups
 from grandstand.llm.frames import limit_batches, named, stored, stores
 from grandstand.llm.linking import with_components
 from grandstand.llm.multi_index import MultiIndex
@@ -187,11 +187,8 @@ def _meetings(tile: pa.RecordBatch, vectors: np.ndarray, index: MultiIndex) -> I
     """The rows of each cell's visitors and of its residents, in portions that make a matrix of bounded size."""
     residents, radius = tile["resident"].true_count, tile["radius"].to_numpy()
     homes = tile["cell"].to_numpy()[:residents]
-    bounds = run_bounds(homes)
-    at_once = max(_MATRIX_ENTRIES // len(index.first), 1)
-    for first in range(residents, len(tile), at_once):
-        visitors = index.visitors(vectors[first : first + at_once], radius[first : first + at_once], homes[bounds[:-1]])
-        for guests, (start, end) in zip(visitors, pairwise(bounds)):
-            step = max(_MATRIX_ENTRIES // (end - start), 1)
-            for at in range(0, len(guests), step):
-                yield guests[at : at + step] + first, np.arange(start, end)
+    for cell, guests in index.visitors(vectors[residents:], radius[residents:], np.unique(homes)):
+        hosts = np.arange(*np.searchsorted(homes, [cell, cell + 1]))
+        step = max(_MATRIX_ENTRIES // len(hosts), 1)
+        for at in range(0, len(guests), step):
+            yield guests[at : at + step] + residents, hosts

@@ -43,18 +43,21 @@ class MultiIndex:
         origins, ahead, behind = units[random.integers(len(units), size=(3, _TRIAL_PAIRS))]
         sideways = ahead - behind + 1e-9 * random.standard_normal(origins.shape)
         sideways -= origins * (sideways * origins).sum(axis=1, keepdims=True)
-        wanted, _ = next(grid.traverse(cosine * origins + math.sqrt(1 - cosine**2) * unit_length(sideways)))
-        found = 0
-        for visits, (cells, _) in enumerate(grid.traverse(origins), 1):
-            found += np.count_nonzero(cells == wanted)
-            if found >= recall * _TRIAL_PAIRS:
-                break
-        return replace(grid, visits=visits)
+        turned = cosine * origins + math.sqrt(1 - cosine**2) * unit_length(sideways)
+        needed = [grid._visits_until(origin, other) for origin, other in zip(origins, turned)]
+        return replace(grid, visits=int(np.quantile(needed, recall, method="higher")))
 
     @property
     def cells(self) -> int:
         return len(self.first) * len(self.second)
 
+    def _visits_until(self, origin: np.ndarray, other: np.ndarray) -> int:
+        """How many cells the search from one vector visits until it has reached that of an ``other``."""
+        halves, codebooks = _halves(np.vstack([origin, other])), (self.first, self.second)
+        (rows, other_rows), (columns, other_columns) = map(_distances, halves, codebooks)
+        radius = rows[other_rows.argmin()] + columns[other_columns.argmin()]
+        return np.searchsorted(np.sort(columns), radius - rows).sum() + 1
+
     def search(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per vector, the cells that it visits, its own first, and the distance of the last. Ties for last count."""
         visited, radii = [], np.full(len(vectors), np.inf)
@@ -70,13 +73,15 @@ class MultiIndex:
         rows, columns = np.divmod(cells, len(self.second))
         return _distances(np.hstack(_halves(vectors)), np.hstack([self.first[rows], self.second[columns]]))
 
-    def visitors(self, vectors: np.ndarray, radii: np.ndarray, cells: np.ndarray) -> Iterator[np.ndarray]:
-        """For each of ``cells``, the rows of those ``vectors`` whose search reaches it."""
+    def visitors(self, vectors: np.ndarray, radii: np.ndarray, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each of some distinct ``cells`` from a few grid rows, with the ``vectors`` whose search reaches it."""
         first, second = _halves(vectors)
-        to_spare = (radii[:, None] - _distances(first, self.first)).T.copy()
-        to_columns = _distances(second, self.second).T.copy()
-        for row, column in zip(*np.divmod(cells, len(self.second))):
-            yield np.flatnonzero(to_columns[column] <= to_spare[row])
+        rows, columns = np.divmod(cells, len(self.second))
+        to_spare = {row: radii - _distances(first, self.first[[row]])[:, 0] for row in np.unique(rows)}
+        for column in np.unique(columns):
+            to_column = _distances(second, self.second[[column]])[:, 0]
+            for at in np.flatnonzero(columns == column):
+                yield cells[at], np.flatnonzero(to_column <= to_spare[rows[at]])
 
     def traverse(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The multi-sequence traversal, for all ``vectors`` in step: each one's next nearest cell and its distance.
@@ -110,7 +115,7 @@ def _halves(vectors: np.ndarray) -> list[np.ndarray]:
 
 def _distances(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
     """Squared distances, less each point's own squared length, which changes no order."""
-    return (codebook**2).sum(axis=1) - 2 * points @ codebook.T
+    return (codebook**2).sum(axis=1) - 2 * (points @ codebook.T)
 
 
 def _by_distance(points: np.ndarray, codebook: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

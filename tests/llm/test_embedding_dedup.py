@@ -44,7 +44,7 @@ def test_a_radius_stands_for_exactly_the_cells_visited_even_with_ties():
     index = MultiIndex.fit(vectors, codes=9, cosine=0.8, recall=0.9)
     visited, radii = index.search(vectors)
     assert visited.shape[1] > index.visits
-    for cell, visitors in enumerate(index.visitors(vectors, radii, np.arange(index.cells))):
+    for cell, visitors in index.visitors(vectors, radii, np.arange(index.cells)):
         assert np.array_equal(visitors, np.flatnonzero((visited == cell).any(axis=1)))
 
 
