@@ -16,7 +16,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -38,7 +38,7 @@ ship_with_tasks(__name__)
 PACKAGE_RECORDS = 100_000
 RANGE_BYTES = 4 << 20
 
-_ARCHIVE, _INDEX, _MANIFEST = "data.warc.gz", "indexes/index.cdx", "manifest"
+_ARCHIVE, _INDEX, _PAGES, _MANIFEST = "data.warc.gz", "indexes/index.cdx", "pages/pages.jsonl", "manifest"
 _INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 _BATCH_ROWS, _BATCH_BYTES = 1_000, 4 << 20
 
@@ -156,27 +156,29 @@ def _write_packages(rows: Iterator[dict], folder: str, captured_at: datetime, mo
 
 
 def _write_package(file: pa.NativeFile, captures: Iterator[Capture], most: int) -> int:
-    """Write up to ``most`` captures with their index and description, and return how many there were."""
-    lines, size, checksum = [], 0, hashlib.sha256()
+    """Write up to ``most`` captures with their index, page list and description, and return how many there were."""
+    lines, pages, size, checksum = [], [{"format": "json-pages-1.0", "id": "pages"}], 0, hashlib.sha256()
     with zipfile.ZipFile(file, "w") as package:
         with package.open(f"archive/{_ARCHIVE}", "w", force_zip64=True) as archive:
-            for _, capture in zip(range(most), captures):
+            for capture in islice(captures, most):
                 record = capture.record()
                 lines.append(capture.index_line(_ARCHIVE, size, len(record)))
+                pages.append({"url": capture.target, "ts": capture.captured_at.isoformat(timespec="seconds")})
                 checksum.update(record)
                 size += archive.write(record)
-        index = b"".join(sorted(lines))
-        package.writestr(_INDEX, index)
-        contents = ((f"archive/{_ARCHIVE}", size, checksum), (_INDEX, len(index), hashlib.sha256(index)))
-        resources = [
-            {"name": path.rpartition("/")[2], "path": path, "bytes": length, "hash": f"sha256:{sha.hexdigest()}"}
-            for path, length, sha in contents
-        ]
+        resources = [_resource(f"archive/{_ARCHIVE}", size, checksum.hexdigest())]
+        for path, data in ((_INDEX, b"".join(sorted(lines))), (_PAGES, "\n".join(map(json.dumps, pages)).encode())):
+            package.writestr(path, data)
+            resources.append(_resource(path, len(data), hashlib.sha256(data).hexdigest()))
         description = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
         package.writestr("datapackage.json", json.dumps(description))
     return len(lines)
 
 
+def _resource(path: str, size: int, sha256: str) -> dict:
+    return {"name": path.rpartition("/")[2], "path": path, "bytes": size, "hash": f"sha256:{sha256}"}
+
+
 def _index_ranges(rows: Iterator[dict], range_bytes: int) -> Iterator[dict]:
     for row in rows:
         try:
