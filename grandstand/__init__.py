@@ -1,3 +1,3 @@
 """Counting, delivering and analysing the emoji reactions of a live audience on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from grandstand.analytics import crowd, gateways, heartbeats, subscribers, viewers
+from grandstand.analytics import crowd, gateways, heartbeats, logs, subscribers, viewers
 from grandstand.jobs.compaction import compact_count_log
 from grandstand.jobs.purge import ReactionStore
 from grandstand.sinks.tables import SnapshotTable
@@ -37,6 +37,44 @@ def test_egress_multiplies_each_message_by_its_receivers(spark):
     assert bag(sent) == of((1, 0, 2, 2, 4, 1), (1, 60, 1, 1, 3, 0), (2, 60, 1, 0, 0, 1))
 
 
+def test_overlapping_connections_are_watched_once_and_only_a_real_gap_misses_messages(spark):
+    spans = [("a", 1, 0, 10), ("b", 2, 5, 20), ("c", 1, 30, 35), ("d", 1, 35, 40)]
+    lines = [line(name, "connect", start, cluster, user=7) for name, cluster, start, _ in spans]
+    log = table(spark, "connection_log", lines + [line(name, "close", end, cluster) for name, cluster, _, end in spans])
+    assert bag(subscribers.watch_time(log)) == of((7, 4, 2, 30_000, 20_000, 35_000))
+    sent = table(spark, "count_log", [message("1", second) for second in (9, 10, 29, 30)])
+    assert bag(subscribers.reconnect_gaps(log, sent)) == of((7, 1, 10, 30, 2))
+
+
+def test_a_quiet_minute_keeps_the_connections_of_the_one_before(spark):
+    lines = [line("a", "connect", 10), line("b", "connect", 20), line("b", "close", 30), line("a", "close", 125)]
+    levels = subscribers.concurrency(table(spark, "connection_log", lines))
+    assert bag(levels) == of((1, 0, 0, 2, 20), (1, 60, 1, 1, 60), (1, 120, 1, 1, 120))
+
+
+def test_transitions_skip_unlisted_types_and_fans_skip_scripts(spark):
+    sent = [(1, "sad", 0), (1, "fire", 1), (1, "heart", 2), (2, "sad", 5), (2, "sad", 6), (2, "heart", 10)]
+    reactions = table(spark, "reactions", [reaction(*row) for row in sent])
+    assert bag(viewers.transitions(reactions)) == of(("sad", "heart", 2, 2, 2 / 3, 3), ("sad", "sad", 1, 1, 1 / 3, 1))
+    fans = viewers.top_fans(reactions, table(spark, "user_labels", [(1, 1), (2, 0)]))
+    assert bag(fans) == of(("sad", 1, 2, 2, 5), ("heart", 1, 2, 1, 10))
+
+
+def test_the_audit_tells_lost_from_doubled_and_unknown_events(spark):
+    sent = [submission(event(kind, 0)) for kind in ("fine", "lost", "lost", "doubled")]
+    logged = [message([event(kind, 0) for kind in ("fine", "lost", "doubled", "doubled", "unknown")])]
+    audit = gateways.loss_audit(table(spark, "submissions", sent), table(spark, "event_log", logged))
+    found = bag(audit.where("emoji_type = verdict"), "verdict", "submitted", "logged")
+    assert found == of(("lost", 2, 1), ("doubled", 1, 2), ("unknown", 0, 1)) and audit.count() == 3
+
+
+def test_lag_counts_stored_messages_and_not_the_offsets_lost_between_them(spark):
+    log = table(spark, "count_log", [message("1", second, offset) for second, offset in [(1, 4), (2, 5), (3, 9)]])
+    assert bag(logs.lost_offset_ranges(counts=log)) == of(("counts", 0, 6, 8, 3, 2, 3))
+    commits = table(spark, "offset_commits", [("a", 0, 10, at(0)), ("a", 0, 7, at(1)), ("b", 3, 1, at(0))])
+    assert bag(logs.consumer_group_lag(log, commits)) == of(("a", 0, 7, 10, 1, 3), ("b", 0, None, 10, 3, 1))
+
+
 def test_a_ping_is_fatal_only_if_its_socket_outlives_the_deadline_unanswered(spark):
     pongs = {"prompt": 10, "slow": 39.999, "late": 40, "early": 9.999}
     names = [*pongs, "closing", "unborn"]
