@@ -31,9 +31,9 @@ def is_unread() -> Column:
     return F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset"))
 
 
-def end_offsets(messages: DataFrame, *keys: str) -> DataFrame:
-    """The ``next_offset`` after the last of ``messages``, per partition and any further ``keys``."""
-    return messages.groupBy(*keys, "log_partition").agg((F.max("log_offset") + 1).alias("next_offset"))
+def end_offsets(messages: DataFrame) -> DataFrame:
+    """The ``next_offset`` after the last of ``messages`` in each partition."""
+    return messages.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("next_offset"))
 
 
 def slowest_positions(positions: DataFrame, groups: int) -> DataFrame:

@@ -144,9 +144,9 @@ class Consumer:
         if (self._table / label).exists():
             return
         with cached(messages):
-            unread = self._unread(messages, starts)
-            self._commits.prepare(end_offsets(unread, "group_name"), label)
-            self._write(unread, label)
+            last = messages.groupBy("log_partition").agg(F.max("log_offset").alias("log_offset"))
+            self._commits.prepare(self._unread(last, starts).withColumn("next_offset", F.col("log_offset") + 1), label)
+            self._write(self._unread(messages, starts), label)
         self._commits.publish(self._spark, label)
 
     def _finish_interrupted(self) -> bool:

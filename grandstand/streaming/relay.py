@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from grandstand.operators.delivery import with_validity
 from grandstand.operators.published import forwarded_messages, rejected_messages, screen_counts
 from grandstand.schemas import LOG_POSITION
-from grandstand.session import local_frame
 from grandstand.sinks.tables import AppendTable
 from grandstand.sources.logs import Log
 from grandstand.streaming.consumers import Commits, Consumer, Write
@@ -41,8 +40,12 @@ def relay(
 
 def relay_through(spark: SparkSession, source: Log, write: Write, commits: Commits, group: str) -> Consumer:
     """The relay's consumer, handing each batch of screened messages to ``write(rows, label)``."""
-    groups = local_frame(spark, [(group,)], "group_name string")
-    return Consumer(f"relay-{group}", source, groups, commits, screen_counts, write)
+
+    def screen(messages: DataFrame) -> DataFrame:
+        return screen_counts(messages).withColumn("msg_value", F.when(~F.col("complete"), F.col("msg_value")))
+
+    groups = spark.range(1, numPartitions=1).select(F.lit(group).alias("group_name"))
+    return Consumer(f"relay-{group}", source, groups, commits, screen, write)
 
 
 def relay_batch(screened: DataFrame, target: Log, rejects: AppendTable, label: str) -> None:
