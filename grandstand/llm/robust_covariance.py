@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from grandstand.llm.frames import stored, stores
 from grandstand.plans.joins import join_lookup
+from grandstand.plans.once import with_column_once
 
 # A start rests on a small share of the points, those around the median or around a point drawn by hash.
 _DRAWN_STARTS = 5
@@ -85,7 +86,9 @@ def with_distance(points: DataFrame, estimates: DataFrame, dimensions: int) -> D
         explained = "".join(f" - l{i}_{j} * z{j}" for j in range(i))
         rows = rows.selectExpr("*", f"(point[{i}] - m{i}{explained}) / l{i}_{i} AS z{i}")
     squares = " + ".join(f"z{i} * z{i}" for i in range(dimensions))
-    return rows.selectExpr(*points.columns, "start", "log_det", f"{squares} AS squared_distance")
+    # A filter on the distance would otherwise spell out each z in all later ones, doubling with every dimension.
+    measured = with_column_once(rows, "squared_distance", F.expr(squares))
+    return measured.select(*points.columns, "start", "log_det", "squared_distance")
 
 
 def _triangle(dimensions: int) -> list[tuple[int, int]]:

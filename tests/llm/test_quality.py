@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from grandstand.llm import queries
-from grandstand.llm.quality import drop_low_quality, judge_quality
+from grandstand.llm.quality import FEATURES, drop_low_quality, judge_quality
 from grandstand.llm.robust_covariance import chi_square_quantile, fit_estimates, with_distance
 from grandstand.session import local_frame
 from tests.llm.corpus import (
@@ -72,6 +72,7 @@ def test_each_group_sets_its_own_norm_and_copies_cannot_shift_it(spark, scattere
     docs = with_clashing_columns(local_frame(spark, rows + junk, SCHEMA).repartition(3))
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns and not runs_python(kept)
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ASIN") < len(FEATURES)
     assert bag(kept.select("doc_id", "kept")) == Counter((row[0], "mine") for row in rows)
 
 
