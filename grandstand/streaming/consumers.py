@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grandstand.folders import Folder
-from grandstand.operators.offsets import end_offsets, latest_positions, slowest_positions, unread_by_group
+from grandstand.operators.offsets import latest_positions, slowest_positions, unread_by_group
 from grandstand.plans.joins import join_lookup, replicate
 from grandstand.schemas import TABLES
 from grandstand.session import cached, cut_lineage
