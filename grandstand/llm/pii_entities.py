@@ -29,12 +29,47 @@ GIVEN_NAMES: GivenNames = {
 # Forms of address after which a capitalised word is a name.
 _TITLE = r"(?:(?:Mr|Mrs|Ms|Dr|Prof|Mme|Mlle|Sr|Sra|Srta)\.?|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|г-н|г-жа)"
 
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# The length of an IBAN, and the countries that use it.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+}
+
+# The words for a street in English, French, German and Spanish, with the spaces that place them in an address.
+_STREET = r" (?:Street|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane)"
+_RUE = r",? (?:rue|avenue|boulevard|allée|impasse|quai) (?:de la |des |du |de |de l['’]|d['’])?"
+_STRASSE = r"(?:straße|strasse|str\.|weg|gasse|allee|platz|[ -]Straße) (?=\d)"
+_CALLE = r"(?:Calle|Avenida|Paseo|Plaza) (?:de la |de los |del |de )?"
+
+# Letters within a mention that are format, like its separators: those words, and the escape of a line break.
+LAYOUT = rf"{_RUE}|{_STRASSE}|^{_CALLE}|\\[nr]"
+
+# In Thai, Japanese, Chinese and Korean, no space need stand between an entity and the words around it.
+_UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF\uAC00-\uD7AF"
+_SPACED = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
+_START, _END = f"(?<!{_SPACED})", f"(?!{_SPACED})"
+
 _NAME = r"(?:Ma?c|[OD]['’])?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _KEY_MARK = r"(?:AKIA|gh[pousr]_|sk-|[sr]k_live_|xox[abpr]-)"
 _ASSIGNED = r"""(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3}"""
+_LISTED_IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_LENGTHS.items())
+_NATIONAL_PHONE = r"[2-9]\d\d \d{3} \d{4}|0[1-9]\d{1,3}[ /-]\d{3,4}[ -]?\d{3,4}|0[1-9](?:[ .]\d\d){4}"
 
 
 @dataclass(frozen=True)
@@ -50,45 +85,67 @@ class Kind:
 FORMATTED = (
     Kind(
         "email",
-        r"(?<![._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,16}\p{L}{2,}+",
+        rf"(?:(?<![._%+-])[{_SPACED}._%+-]++|(?<![{_UNSPACED}])[{_UNSPACED}]++)"
+        rf"@(?:(?:[{_SPACED}-]++|[{_UNSPACED}]++)\.){{1,16}}(?:[\p{{L}}&&{_SPACED}]{{2,}}+|[{_UNSPACED}]{{2,}}+)",
         suffix=r"\.\p{L}+",
     ),
-    Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
+    Kind("iban", rf"(?=[A-Z]{{2}}\d\d)(?:{_LISTED_IBAN}|\w{{4}} ?[A-Z0-9]{{4}}(?: ?\d{{4}}){{2,6}}(?: ?\d{{1,3}})?)"),
     Kind("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
-    Kind("ipv6", rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?=\d{{4}}:|fe80:)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}"),
+    Kind(
+        "ipv6",
+        rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?=(?i:\d\w{{3}}|f[cd]\w\w|fe80):)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}",
+    ),
     Kind("card", r"(?<!\d\.)(?:\d{16}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"),
     Kind("ssn", r"\d{3}-\d\d-\d{4}"),
     Kind(
         "phone",
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\(?\d\)?){7,14}",
-        prefix=r"\+\d{1,3}(?=\D)|\+?\d{1,3}?(?=(?:\D*\d){10}$)",
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\(?\d\)?){7,14}"
+        rf"|(?=\d)(?<!\d[ .,/-])(?:{_NATIONAL_PHONE})(?![ .,/-]\d)",
+        prefix=r"0(?=[1-9])|\+\d{1,3}(?=\D)|\+?\d{1,3}?(?=(?:\D*\d){10}$)",
+    ),
+    Kind(
+        "street",
+        rf"(?!(?:19|20)\d\d )\d{{1,5}}+[A-Za-z]?(?:(?: {_NAME}){{1,3}}{_STREET}|{_RUE}{_NAME}(?: {_NAME})?)"
+        rf"|(?=\p{{Lu}})(?:\p{{Lu}}[\p{{L}}-]{{2,40}}?{_STRASSE}|{_CALLE}{_NAME}(?: {_NAME})?,? )\d{{1,3}}+[a-z]?",
+        suffix=_STREET,
     ),
 )
 
-# A secret is told by its issuer's mark, by the name it is assigned to, or by being a long quoted hexadecimal string.
+# A secret is told by its issuer's mark, by being a long quoted hexadecimal string, by the name it is assigned to, by
+# the three parts of a web token, or by its place: in an authorization header, in a URL or in a private key block.
 SECRET = Kind(
     "secret",
     rf"""{_KEY_MARK}(?=[a-z-]{{0,64}}+[A-Z\d])[\w-]{{16,}}+"""
     rf"""|(?<=["'])(?:\p{{XDigit}}{{32,}}+|(?<={_ASSIGNED}["'])[^\s"']{{6,}}+)(?=["'])"""
-    rf"""|(?=[A-Za-z_+/-]{{0,64}}+\d)(?<={_ASSIGNED})[\w+/-]{{8,}}+""",
-    prefix=_KEY_MARK,
+    rf"""|(?=[A-Za-z_+/-]{{0,64}}+\d)(?<={_ASSIGNED})[\w+/-]{{8,}}+"""
+    r"|(?<![_-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
+    r"|(?<=Bearer )(?=[A-Za-z_+/.-]{0,64}+\d)[\w+/.-]{16,}+"
+    r"|(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@]{1,128}+(?=@)"
+    r"|(?<=PRIVATE KEY-----)(?=\r?\n|\\[nr])[A-Za-z0-9+/=\s\\]{32,}+(?=-----END |\z)",
+    prefix=f"{_KEY_MARK}|eyJ",
 )
 GIVEN_NAME = Kind("given_name", _NAME)
 
 # The endings of family names that tell gender.
-FAMILY_NAME = Kind("family_name", _NAME, suffix=r"(?<=\p{L}{3})(?:[oe]va?|sk[aiy]|[оеё]ва?|ина?|ск(?:ий|ая)|ο[ςυ]|ης?)")
+_GENDERED_ENDING = r"(?iu:[oe]va?|sk[aiy]|[оеё]ва?|ина?|ск(?:ий|ая)|ο[ςυ]|ης?)"
+FAMILY_NAME = Kind("family_name", _NAME, suffix=rf"(?<=\p{{L}}{{3}}){_GENDERED_ENDING}")
 
 KINDS = (*FORMATTED, SECRET, GIVEN_NAME, FAMILY_NAME)
 
 
 def person_names(text: Column, given_names: GivenNames) -> Column:
-    """The distinct words of the names in ``text``: those after a title, and a listed given name with what follows."""
+    """The distinct words of the names in ``text``: those after a title, and a listed given name with what follows.
+
+    Each comes as it is written, in capitals, and with a capital initial.
+    """
     given = "|".join(rf"\Q{name}\E" for names in given_names.values() for name in names)
     untitled = rf"(?!{_TITLE} ){_NAME}"
     full = rf"(?:(?:{given}) ){{1,3}}(?:\p{{Lu}}\. )?{untitled}"
-    person = rf"(?=[\p{{Lu}}г]){_START}(?:{_TITLE} (?:{full}|{untitled}(?: {untitled})?)|{full}){_END}"
+    word = rf"(?:{untitled}|\p{{Lu}}{{4,}}+)"
+    person = rf"(?=[\p{{Lu}}г]){_START}(?:{_TITLE} (?:{full}|{word}(?: {word})?)|{full}){_END}"
     people = F.regexp_extract_all(text, F.lit(person), 0)
-    return F.array_distinct(F.regexp_extract_all(F.array_join(people, "\n"), F.lit(f"{_START}{untitled}"), 0))
+    words = F.regexp_extract_all(F.array_join(people, "\n"), F.lit(f"{_START}{word}"), 0)
+    return F.array_distinct(F.flatten(F.transform(words, lambda one: F.array(one, F.upper(one), F.initcap(one)))))
 
 
 def mention_pattern(names: Column) -> Column:
@@ -104,7 +161,7 @@ def kind_of(mention: Column, names: Column, given_names: GivenNames) -> Column:
     listed = [name for some in given_names.values() for name in some]
     return F.coalesce(
         *[F.when(mention.rlike(rf"^(?:{kind.pattern})\z"), kind.name) for kind in FORMATTED],
-        F.when(mention.isin(listed), GIVEN_NAME.name),
+        F.when(mention.isin(*listed, *map(str.upper, listed)), GIVEN_NAME.name),
         F.when(F.array_contains(names, mention), FAMILY_NAME.name),
         F.lit(SECRET.name),
     )
@@ -113,7 +170,7 @@ def kind_of(mention: Column, names: Column, given_names: GivenNames) -> Column:
 def mention_part(mention: Column, kind: Column, part: int) -> Column:
     """A mention's kept prefix (1), the body that identifies the entity (2), or its kept suffix (3)."""
     parts = [
-        F.when(kind == one.name, F.regexp_extract(mention, rf"^({one.prefix}|)(.*?)({one.suffix}|)\z", part))
+        F.when(kind == one.name, F.regexp_extract(mention, rf"(?s)^({one.prefix}|)(.*?)({one.suffix}|)\z", part))
         for one in KINDS
         if one.prefix or one.suffix
     ]

@@ -19,6 +19,7 @@ from grandstand.llm.pii_entities import (
     FAMILY_NAME,
     GIVEN_NAME,
     GIVEN_NAMES,
+    LAYOUT,
     GivenNames,
     kind_of,
     mention_part,
@@ -27,7 +28,8 @@ from grandstand.llm.pii_entities import (
 )
 from grandstand.plans.once import with_column_once
 
-_SIGN = r"[\p{L}\p{N}]"
+_SIGN, _SEPARATOR = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}]"
+_GAP_AND_SIGN = rf"\G((?:{LAYOUT}|{_SEPARATOR})*+)({_SIGN}?)"
 _ENTITY = ["kind", "identity"]
 
 # A format whose values are nearly all taken is widened by one character after each so many draws.
@@ -68,10 +70,10 @@ def replace_personal_data(
 ) -> DataFrame:
     """``docs`` with surrogates in ``text_col``, and their number as ``count_col``, in place of any such column.
 
-    Entities are e-mail and IP addresses, phone, card, IBAN and social security numbers, secrets, and people named by
-    a title or one of the ``given_names``. Given names are swapped within their list; no other surrogate equals an
-    entity of the input. The same ``key`` and input give the same output, and without the key no guess at an original
-    can be checked. Spark shows values derived from it in query plans, so guard those like the key.
+    Entities are e-mail, IP and street addresses, phone, card, IBAN and social security numbers, secrets, and people
+    named by a title or one of the ``given_names``. Given names are swapped within their list; no other surrogate
+    equals an entity of the input. The same ``key`` and input give the same output, and without the key no guess at an
+    original can be checked. Spark shows values derived from it in query plans, so guard those like the key.
 
     Texts are searched whole. One without entities, be it null or empty, stays as it is. Only the text matters, so
     other columns may hold anything, repeated rows stay repeated, and no rows give no rows.
@@ -132,7 +134,7 @@ def _mentions(texts: DataFrame, given_names: GivenNames) -> DataFrame:
     named_texts = with_column_once(texts, "names", person_names(F.col("text"), given_names))
     searched = with_column_once(named_texts, "found", F.regexp_extract_all("text", mention_pattern(F.col("names")), 0))
     mention, kind = F.col("mention"), F.col("kind")
-    signs = F.regexp_replace(F.lower("body"), f"[^{_SIGN[1:]}", "")
+    signs = F.regexp_replace(F.lower(F.regexp_replace("body", LAYOUT, "")), _SEPARATOR, "")
     return (
         searched.where(F.size("found") > 0)
         .select(_digest(F.col("text")), "names", "found")
@@ -169,8 +171,9 @@ def _draw(seed: Column, widening: int) -> Column:
 
     def replaced(sign: Column, at: Column, is_hex: Column) -> Column:
         choice = F.when(is_hex & sign.between("a", "f"), _pick("abcdef", seed, at))
-        # Neither kind of number may start with just any digit.
+        # None of these numbers may start with just any digit.
         choice = choice.when((at == 0) & kind.isin("phone", "ssn"), _pick("234578", seed, at))
+        choice = choice.when((kind == "street") & sign.between("0", "9"), _pick("123456789", seed, at))
         for members, alphabet in _ALPHABETS.items():
             choice = choice.when(sign.rlike(members), _pick(alphabet, seed, at))
         return choice
@@ -228,19 +231,20 @@ def _swapped_names(key: str, given_names: GivenNames) -> Column:
     for names in given_names.values():
         ring = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         swaps |= zip(ring, ring[1:] + ring[:1])
+    swaps = {name.upper(): other.upper() for name, other in swaps.items()} | swaps
     return F.str_to_map(F.lit(",".join(f"{name}:{other}" for name, other in swaps.items())))
 
 
 def _replacement(key: str, given_names: GivenNames) -> Column:
-    """A mention's ``surrogate`` with the separators and the case of its ``body``, between its kept ends."""
+    """A mention's ``surrogate`` with the layout and the case of its ``body``, between its kept ends."""
 
     def placed(slot: Column) -> Column:
         capital = slot["old"] != F.lower(slot["old"])
         return F.concat_ws("", slot["gap"], F.when(capital, F.upper(slot["new"])).otherwise(slot["new"]))
 
     body, surrogate = F.col("body"), F.col("surrogate")
-    gaps = F.split(body, _SIGN).alias("gap")
-    slots = F.arrays_zip(gaps, _characters(body).alias("old"), _characters(surrogate).alias("new"))
+    gaps, signs = (F.regexp_extract_all(body, F.lit(_GAP_AND_SIGN), group) for group in (1, 2))
+    slots = F.arrays_zip(gaps.alias("gap"), signs.alias("old"), _characters(surrogate).alias("new"))
     return (
         F.when(F.col("kind") == GIVEN_NAME.name, _swapped_names(key, given_names)[body])
         .when(F.col("kind") == "ipv4", surrogate)
