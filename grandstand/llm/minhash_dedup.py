@@ -20,7 +20,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.llm.batches import binary_array, flat_bytes, list_array, small_batches
@@ -148,8 +148,10 @@ def near_duplicate_groups(
     posted = prefixes.select(*member, F.lit(ROW_WEIGHT).alias("weight"), F.explode("prefix").alias("posting"))
     families = _families(link_groups(posted, "posting", similarity.colliding, block_weight, block_weight))
 
+    if _has_repeats(signed.select("id", "text_hash")):
+        texts = texts.dropDuplicates(["id", "text_hash"])
     with_texts = prefixes.drop("prefix").join(families, "node").hint("shuffle_hash").join(texts, ["id", "text_hash"])
-    candidates = stored(with_texts.dropDuplicates(["id", "text_hash"]), "candidates")
+    candidates = stored(with_texts, "candidates")
     weight = (F.col("size") + ROW_WEIGHT).alias("weight")
     related = candidates.select(*member, "text", weight, F.explode("families").alias("family"))
     # Texts cost far more to compare than signatures, so a family is shared out much sooner than a list.
@@ -167,11 +169,20 @@ def drop_near_duplicates(
     That row has the smallest id. If several share it, the first by text stays. Rows without an id all stay.
     """
     groups = near_duplicate_groups(docs, similarity, id_col, text_col)
-    dropped = groups.where(~F.col("kept")).select(named(id_col).alias("id"))
-    rows = docs.select(carried(docs.columns, ()), named(id_col).cast("long").alias("id"))
-    turn = F.row_number().over(Window.partitionBy("id").orderBy(F.col("row")[text_col]))
-    staying = rows.dropna(subset="id").join(dropped.hint("shuffle_hash"), "id", "left_anti").withColumn("turn", turn)
-    return staying.where(F.col("turn") == 1).select("row.*").union(docs.where(named(id_col).isNull()))
+    dropped = groups.where(~F.col("kept")).select(named(id_col).alias("id")).distinct()
+    rows = docs.select(carried(docs.columns, ()), named(id_col).cast("long").alias("id")).dropna(subset="id")
+    if _has_repeats(groups.select(named(id_col).alias("id"))):
+        rows = rows.groupBy("id").agg(F.min_by("row", F.struct(F.col("row")[text_col])).alias("row"))
+    staying = rows.join(dropped.hint("shuffle_hash"), "id", "left_anti")
+    return staying.select("row.*").union(docs.where(named(id_col).isNull()))
+
+
+def _has_repeats(keys: DataFrame) -> bool:
+    """Whether a key without nulls occurs twice.
+
+    Only then are texts reduced to one per key before a join, which takes a sort but keeps a flood out of one task.
+    """
+    return not keys.dropna().groupBy(*keys.columns).count().where(F.col("count") > 1).isEmpty()
 
 
 def _equal_sets(signed: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from grandstand.llm import queries
 from grandstand.llm.linking import link_groups
 from grandstand.llm.minhash_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from grandstand.llm.shingles import ShingleSets
+from grandstand.session import local_frame
 from tests.llm.corpus import (
     assert_columns_match_sql,
     bag,
@@ -70,6 +71,13 @@ def test_odd_rows(spark):
     assert bag(left.select("doc_id", "kept")) == Counter({(row[0], "mine") for row in expected if row[3]})
 
 
+def test_a_flood_of_one_id_is_thinned_before_its_texts_are_shuffled(spark, scattered):
+    rows = [(7, prose(1))] * 2_000 + [(7, "zzz"), (8, edited(prose(1), 1, 1)), (9, prose(2))]
+    left = drop_near_duplicates(local_frame(spark, rows, "doc_id long, text string"))
+    assert bag(left) == Counter([(7, prose(1)), (9, prose(2))])
+    assert "partial_min_by" in left._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_rows(spark):
     assert drop_near_duplicates(texts_frame(spark, [])).isEmpty()
 
