@@ -28,6 +28,11 @@ _LEXEME = r'"(?:[^"\\]++|\\.)*+"|[\w.+-]++|\S'
 _WHOLE_ESCAPE = r"(?i)\\ud[89ab]..\\ud[c-f]..|\\[^u]"
 _ANY_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
+# A number that is read as a double, all that comes before the next one, and a quick sign that there is any.
+_INEXACT = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}\]])"
+_BEFORE_INEXACT = rf'(?:"(?:[^"\\]++|\\.)*+"|(?!{_INEXACT})[\w.+-]++|[^"\w.+-])*+'
+_INEXACT_ENDING = r"[.eE+-]\d++\s*+[,}\]]"
+
 # Like a multipart boundary, a name that no sender can guess and so cannot forge.
 _BOUNDARY = f"end_{secrets.token_hex(8)}"
 _END = f'{{"{_BOUNDARY}":"."}}'
@@ -81,6 +86,16 @@ def _with_marked_strings(text: Column) -> Column:
     return F.regexp_replace(text, _ANY_STRING, '"s$1')
 
 
+def _with_quoted_numbers(text: Column) -> Column:
+    """Turn inexact numbers into fenced strings, which are valid in just the same places and are read as written."""
+    quoted = F.regexp_replace(text, rf"\G({_BEFORE_INEXACT})({_INEXACT})", f'$1"{_BOUNDARY}<$2>{_BOUNDARY}"')
+    return F.when(text.rlike(_INEXACT_ENDING), quoted).otherwise(text)
+
+
+def _with_bare_numbers(value: Column) -> Column:
+    return F.regexp_replace(value, f'"?{_BOUNDARY}<|>{_BOUNDARY}"?', "")
+
+
 def _token(value: Column, marked: Column) -> Column:
     quoted = F.to_json(value.cast("variant"))
     return F.when(marked.startswith("s"), quoted).otherwise(F.coalesce(value, F.lit("null")))
@@ -166,18 +181,26 @@ def array_tokens(text: Column) -> Column:
 def records(text: Column, fields: Mapping[str, str]) -> Column:
     """One object, or an array of only objects and nulls, as an array of structs; otherwise null.
 
-    ``fields`` maps names to Spark types. A ``string`` field takes any value, as its JSON text if it
-    is no string; a field of another type is null where the value does not fit. The structs carry
-    one more field for internal use, so select their fields by name.
+    ``fields`` maps names to ``string`` or an integer type. A string takes any value, as its JSON text if it
+    is no string, with numbers as they were written; an integer field is null where the value
+    does not fit. The structs carry one more field for internal use, so select their fields by name.
     """
     can_mismatch = set(fields.values()) != {"string"}
 
+    def restored(record: Column) -> Column:
+        texts = {name: _with_bare_numbers(record[name]) for name, kind in fields.items() if kind == "string"}
+        for name, value in texts.items():
+            record = record.withField(name, value)
+        return record
+
     def read(whole: Column) -> Column:
         lone = opens_with(whole, "{")
         excused = _read_items(whole, _struct_type({}), lone).isNotNull() if can_mismatch else None
-        return _read_items(whole, _struct_type(fields), lone, excused)
+        found = _read_items(whole, _struct_type(fields), lone, excused)
+        has_quoted = whole.contains(_BOUNDARY)
+        return _using(found, lambda items: F.when(has_quoted, F.transform(items, restored)).otherwise(items))
 
-    return _using(text, read)
+    return _using(_using(text, _with_quoted_numbers), read)
 
 
 def key_types(text: Column, usual: Mapping[str, str] | None = None) -> Column:

@@ -34,6 +34,7 @@ ODDITIES = [
     *("", " ", "null", "true", "17", "-0", '""', '"heart"', "[]", "{}", "[null]", '[""]', "[[]]", "NaN", "01", "1."),
     *(PLAIN + tail for tail in (" x", "}", ",", "]", PLAIN, "," + PLAIN, "],[" + PLAIN, "]]}", ']],"x":[[1', "\n")),
     *("﻿" + PLAIN, PLAIN.replace('"', "'"), PLAIN.replace("7", "NaN"), PLAIN.replace("}", ",}")),
+    *("[1.5]", "{1.5}", "{1.5:2}", '{"a":01.5}', '{"a":1.}', '{"a":1e}', '{"a":"b"1.5}', '{"a":1.5.5}', '{"a":-.5}'),
     *(f"[{PLAIN}] []", f"[{PLAIN}],[{PLAIN}]", '{"emoji_type":"sad\n,"user_id":1}', '{"a":1 /* note */}'),
 ]
 
@@ -113,6 +114,15 @@ def test_an_envelope_is_an_object_or_only_objects_and_nulls(evaluate):
             assert (found and found.emoji_type) == shown, text
 
 
+def test_an_envelope_shows_numbers_as_they_were_written(spark):
+    kinds = ["1e400", "1.5", "1.50", "1E+2", "12345678901234567890.5", '[0.10,"0.10,",{"a\\"1.0]":-2e-400}]']
+    events = [PLAIN.replace('"sad"', f" {kind} ") for kind in kinds] + ["null", '{"user_id":7.0,"emoji_type":"1.0]"}']
+    frame = local_frame(spark, [(f"[{','.join(events * 500)}]",)], "text string")
+    (envelope,) = frame.select(parse_envelope(frame.text)).first()
+    found = [event and (event.user_id, event.emoji_type) for event in envelope]
+    assert found == [*((7, kind) for kind in kinds), None, (None, "1.0]")] * 500
+
+
 @pytest.mark.parametrize("usual", [None, EXPECTED_TYPES])
 def test_key_types_take_the_last_value_of_each_key(evaluate, usual):
     names = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
