@@ -16,6 +16,7 @@ from grandstand.sources.json_files import read_whole_files
 from grandstand.streaming import serving
 from grandstand.streaming.counting import window_count_table
 from grandstand.streaming.latency import start_ingest_latency
+from grandstand.streaming.runner import STATE_ON_DISK
 from grandstand.streaming.sessions import SessionTable, start_user_sessions
 from tests.rows import Inbox, bag, bound, event, line, message, of, reaction, submission, table, total, values
 
@@ -80,7 +81,10 @@ def test_sessions_come_out_the_same_in_whatever_order_rows_arrive(spark, tmp_pat
     assert bag(sessions.read(spark)) == Counter(expected)
 
 
-def test_latency_matches_across_triggers_within_the_horizon_and_then_forgets(spark, tmp_path, run):
+@pytest.mark.parametrize("store", [{}, STATE_ON_DISK], ids=["heap", "disk"])
+def test_latency_matches_across_triggers_within_the_horizon_and_then_forgets(spark, settings, tmp_path, run, store):
+    for name, value in store.items():
+        settings(name, value)
     submissions, log = Inbox(spark, tmp_path, "submissions"), Inbox(spark, tmp_path, "event_log")
     matches, sad = AppendTable(f"{tmp_path}/matches"), event("sad", 1)
     deliveries = [
