@@ -63,6 +63,9 @@ _UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF\uAC00-\uD7AF"
 _SPACED = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
 _START, _END = f"(?<!{_SPACED})", f"(?!{_SPACED})"
 
+# No entity starts within a plain word, or with one that a space follows. That quickly rules out most places in prose.
+_NO_PLAIN_WORD = r"(?<![a-z])(?![a-z]*+ )"
+
 _NAME = r"(?:Ma?c|[OD]['’])?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
@@ -150,7 +153,7 @@ def person_names(text: Column, given_names: GivenNames) -> Column:
 
 def mention_pattern(names: Column) -> Column:
     """The pattern for all entities of a text. Once a name is known, it is also found where it stands alone."""
-    fixed = _START + "(?:" + "|".join(kind.pattern for kind in (*FORMATTED, SECRET))
+    fixed = _NO_PLAIN_WORD + _START + "(?:" + "|".join(kind.pattern for kind in (*FORMATTED, SECRET))
     longest_first = F.array_join(F.sort_array(names, asc=False), "|")
     known = F.when(F.size(names) > 0, F.concat(F.lit(r"|(?=\p{Lu})(?:"), longest_first, F.lit(")")))
     return F.concat_ws("", F.lit(fixed), known, F.lit(f"){_END}"))
