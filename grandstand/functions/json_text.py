@@ -238,7 +238,8 @@ def key_types(text: Column, usual: Mapping[str, str] | None = None) -> Column:
 
 def as_string(token: Column) -> Column:
     """The decoded string of a token; null for any other type."""
-    decoded = F.when(token.contains("\\"), F.parse_json(token).cast("string")).otherwise(F.btrim(token, F.lit('"')))
+    unquoted = F.substr(token, F.lit(2), F.length(token) - 2)
+    decoded = F.when(token.contains("\\"), F.parse_json(token).cast("string")).otherwise(unquoted)
     return F.when(token.startswith('"'), decoded)
 
 

@@ -1,19 +1,83 @@
-"""How long an accepted event takes from the gateway to the event log, measured by joining both streams."""
+"""How long an accepted event takes from the gateway to the event log, measured by joining both streams.
 
-from pyspark.sql import DataFrame
+A stream join makes about ten calls to its state stores for every row, which costs far more than matching it. So
+each trigger's events are packed into *bundles*, by a key that equal events share. Spark joins, remembers and
+forgets the bundles, and the events of two bundles that have met are matched without state.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grandstand.functions.times import millis_between, shift
+from grandstand.functions.times import MILLISECOND, SECOND, floor_div
 from grandstand.operators.counts import STREAM_LEAD
 from grandstand.operators.events import flushed_events, well_formed_events
-from grandstand.schemas import EVENT_COLUMNS, LOG_POSITION
+from grandstand.schemas import LOG_POSITION
+from grandstand.session import ship_with_tasks, shuffle_width
 from grandstand.sinks.tables import AppendTable
 from grandstand.streaming.runner import Keeps, Run, start_batches
 
 HORIZON_SECONDS = 60
 LATENESS_SECONDS = 60
-SALTS = 4
+SALTS = 1
+BUNDLE_EVENTS = 4_096
+
+_HORIZONS_PER_CELL = 5
+_BUCKETS = 8_192
+_BUCKETS_PER_SECOND = 16
+_FEWEST_LANES = 64
+_PLACE = (*LOG_POSITION, "position")
+_ORIGIN = {"seq": "bigint", "log_partition": "bigint", "log_offset": "bigint", "position": "int"}
+
+
+def _bucket() -> Column:
+    """A number that equal events share. Those of one second get only a few, so a short trigger meets few bundles."""
+    second = F.substring("client_time", 1, len("2025-05-17T23:04:05"))
+    return F.pmod(F.hash(second, F.pmod(F.hash("user_id"), F.lit(_BUCKETS_PER_SECOND))), F.lit(_BUCKETS))
+
+
+def _pack(events: pa.Table) -> pa.Table:
+    """The events of each ``key`` in lists of bounded length, which do not depend on the order of the rows."""
+    names = [name for name in events.column_names if name not in ("cell", "lane", "key")]
+    events = events.sort_by([(name, "ascending") for name in ("key", *names)])
+    keys, at = events["key"].to_numpy(), events["at"].to_numpy()
+    starts = np.flatnonzero((np.arange(len(keys)) - np.searchsorted(keys, keys)) % BUNDLE_EVENTS == 0)
+    bounds = np.append(starts, len(keys)).astype(np.int32)
+    lists = pa.ListArray.from_arrays(bounds, events.select(names).to_struct_array().combine_chunks())
+    return pa.table({"key": keys[starts], "first": at[starts], "last": at[bounds[1:] - 1], "events": lists})
+
+
+def _bundles(events: DataFrame, salts: int, lateness_seconds: int) -> DataFrame:
+    """Bundle events by ``cell``, ``salt`` and bucket. The watermark follows their epoch microsecond ``at``."""
+    lanes = max(_FEWEST_LANES, shuffle_width(events.sparkSession))
+    key = (F.col("cell") * salts + F.col("salt")) * _BUCKETS + _bucket()
+    event = F.concat_ws(":", "user_id", F.octet_length("emoji_type"), "emoji_type", "client_time")
+    absent = {name: F.lit(None).cast(kind) for name, kind in _ORIGIN.items() if name not in events.columns}
+    keyed = events.withColumns(absent).select("cell", key.alias("key"), "at", event.alias("event"), *_ORIGIN)
+    schema = f"key bigint, first bigint, last bigint, events array<{keyed.drop('cell', 'key').schema.simpleString()}>"
+    packed = keyed.withColumn("lane", F.pmod("key", F.lit(lanes))).groupBy("cell", "lane").applyInArrow(_pack, schema)
+    clock = F.timestamp_micros(F.col("last") + STREAM_LEAD)
+    return packed.withColumn("clock", clock).withWatermark("clock", f"{lateness_seconds} seconds")
+
+
+def _matches(meetings: DataFrame, horizon: int) -> DataFrame:
+    """The pairs of equal events within ``horizon`` in each row's ``submitted`` and ``logged`` bundle."""
+    # A retried task may number its rows differently, so only their contents decide where they go.
+    route = F.xxhash64(F.col("submitted")[0], F.col("logged")[0])
+    events = (
+        meetings.withColumns({"route": route, "meeting": F.monotonically_increasing_id()})
+        .select("route", "meeting", F.inline(F.concat("submitted", "logged")))
+        .repartition("route")
+    )
+    in_log, delay = F.isnotnull("position"), F.col("copy.at") - F.col("at")
+    copies = F.collect_list(F.when(in_log, F.struct("at", *_PLACE)))
+    listed = events.withColumn("copies", copies.over(Window.partitionBy("route", "meeting", "event")))
+    pairs = listed.where(~in_log).select("seq", "at", F.explode("copies").alias("copy"))
+    return pairs.where(delay.between(0, horizon)).select(
+        "seq", *[f"copy.{name}" for name in _PLACE], floor_div(delay, MILLISECOND).alias("latency_ms")
+    )
 
 
 def start_ingest_latency(
@@ -27,21 +91,40 @@ def start_ingest_latency(
 ) -> StreamingQuery:
     """Append each pair of a submitted event and an equal event logged up to ``horizon_seconds`` later.
 
-    Spark forgets a row once both server clocks, less ``lateness_seconds``, have passed the last instant at which it
-    could match. The submissions of a flooded event are spread over ``salts`` tasks, for which each logged event is
-    remembered as many times. Keep that number for as long as the job's state.
+    Events meet in the *cell* of time, a few horizons long, in which they were submitted. Spark forgets a bundle once
+    both server clocks, less ``lateness_seconds``, are a cell and a horizon past its last event. A flooded event fills
+    several bundles, whose pairs are matched in different tasks. Its state can be spread over ``salts`` tasks too, for
+    which every logged event is remembered as many times. Keep that number and the horizon as long as the job's state.
     """
-
-    def timed(events: DataFrame, clock: str) -> DataFrame:
-        return events.withColumn(clock, shift(clock, STREAM_LEAD)).withWatermark(clock, f"{lateness_seconds} seconds")
-
-    submitted = timed(well_formed_events(submissions, "body", ["seq", "received_at"]), "received_at")
-    logged = timed(flushed_events(event_log), "appended_at")
-    salted = submitted.withColumn("salt", F.pmod(F.hash("seq"), F.lit(salts))).alias("submitted")
-    copied = logged.withColumn("salt", F.explode(F.lit(list(range(salts))))).alias("logged")
-    equal = [F.col(f"submitted.{name}") == F.col(f"logged.{name}") for name in (*EVENT_COLUMNS, "salt")]
-    in_time = F.expr(f"appended_at >= received_at AND appended_at <= received_at + INTERVAL {horizon_seconds} SECONDS")
-    pairs = salted.join(copied, [*equal, in_time]).select(
-        "seq", *LOG_POSITION, "position", millis_between("received_at", "appended_at").alias("latency_ms")
+    ship_with_tasks(__name__)
+    cell_seconds = _HORIZONS_PER_CELL * max(horizon_seconds, HORIZON_SECONDS)
+    at, horizon, length = F.col("at"), horizon_seconds * SECOND, cell_seconds * SECOND
+    sent = (
+        well_formed_events(submissions, "body", ["seq", "received_at"])
+        .withColumn("at", F.unix_micros("received_at"))
+        .dropna(subset="at")
+        .withColumns({"cell": floor_div(at, length), "salt": F.pmod(F.hash("seq"), F.lit(salts))})
+    )
+    found = (
+        flushed_events(event_log)
+        .withColumn("at", F.unix_micros("appended_at"))
+        .withColumn("cell", F.explode(F.sequence(floor_div(at - horizon, length), floor_div(at, length))))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
-    return start_batches(pairs, matches.append, run, "latency", keeps=Keeps.ROWS)
+    submitted = _bundles(sent, salts, lateness_seconds).alias("submitted")
+    logged = _bundles(found, salts, lateness_seconds).alias("logged")
+    same_key = F.col("submitted.key") == F.col("logged.key")
+    in_time = F.expr(f"greatest(submitted.first, logged.first) <= least(submitted.last + {horizon}, logged.last)")
+    # This holds for any two bundles of a cell. Spark reads from it when it may forget one.
+    in_cell = F.expr(
+        f"logged.clock >= submitted.clock - INTERVAL {cell_seconds} SECONDS"
+        f" AND logged.clock <= submitted.clock + INTERVAL {cell_seconds + horizon_seconds} SECONDS"
+    )
+    meetings = submitted.join(logged, [same_key, in_time, in_cell]).select(
+        F.col("submitted.events").alias("submitted"), F.col("logged.events").alias("logged")
+    )
+
+    def write(batch: DataFrame, label: str) -> None:
+        matches.append(_matches(batch, horizon), label)
+
+    return start_batches(meetings, write, run, "latency", keeps=Keeps.JOIN_INPUTS)

@@ -19,9 +19,10 @@ POLL_SECONDS = 0.05
 PACE = "1 second"
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 STATE_ON_DISK = {
     _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _CHANGELOG_SETTING: "true",
 }
 _FEWEST_WINDOW_STORES = 4
 _CORES_PER_WINDOW_STORE = 64
@@ -51,6 +52,7 @@ class Keeps(Enum):
     NOTHING = auto()
     WINDOWS = auto()
     ROWS = auto()
+    JOIN_INPUTS = auto()
 
 
 def state_settings(spark: SparkSession, run: Run, keeps: Keeps) -> dict[str, str]:
@@ -59,6 +61,8 @@ def state_settings(spark: SparkSession, run: Run, keeps: Keeps) -> dict[str, str
     Open windows are few however large the audience is, and every trigger pays for every store, so
     they get few stores. Remembered rows grow with the traffic: they use the session's full shuffle
     width and, on a cluster that has not chosen a store, RocksDB instead of the executors' heaps.
+    A join stores all of a trigger's input before it forgets any, so it also gets RocksDB where
+    several executors share one machine.
     """
     cores, partitions = spark.sparkContext.defaultParallelism, run.partitions
     if partitions is None and keeps is Keeps.WINDOWS:
@@ -66,8 +70,13 @@ def state_settings(spark: SparkSession, run: Run, keeps: Keeps) -> dict[str, str
     if partitions is None and is_local(spark):
         partitions = shuffle_width(spark)
     settings = {SHUFFLE_PARTITIONS_SETTING: str(partitions)} if partitions else {}
-    if keeps is Keeps.ROWS and not is_local(spark) and not spark.conf.get(_STATE_STORE_SETTING, None):
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        return settings
+    if keeps is Keeps.ROWS and not is_local(spark):
         settings |= STATE_ON_DISK
+    if keeps is Keeps.JOIN_INPUTS and spark.sparkContext.master.partition("[")[0] != "local":
+        # A changelog makes commits quick by leaving the rows in every store's memory, where a backlog does not fit.
+        settings |= STATE_ON_DISK | ({_CHANGELOG_SETTING: "false"} if run.drain else {})
     return settings
 
 

@@ -3,6 +3,7 @@
 import json
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +17,7 @@ from grandstand.sources.json_files import read_whole_files
 from grandstand.streaming import serving
 from grandstand.streaming.counting import window_count_table
 from grandstand.streaming.latency import start_ingest_latency
-from grandstand.streaming.runner import STATE_ON_DISK
+from grandstand.streaming.runner import STATE_ON_DISK, Keeps, Run, state_settings
 from grandstand.streaming.sessions import SessionTable, start_user_sessions
 from tests.rows import Inbox, bag, bound, event, line, message, of, reaction, submission, table, total, values
 
@@ -100,6 +101,38 @@ def test_latency_matches_across_triggers_within_the_horizon_and_then_forgets(spa
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1 + 3
 
 
+def test_latency_stores_a_backlog_in_few_rows_and_finds_every_pair(spark, monkeypatch, tmp_path, run):
+    monkeypatch.setattr("grandstand.streaming.latency.BUNDLE_EVENTS", 40)
+    draw = random.Random(6)
+    events = [event(kind, second, user) for kind in ("sad", "é") for second in (0.1, 0.2) for user in (1, 2)]
+    sent = [(seq, draw.choice(events), draw.randrange(-40, 40) * 10) for seq in range(500)]
+    sent += sent[:20]
+    logged = [(offset, draw.choices(events, k=2), draw.randrange(-40, 46) * 10) for offset in range(250)]
+    submissions = Inbox(spark, tmp_path, "submissions").put(*[submission(e, at, seq=seq) for seq, e, at in sent])
+    log = Inbox(spark, tmp_path, "event_log").put(*[message(held, at, offset) for offset, held, at in logged])
+    matches = AppendTable(f"{tmp_path}/matches")
+    query = start_ingest_latency(submissions, log, matches, run)
+    query.awaitTermination()
+    assert bag(matches.read(spark), "seq", "log_offset", "position", "latency_ms") == Counter(
+        (seq, offset, position, (appended - received) * 1000)
+        for seq, submitted, received in sent
+        for offset, held, appended in logged
+        for position, copy in enumerate(held)
+        if copy == submitted and 0 <= appended - received <= 60
+    )
+    assert sum(progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress) < len(sent) / 10
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,4,1024]"])
+def test_a_join_stays_off_the_heaps_of_separate_executors(master):
+    def chosen(conf):
+        session = SimpleNamespace(sparkContext=SimpleNamespace(master=master, defaultParallelism=12), conf=conf)
+        return state_settings(session, Run("state", partitions=12), Keeps.JOIN_INPUTS)
+
+    assert STATE_ON_DISK.items() <= chosen({}).items()
+    assert not STATE_ON_DISK.keys() & chosen({"spark.sql.streaming.stateStore.providerClass": "own.Store"}).keys()
+
+
 @pytest.mark.parametrize("written", [False, True])
 def test_a_logged_event_waits_for_a_silent_gateway_and_a_crash_repeats_no_match(spark, tmp_path, run, written):
     submissions, log = Inbox(spark, tmp_path, "submissions"), Inbox(spark, tmp_path, "event_log")
