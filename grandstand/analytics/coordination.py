@@ -3,27 +3,33 @@
 A user's *marks* are their distinct pairs of type and client time. Two users are linked if they
 share at least ``min_shared`` marks and at least half of each one's marks, which is what each
 *needs*. In a large audience thousands share any one mark by chance, and a group can have millions
-of members, so users are never simply paired through their marks. Four exact reductions come first:
-
-1. A mark that only one user holds cannot be shared. Users left with too few others drop out.
-2. Users with the same need and the same shareable marks are *twins*, and one stands for all.
-3. Marks are hashed into c classes. Linked users have c + 1 common marks among the rarest of each,
+of members, so users are never simply paired through their marks. Five exact reductions come first:
+
+1. Marks are hashed into fewer classes than a user needs marks, so a partner holds two from one class.
+   Users who have no such pair in common with anyone drop out. Chance hardly ever repeats a pair, so
+   only this step, on rows of two numbers, sees the whole audience.
+2. A mark that only one user holds cannot be shared. Users left with too few others drop out.
+3. Users with the same need and the same shareable marks are *twins*, and one stands for all.
+4. Marks are hashed into c classes. Linked users have c + 1 common marks among the rarest of each,
    so two of those fall in one class. Only users who share such a *signature*, with enough marks
    left after it, are compared.
-4. Users who share a signature with very many others are a *crowd*, such as scripts that replay one
+5. Users who share a signature with very many others are a *crowd*, such as scripts that replay one
    list and each add a little noise. The marks that very many of them hold are its *core*. Links that
    rest on the core alone are found by starting over with only the core, where the scripts are twins.
    Any other link inside a crowd takes a mark that few of them hold, and is found through that.
 
-Marks and sets of marks are identified by 128-bit hashes.
+Marks and sets of marks are identified by 128-bit hashes. The first step takes 64 bits, as a clash between
+two users' marks only sends those users on to the next.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandstand.functions.times import floor_div
 from grandstand.plans.components import connected_components
-from grandstand.plans.joins import join_back, join_salted
+from grandstand.plans.hot_keys import hot_keys, split_by_key
+from grandstand.plans.joins import join_back, join_lookup, join_salted
+from grandstand.plans.partitions import spread
 from grandstand.plans.scans import balanced_blocks, scan_blocks, sum_before
 from grandstand.schemas import EVENT_COLUMNS
 from grandstand.session import cut_lineage
@@ -36,6 +42,8 @@ ARRAY_MARKS = 2_000
 # One class for about this many marks of required overlap, which keeps a user's classes short.
 _OVERLAP_PER_CLASS = 8
 
+_BROADCAST_IDS = 2_000_000
+
 
 def coordinated_groups(reactions: DataFrame, min_shared: int = 5, crowd: int = CROWD) -> DataFrame:
     """Each user with a link: their group, named by its smallest id, its size, and their direct ``links``.
@@ -45,14 +53,52 @@ def coordinated_groups(reactions: DataFrame, min_shared: int = 5, crowd: int = C
     if min_shared < 2 or crowd < 1:
         raise ValueError("A link takes at least two shared marks, and a crowd more than one user")
     complete = reactions.dropna(subset=EVENT_COLUMNS)
+    screened = join_lookup(complete, _sharing_a_pair(complete, min_shared), ["user_id"], limit=_BROADCAST_IDS)
     mark = F.unhex(F.md5(F.concat_ws(":", F.octet_length("emoji_type"), "emoji_type", "client_time")))
-    marks = _with_count(complete.select("user_id", mark.alias("mark")).distinct(), "mark", "holders")
-    needed = F.greatest(floor_div(F.count("*") + 1, 2), F.lit(min_shared))
+    marks = _with_count(screened.select("user_id", mark.alias("mark")).distinct(), "mark", "holders")
+    needed = _need(F.count("*"), min_shared)
     members = cut_lineage(_groups(marks, F.col("holders") > 1, needed, F.lit(1), crowd))
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return join_back(members, sizes, ["group_id"]).select("user_id", "group_id", "group_size", "links")
 
 
+def _need(marks: Column, min_shared: int) -> Column:
+    """The overlap that a user with so many ``marks`` needs for a link."""
+    return F.greatest(floor_div(marks + 1, 2), F.lit(min_shared))
+
+
+def _sharing_a_pair(events: DataFrame, min_shared: int) -> DataFrame:
+    """The ``user_id`` of those who hold two marks of one class that another user holds too. All linked users do.
+
+    Classes are remainders by a power of two, so two marks in one class of the larger user are in one of the smaller's.
+    """
+    coded = events.select("user_id", F.xxhash64("emoji_type", "client_time").alias("code"))
+    row_count = coded.count()
+
+    def pairs_of(marks: DataFrame) -> DataFrame:
+        classes = _power_of_two(_need(F.col("size"), min_shared) - 1)
+        classed = marks.where(F.col("size") >= min_shared).withColumn("class", F.pmod("code", classes))
+        earlier = Window.partitionBy("user_id", "class").orderBy("code").rowsBetween(Window.unboundedPreceding, -1)
+        listed = classed.select("user_id", "code", F.collect_list("code").over(earlier).alias("others"))
+        paired = listed.withColumn("other", F.explode("others"))
+        return paired.select("user_id", F.xxhash64("other", "code").alias("pair"))
+
+    def whole(rows: DataFrame) -> DataFrame:
+        marks = spread(rows, ["user_id"], row_count).distinct()
+        return pairs_of(marks.withColumn("size", F.count("*").over(Window.partitionBy("user_id"))))
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        marks = rows.distinct()
+        return pairs_of(marks.join(F.broadcast(marks.groupBy("user_id").agg(F.count("*").alias("size"))), "user_id"))
+
+    # A class holds two to four marks on average, which makes up to two pairs for each mark.
+    pairs = split_by_key(coded, "user_id", hot_keys(coded, "user_id"), whole, in_blocks)
+    pairs = spread(pairs, ["pair"], 2 * row_count)
+    repeated = pairs.groupBy("pair").agg((F.min("user_id") < F.max("user_id")).alias("shared")).where("shared")
+    # Both sides read one shuffle. A semi join would be pushed below it, and make the pairs twice.
+    return cut_lineage(pairs.join(repeated.hint("shuffle_hash"), "pair").select("user_id").distinct())
+
+
 def _groups(marks: DataFrame, shareable: Column, needed: Column, weight: Column, crowd: int | None) -> DataFrame:
     """The ``group_id`` and ``links`` of each user who is linked by their ``shareable`` marks.
 
@@ -111,10 +157,14 @@ def _ties(marks: DataFrame, crowd: int | None) -> DataFrame:
     return _confirmed(_candidates(uncommon), flagged).union(by_core)
 
 
+def _power_of_two(limit: Column) -> Column:
+    """The largest power of two up to ``limit``, and 1 for 0."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(limit)) - 1)
+
+
 def _classes(overlap: Column) -> Column:
     """The number of classes for a required ``overlap``: a power of two, so that similar users agree."""
-    bits = F.length(F.bin(floor_div(overlap, _OVERLAP_PER_CLASS)))
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), bits - 1)
+    return _power_of_two(floor_div(overlap, _OVERLAP_PER_CLASS))
 
 
 def _signatures(ranked: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from grandstand.analytics import flooding
 from grandstand.analytics.cooldown import throttle
 from grandstand.analytics.coordination import CROWD, coordinated_groups
 from grandstand.functions.times import HOUR, MILLISECOND, MINUTE, SECOND
+from grandstand.session import cut_lineage
 from tests.rows import MIDNIGHT, at, bag, reaction, table, values
 
 pytestmark = pytest.mark.usefixtures("scattered")
@@ -99,6 +100,26 @@ def test_a_crowd_whose_members_each_hold_another_part_of_its_core(spark):
     assert bag(coordinated_groups(table(spark, "reactions", rows), crowd=8)) == groups_by_comparing_everyone(marks)
 
 
+def test_marks_that_are_shared_only_by_chance_are_never_stored(spark, monkeypatch):
+    # Lines through a grid: every point lies on 31 of them, and no two of them have two points in common.
+    marks = {user: {(x, (user // 31 * x + user) % 31) for x in range(12)} for user in range(31 * 31)}
+    marks[-1] = set(sorted(marks[7])[:6])
+    marks[-2] = {(x, 0) for x in range(100, 160)}
+    marks[-3] = {(x, 0) for x in range(100, 130)}
+    stored = []
+
+    def counted(rows):
+        kept = cut_lineage(rows)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr("grandstand.analytics.coordination.cut_lineage", counted)
+    monkeypatch.setattr("grandstand.plans.hot_keys.HOT_ROWS", 50)
+    rows = [(0, user, "sad", str(mark), at(0)) for user in marks for mark in marks[user]]
+    assert bag(coordinated_groups(table(spark, "reactions", rows))) == groups_by_comparing_everyone(marks)
+    assert sum(stored) < len(rows) / 10
+
+
 def test_a_group_with_over_a_billion_links_is_found_without_listing_them(spark):
     scripts, step = 50_000, F.col("id") % 9
     noise_of_two = 100 + F.floor(F.col("id") / 18)
