@@ -107,19 +107,23 @@ def reconnect_gaps(connection_log: DataFrame, count_log: DataFrame) -> DataFrame
     return with_points_inside(gaps, *bounds, sent, "missed_messages", block_length=INSTANTS_PER_BLOCK)
 
 
-def participation(connection_log: DataFrame, reactions: DataFrame) -> DataFrame:
-    """Per minute: the viewers connected at some instant of it, and those who reacted while connected."""
-    probes = with_sender(reactions).select("user_id", F.col("received_at").alias("at"), F.lit(1).alias("reactions"))
-    flooders = hot_keys(connection_log.select("user_id").union(reactions.select("user_id")), "user_id")
-    levels = open_counts(with_sender(open_intervals(connection_log)), probes, "user_id", flooders)
+def _user_minutes(levels: DataFrame) -> DataFrame:
+    """A row for each minute in which something happens to a viewer. In the others, they stay as they were."""
     was_on, is_on = F.col("open_before") > 0, F.col("open") > 0
-    # Only minutes in which something happens to a viewer get a row. In the others, they stay as they were.
-    user_minutes = levels.groupBy("user_id", period_number("at", MINUTE).alias("minute")).agg(
+    return levels.groupBy("user_id", period_number("at", MINUTE).alias("minute")).agg(
         F.min_by(was_on, "at").cast("int").alias("entered_on"),
         F.max_by(is_on, "at").cast("int").alias("left_on"),
         F.bool_or(is_on | (was_on & (F.col("at") > truncate("at", MINUTE)))).cast("int").alias("connected"),
         F.bool_or(is_on & F.isnotnull("reactions")).alias("reacted"),
     )
+
+
+def participation(connection_log: DataFrame, reactions: DataFrame) -> DataFrame:
+    """Per minute: the viewers connected at some instant of it, and those who reacted while connected."""
+    probes = with_sender(reactions).select("user_id", F.col("received_at").alias("at"), F.lit(1).alias("reactions"))
+    users = connection_log.select("user_id").union(reactions.select("user_id"))
+    intervals = with_sender(open_intervals(connection_log))
+    user_minutes = open_counts(intervals, probes, "user_id", hot_keys(users, "user_id"), users.count(), _user_minutes)
     changes = user_minutes.groupBy("minute").agg(
         F.sum(F.col("left_on") - F.col("entered_on")).alias("net"),
         F.sum(F.col("connected") - F.col("entered_on")).alias("extra"),

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.plans.hot_keys import split_by_key
+from grandstand.plans.hot_keys import Plan, split_by_key
+from grandstand.plans.partitions import spread
 from grandstand.plans.scans import scan_groups, scan_instants, sum_before
 from grandstand.session import cut_lineage
 
@@ -44,26 +45,38 @@ def open_intervals(connection_log: DataFrame) -> DataFrame:
     return membership(connection_log).where(opened).drop("last_error_at")
 
 
-def open_counts(intervals: DataFrame, probes: DataFrame, key: str, hot: Sequence | None = None) -> DataFrame:
+def open_counts(
+    intervals: DataFrame,
+    probes: DataFrame,
+    key: str,
+    hot: Sequence | None = None,
+    row_count: int = 0,
+    summarise: Plan = lambda levels: levels,
+) -> DataFrame:
     """How many intervals of each ``key`` are open, at every instant ``at`` that matters.
 
     ``probes`` has ``key``, ``at`` and any number of numeric columns, which are summed per instant.
     The result has a row for each instant of a probe, a connect or a close, with ``open_before`` it
     and ``open`` at it. Intervals enter as +1 and -1 and are never paired with the probes.
 
-    Every key is taken to be too large for one task, unless ``hot`` lists those that are.
+    Every key is taken to be too large for one task, unless ``hot`` lists those that are. The others
+    are spread over enough tasks for ``row_count`` probes, connects and closes. ``summarise`` may reduce
+    each key's part of the result, which for those others takes no further shuffle.
     """
     changes = F.stack(F.lit(2), "connected_at", F.lit(1), "closed_at", F.lit(-1)).alias("at", "change")
     marks = intervals.select(key, changes).dropna(subset="at").unionByName(probes, allowMissingColumns=True)
     sums = [F.sum(name).alias(name) for name in marks.columns if name not in (key, "at")]
 
+    def finished(levels: DataFrame) -> DataFrame:
+        now_open = F.col("open_before") + F.coalesce("change", F.lit(0))
+        return summarise(levels.withColumn("open", now_open).drop("change"))
+
     def whole(rows: DataFrame) -> DataFrame:
-        instants = rows.repartition(key).groupBy(key, "at").agg(*sums)
-        return scan_groups(instants, [key], ["at"], open_before=sum_before("change"))
+        instants = spread(rows, [key], row_count).groupBy(key, "at").agg(*sums)
+        return finished(scan_groups(instants, [key], ["at"], open_before=sum_before("change")))
 
     def in_blocks(rows: DataFrame) -> DataFrame:
         instants = cut_lineage(rows.groupBy(key, "at").agg(*sums))
-        return scan_instants(instants, [key], "at", open_before=sum_before("change"))
+        return finished(scan_instants(instants, [key], "at", instants.count(), open_before=sum_before("change")))
 
-    levels = in_blocks(marks) if hot is None else split_by_key(marks, key, hot, whole, in_blocks)
-    return levels.withColumn("open", F.col("open_before") + F.coalesce("change", F.lit(0))).drop("change")
+    return in_blocks(marks) if hot is None else split_by_key(marks, key, hot, whole, in_blocks)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandstand.functions.times import SECOND, floor_div, period_number
+from grandstand.plans.partitions import partitions_for, spread
 from grandstand.session import cut_lineage, local_frame
 
 BLOCK = "_block"
@@ -78,11 +79,14 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **me
     return rows.withColumns({name: m.combine(nothing, m.over(m.value, keys, order)) for name, m in measures.items()})
 
 
-def scan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
+def scan_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int = 0, **measures: Running
+) -> DataFrame:
     """Add running ``measures`` to rows whose ``BLOCK`` column never falls along ``order``.
 
     ``order`` must be unique within a group. Rows with a null key or block belong to no group and
-    are left out; wrap a key in a struct where null is a value like any other.
+    are left out; wrap a key in a struct where null is a value like any other. Given the
+    ``row_count``, the blocks are spread over as many tasks as it takes.
     """
     cell = [*keys, BLOCK]
     for name in cell:
@@ -92,6 +96,8 @@ def scan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **me
     carried = summaries.select(
         *cell, *[m.over(name, keys, [BLOCK]).alias(carries[name]) for name, m in measures.items()]
     ).dropna(how="all", subset=list(carries.values()))
+    if row_count:
+        rows = spread(rows, cell, row_count)
     return (
         rows.withColumns({name: m.over(m.value, cell, order) for name, m in measures.items()})
         .join(carried, cell, "left")
@@ -100,10 +106,12 @@ def scan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **me
     )
 
 
-def scan_instants(rows: DataFrame, keys: Sequence[str], instant: str, **measures: Running) -> DataFrame:
+def scan_instants(
+    rows: DataFrame, keys: Sequence[str], instant: str, row_count: int = 0, **measures: Running
+) -> DataFrame:
     """Add running ``measures`` to rows that are unique by ``keys`` and the timestamp ``instant``."""
     blocks = rows.withColumn(BLOCK, period_number(instant, INSTANTS_PER_BLOCK))
-    return scan_blocks(blocks, keys, [instant], **measures)
+    return scan_blocks(blocks, keys, [instant], row_count, **measures)
 
 
 def scan_steps(
