@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from grandstand.functions.times import SECOND
 from grandstand.plans.hot_keys import Plan, hot_keys, split_by_key
+from grandstand.plans.partitions import spread
 from grandstand.plans.scans import Running, max_before, scan_groups, scan_rows
 
 ARRIVAL_ORDER = ("received_at", "arrival_id")
@@ -41,7 +42,8 @@ def per_user(reactions: DataFrame, whole: Plan, in_blocks: Plan, columns: Sequen
     preceding = F.lag("arrival_id").over(Window.partitionBy("user_id").orderBy(*ARRIVAL_ORDER))
 
     def gathered(rows: DataFrame) -> DataFrame:
-        marked = rows.repartition("user_id").withColumn("is_copy", preceding.eqNullSafe(F.col("arrival_id")))
+        by_user = spread(rows, ["user_id"], rows.count())
+        marked = by_user.withColumn("is_copy", preceding.eqNullSafe(F.col("arrival_id")))
         return marked.where(~F.col("is_copy")).drop("is_copy")
 
     return split_by_key(
@@ -72,7 +74,7 @@ def with_previous_reaction(reactions: DataFrame, **measures: Running) -> DataFra
     linked = per_user(
         reactions,
         whole=lambda arrivals: scan_groups(arrivals, ["user_id"], ARRIVAL_ORDER, **measures),
-        in_blocks=lambda arrivals: scan_rows(arrivals, ["user_id"], ARRIVAL_ORDER, **measures),
+        in_blocks=lambda arrivals: scan_rows(arrivals, ["user_id"], ARRIVAL_ORDER, arrivals.count(), **measures),
         columns=["emoji_type"],
     )
     gap = (F.unix_micros("received_at") - F.unix_micros("previous.received_at")) / SECOND

@@ -121,17 +121,22 @@ def scan_steps(
     return scan_blocks(rows.withColumn(BLOCK, floor_div(F.col(step), block_length)), keys, [step], **measures)
 
 
-def balanced_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def balanced_blocks(rows: DataFrame, order: Sequence[str], row_count: int = 0) -> DataFrame:
     """Number ranges of about equal row count along ``order`` in a ``BLOCK`` column.
 
-    The ranges come from a sample, so they are pinned for everything that reads them.
+    The ranges come from a sample, so they are pinned for everything that reads them. Given the
+    ``row_count``, there are enough of them for each to fit a task.
     """
-    return cut_lineage(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+    blocks = partitions_for(rows.sparkSession, row_count)
+    ranges = rows.repartitionByRange(blocks, *order) if blocks else rows.repartitionByRange(*order)
+    return cut_lineage(ranges.withColumn(BLOCK, F.spark_partition_id()))
 
 
-def scan_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
+def scan_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int = 0, **measures: Running
+) -> DataFrame:
     """Add running ``measures`` along any unique ``order``, however the rows are distributed."""
-    return scan_blocks(balanced_blocks(rows, [*keys, *order]), keys, order, **measures)
+    return scan_blocks(balanced_blocks(rows, [*keys, *order], row_count), keys, order, row_count, **measures)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -5,11 +5,13 @@ import uuid
 
 import pytest
 
+from grandstand.models.next_emoji import reaction_contexts
 from grandstand.queries import catalog, stated_sql
+from grandstand.sources.tables import read_table
 from tests.awkward import awkward_tables, write_tables
 from tests.compare import assert_matches_sql
 from tests.conditions import hot_from
-from tests.rows import line, reaction
+from tests.rows import bag, line, reaction
 
 ROWS, ROWS_PER_TASK = 1_200, 40
 
@@ -46,3 +48,12 @@ def assert_spread_and_right(spark, folder: str, name: str) -> None:
 
 def test_participation_gets_tasks_in_proportion_to_its_rows(spark, audience):
     assert_spread_and_right(spark, audience, "audience_participation")
+
+
+@pytest.mark.parametrize("senders", ["user_id > 1000", "user_id = 1000"], ids=["ordinary", "flooding"])
+def test_reactions_are_put_in_order_by_tasks_in_proportion_to_them(spark, audience, monkeypatch, senders):
+    reactions, found = read_table(spark, audience, "reactions").where(senders), []
+    assert most_tasks(spark, lambda: found.append(bag(reaction_contexts(reactions, 5)))) >= ROWS / ROWS_PER_TASK
+    monkeypatch.setattr("grandstand.plans.partitions.ROWS_PER_TASK", ROWS)
+    with hot_from(ROWS * 100):
+        assert found == [bag(reaction_contexts(reactions, 5))]
