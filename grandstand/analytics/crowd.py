@@ -8,14 +8,17 @@ from grandstand.operators.counts import Windows, above_threshold, count_windows,
 from grandstand.operators.events import is_listed, timed_events
 from grandstand.operators.slots import SLOT, Surge, slot_tallies, without_holes
 from grandstand.operators.users import distinct_arrivals
-from grandstand.plans.hot_keys import scan_keys
+from grandstand.plans.hot_keys import hot_keys, scan_keys
 from grandstand.plans.joins import join_back
+from grandstand.plans.partitions import spread
 from grandstand.plans.scans import scan_steps, sum_before, with_run_id, with_trailing_sum
 from grandstand.schemas import LISTED_TYPES
 from grandstand.session import cut_lineage
 
 SLOTS_PER_BLOCK = 1 << 14
 
+_ROLLUP_CELL = ("grain", "period_start", "all_types", "emoji_type")
+
 
 def unlisted_types(reactions: DataFrame) -> DataFrame:
     """The types outside the listed five, and the listed type each was probably meant to be."""
@@ -41,27 +44,34 @@ def timeline(reactions: DataFrame) -> DataFrame:
     )
 
 
-def rollup(reactions: DataFrame) -> DataFrame:
-    """Reactions and exact distinct users by minute, hour and in all, per type and over all types."""
-    per_user = (
-        timed_events(reactions)
-        .groupBy(truncate("event_time", MINUTE).alias("minute"), "emoji_type", "user_id")
+def _user_totals(minutes: DataFrame) -> DataFrame:
+    """Each user's ``reactions`` in each cell of the rollup in which they have any."""
+    grain = F.col("grain")
+    period = F.when(grain == "minute", F.col("minute")).when(grain == "hour", truncate("minute", HOUR))
+    return (
+        minutes.groupBy("user_id", "minute", "emoji_type")
         .count()
-        .withColumn("hour", truncate("minute", HOUR))
-    )
-    sets = [[*period, *kind] for period in (["minute"], ["hour"], []) for kind in (["emoji_type"], [])]
-    grain = F.when(F.grouping("minute") == 0, "minute").when(F.grouping("hour") == 0, "hour").otherwise("all")
-    totals = per_user.groupingSets(sets, "minute", "hour", "emoji_type").agg(
-        grain.alias("grain"),
-        (F.grouping("emoji_type") == 1).alias("all_types"),
-        F.sum("count").alias("reactions"),
-        F.count_distinct("user_id").alias("users"),
-    )
-    return totals.select(
-        "grain", F.coalesce("minute", "hour").alias("period_start"), "all_types", "emoji_type", "reactions", "users"
+        .withColumn("grain", F.explode(F.lit(["minute", "hour", "all"])))
+        .withColumn("all_types", F.explode(F.lit([False, True])))
+        .withColumns({"period_start": period, "emoji_type": F.when(~F.col("all_types"), F.col("emoji_type"))})
+        .groupBy("user_id", *_ROLLUP_CELL)
+        .agg(F.sum("count").alias("reactions"))
     )
 
 
+def rollup(reactions: DataFrame) -> DataFrame:
+    """Reactions and exact distinct users by minute, hour and in all, per type and over all types.
+
+    An ordinary user's reactions meet in one task, so the tasks' numbers of users add up. Flooding and
+    unknown senders are not gathered, but counted where they are read.
+    """
+    minutes = timed_events(reactions).select("user_id", truncate("event_time", MINUTE).alias("minute"), "emoji_type")
+    is_hot = F.isnull("user_id") | F.col("user_id").isin(hot_keys(reactions, "user_id"))
+    ordinary = spread(minutes.where(~is_hot), ["user_id"], reactions.count())
+    totals = _user_totals(ordinary).unionByName(_user_totals(minutes.where(is_hot)))
+    return totals.groupBy(*_ROLLUP_CELL).agg(F.sum("reactions").alias("reactions"), F.count("user_id").alias("users"))
+
+
 def trending(reactions: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """The types of each window, ranked by their rise over the window that ended as it began."""
     zero = F.lit(0).cast("bigint")

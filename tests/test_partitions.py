@@ -57,3 +57,7 @@ def test_reactions_are_put_in_order_by_tasks_in_proportion_to_them(spark, audien
     monkeypatch.setattr("grandstand.plans.partitions.ROWS_PER_TASK", ROWS)
     with hot_from(ROWS * 100):
         assert found == [bag(reaction_contexts(reactions, 5))]
+
+
+def test_the_rollup_gets_tasks_in_proportion_to_its_rows(spark, audience):
+    assert_spread_and_right(spark, audience, "count_rollup")
