stream_deduplicated_counts: shuffle each event once

Symptom: Counting each event once shuffled 61 MB for an event log of 0.02 GB.
Evidence: Events were copied into each sliding window before copies were removed, so 3,055,478 rows (58 MB) went through the shuffle into the state.
Fix: An event keeps its identity only in its last window and is added to its earlier ones afterwards. Those get one shared row per type, which shows whether they are still open, so lateness is judged per window as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1284 -> 974 s, shuffle 0.69 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 7084 -> 3943 s, shuffle 2.93 -> 1.84 GB, spill 2.08 -> 0.43 GB, read 1.00 -> 1.00 GB, longest task 103 -> 77 s, peak JVM execution memory of a task 1225 -> 805 MB; with hot keys, at 1 GB of input CPU 1259 -> 932 s, shuffle 0.69 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -72,9 +72,9 @@ def count_windows(events: DataFrame, windows: Windows = Windows(), by: Sequence[
     return events.groupBy(windows.of(), *by).count().select(*window_bounds(), *by, "count")
 
 
-def add_counts(counts: DataFrame) -> DataFrame:
-    """Counts of separate sets of events, added up per window and type."""
-    return counts.groupBy(*WINDOW_KEY).agg(F.sum("count").alias("count"))
+def add_counts(counts: DataFrame, *extra: Column) -> DataFrame:
+    """Counts of separate sets of events, added up per window and type, with any ``extra`` aggregates."""
+    return counts.groupBy(*WINDOW_KEY).agg(F.sum("count").alias("count"), *extra)
 
 
 def above_threshold(counts: DataFrame, windows: Windows = Windows()) -> DataFrame:

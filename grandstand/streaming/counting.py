@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from grandstand.functions.times import SECOND, shift
 from grandstand.operators.counts import (
     Windows,
     add_counts,
@@ -116,28 +117,45 @@ def start_guarded_counts(
     )
 
 
+def _new_counts(sightings: DataFrame, windows: Windows) -> DataFrame:
+    """Count each new event in its last window, and in those earlier ones that were sighted too, and so are open."""
+    ends_after = F.unix_micros("window_end") - F.col("new_at")
+    back, furthest = F.col("back"), F.coalesce(ends_after - 1, F.lit(0))
+    steps = sightings.withColumn("back", F.explode(F.sequence(F.lit(0), furthest, F.lit(windows.slide * SECOND))))
+    bounds = {bound: shift(bound, -back) for bound in ("window_start", "window_end")}
+    ones = steps.withColumns({**bounds, "count": F.isnotnull("new_at").cast("bigint")})
+    counts = add_counts(ones, F.bool_or(back == 0).alias("is_open"))
+    return counts.where(F.col("is_open") & (F.col("count") > 0)).drop("is_open")
+
+
 def start_deduplicated_counts(
     messages: DataFrame, counts: KeyedTable, run: Run, windows: Windows = Windows(), max_ahead: int | None = None
 ) -> StreamingQuery:
     """Add each logged event to a ``window_count_table`` once, however often it was resent or flushed.
 
-    An event is remembered in each of its windows until that one closes. Events without a user cannot
-    be told from each other's copies, so each counts. Copies are removed by an aggregate rather than
-    ``dropDuplicates``, which would send every copy of a flooded event to the same task.
+    An event is shuffled once, and remembered until its last window closes. In earlier windows its identity is blank,
+    so all events of a type share one row there, which Spark lets through only while that window is open.
+
+    Events without a user cannot be told from each other's copies, so each counts. Copies are removed by an aggregate
+    rather than ``dropDuplicates``, which would send every copy of a flooded event to the same task.
     """
     events = timed_log_events(messages, LOG_POSITION, with_user=True, max_ahead=max_ahead)
-    places = [F.when(F.isnull("user_id"), F.col(name)).alias(name) for name in (*LOG_POSITION, "position")]
-    identity = ["user_id", F.unix_micros("event_time").alias("sent"), *places]
+    places = {name: F.when(F.isnull("user_id"), F.col(name)) for name in (*LOG_POSITION, "position")}
+    fields = {"user_id": F.col("user_id"), "sent": F.unix_micros("event_time"), **places}
+    identity, sent = F.struct(*[value.alias(name) for name, value in fields.items()]), F.col("identity.sent")
+    in_last_window = sent + windows.lead < F.unix_micros("window.start") + windows.slide * SECOND
+    blank = F.struct(*[F.lit(None).alias(name) for name in fields])
     sightings = (
-        limit_lateness(events.withColumn("identity", F.struct(*identity)), windows)
-        .withColumn("trigger", F.current_timestamp())
-        .groupBy(windows.of(), "emoji_type", "identity")
-        .agg((F.min("trigger") == F.max("trigger")).cast("bigint").alias("count"))
-        .select(*window_bounds(windows.lead), "emoji_type", "count")
+        limit_lateness(events.withColumn("identity", identity), windows)
+        .select(windows.of(), "emoji_type", "identity", F.current_timestamp().alias("trigger"))
+        .withColumn("identity", F.when(in_last_window, F.col("identity")).otherwise(blank))
+        .groupBy("window", "emoji_type", "identity")
+        .agg((F.min("trigger") == F.max("trigger")).alias("is_new"))
+        .select(*window_bounds(windows.lead), "emoji_type", F.when(F.col("is_new"), sent).alias("new_at"))
     )
 
     def write(batch: DataFrame, label: str) -> None:
-        counts.merge(add_counts(batch.where(F.col("count") > 0)), label)
+        counts.merge(_new_counts(batch, windows), label)
         counts.sweep(batch.sparkSession)
 
     return start_batches(sightings, write, run, "deduplicated", mode="update", keeps=Keeps.ROWS)

@@ -189,6 +189,31 @@ def test_copies_count_once_across_triggers_and_are_then_forgotten(spark, setting
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+@pytest.mark.parametrize("size, slide", [(10, 5), (10, 3), (5, 5)])
+def test_an_event_is_remembered_once_and_counts_in_each_open_window(spark, tmp_path, inbox, run, size, slide):
+    counts, windows = counting.window_count_table(f"{tmp_path}/counts"), Windows(size, slide)
+    crowd = [("sad", 20, user) for user in range(1, 51)]
+    stragglers = [(kind, half / 2, user) for kind in ("sad", None, "") for half in range(43) for user in (1, None)]
+
+    def deliver_twice(events):
+        envelope = [event(*one) for one in events]
+        messages = inbox.put(message(envelope), message([None, *envelope]), message([]), message(None))
+        query = counting.start_deduplicated_counts(messages, counts, run, windows)
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsTotal
+
+    assert deliver_twice(crowd) <= len(crowd) + size // slide
+    deliver_twice(stragglers)
+    counted = [*{*crowd, *stragglers}, *[one for one in stragglers if one[2] is None]]
+    expected = Counter(
+        (start, kind)
+        for kind, second, _ in counted
+        for start in range(-30, 30, slide)
+        if start <= second < start + size and start + size > 20 - windows.lateness
+    )
+    assert bag(counts.read(spark), *COUNT) == Counter((*window, count) for window, count in expected.items())
+
+
 def test_the_guard_keeps_one_fast_clock_from_closing_every_window(spark, tmp_path, reactions, run):
     log, quarantine = FolderLog(f"{tmp_path}/counts"), AppendTable(f"{tmp_path}/quarantine")
     untimed = (0, 3, "sad", "junk", at(1))
