stream_ingest_latency: match events in the task where their bundles meet

Symptom: Timing events into the log shuffled 321 MB for 0.04 GB of input.
Evidence: Every event crossed three shuffles as a long text: 117 MB to be bundled, 116 MB into the join and 88 MB after it, though only hot keys need spreading there.
Fix: Shuffle only what matching needs. Events travel as their three plain fields and are matched on the join's own partitioning; only the bundles of hot keys are dealt out, in a second pass of that trigger. A state saved before this cannot be resumed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1893 -> 1358 s, shuffle 3.14 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 42 -> 38 MB; at 6 GB of input CPU 4659 -> 4118 s, shuffle 19.87 -> 11.38 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.57 GB, longest task 82 -> 76 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1724 -> 1593 s, shuffle 3.14 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 27 -> 33 s, peak JVM execution memory of a task 42 -> 38 MB.

@@ -2,19 +2,20 @@
 
 A stream join makes about ten calls to its state stores for every row, which costs far more than matching it. So
 each trigger's events are packed into *bundles*, by a key that equal events share. Spark joins, remembers and
-forgets the bundles, and the events of two bundles that have met are matched without state.
+forgets the bundles, and the events of two bundles are matched without state, in the task in which they met.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grandstand.functions.times import MILLISECOND, SECOND, floor_div
 from grandstand.operators.counts import STREAM_LEAD
 from grandstand.operators.events import flushed_events, well_formed_events
-from grandstand.schemas import LOG_POSITION
+from grandstand.plans.hot_keys import HOT_ROWS
+from grandstand.schemas import EVENT_COLUMNS, LOG_POSITION
 from grandstand.session import ship_with_tasks, shuffle_width
 from grandstand.sinks.tables import AppendTable
 from grandstand.streaming.runner import Keeps, Run, start_batches
@@ -38,48 +39,65 @@ def _bucket() -> Column:
     return F.pmod(F.hash(second, F.pmod(F.hash("user_id"), F.lit(_BUCKETS_PER_SECOND))), F.lit(_BUCKETS))
 
 
+def _weights(events: pa.Table) -> dict[str, np.ndarray]:
+    """For each bundle of sorted events: how many ``bundles`` its key fills, and a bound on one event's ``copies``."""
+    _, firsts, sizes = np.unique(events["key"].to_numpy(), return_index=True, return_counts=True)
+    bundles, copies = (sizes + BUNDLE_EVENTS - 1) // BUNDLE_EVENTS, sizes.copy()
+    # For a small key, its size is bound enough.
+    for large in np.flatnonzero(sizes**2 > HOT_ROWS):
+        equal = events.slice(firsts[large], sizes[large]).group_by(list(EVENT_COLUMNS), use_threads=False)
+        copies[large] = equal.aggregate([([], "count_all")])["count_all"].to_numpy().max()
+    return {"bundles": bundles.repeat(bundles), "copies": copies.repeat(bundles)}
+
+
 def _pack(events: pa.Table) -> pa.Table:
     """The events of each ``key`` in lists of bounded length, which do not depend on the order of the rows."""
-    names = [name for name in events.column_names if name not in ("cell", "lane", "key")]
+    names = [name for name in events.column_names if name != "key"]
     events = events.sort_by([(name, "ascending") for name in ("key", *names)])
     keys, at = events["key"].to_numpy(), events["at"].to_numpy()
     starts = np.flatnonzero((np.arange(len(keys)) - np.searchsorted(keys, keys)) % BUNDLE_EVENTS == 0)
     bounds = np.append(starts, len(keys)).astype(np.int32)
     lists = pa.ListArray.from_arrays(bounds, events.select(names).to_struct_array().combine_chunks())
-    return pa.table({"key": keys[starts], "first": at[starts], "last": at[bounds[1:] - 1], "events": lists})
+    span = {"first": at[starts], "last": at[bounds[1:] - 1]}
+    return pa.table({"key": keys[starts], **span, **_weights(events), "events": lists})
 
 
 def _bundles(events: DataFrame, salts: int, lateness_seconds: int) -> DataFrame:
     """Bundle events by ``cell``, ``salt`` and bucket. The watermark follows their epoch microsecond ``at``."""
     lanes = max(_FEWEST_LANES, shuffle_width(events.sparkSession))
     key = (F.col("cell") * salts + F.col("salt")) * _BUCKETS + _bucket()
-    event = F.concat_ws(":", "user_id", F.octet_length("emoji_type"), "emoji_type", "client_time")
     absent = {name: F.lit(None).cast(kind) for name, kind in _ORIGIN.items() if name not in events.columns}
-    keyed = events.withColumns(absent).select("cell", key.alias("key"), "at", event.alias("event"), *_ORIGIN)
-    schema = f"key bigint, first bigint, last bigint, events array<{keyed.drop('cell', 'key').schema.simpleString()}>"
-    packed = keyed.withColumn("lane", F.pmod("key", F.lit(lanes))).groupBy("cell", "lane").applyInArrow(_pack, schema)
+    keyed = events.withColumns(absent).select(key.alias("key"), "at", *_ORIGIN, *EVENT_COLUMNS)
+    event = keyed.drop("key").schema.simpleString()
+    schema = f"key bigint, first bigint, last bigint, bundles bigint, copies bigint, events array<{event}>"
+    lane = floor_div(F.col("key"), max(1, _BUCKETS // lanes))
+    packed = keyed.groupBy(lane.alias("lane")).applyInArrow(_pack, schema)
     clock = F.timestamp_micros(F.col("last") + STREAM_LEAD)
     return packed.withColumn("clock", clock).withWatermark("clock", f"{lateness_seconds} seconds")
 
 
 def _matches(meetings: DataFrame, horizon: int) -> DataFrame:
-    """The pairs of equal events within ``horizon`` in each row's ``submitted`` and ``logged`` bundle."""
-    # A retried task may number its rows differently, so only their contents decide where they go.
-    route = F.xxhash64(F.col("submitted")[0], F.col("logged")[0])
-    events = (
-        meetings.withColumns({"route": route, "meeting": F.monotonically_increasing_id()})
-        .select("route", "meeting", F.inline(F.concat("submitted", "logged")))
-        .repartition("route")
-    )
+    """The pairs of equal events within ``horizon`` in each row's ``submitted`` and ``logged`` bundle.
+
+    Nothing is shuffled if the rows come partitioned by their ``route``.
+    """
+    numbered = meetings.withColumn("meeting", F.monotonically_increasing_id())
+    events = numbered.select("route", "meeting", F.inline(F.concat("submitted", "logged")))
     in_log, delay = F.isnotnull("position"), F.col("copy.at") - F.col("at")
     copies = F.collect_list(F.when(in_log, F.struct("at", *_PLACE)))
-    listed = events.withColumn("copies", copies.over(Window.partitionBy("route", "meeting", "event")))
+    listed = events.withColumn("copies", copies.over(Window.partitionBy("route", "meeting", *EVENT_COLUMNS)))
     pairs = listed.where(~in_log).select("seq", "at", F.explode("copies").alias("copy"))
     return pairs.where(delay.between(0, horizon)).select(
         "seq", *[f"copy.{name}" for name in _PLACE], floor_div(delay, MILLISECOND).alias("latency_ms")
     )
 
 
+def _dealt_out(meetings: DataFrame) -> DataFrame:
+    """Give each meeting a ``route`` of its own, so that those of one key are matched in different tasks."""
+    route = F.xxhash64(F.col("submitted")[0], F.col("logged")[0])
+    return meetings.withColumn("route", route).repartition("route")
+
+
 def start_ingest_latency(
     submissions: DataFrame,
     event_log: DataFrame,
@@ -95,6 +113,9 @@ def start_ingest_latency(
     both server clocks, less ``lateness_seconds``, are a cell and a horizon past its last event. A flooded event fills
     several bundles, whose pairs are matched in different tasks. Its state can be spread over ``salts`` tasks too, for
     which every logged event is remembered as many times. Keep that number and the horizon as long as the job's state.
+
+    Only the bundles of a key that is too much work for one task are shuffled after the join. A trigger that finds any
+    joins a second time to fetch them, which Spark's state metrics count too, and appends their pairs separately.
     """
     ship_with_tasks(__name__)
     cell_seconds = _HORIZONS_PER_CELL * max(horizon_seconds, HORIZON_SECONDS)
@@ -120,11 +141,20 @@ def start_ingest_latency(
         f"logged.clock >= submitted.clock - INTERVAL {cell_seconds} SECONDS"
         f" AND logged.clock <= submitted.clock + INTERVAL {cell_seconds + horizon_seconds} SECONDS"
     )
+    to_sort = F.col("submitted.bundles") * F.col("logged.bundles") * BUNDLE_EVENTS
+    to_write = F.col("submitted.copies") * F.col("logged.copies")
     meetings = submitted.join(logged, [same_key, in_time, in_cell]).select(
-        F.col("submitted.events").alias("submitted"), F.col("logged.events").alias("logged")
+        F.col("submitted.key").alias("route"),
+        (F.greatest(to_sort, to_write) > HOT_ROWS).alias("hot"),
+        F.col("submitted.events").alias("submitted"),
+        F.col("logged.events").alias("logged"),
     )
 
     def write(batch: DataFrame, label: str) -> None:
-        matches.append(_matches(batch, horizon), label)
+        hot, seen = F.col("hot"), Observation()
+        ordinary = batch.observe(seen, F.count_if(hot).alias("hot")).where(~hot)
+        matches.append(_matches(ordinary, horizon), label)
+        if seen.get["hot"]:
+            matches.append(_matches(_dealt_out(batch.where(hot)), horizon), f"{label}-hot")
 
     return start_batches(meetings, write, run, "latency", keeps=Keeps.JOIN_INPUTS)

@@ -123,6 +123,69 @@ def test_latency_stores_a_backlog_in_few_rows_and_finds_every_pair(spark, monkey
     assert sum(progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress) < len(sent) / 10
 
 
+def test_latency_matches_odd_rows_exactly_without_a_shuffle_after_the_join(spark, tmp_path, run):
+    plans = []
+
+    class Watched(AppendTable):
+        def append(self, rows, label):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            super().append(rows, label)
+
+    sad = event("sad", 0.12)
+    untimed, shorter = sad | {"timestamp": "junk"}, sad | {"timestamp": "2025-05-18T00:00:00.12Z"}
+    broken = [None, "", sad | {"user_id": None}, sad | {"emoji_type": None}, sad | {"emoji_type": ""}]
+    sent = [submission(body, 1, seq=seq) for seq, body in enumerate([sad, untimed, shorter, *broken])]
+    submissions = Inbox(spark, tmp_path, "submissions").put(
+        *sent, sent[0], (None, *sent[0][1:]), (9, 1, None, json.dumps(sad))
+    )
+    log = Inbox(spark, tmp_path, "event_log").put(
+        message([sad, untimed, sad | {"emoji_type": "Sad"}, *broken], 2, offset=1),
+        message([untimed], 3, offset=2, partition=None),
+        message([]),
+        message(None),
+        (0, 3, None, None, json.dumps([sad]).encode()),
+    )
+    matches = Watched(f"{tmp_path}/matches")
+    start_ingest_latency(submissions, log, matches, run).awaitTermination()
+    assert bag(matches.read(spark)) == of(
+        (0, 0, 1, 0, 1000), (0, 0, 1, 0, 1000), (None, 0, 1, 0, 1000), (1, 0, 1, 1, 1000), (1, None, 2, 0, 2000)
+    )
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("store", [{}, STATE_ON_DISK], ids=["heap", "disk"])
+def test_latency_deals_out_only_hot_keys_and_a_crash_loses_none(spark, monkeypatch, settings, tmp_path, run, store):
+    for name, value in store.items():
+        settings(name, value)
+    monkeypatch.setattr("grandstand.streaming.latency.BUNDLE_EVENTS", 10)
+    monkeypatch.setattr("grandstand.streaming.latency.HOT_ROWS", 200)
+
+    class Crashing(AppendTable):
+        def append(self, rows, label):
+            if label.endswith("-hot"):
+                raise OSError("made-up crash")
+            super().append(rows, label)
+
+    flood, crowd = [event("sad", 1)] * 40, [event(f"type {number}", 2) for number in range(50)]
+    events = [*flood, *crowd, event("sad", 3)]
+    submissions = Inbox(spark, tmp_path, "submissions")
+    log = Inbox(spark, tmp_path, "event_log").put(message(events, 5))
+    matches = AppendTable(f"{tmp_path}/matches")
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        sent = submissions.put(*[submission(body, 4, seq=seq) for seq, body in enumerate(events)])
+        start_ingest_latency(sent, log, Crashing(matches.path), run).awaitTermination()
+    resent = submissions.put(submission(flood[0], 4, seq=len(events)))
+    start_ingest_latency(resent, log, matches, run).awaitTermination()
+    assert bag(matches.read(spark), "seq", "position") == Counter(
+        (seq, position)
+        for seq, submitted in enumerate([*events, flood[0]])
+        for position, copy in enumerate(events)
+        if copy == submitted
+    )
+    per_task = [spark.read.parquet(str(part)).count() for part in tmp_path.glob("matches/*-hot/*.parquet")]
+    assert sum(per_task) == len(flood) ** 2 + len(crowd) and max(per_task) < len(flood) ** 2
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[3,4,1024]"])
 def test_a_join_stays_off_the_heaps_of_separate_executors(master):
     def chosen(conf):
