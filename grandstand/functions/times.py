@@ -53,6 +53,12 @@ def truncate(instant: Column | str, length: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(length)))
 
 
+def round_up(instant: Column | str, length: int) -> Column:
+    """The first start of an epoch-aligned period at or after ``instant``; null beyond the last timestamp."""
+    micros = F.unix_micros(instant)
+    return F.timestamp_micros(F.try_add(micros, F.pmod(-(micros % length), F.lit(length))))
+
+
 def shift(instant: Column | str, duration: Column | int) -> Column:
     """The instant ``duration`` later."""
     return F.timestamp_micros(F.unix_micros(instant) + duration)

@@ -10,6 +10,7 @@ from grandstand.operators.counts import Windows
 from grandstand.operators.delivery import with_receivers
 from grandstand.operators.events import timed_log_events
 from grandstand.operators.published import typed_counts
+from grandstand.plans.joins import read_once_if_few
 from grandstand.session import cut_lineage
 from grandstand.sinks.tables import AppendTable
 from grandstand.sources.logs import FolderLog
@@ -40,7 +41,7 @@ def run_end_to_end(
     events = timed_log_events(event_log.stream(spark))
     start_count_updates(events, count_log, run, windows, sent_at=F.col("window_end")).awaitTermination()
     rejected_counts, commits = AppendTable(f"{folder}/rejected_counts"), Commits(f"{folder}/commits")
-    publisher(count_log, clusters, feeds, rejected_counts, commits).start(run).awaitTermination()
+    publisher(count_log, read_once_if_few(clusters), feeds, rejected_counts, commits).start(run).awaitTermination()
 
     delivered = typed_counts(feeds.read(spark).withColumnRenamed("payload", "msg_value"))
     counts = delivered.groupBy(
@@ -49,4 +50,5 @@ def run_end_to_end(
         F.col("appended_at").alias("window_end"),
         "emoji_type",
     ).agg(F.max("count").alias("count"))
-    return with_receivers(cut_lineage(counts), "window_end", open_intervals(connection_log))
+    # Windows of any shape end on whole seconds.
+    return with_receivers(cut_lineage(counts), "window_end", open_intervals(connection_log), SECOND)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from grandstand.functions.json_text import is_json, utf8_text
 from grandstand.functions.messages import feed_label
+from grandstand.functions.times import round_up
 from grandstand.operators.connections import CONNECTION, membership, open_counts
 from grandstand.operators.published import screen_counts, token
 from grandstand.plans.joins import join_intervals, join_lookup, replicate
@@ -115,8 +116,13 @@ def traffic_within(messages: DataFrame, clusters: DataFrame, connections: DataFr
     )
 
 
-def with_receivers(counts: DataFrame, instant: str, intervals: DataFrame) -> DataFrame:
-    """Add ``receivers``: the connections of each row's cluster that are open at its ``instant``."""
-    levels = open_counts(intervals, counts.select("cluster_id", F.col(instant).alias("at")), "cluster_id")
+def with_receivers(counts: DataFrame, instant: str, intervals: DataFrame, step: int = 1) -> DataFrame:
+    """Add ``receivers``: the connections of each row's cluster that are open at its ``instant``.
+
+    Every instant must be a multiple of ``step``. A connect or close first shows at the next one, so the running
+    total goes over a row per cluster and step, however many connections there are.
+    """
+    stepped = intervals.withColumns({end: round_up(end, step) for end in ("connected_at", "closed_at")})
+    levels = open_counts(stepped, counts.select("cluster_id", F.col(instant).alias("at")), "cluster_id")
     receivers = levels.select("cluster_id", F.col("at").alias(instant), F.col("open").alias("receivers"))
     return counts.join(receivers, ["cluster_id", instant]).select(*counts.columns, "receivers")

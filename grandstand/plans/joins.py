@@ -64,6 +64,15 @@ def replicate(rows: DataFrame, receivers: DataFrame, limit: int = INLINE_ROWS) -
     return rows.withColumn("_receivers", listed).select(*rows.columns, F.inline("_receivers"))
 
 
+def read_once_if_few(receivers: DataFrame, limit: int = INLINE_ROWS) -> DataFrame:
+    """Hold up to ``limit`` receivers in the plan, so that no ``replicate`` scans them again. More are left alone."""
+    few = receivers.limit(limit + 1).toArrow()
+    if len(few) > limit:
+        return receivers
+    # One partition is counted and listed without a shuffle.
+    return receivers.sparkSession.createDataFrame(few, receivers.schema).coalesce(1)
+
+
 def join_spans(rows: DataFrame, instant: str, spans: DataFrame, length: int) -> DataFrame:
     """Pair each row with the spans ``[span_start, span_end)`` that hold its ``instant``.
 

@@ -2,15 +2,17 @@
 
 import json
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from grandstand.analytics.logs import consumer_group_lag
 from grandstand.jobs.broadcast import broadcast_frames
 from grandstand.jobs.end_to_end import run_end_to_end
 from grandstand.jobs.relay_resume import resume_relay
-from grandstand.operators import offsets
+from grandstand.operators import connections, offsets
 from grandstand.sinks.tables import AppendTable, SnapshotTable
 from grandstand.sources.logs import FolderLog
 from grandstand.streaming.broadcast import KnownConnections, start_broadcast
@@ -176,3 +178,21 @@ def test_the_whole_system_can_be_rerun_and_fed_more(spark, tmp_path):
         assert bag(delivered) == of(
             (1, 0, 10, "sad", count, 2), (1, 5, 15, "sad", count, 1), (2, 5, 15, "sad", count, 0)
         )
+
+
+def test_the_whole_system_reads_clusters_once_and_totals_connections_by_the_second(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda cluster: reads.add(1) or cluster, "bigint").asNondeterministic()
+    joined = [(1, at(0)), (1, at(0)), (2, at(10.000001)), (3, None), (None, at(0))]
+    clusters = table(spark, "delivery_clusters", joined).withColumn("cluster_id", noted("cluster_id"))
+    spans = {"a": (9.999999, 10), "b": (10, 10.000001), "c": (10.000001, 15.000001), "d": (14.2, 14.7), "e": (15, 9)}
+    lines = [line(name, kind, when) for name, span in spans.items() for kind, when in zip(("connect", "close"), span)]
+    lines += [*lines, line("f", "close", 3), line(None, "connect", 14.5), line("g", "connect", 1, cluster=None)]
+    lines += [("h", 1, None, "connect", None), line("before 1970", "connect", -2e9 - 0.5)]
+    lines += [line(f"crowd {number}", "connect", number / 100) for number in range(1, 201)]
+    submissions = Inbox(spark, tmp_path, "submissions").put(*map(submission, [event("sad", 6)] * 2 + [None, ""]))
+    with patch.object(connections, "scan_instants", wraps=connections.scan_instants) as scan:
+        delivered = run_end_to_end(submissions, clusters, table(spark, "connection_log", lines), f"{tmp_path}/system")
+    assert bag(delivered) == of((1, 0, 10, "sad", 2, 202), (1, 5, 15, "sad", 2, 203), (2, 5, 15, "sad", 2, 0))
+    assert reads.value == len(joined)
+    assert scan.call_args.args[0].count() < 20

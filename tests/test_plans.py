@@ -139,6 +139,13 @@ def test_every_receiver_gets_every_row(spark, steps, receivers, limit):
     assert bag(copies) == Counter((*row, receiver) for row in steps for receiver in range(receivers))
 
 
+@pytest.mark.parametrize("receivers, held", [(0, True), (3, True), (4, False), (9, False)])
+def test_only_few_receivers_are_held_in_the_plan_and_none_is_lost(spark, receivers, held):
+    given = spark.range(receivers)
+    read = joins.read_once_if_few(given, limit=3)
+    assert bag(read) == bag(given) and (read is not given) == held
+
+
 def test_range_joins_include_starts_and_exclude_ends(spark):
     draw = random.Random(5)
     points = [(n, n % 2, draw.choice([draw.randint(0, 100), draw.randint(-(10**7), 10**7)])) for n in range(80)]
